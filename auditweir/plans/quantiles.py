@@ -1,0 +1,44 @@
+"""Exact quantiles of groups too large to sort in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from auditweir.plans.joins import join_null_safe
+
+
+def magnitude_bucket(value: Column, per_doubling: int = 128) -> Column:
+    """An order-preserving bucket on a log scale. All 64-bit integers fit in `128 * per_doubling` buckets."""
+    return F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * per_doubling)
+
+
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per key, the values at ranks ceil(q * n), from one row per key and value with its `count`.
+
+    A histogram finds the bucket that holds each rank, and only those buckets are sorted. `counts` is read
+    twice, so materialise it if it is costly.
+    """
+    bucketed = counts.withColumn("bucket", magnitude_bucket(F.col(value)))
+    whole = Window.partitionBy(*keys)
+    histogram = bucketed.groupBy(*keys, "bucket").agg(F.sum("count").alias("size"))
+    histogram = histogram.withColumns(
+        {"total": F.sum("size").over(whole), "below": F.sum("size").over(whole.orderBy("bucket")) - F.col("size")}
+    )
+    ranks_in_bucket = {
+        name: F.expr(f"(total * {q.numerator} + {q.denominator - 1}) div {q.denominator} - below")
+        for name, q in quantiles.items()
+    }
+    holding = histogram.withColumns(ranks_in_bucket).where(
+        F.exists(F.array(*quantiles), lambda rank: rank.between(1, F.col("size")))
+    )
+    candidates = join_null_safe(bucketed, holding.select(*keys, "bucket", *quantiles), [*keys, "bucket"])
+    ranked = candidates.withColumn("reached", F.sum("count").over(Window.partitionBy(*keys, "bucket").orderBy(value)))
+    return ranked.groupBy(*keys).agg(
+        *[F.min(F.when(F.col(name).between(1, F.col("reached")), F.col(value))).alias(name) for name in quantiles]
+    )
