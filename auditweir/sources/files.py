@@ -1,0 +1,57 @@
+"""The few file operations that sinks need, on whichever file system Spark resolves a path to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage. Things are added to it by atomic rename and are never replaced or removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._fs = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._resolve(name))
+
+    def names(self, under: str = ".") -> list[str]:
+        if not self.exists(under):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(under)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = self.draft_name()
+        stream = self._fs.create(self._resolve(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.publish(draft, name)
+
+    def draft_name(self) -> str:
+        """An unused name that Spark's readers skip, for work that is published when it is complete."""
+        return f"_draft-{uuid.uuid4().hex}"
+
+    def publish(self, draft: str, name: str) -> None:
+        target = self._resolve(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(draft), target):
+            raise FileExistsError(f"cannot publish {self / name}: is another job writing here?")
+
+    def _resolve(self, name: str):
+        return self._hadoop.Path(self / name)
