@@ -1,0 +1,28 @@
+"""The DuckDB statements in `sql/`, which say in plain SQL what each job must return."""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_FOLDER = files(__package__) / "sql"
+
+
+def has_reference_sql(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained statement over the input tables, with the shared views that it uses put in front."""
+    statement = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    views = {view.name.removesuffix(".sql"): view.read_text(encoding="utf-8") for view in (_FOLDER / "views").iterdir()}
+    used: dict[str, str] = {}
+
+    def include_views_of(text: str) -> None:
+        for view in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            if view in views and view not in used:
+                include_views_of(views[view])
+                used[view] = f"{view} AS (\n{views[view]})"
+
+    include_views_of(statement)
+    return f"WITH {', '.join(used.values())}\nSELECT * FROM (\n{statement})" if used else statement
