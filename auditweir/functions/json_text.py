@@ -60,17 +60,18 @@ def decode(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame
         [*fields.values(), Field((_SEAL,), BOOLEAN)],
         lambda members: "struct<" + ",".join(f"`{key}`:{kind}" for key, kind in members.items()) + ">",
     )
-    quick = {name: "get(quick.pair, 0).`" + "`.`".join(field.path) + "`" for name, field in fields.items()}
-    strings = ["''", *[quick[name] for name, field in fields.items() if field.kind in (STRING, STRINGS)], "''"]
-    sound = f"""quick.flaw IS NULL AND get(quick.pair, 0) IS NOT NULL AND get(quick.pair, 1).{_SEAL}
-                AND NOT concat_ws('\\n', {", ".join(strings)}) RLIKE {_literal(_FORCED_STRING)}"""
-
-    form = f"""CASE WHEN exact IS NULL THEN '{INVALID}'
-                    WHEN try_cast(exact AS struct<>) IS NULL THEN '{OTHER_VALUE}'
-                    ELSE '{OBJECT}' END"""
+    wrapped = f"""concat('{{"{_SEAL}":', {_sealed(text)}, '}}')"""
+    parse = f"from_json({wrapped}, '{_SEAL} array<{schema}>, flaw string', {_STRICT})"
+    value, seal = f"get(quick.{_SEAL}, 0)", f"get(quick.{_SEAL}, 1).{_SEAL}"
+
+    quick = {name: f"{value}.`{'`.`'.join(field.path)}`" for name, field in fields.items()}
+    strings = [quick[name] for name, field in fields.items() if field.kind in (STRING, STRINGS)]
+    lines = "concat_ws(" + ", ".join(["chr(10)", "''", *strings, "''"]) + ")"
+    sound = f"quick.flaw IS NULL AND {value} IS NOT NULL AND {seal} AND NOT {lines} RLIKE {_literal(_FORCED_STRING)}"
+
     exact = {name: _typed(_member(field.path), field.kind) for name, field in fields.items()}
+    form = f"if(exact IS NULL, '{INVALID}', if(try_cast(exact AS struct<>) IS NULL, '{OTHER_VALUE}', '{OBJECT}'))"
 
-    parse = f"""from_json(concat('{{"pair":', {_sealed(text)}, '}}'), 'pair array<{schema}>, flaw string', {_STRICT})"""
     from_quick = _struct({"json_form": f"'{OBJECT}'", **quick})
     from_exact = _with_variant(text, _struct({"json_form": form, **exact}))
     return _add_columns(rows, _let("quick", parse, f"if({sound}, {from_quick}, {from_exact})"))

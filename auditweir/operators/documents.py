@@ -88,15 +88,17 @@ def to_store_rows(documents: DataFrame) -> DataFrame:
     return documents.withColumns(instants)
 
 
-def from_store_rows(rows: DataFrame) -> DataFrame:
-    """Turn a stored row's instants back into the texts of a flat document."""
-    return rows.withColumns(
+def exported(rows: DataFrame) -> DataFrame:
+    """Each stored row's `row_id`, its `document` as a line of JSON, and the `leaf_count` of that document."""
+    flat = rows.withColumns(
         {
             "timestamp_text": format_time(F.col("event_time"), 3),
             "event_start": format_time(F.col("event_start"), 6),
             "event_end": format_time(F.col("event_end"), 6),
         }
     )
+    leaf_count = F.col("approved_exec").isNotNull().cast("int") + len(DOCUMENT_FIELDS)
+    return flat.select("row_id", json_line(flat).alias("document"), leaf_count.alias("leaf_count"))
 
 
 def _stamps_of(documents: DataFrame) -> list[str]:

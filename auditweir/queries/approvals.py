@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditweir import batch
 from auditweir.functions.ecs import is_exec
 from auditweir.operators import access_review, allowlist, approval
 from auditweir.operators.allowlist import live_keys
 from auditweir.plans.scratch import scratch_path
-from auditweir.sources.appends import write_whole
 from auditweir.sources.tables import Tables
 
 
 def hunt_unapproved_exec(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw topic: who ran which command in a pod without approval?"""
     tables = Tables(spark, data_dir)
-    return approval.hunt_unapproved_execs(tables.raw_topic, live_keys(tables.allowlist_topic))
+    return batch.hunt(spark, tables.path("raw_topic"), tables.path("allowlist_topic"))
 
 
 def fold_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def fold_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the changelog anew with only each key's latest record, and return it."""
-    compacted = allowlist.compact(Tables(spark, data_dir).allowlist_topic)
-    return write_whole(compacted, scratch_path(spark, "allowlist"))
+    changelog = Tables(spark, data_dir).path("allowlist_topic")
+    return batch.compact_allowlist(spark, changelog, scratch_path(spark, "allowlist"))
 
 
 def grant_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditweir import batch
 from auditweir.operators import monitoring, quality
-from auditweir.operators.normalize import rejected_records
 from auditweir.plans.scratch import scratch_path
 from auditweir.schemas import POSITION
-from auditweir.sources.appends import write_whole
 from auditweir.sources.tables import Tables
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw record that the mapping drops to a quarantine table, with the reason, and return it."""
-    quarantine = write_whole(rejected_records(Tables(spark, data_dir).raw_topic), scratch_path(spark, "quarantine"))
+    quarantine = batch.quarantine(spark, Tables(spark, data_dir).path("raw_topic"), scratch_path(spark, "quarantine"))
     return quarantine.select(*POSITION, "reason", "msg_value")
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditweir import batch
 from auditweir.functions.times import micros_between, parse_time
 from auditweir.operators import documents, field_map
 from auditweir.operators.normalize import audit_events, decode_records, normalize
 from auditweir.plans.scratch import scratch_path
-from auditweir.schemas import DOCUMENT_FIELDS, POSITION, STORE_COLUMNS, WRITE_ORDER
+from auditweir.schemas import POSITION, STORE_COLUMNS, WRITE_ORDER
 from auditweir.sources.tables import Tables
 
 
@@ -90,11 +91,9 @@ def apply_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialize_ecs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store to a folder of nested ECS JSON lines, and return each row's line."""
-    flat = documents.from_store_rows(Tables(spark, data_dir).event_store)
-    leaf_count = F.col("approved_exec").isNotNull().cast("int") + len(DOCUMENT_FIELDS)
-    exported = flat.select("row_id", documents.json_line(flat).alias("document"), leaf_count.alias("leaf_count"))
-    exported.select("document").write.text(scratch_path(spark, "export"))
-    return exported
+    tables = Tables(spark, data_dir)
+    batch.export_store(spark, tables.path("event_store"), scratch_path(spark, "export"))
+    return documents.exported(tables.event_store)
 
 
 def dedupe_row_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditweir import schemas
+from auditweir import batch, schemas
 from auditweir.operators import documents, shipping
 from auditweir.operators.normalize import decode_records
 from auditweir.plans.scratch import scratch_path
-from auditweir.sources.appends import write_whole
 from auditweir.sources.audit_log import read_audit_log
 from auditweir.sources.store import EventStore
 from auditweir.sources.tables import Tables
@@ -122,10 +121,7 @@ def audit_log_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the last seven days of the raw topic as a new one, and report per partition what went and what stays."""
-    records = scan_raw_topic(spark, data_dir)
-    retained = shipping.is_retained(records)
-    write_whole(records.where(retained), scratch_path(spark, "raw"))
-    return shipping.retention_report(records, retained)
+    return batch.expire(spark, Tables(spark, data_dir).path("raw_topic"), scratch_path(spark, "raw"))
 
 
 def _transformed(spark: SparkSession, data_dir: str, mapping: hops.Mapping) -> DataFrame:
