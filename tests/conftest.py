@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.session import build_session
+from tests.builders import write_tables
+from tests.crowded_fleet import CrowdedFleet
 from tests.support import settings
 
 
@@ -45,3 +47,18 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every lookup too large to broadcast, as it may be on a large fleet."""
     with settings(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def crowded_tables() -> dict[str, list[dict]]:
+    return CrowdedFleet(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def crowded_dir(spark: SparkSession, crowded_tables: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

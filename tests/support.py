@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from auditweir.queries.reference_sql import reference_sql
@@ -27,6 +29,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `work` for the `name` of every selected test that uses the requesting fixture.
+
+    On small input a job is mostly planning and waiting, so running several at once saves most of the time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
