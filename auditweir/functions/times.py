@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -14,7 +15,7 @@ _RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def instant(moment: datetime) -> Column:
@@ -42,6 +43,11 @@ def floor_time(time: Column, width: timedelta | Column) -> Column:
     return F.timestamp_micros(position - F.pmod(position, step))
 
 
+def later(time: Column | str, span: timedelta) -> Column:
+    """Exactly `span` later. Adding an interval would count its days in the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 

@@ -42,7 +42,7 @@ def sequence_surprise(store: DataFrame, score_from: datetime) -> DataFrame:
     rows = store.where(is_complete()).dropna(subset=["user_name", "event_start", "resource_type", "event_action"])
     steps = preceding(
         rows.select("user_name", "event_start", "row_id", F.struct("resource_type", "event_action").alias("action")),
-        Timeline.by_time(["user_name"], "event_start", ties=["row_id"]),
+        Timeline(["user_name"], ["event_start", "row_id"]),
         previous=(F.max, F.struct("event_start", "row_id", "action")),
     )
     scored_day = F.struct("user_name", utc_day(F.col("event_start")).alias("event_day"))

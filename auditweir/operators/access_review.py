@@ -83,10 +83,19 @@ def used_permissions(store: DataFrame) -> DataFrame:
     """The verbs that each caller was allowed on each resource: the basis of a least-privilege role."""
     allowed = store.where("authz_decision = 'allow'").dropna(subset=["user_name", "verb", "resource_type"])
     resource = F.concat_ws("/", "resource_type", F.nullif("subresource", F.lit("")))
-    return allowed.groupBy("cluster_name", "user_name", "namespace_name", resource.alias("resource")).agg(
-        F.sort_array(F.collect_set("verb")).alias("verbs"),
-        F.count_distinct("event_id").alias("requests"),
-        F.max("event_time").alias("last_used_at"),
+    scope = ["cluster_name", "user_name", "namespace_name", "resource"]
+    # Verbs are listed only after requests are counted: Spark would sort every request to build the lists.
+    mentions = (
+        allowed.withColumn("resource", resource)
+        .groupingSets([[*scope, "verb"], [*scope, "event_id"]], *scope, "verb", "event_id")
+        .agg(F.max("event_time").alias("last_used_at"))
+    )
+    last_used = F.max("last_used_at").alias("last_used_at")
+    return (
+        mentions.groupBy(*scope, "verb")
+        .agg(F.count("event_id").alias("requests"), last_used)
+        .groupBy(*scope)
+        .agg(F.sort_array(F.collect_list("verb")).alias("verbs"), F.sum("requests").alias("requests"), last_used)
     )
 
 

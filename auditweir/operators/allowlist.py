@@ -44,11 +44,10 @@ def fold(changelog: DataFrame) -> DataFrame:
 
 def grant_intervals(changelog: DataFrame) -> DataFrame:
     """The periods in which each key was allowed. The grants that share their next tombstone form one period."""
-    records = changes(changelog).select("msg_key", "msg_offset", "msg_time", "is_grant")
     grants = as_of(
-        records.where("is_grant"),
+        changes(changelog).where("is_grant").select("msg_key", "msg_offset", "msg_time"),
         changelog.where("msg_value IS NULL"),
-        Timeline.by_offset(["msg_key"]).reversed(),
+        Timeline(["msg_key"], ["msg_offset"], backwards=True),
         tombstone=(F.min, F.struct("msg_offset", "msg_time")),
     )
     periods = grants.groupBy("msg_key", "tombstone").agg(

@@ -82,7 +82,7 @@ def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[
     answered = as_of(
         asking,
         changes.where("msg_key IS NOT NULL").withColumnRenamed("msg_time", "_time"),
-        Timeline.by_time(["msg_key"], "_time"),
+        Timeline(["msg_key"], ["_time"]),
         last_change=(F.max, F.col("msg_offset")),
         last_grant=(F.max, F.when(F.col("is_grant"), F.col("msg_offset"))),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from auditweir.functions import ecs
 from auditweir.functions.addresses import is_internal
 from auditweir.functions.aggregates import distinct_where, seen_between
-from auditweir.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between
+from auditweir.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_time, later, micros, micros_between
 from auditweir.operators.normalize import audit_events
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, as_of, as_of_each, preceding
@@ -29,32 +29,32 @@ def secret_enumeration(store: DataFrame, window: timedelta = 10 * MINUTE, min_se
     A sliding distinct count is turned into a running sum: a secret adds one when it enters the window and
     takes one away when its last read leaves it.
     """
-    secret, span = ["cluster_name", "namespace_name", "resource_name"], micros(window)
+    secret, stay = ["cluster_name", "namespace_name", "resource_name"], window + MICROSECOND
     reads = materialize(
         store.where(ecs.is_complete() & ecs.succeeded())
         .where("verb = 'get' AND resource_type = 'secrets'")
         .dropna(subset=["user_name", "resource_name", "event_time"])
-        .select("row_id", "user_name", *secret, F.unix_micros("event_time").alias("time"))
+        .select("row_id", "user_name", "event_time", *secret)
     )
     # A secret stays in the window throughout a slot as wide as the window, so each slot needs only its ends.
-    stays = reads.groupBy("user_name", *secret, F.expr(f"time - pmod(time, {span}) AS slot")).agg(
-        F.min("time").alias("enters"), (F.max("time") + span + 1).alias("leaves")
+    stays = reads.groupBy("user_name", *secret, floor_time(F.col("event_time"), window).alias("slot")).agg(
+        F.min("event_time").alias("enters"), later(F.max("event_time"), stay).alias("leaves")
     )
     enters_again = F.lead("enters").over(Window.partitionBy("user_name", *secret).orderBy("slot"))
     secret_steps = stays.withColumn("leaves", F.least("leaves", enters_again)).selectExpr(
-        "user_name", "stack(2, enters, 1, leaves, -1) AS (time, secrets)"
+        "user_name", "stack(2, enters, 1, leaves, -1) AS (event_time, secrets)"
+    )
+    read_steps = reads.withColumn("leaves", later("event_time", stay)).selectExpr(
+        "user_name", "stack(2, event_time, 1, leaves, -1) AS (event_time, reads)"
     )
-    read_steps = reads.selectExpr("user_name", f"stack(2, time, 1, time + {span + 1}, -1) AS (time, reads)")
     counted = as_of(
-        reads.select("row_id", "user_name", "time"),
+        reads.drop(*secret),
         secret_steps.unionByName(read_steps, allowMissingColumns=True),
-        Timeline(["user_name"], F.col("time"), span),
+        Timeline(["user_name"], ["event_time"]),
         distinct_secrets=(F.sum, F.col("secrets")),
         window_reads=(F.sum, F.col("reads")),
     )
-    return counted.where(F.col("distinct_secrets") >= min_secrets).selectExpr(
-        "row_id", "user_name", "timestamp_micros(time) AS event_time", "distinct_secrets", "window_reads"
-    )
+    return counted.where(F.col("distinct_secrets") >= min_secrets)
 
 
 def denied_then_allowed(store: DataFrame, within: timedelta = HOUR) -> DataFrame:
@@ -70,7 +70,7 @@ def denied_then_allowed(store: DataFrame, within: timedelta = HOUR) -> DataFrame
     this_row = F.struct("event_time", "row_id")
     scanned = preceding(
         contested.join(decided, ["attempt"], "left_semi"),
-        Timeline.by_time(["attempt"], "event_time", ties=["row_id"]).reversed(),
+        Timeline(["attempt"], ["event_time", "row_id"], backwards=True),
         allow=(F.min, F.when(F.col("allowed"), this_row)),
     )
     runs = (
@@ -93,8 +93,8 @@ def rbac_change_then_exec(store: DataFrame, within: timedelta = HOUR) -> DataFra
     around = as_of_each(
         rows.where(ecs.is_exec() & (F.col("stage") == ecs.STARTED)).select("row_id", *caller, "event_start"),
         rows.where(ecs.is_complete() & is_change),
-        Timeline.by_time(caller, "event_start"),
-        {"too_early": -micros(within) - 1, "so_far": 0},
+        Timeline(caller, ["event_start"]),
+        {"too_early": -within - MICROSECOND, "so_far": timedelta(0)},
         changes=(F.sum, F.lit(1)),
         last=(F.max, F.struct("event_start", "row_id")),
     )
@@ -128,7 +128,7 @@ def short_lived_exec_pods(store: DataFrame, lifetime: timedelta = HOUR) -> DataF
     ending = as_of(
         asking,
         rows.where(on_pod_itself & (F.col("verb") == "delete")).withColumn("time", time),
-        Timeline(pod, F.col("time"), micros(10 * MINUTE), backwards=True),
+        Timeline(pod, ["time"], backwards=True),
         deleted_at=(F.min, F.col("event_start")),
     )
     doomed = materialize(ending.where(micros_between("event_start", "deleted_at") <= micros(lifetime)))
@@ -138,7 +138,7 @@ def short_lived_exec_pods(store: DataFrame, lifetime: timedelta = HOUR) -> DataF
     entered = as_of(
         doomed.where("creation IS NOT NULL"),
         execs,
-        Timeline.by_time(life, "event_start").reversed(),
+        Timeline(life, ["event_start"], backwards=True),
         exec_requests=(F.sum, F.lit(1)),
     )
     return entered.where("exec_requests > 0").selectExpr(
@@ -158,7 +158,7 @@ def first_seen_access(store: DataFrame, recent: timedelta = 7 * DAY) -> DataFram
     access = ["user_name", "cluster_name", "namespace_name", "resource_type"]
     rows = store.dropna(subset=["user_name", "cluster_name", "resource_type", "event_time"])
     spans = materialize(rows.groupBy(F.struct(*access).alias("access")).agg(*seen_between()))
-    cutoff = spans.agg(F.timestamp_micros(F.unix_micros(F.max("last_seen")) - micros(recent))).scalar()
+    cutoff = spans.agg(later(F.max("last_seen"), -recent)).scalar()
     spans = spans.select("access", "access.user_name", (F.col("first_seen") > cutoff).alias("is_new"))
     known_users = Lookup.of(spans.where("NOT is_new").select("user_name").distinct())
     new = Lookup.of(known_users.join(spans.where("is_new"), ["user_name"], "left_semi").select("access"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
 from auditweir.functions.aggregates import seen_between
-from auditweir.functions.times import MINUTE, micros, micros_between
+from auditweir.functions.times import MICROSECOND, MINUTE, micros_between
 from auditweir.plans.ordered import Timeline, as_of_each, preceding
 
 
@@ -46,8 +46,9 @@ def concurrency(store: DataFrame) -> DataFrame:
     place = ["cluster_name", "namespace_name"]
     finished = store.where(ecs.is_exec() & ecs.is_complete() & ecs.succeeded()).where("event_start < event_end")
     edges = finished.selectExpr(*place, "stack(2, event_start, 1, event_end, -1) AS (time, step)")
-    instants = edges.groupBy(*place, "time").agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
-    swept = preceding(instants, Timeline.by_time(place, "time"), before=(F.sum, F.col("step")), since=(F.max, F.col("time")))
+    net = F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened")
+    instants = edges.groupBy(*place, "time").agg(*net)
+    swept = preceding(instants, Timeline(place, ["time"]), before=(F.sum, F.col("step")), since=(F.max, F.col("time")))
     open_now = F.zeroifnull("before") + F.col("step")
     return swept.groupBy(*place).agg(
         F.sum("opened").alias("sessions"),
@@ -68,8 +69,8 @@ def context(store: DataFrame, reach: timedelta = 15 * MINUTE) -> DataFrame:
     around = as_of_each(
         timed.where(ecs.is_unapproved()).select("row_id", "user_name", "event_start"),
         timed.where(ecs.is_complete() & ~ecs.is_exec().eqNullSafe(True)),
-        Timeline.by_time(["user_name"], "event_start"),
-        {"too_early": -micros(reach) - 1, "just_before": -1, "at_end": micros(reach)},
+        Timeline(["user_name"], ["event_start"]),
+        {"too_early": -reach - MICROSECOND, "just_before": -MICROSECOND, "at_end": reach},
         last=(F.max, F.struct("event_start", "row_id")),
         **{name: (F.sum, condition.cast("int")) for name, condition in counted.items()},
     )

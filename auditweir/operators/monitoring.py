@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,15 +10,11 @@ from pyspark.sql import functions as F
 from auditweir.functions.json_text import INVALID, decode
 from auditweir.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, utc_day
 from auditweir.operators.normalize import audit_events, decode_records
-from auditweir.plans.joins import Lookup, join_null_safe
+from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, as_of, preceding
-from auditweir.plans.quantiles import exact_quantiles, magnitude_bucket
 from auditweir.plans.scratch import materialize, measure
 from auditweir.schemas import DOCUMENT_FIELDS, POSITION
 
-# Scrapes are seconds apart, so a day of one series is a small slice.
-_SAMPLE_SLICE = timedelta(days=1)
-
 
 def hop_counts(lines: DataFrame, raw_records: DataFrame, ecs_records: DataFrame) -> DataFrame:
     """How many records each hop holds, and how many are broken, irrelevant, usable or duplicates."""
@@ -52,22 +47,34 @@ def ingest_lag(records: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
         {"ingest_day": utc_day(F.col("msg_time")), "lag": micros_between("precise_time", "msg_time")}
     )
     counts = materialize(events.groupBy(*keys, "lag").count()).where(lag.isNotNull())
-    totals = counts.groupBy(*keys).agg(
-        F.sum("count").alias("events"),
-        F.sum(F.when(lag < 0, F.col("count")).otherwise(0)).alias("early_events"),
-        F.sum(F.when(lag > micros(late_after), F.col("count")).otherwise(0)).alias("late_events"),
-        F.max(lag).alias("max_micros"),
+    ranked = preceding(counts, Timeline(keys, ["lag"]), shorter=(F.sum, F.col("count")))
+    sizes = Lookup.of(counts.groupBy(F.struct(*keys).alias("group")).agg(F.sum("count").alias("size")))
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def percentile(percent: int) -> Column:
+        return F.max(F.when(F.zeroifnull("shorter") * 100 < F.col("size") * percent, lag)).alias(f"p{percent}_micros")
+
+    return (
+        sizes.join(ranked.withColumn("group", F.struct(*keys)), ["group"])
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("events"),
+            events_where(lag < 0).alias("early_events"),
+            events_where(lag > micros(late_after)).alias("late_events"),
+            percentile(50),
+            percentile(99),
+            F.max(lag).alias("max_micros"),
+        )
     )
-    percentiles = {"p50_micros": Fraction(50, 100), "p99_micros": Fraction(99, 100)}
-    report = join_null_safe(totals, exact_quantiles(counts, keys, "lag", percentiles), keys)
-    return report.select(*keys, "events", "early_events", "late_events", *percentiles, "max_micros")
 
 
 def topic_order(records: DataFrame) -> DataFrame:
     """Per partition, the skipped offsets and how far events lie behind the newest one before them."""
     decoded = decode_records(records, "precise_time")
-    times = materialize(decoded.select(*POSITION, F.when(F.col("is_event"), F.unix_micros("precise_time")).alias("time")))
-    scanned = preceding(times, Timeline.by_offset(["msg_partition"]), newest=(F.max, F.col("time")))
+    times = decoded.select(*POSITION, F.when(F.col("is_event"), F.unix_micros("precise_time")).alias("time"))
+    scanned = preceding(times, Timeline(["msg_partition"], ["msg_offset"]), newest=(F.max, F.col("time")))
     behind = F.greatest("newest", "time") - F.col("time")
     first, last = F.min("msg_offset"), F.max("msg_offset")
     return scanned.groupBy("msg_partition").agg(
@@ -85,7 +92,7 @@ def topic_order(records: DataFrame) -> DataFrame:
 def counter_increases(samples: DataFrame) -> DataFrame:
     """The shippers' running counters as increases per hop and minute. A lower reading means a restart."""
     counters = samples.where(F.col("metric").endswith("_total") & F.col("reading").isNotNull())
-    timeline = Timeline.by_time(["shipper", "hop", "metric"], "scraped_at", width=_SAMPLE_SLICE)
+    timeline = Timeline(["shipper", "hop", "metric"], ["scraped_at"])
     steps = preceding(counters, timeline, previous=(F.max, F.struct("scraped_at", "reading")))
     was_reset = F.col("reading") < F.col("previous.reading")
     # The copy of a repeated sample follows a sample of its own time, and so drops out here.
@@ -104,15 +111,15 @@ def outages(samples: DataFrame) -> DataFrame:
     """The periods in which a shipper was down. The failed scrapes that share their next good one form one."""
     probes = samples.where("metric = 'up'")
     down = as_of(
-        probes.where("reading = 0").select("shipper", "hop", "scraped_at").distinct(),
+        probes.where("reading = 0").select("shipper", "hop", "scraped_at"),
         probes.where("reading != 0"),
-        Timeline.by_time(["shipper", "hop"], "scraped_at", width=_SAMPLE_SLICE).reversed(),
+        Timeline(["shipper", "hop"], ["scraped_at"], backwards=True),
         recovered_at=(F.min, F.col("scraped_at")),
     )
     runs = down.groupBy("shipper", "hop", "recovered_at").agg(
         F.min("scraped_at").alias("down_from"),
         F.max("scraped_at").alias("last_down_at"),
-        F.count("*").alias("failed_scrapes"),
+        F.count_distinct("scraped_at").alias("failed_scrapes"),
     )
     length = micros_between("down_from", "recovered_at").alias("down_micros")
     return runs.select("shipper", "hop", "down_from", "last_down_at", "failed_scrapes", "recovered_at", length)
@@ -148,7 +155,7 @@ def noise(records: DataFrame) -> DataFrame:
         bytes=F.sum("total_bytes"),
     )
     ties = sources.groupBy("total_bytes").agg(F.sum("total_bytes").alias("tied"))
-    loudest_first = Timeline([], magnitude_bucket(F.col("total_bytes")), 1, ties=["total_bytes"], backwards=True)
+    loudest_first = Timeline([], ["total_bytes"], backwards=True)
     ladder = Lookup.of(preceding(ties, loudest_first, louder=(F.sum, F.col("tied"))))
     everything = overall["bytes"] or 1
     return ladder.join(sources, ["total_bytes"], "inner").select(

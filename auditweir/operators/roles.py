@@ -14,7 +14,7 @@ from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, preceding
 from auditweir.plans.scratch import materialize
 
-# A footprint larger than this is ordered and compared in parts of about this size.
+# A footprint larger than this is compared in parts of about this size.
 FOOTPRINT_PART = 20_000
 
 
@@ -92,11 +92,9 @@ def _candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
     Elements that nearly everyone uses come last in each footprint, and so they pair nobody.
     """
     popularity = Lookup.of(elements.groupBy("element").agg(F.count("*").alias("popularity")))
-    rarity = F.col("popularity") * 256 + F.pmod(F.xxhash64("element"), F.lit(256))
-    rated = popularity.join(elements, ["element"], "inner").select("footprint", "element", rarity.alias("rarity"))
+    rated = popularity.join(elements, ["element"], "inner")
+    ranked = preceding(rated, Timeline(["footprint"], ["popularity", "element"]), rarer=(F.sum, F.lit(1)))
     size = F.col("footprint.size")
-    slices = F.when(size > FOOTPRINT_PART, F.col("rarity")).otherwise(0)
-    ranked = preceding(rated, Timeline(["footprint"], slices, 1, ties=["rarity", "element"]), rarer=(F.sum, F.lit(1)))
 
     def can_still_share(part: Fraction) -> Column:
         return F.col("remaining") * part.denominator >= size * part.numerator

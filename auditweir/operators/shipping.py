@@ -24,8 +24,10 @@ def stamp_record_time(lines: DataFrame) -> DataFrame:
     text, time = F.col("line_text"), F.col("precise_time")
     seconds = (F.unix_micros(time).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
 
-    opened = F.rtrim(text, F.lit(" \t\r\n"))
-    spliced = F.concat(F.left(opened, F.length(opened) - 1), F.lit(',"@timestamp":'), seconds, F.lit("}"))
+    # Cutting bytes rather than characters spares two passes over the text.
+    before_brace = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1)) - 1
+    opened = F.substring(text.cast("binary"), F.lit(1), before_brace).cast("string")
+    spliced = F.concat(opened, F.lit(',"@timestamp":'), seconds, F.lit("}"))
 
     # A line that was stamped before is rebuilt instead, since strict consumers refuse a repeated key.
     members = F.try_parse_json(text).try_cast("map<string,variant>")

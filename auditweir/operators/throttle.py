@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.functions.ecs import is_unapproved
-from auditweir.functions.times import HOUR, MINUTE, micros
+from auditweir.functions.times import HOUR, micros
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, as_of
 from auditweir.plans.scratch import materialize
@@ -60,9 +60,9 @@ def _by_folding(instants: DataFrame, quiet: int) -> DataFrame:
 
 
 def _by_doubling(instants: DataFrame, quiet: int) -> DataFrame:
-    timeline = Timeline(["caller"], F.col("time"), micros(10 * MINUTE))
+    timeline, backwards = Timeline(["caller"], ["time"]), Timeline(["caller"], ["time"], backwards=True)
     quiet_ends = instants.selectExpr("caller", "time AS source", f"time + {quiet} AS time")
-    following = as_of(quiet_ends, instants, timeline.reversed(), target=(F.min, F.col("time")))
+    following = as_of(quiet_ends, instants, backwards, target=(F.min, F.col("time")))
 
     # After n passes, `alerts` holds each caller's first 2^n alerts and `jumps` leads 2^n alerts ahead.
     jumps = Lookup.of(following.where("target IS NOT NULL").select("caller", "source", "target"))

@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.plans.scratch import materialize, measure
+from auditweir.plans.hot_keys import HotKeys
+from auditweir.plans.scratch import measure
 
 BROADCAST_LIMIT = "spark.auditweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -46,21 +47,13 @@ class Lookup:
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread the facts of each hot key over as many tasks as they would fill, and copy its lookup rows there."""
-    on = list(on)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    sizes, total = measure(facts.groupBy(key_hash).count(), facts=F.sum("count"))
-    ways = F.ceil(F.col("count") * tasks / F.lit(total["facts"] or 1)).alias("_ways")
-    # Fewer than `tasks` keys can each hold more than one task's share, which bounds this broadcast.
-    hot = F.broadcast(materialize(sizes.select("_key_hash", ways).where("_ways > 1")))
-
-    def with_ways(rows: DataFrame) -> DataFrame:
-        return rows.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_ways": 1}).drop("_key_hash")
-
+    """Spread the facts of each hot key over several tasks, and copy its lookup rows to each of them."""
+    hot = HotKeys.find(facts, on)
+    if hot is None:
+        return facts.join(lookup, list(on), how)
     # The salt comes from the row's content, so a retried task sends each row where the lost one did.
-    salted = with_ways(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_ways"))
-    copied = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    salted = hot.with_ways(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_ways"))
+    copied = hot.with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -1,9 +1,10 @@
-"""Order-dependent work that never sorts a whole key in one task.
+"""Order-dependent work that never sorts a hot key in one task.
 
 `Window.partitionBy(caller)` sends all rows of a caller to one task, and one controller can make a third
-of a fleet's requests. Here each key's timeline is cut into slices. Slices are summarised with map-side
-aggregation, the summaries are accumulated per key, and each slice is then scanned on its own, starting
-from what the slices before it carried over. The results equal those of the plain window.
+of a fleet's requests. Here the rows of hot keys are range-partitioned into slices of equal size, however
+they bunch in time. Each slice is summarised, the summaries are accumulated per key, and each slice is then
+scanned on its own, starting from what the slices before it carried over. Other keys are one slice. The
+results equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditweir.functions.times import micros
+from auditweir.plans.hot_keys import HotKeys
+from auditweir.plans.scratch import materialize, measure
 
 # An aggregate that can be applied to its own results (`F.sum`, `F.min` or `F.max`), and its input.
 Measure = tuple[Callable[[Column], Column], Column]
@@ -23,70 +26,56 @@ Measure = tuple[Callable[[Column], Column], Column]
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows are ordered within their key, by a non-null number, and how much of it one slice covers."""
+    """Rows with equal `keys`, nulls being equal, in the `order` of some columns or against it."""
 
     keys: Sequence[str]
-    position: Column
-    slice_width: int
-    ties: Sequence[str] = ()
+    order: Sequence[str]
     backwards: bool = False
 
-    @classmethod
-    def by_time(
-        cls, keys: Sequence[str], time: str, ties: Sequence[str] = (), width: timedelta = timedelta(minutes=10)
-    ) -> Timeline:
-        return cls(keys, F.unix_micros(time), micros(width), ties)
-
-    @classmethod
-    def by_offset(cls, keys: Sequence[str], width: int = 250_000) -> Timeline:
-        return cls(keys, F.col("msg_offset"), width)
-
-    def reversed(self) -> Timeline:
-        return replace(self, backwards=not self.backwards)
-
 
 def preceding(rows: DataFrame, timeline: Timeline, **measures: Measure) -> DataFrame:
     """Add each measure over the earlier rows of the same key. It is null where there are none."""
     values = {name: value for name, (_, value) in measures.items()}
-    return _scan(rows.withColumns({"_position": timeline.position, "_wanted": F.lit(True), **values}), timeline, measures)
+    return _scan(rows.withColumns({**values, "_wanted": F.lit(True)}), timeline, measures)
 
 
 def as_of(probes: DataFrame, facts: DataFrame, timeline: Timeline, **measures: Measure) -> DataFrame:
-    """Add to each probe each measure over the facts of its key up to its position, that one included.
+    """Add to each probe each measure over the facts of its key up to its own place, ties included.
 
-    Both sides have the timeline's columns, and null keys match each other. No pairs are formed, so the
-    cost is linear however many facts a probe sees.
+    Both sides have the timeline's columns. No pairs are formed, so the cost does not depend on how many
+    facts a probe sees.
     """
-    position = timeline.position.alias("_position")
     values = [value.alias(name) for name, (_, value) in measures.items()]
-    asking = probes.select("*", position, F.lit(True).alias("_wanted"))
-    telling = facts.select(*timeline.keys, *values, position, F.lit(False).alias("_wanted"))
+    asking = probes.withColumn("_wanted", F.lit(True))
+    telling = facts.select(*timeline.keys, *timeline.order, *values, F.lit(False).alias("_wanted"))
     return _scan(asking.unionByName(telling, allowMissingColumns=True), timeline, measures)
 
 
 def as_of_each(
-    probes: DataFrame, facts: DataFrame, timeline: Timeline, shifts: Mapping[str, int], **measures: Measure
+    probes: DataFrame, facts: DataFrame, timeline: Timeline, shifts: Mapping[str, timedelta], **measures: Measure
 ) -> DataFrame:
-    """`as_of` at several distances from each distinct probe, as one struct column of measures per shift.
+    """`as_of` at several distances in time from each distinct probe, as one struct of measures per shift.
 
     The difference between two running totals is the total over the range between them, so this stands in
     for a range join.
     """
-    shifted = probes.withColumn("_shift", F.explode(F.lit(list(shifts.values()))))
+    (time,) = timeline.order
+    shifted = probes.withColumn("_shift", F.explode(F.lit([micros(shift) for shift in shifts.values()])))
     answered = as_of(
-        shifted.withColumn("_at", timeline.position + F.col("_shift")),
-        facts.withColumn("_at", timeline.position),
-        replace(timeline, position=F.col("_at")),
+        shifted.withColumn("_at", F.unix_micros(time) + F.col("_shift")),
+        facts.withColumn("_at", F.unix_micros(time)),
+        replace(timeline, order=["_at"]),
         **measures,
     )
+    answers = [F.when(F.col("_shift") == micros(shift), F.struct(*measures)) for shift in shifts.values()]
     return answered.groupBy(*probes.columns).agg(
-        *[F.max(F.when(F.col("_shift") == shift, F.struct(*measures))).alias(name) for name, shift in shifts.items()]
+        *[F.max(answer).alias(name) for name, answer in zip(shifts, answers, strict=True)]
     )
 
 
 def number_rows(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Number distinct rows from 0 without gaps inside each key, in an arbitrary but repeatable order."""
-    timeline = Timeline(within, F.hash(*rows.columns), slice_width=2**22, ties=rows.columns)
+    """Number distinct rows from 0 without gaps inside each key, in the order of their other columns."""
+    timeline = Timeline(within, [column for column in rows.columns if column not in within])
     return preceding(rows, timeline, **{name: (F.sum, F.lit(1))}).fillna({name: 0})
 
 
@@ -99,18 +88,26 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Co
 
 def _scan(rows: DataFrame, timeline: Timeline, measures: dict[str, Measure]) -> DataFrame:
     direction = F.desc_nulls_first if timeline.backwards else F.asc_nulls_first
-
-    def accumulate(frame: DataFrame, within: Sequence[str], order: Sequence[Column]) -> DataFrame:
-        earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: combine(name).over(earlier) for name, (combine, _) in measures.items()})
-
-    slices = [*timeline.keys, "_slice"]
-    rows = rows.withColumn("_slice", F.floor(F.col("_position") / timeline.slice_width))
-    totals = rows.groupBy(*slices).agg(
-        F.bool_or("_wanted").alias("_wanted"), *[combine(name).alias(name) for name, (combine, _) in measures.items()]
-    )
-    # A carry row has no position, so it sorts before the rows of its slice and seeds their running values.
-    carries = accumulate(totals, timeline.keys, [direction("_slice")]).where("_wanted").drop("_wanted")
-    order = [direction("_position"), F.asc("_wanted"), *map(direction, timeline.ties)]
-    scanned = accumulate(rows.unionByName(carries, allowMissingColumns=True), slices, order)
-    return scanned.where("_wanted").drop("_position", "_slice", "_wanted")
+    keys, order = list(timeline.keys), [*map(direction, timeline.order), F.asc_nulls_first("_wanted")]
+
+    def accumulate(frame: DataFrame, within: Sequence[str], sort: Sequence[Column | str]) -> DataFrame:
+        earlier = Window.partitionBy(*within).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        running = {name: combine(name).over(earlier) for name, (combine, _) in measures.items()}
+        return frame.withColumns(running).where("_wanted").drop("_wanted", "_row")
+
+    # `_row` lets a slice end between rows that are otherwise tied.
+    rows, size = measure(rows.withColumn("_row", F.monotonically_increasing_id()))
+    hot = HotKeys.find(rows, keys, size["rows"])
+    if hot is None:
+        return accumulate(rows, keys, order)
+
+    marked = hot.with_ways(rows)
+    ranges = marked.where("_ways > 1").drop("_ways").repartitionByRange(hot.ways, *keys, *order, "_row")
+    # Range bounds come from a sample, so the slices are written down before two readers rely on them.
+    sliced = materialize(ranges.drop("_row").withColumn("_slice", F.spark_partition_id()))
+    totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
+    summaries = sliced.groupBy(*keys, "_slice").agg(F.bool_or("_wanted").alias("_wanted"), *totals)
+    # A carry has null order columns, so it sorts before the rows of its slice and seeds their running values.
+    seeded = sliced.unionByName(accumulate(summaries, keys, ["_slice"]), allowMissingColumns=True)
+    everything = marked.where("_ways = 1").drop("_ways", "_row").unionByName(seeded, allowMissingColumns=True)
+    return accumulate(everything, [*keys, "_slice"], order).drop("_slice")

@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.session import build_session
 from tests.builders import write_tables
 from tests.crowded_fleet import CrowdedFleet
-from tests.support import settings
+from tests.support import AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +42,8 @@ def data_dir(data_root: Path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every lookup too large to broadcast, as it may be on a large fleet."""
-    with settings(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, AT_SCALE):
         yield
 
 

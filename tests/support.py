@@ -14,8 +14,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from auditweir.plans.hot_keys import HOT_KEY_LIMIT
+from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.queries.reference_sql import reference_sql
 
+# Settings under which small input takes the paths of a large fleet: nothing is broadcast, and many keys are hot.
+AT_SCALE = {BROADCAST_LIMIT: "0", HOT_KEY_LIMIT: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

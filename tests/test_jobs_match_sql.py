@@ -4,25 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.queries import catalog
 from auditweir.queries.reference_sql import has_reference_sql, reference_sql
-from tests.support import assert_same_rows, run_sql, settings, side_by_side
+from tests.support import AT_SCALE, assert_same_rows, run_sql, settings, side_by_side
 
 JOBS = catalog()
 WITH_SQL = [name for name in JOBS if has_reference_sql(name)]
-WITH_LOOKUPS = [
-    "stamp_approval",
-    "stream_enrich",
-    "grant_usage",
-    "unstamped_pod_access",
-    "audit_noise_report",
-    "match_detection_rules",
-    "denied_then_allowed",
-    "identity_components",
-    "compromise_spread",
-    "similar_users",
-]
+SIZE_AWARE = """
+    stamp_approval stream_enrich grant_intervals approval_at_event_time grant_usage unstamped_pod_access
+    ingest_lag_report topic_order_report hop_throughput hop_outages audit_noise_report concurrent_exec_peak exec_context
+    match_detection_rules secret_enumeration denied_then_allowed rbac_change_then_exec short_lived_exec_pods
+    first_seen_access identity_components lateral_movement_reach compromise_spread mine_role_candidates similar_users
+    action_sequence_surprise
+""".split()
 
 
 @pytest.fixture(scope="class")
@@ -46,7 +40,7 @@ def empty_results(request, spark, empty_dir):
 @pytest.fixture(scope="class")
 def shuffled_results(request, spark, crowded_dir):
     with (
-        settings(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        settings(spark, AT_SCALE),
         side_by_side(request, lambda name: JOBS[name](spark, crowded_dir).toArrow()) as results,
     ):
         yield results
@@ -80,7 +74,7 @@ class TestEmptyTables:
             assert result.num_rows == 0
 
 
-class TestLookupsTooLargeToBroadcast:
-    @pytest.mark.parametrize("name", WITH_LOOKUPS)
+class TestHotKeysAndLargeLookups:
+    @pytest.mark.parametrize("name", SIZE_AWARE)
     def test_matches_sql(self, shuffled_results, crowded_dir, name):
         assert_same_rows(shuffled_results[name].result(), run_sql(reference_sql(name), crowded_dir))

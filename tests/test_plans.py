@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter
-from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from auditweir.plans import graphs
+from auditweir.plans.hot_keys import HOT_KEY_LIMIT
 from auditweir.plans.joins import BROADCAST_LIMIT, Lookup, salted_join
 from auditweir.plans.ordered import Timeline, as_of, number_rows, preceding
-from auditweir.plans.quantiles import exact_quantiles
 from auditweir.plans.scratch import materialize, scratch_path
 from tests.builders import frame
 from tests.support import assert_same_rows, executed_plan, rows_of, settings, tuples_of
@@ -40,21 +38,31 @@ def edges_of(spark, pairs):
     return frame(spark, [{"source": a, "target": b} for a, b in pairs], "source long, target long")
 
 
-@pytest.mark.parametrize(("width", "backwards"), [(1, False), (16, True), (1000, False)])
-def test_sliced_scan_equals_the_plain_window(skewed, width, backwards):
-    timeline = Timeline(["key"], F.col("position"), width, ["id"], backwards)
-    order = [F.desc(name) if backwards else F.asc(name) for name in ("position", "id")]
+@pytest.mark.parametrize(("hot_from", "backwards"), [(3, False), (50, True), (5000, False)])
+def test_sliced_scan_equals_the_plain_window(spark, skewed, hot_from, backwards):
+    timeline = Timeline(["key"], ["position", "id"], backwards)
+    order = [F.desc(name) if backwards else F.asc(name) for name in timeline.order]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    assert_same_rows(
-        preceding(skewed, timeline, total=(F.sum, F.col("value")), least=(F.min, F.col("id"))),
-        skewed.withColumns({"total": F.sum("value").over(earlier), "least": F.min("id").over(earlier)}),
-    )
+    with settings(spark, {HOT_KEY_LIMIT: str(hot_from)}):
+        assert_same_rows(
+            preceding(skewed, timeline, total=(F.sum, F.col("value")), least=(F.min, F.col("id"))),
+            skewed.withColumns({"total": F.sum("value").over(earlier), "least": F.min("id").over(earlier)}),
+        )
+
+
+def test_one_key_at_one_instant_is_still_spread(spark, at_scale):
+    copies = spark.range(2000).selectExpr("'hot' AS key", "0 AS position")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        answers = as_of(copies, copies, Timeline(["key"], ["position"]), seen=(F.sum, F.lit(1)))
+        loads = Counter(tuples_of(answers.select("seen", F.spark_partition_id())))
+    assert {seen for seen, _ in loads} == {2000} and loads.total() == 2000
+    assert max(loads.values()) < 0.4 * 2000
 
 
 @pytest.mark.parametrize("sign", [1, -1])
-def test_as_of_equals_looking_at_all_facts(skewed, sign):
+def test_as_of_equals_looking_at_all_facts(skewed, at_scale, sign):
     probes, facts = skewed.where("id < 200"), skewed.where("id >= 200")
-    timeline = Timeline(["key"], F.col("position"), 7, backwards=sign < 0)
+    timeline = Timeline(["key"], ["position"], backwards=sign < 0)
     answers, every_fact = rows_of(as_of(probes, facts, timeline, seen=(F.sum, F.lit(1)))), rows_of(facts)
     assert len(answers) == 200
     for probe in answers:
@@ -69,20 +77,20 @@ def test_rows_are_numbered_without_gaps(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join(spark, skewed, no_broadcast, how):
+def test_salted_join_equals_the_plain_join(spark, skewed, at_scale, how):
     notes = [{"key": key, "note": note} for note, key in enumerate(["hot", "hot", "cold-1", "unused", None])]
     lookup = frame(spark, notes, "key string, note long")
     assert_same_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_hot_key(spark, skewed, no_broadcast):
+def test_salting_spreads_a_hot_key(spark, skewed, at_scale):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(skewed, skewed.select("key").distinct(), ["key"], "left")
         loads = Counter(task for (task,) in tuples_of(joined.select(F.spark_partition_id())))
     assert max(loads.values()) < 0.4 * 1200
 
 
-def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, no_broadcast):
+def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, at_scale):
     size = Lookup.of(skewed).stats["bytes"]
     with settings(spark, {BROADCAST_LIMIT: str(size)}):
         assert "SortMergeJoin" not in executed_plan(Lookup.of(skewed).join(skewed.select("id"), ["id"]))
@@ -90,22 +98,6 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, no_broadcast
         assert "SortMergeJoin" in executed_plan(Lookup.of(skewed).join(skewed.select("id"), ["id"]))
 
 
-def test_quantiles_are_exact(spark):
-    chance = random.Random(0)
-    groups = {
-        None: [round(chance.lognormvariate(10, 4)) * chance.choice([1, 1, -1]) for _ in range(3000)],
-        "close together": [10**12 + chance.randrange(50) for _ in range(700)],
-        "exactly a hundred": list(range(100)),
-        "single": [0],
-    }
-    rows = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    wanted = {"low": Fraction(7, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
-    counts = frame(spark, rows, "key string, value long").groupBy("key", "value").count()
-    assert set(tuples_of(exact_quantiles(counts, ["key"], "value", wanted))) == {
-        (key, *[sorted(values)[math.ceil(q * len(values)) - 1] for q in wanted.values()]) for key, values in groups.items()
-    }
-
-
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     pairs = [(n, n + 1) for n in range(39)] + [(40, n) for n in range(40, 70)]
     labels = tuples_of(graphs.connected_components(spark.range(71).toDF("node"), edges_of(spark, pairs)), "node", "label")
