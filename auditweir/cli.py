@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditweir import batch
 from auditweir.operators.approval import Policy
+from auditweir.plans.scratch import temporary_steps
 from auditweir.queries import catalog
 from auditweir.session import build_session
 from auditweir.sources.audit_log import FORMATS
@@ -60,8 +61,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in catalog().items():
             print(f"{name:32}{_summary(job)}")
         return
-    job = COMMANDS[args.command]
-    result = job(SparkSession.getActiveSession() or build_session(args.master), **_arguments(job, args))
+    job, spark = COMMANDS[args.command], SparkSession.getActiveSession() or build_session(args.master)
+    with temporary_steps(spark):
+        _present(job(spark, **_arguments(job, args)), args)
+
+
+def _present(result: DataFrame | hops.HopReport | Sequence[hops.HopReport] | None, args: argparse.Namespace) -> None:
     if isinstance(result, DataFrame) and args.output:
         result.write.save(args.output, format=args.output_format)
     elif isinstance(result, DataFrame):

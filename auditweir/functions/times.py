@@ -18,9 +18,14 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def from_micros(since_epoch: int | None) -> Column:
+    """A timestamp literal, or a null one, from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A datetime without a zone is taken as UTC."""
-    return F.timestamp_micros(F.lit(micros(moment.replace(tzinfo=moment.tzinfo or timezone.utc) - EPOCH)))
+    return from_micros(micros(moment.replace(tzinfo=moment.tzinfo or timezone.utc) - EPOCH))
 
 
 def parse_time(text: Column) -> Column:

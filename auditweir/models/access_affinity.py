@@ -18,14 +18,18 @@ from auditweir.functions.ecs import succeeded
 from auditweir.functions.times import instant
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import number_rows
-from auditweir.plans.scratch import materialize, measure
+from auditweir.plans.scratch import materialize
 
 HABITS_PER_BLOCK = 200_000
 
+# How much more a used item weighs than an unused one, per unit of its log count, and the penalty on factors.
+CONFIDENCE, REGULARISATION = 5.0, 0.5
+
 # The least affinity of anything, which makes about 10 bits the most that one aspect of an access can surprise.
 MIN_AFFINITY = 0.001
 
-_ASPECTS = ("namespace", "resource")
+_ASPECTS = {"namespace": "namespace_name", "resource": "resource_type"}
+_ACCESS = ["user_name", *_ASPECTS.values()]
 
 
 def unusual_accesses(store: DataFrame, recent_from: datetime, rank: int = 16, iterations: int = 6) -> DataFrame:
@@ -35,42 +39,45 @@ def unusual_accesses(store: DataFrame, recent_from: datetime, rank: int = 16, it
     successfully before, else the model's estimate. A caller without history is judged by how many callers use
     it. The score is minus the base-2 logarithm of their product, so 0 is routine.
     """
-    access = ["user_name", "namespace_name", "resource_type"]
     rows, is_recent = store.dropna(subset=["user_name", "resource_type"]), F.col("event_time") >= instant(recent_from)
+    history = rows.where(~is_recent & succeeded()).groupBy(*_ACCESS).count().select("*", _items())
+    habits = materialize(history.groupBy("user_name", "item").agg(F.log1p(F.sum("count")).alias("strength")))
 
-    history = rows.where(~is_recent & succeeded()).groupBy(*access).count()
-    habits, size = measure(history.select("*", _items()).groupBy("user_name", "item").agg(F.log1p(F.sum("count")).alias("strength")))
-    users = Lookup.of(number_rows(habits.select("user_name").distinct(), [], "user_no"))
-    items = Lookup.of(number_rows(habits.groupBy("item").agg(F.count("*").alias("callers")), [], "item_no"))
-
-    def numbered(pairs: DataFrame) -> DataFrame:
-        return items.join(users.join(pairs, ["user_name"]), ["item"])
-
-    recent = rows.where(is_recent).groupBy(*access)
+    recent = rows.where(is_recent).groupBy(*_ACCESS)
     recent = recent.agg(F.count_distinct("event_id").alias("requests"), F.min("event_time").alias("first_seen"))
-    asked = numbered(materialize(recent.select("*", _items()).join(habits, ["user_name", "item"], "left")))
-
-    estimate = F.lit(None).cast("double")
-    if size["rows"]:
-        blocks = math.ceil(size["rows"] / HABITS_PER_BLOCK)
-        model = ALS(
-            userCol="user_no", itemCol="item_no", ratingCol="strength", implicitPrefs=True, alpha=5.0, regParam=0.5,
-            rank=rank, maxIter=iterations, numUserBlocks=blocks, numItemBlocks=blocks, seed=0,
-        ).fit(numbered(habits))
-        asked = Lookup.of(model.userFactors.toDF("user_no", "taste")).join(asked, ["user_no"])
-        asked = Lookup.of(model.itemFactors.toDF("item_no", "appeal")).join(asked, ["item_no"])
-        estimate = F.expr("aggregate(zip_with(taste, appeal, (a, b) -> a * b), 0D, (total, term) -> total + term)")
-
-    popularity = F.col("callers") / max(users.stats["rows"], 1)
-    affinity = F.when(F.col("strength").isNotNull(), 1.0).otherwise(F.coalesce(estimate, popularity))
+    asked = materialize(recent.select("*", _items()).join(habits, ["user_name", "item"], "left"))
+
+    affinity = F.when(F.col("strength").isNotNull(), 1.0).otherwise(F.col("estimate"))
     affinity = F.round(F.least(F.greatest(affinity, F.lit(MIN_AFFINITY)), F.lit(1.0)), 4)
-    judged = asked.groupBy(*recent.columns).agg(
-        *[F.max(F.when(F.col("item").startswith(aspect), affinity)).alias(f"{aspect}_affinity") for aspect in _ASPECTS]
-    )
+    by_aspect = [F.max(F.when(F.col("item").startswith(name), affinity)).alias(f"{name}_affinity") for name in _ASPECTS]
+    judged = _with_estimates(asked, habits, rank, iterations).groupBy(*recent.columns).agg(*by_aspect)
     return judged.withColumn("score", F.log2(1 / (F.col("namespace_affinity") * F.col("resource_affinity"))))
 
 
+def _with_estimates(pairs: DataFrame, habits: DataFrame, rank: int, iterations: int) -> DataFrame:
+    """Add to pairs of caller and item the `estimate` learned from all habits; null for an item nobody used."""
+    users = Lookup.of(number_rows(habits.select("user_name").distinct(), [], "user_no"))
+    popular = habits.groupBy("item").agg(F.count("*").alias("callers"))
+    items = Lookup.of(number_rows(popular, [], "item_no"), habits=F.sum("callers"))
+    if not items.stats["habits"]:
+        return pairs.withColumn("estimate", F.lit(None).cast("double"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return items.join(users.join(rows, ["user_name"]), ["item"])
+
+    als = ALS(userCol="user_no", itemCol="item_no", ratingCol="strength", implicitPrefs=True, seed=0)
+    als.setParams(rank=rank, maxIter=iterations, alpha=CONFIDENCE, regParam=REGULARISATION)
+    model = als.setNumBlocks(math.ceil(items.stats["habits"] / HABITS_PER_BLOCK)).fit(numbered(habits))
+
+    tastes = Lookup.of(model.userFactors.toDF("user_no", "taste"))
+    appeals = Lookup.of(model.itemFactors.toDF("item_no", "appeal"))
+    product = F.expr("aggregate(zip_with(taste, appeal, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+    popularity = F.col("callers") / users.stats["rows"]
+    paired = appeals.join(tastes.join(numbered(pairs), ["user_no"]), ["item_no"])
+    return paired.withColumn("estimate", F.coalesce(product, popularity))
+
+
 def _items() -> Column:
     """An access's namespace and resource type as one `item` each. Cluster scope is a namespace of its own."""
-    columns = zip(_ASPECTS, ("namespace_name", "resource_type"), strict=True)
-    return F.explode(F.array(*[F.concat_ws(":", F.lit(aspect), column) for aspect, column in columns])).alias("item")
+    items = [F.concat_ws(":", F.lit(aspect), column) for aspect, column in _ASPECTS.items()]
+    return F.explode(F.array(*items)).alias("item")

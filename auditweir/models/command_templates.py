@@ -53,30 +53,38 @@ def template_usage(store: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
-    """The templates that gain slots, each with its more `general` form.
+    """The templates that gain slots, each with its more `general` form."""
+    tokenised = templates.withColumns(
+        {"id": F.xxhash64("template"), "tokens": F.regexp_extract_all("template", F.lit(_TOKEN), 0)}
+    )
+    words = _contexts(tokenised)
+    varied = Lookup.of(words.groupBy("context").count().where(F.col("count") >= min_variants))
+    slots = varied.join(words, ["context"], "left_semi").groupBy("id").agg(F.collect_list("position").alias("slots"))
 
-    A token is a word with the separators before it. Its context, the whole template but for that word, is
-    hashed by taking the word out of an XOR over all tokens, so the work is linear in the length of the text.
-    """
+    def blank_if_slot(token: Column, position: Column) -> Column:
+        return F.when(F.array_contains("slots", position), F.concat(_lead(token), F.lit(SLOT))).otherwise(token)
 
-    def lead(token: Column) -> Column:
-        return F.regexp_extract(token, rf"\A[{_SEPARATORS}]*+", 0)
+    general = F.array_join(F.transform("tokens", blank_if_slot), "").alias("general")
+    return tokenised.join(slots, "id").select("template", general).where("general != template")
 
-    tokenised = templates.select(
-        "template", F.xxhash64("template").alias("id"), F.regexp_extract_all("template", F.lit(_TOKEN), 0).alias("tokens")
-    )
+
+def _contexts(tokenised: DataFrame) -> DataFrame:
+    """For each word after the program, a hash of its `context`: the whole template but for that word.
+
+    The word is taken out of an XOR over all tokens, so the work is linear in the length of the text.
+    """
     hashes = F.transform("tokens", lambda token, position: F.xxhash64(position, token))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, item: so_far.bitwiseXOR(item))
     token = F.col("token")
-    words = (
+    others = F.col("whole").bitwiseXOR(F.xxhash64("position", token))
+    return (
         tokenised.select("id", "tokens", whole.alias("whole"))
         .select("id", "whole", F.posexplode("tokens").alias("position", "token"))
-        .where((F.col("position") > 0) & (token != lead(token)))
-        .withColumn("context", F.xxhash64(F.col("whole").bitwiseXOR(F.xxhash64("position", token)), "position", lead(token)))
+        .where((F.col("position") > 0) & (token != _lead(token)))
+        .select("id", "position", F.xxhash64(others, "position", _lead(token)).alias("context"))
     )
-    varied = Lookup.of(words.groupBy("context").count().where(F.col("count") >= min_variants))
-    slots = varied.join(words, ["context"], "left_semi").groupBy("id").agg(F.collect_list("position").alias("slots"))
-    general = F.transform(
-        "tokens", lambda item, position: F.when(F.array_contains("slots", position), F.concat(lead(item), F.lit(SLOT))).otherwise(item)
-    )
-    return tokenised.join(slots, "id").select("template", F.array_join(general, "").alias("general")).where("general != template")
+
+
+def _lead(token: Column) -> Column:
+    """A token is a word with the separators before it. These are the separators."""
+    return F.regexp_extract(token, rf"\A[{_SEPARATORS}]*+", 0)

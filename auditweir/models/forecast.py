@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditweir.functions.times import DAY, HOUR, instant, micros, micros_between, utc_day
+from auditweir.plans.joins import Lookup
 from auditweir.plans.scratch import materialize
 
 # The number of expected events at which a cluster's own rhythm weighs as much as the fleet's.
@@ -29,40 +30,32 @@ def forecast_volume(
 
     Only rows before `start` are learned from. A cluster that was silent for all of `lookback` is forecast as 0.
     """
-    hour = F.col("hour")
-    hour_start = F.timestamp_micros(F.unix_micros(instant(start)) + hour * micros(HOUR))
-    counts = materialize(
-        store.dropna(subset=["cluster_name", "event_time"])
-        .groupBy("cluster_name", F.floor(micros_between(instant(start), "event_time") / micros(HOUR)).alias("hour"))
-        .agg(F.count("*").alias("events"))
-    )
-    history = counts.where(hour.between(-(lookback // HOUR), -1))
+    # Hours are numbered from `start`, so those of history are negative.
+    hour = F.floor(micros_between(instant(start), "event_time") / micros(HOUR)).alias("hour")
+    hour_start = F.timestamp_micros(F.unix_micros(instant(start)) + F.col("hour") * micros(HOUR))
+    slot = _slot(hour_start)
+    timed = store.dropna(subset=["cluster_name", "event_time"])
+    counts = materialize(timed.groupBy("cluster_name", hour).agg(F.count("*").alias("events")))
 
-    # One row per hour of the lookback, which bounds the unpartitioned windows and the broadcasts below.
-    calendar = store.sparkSession.range(-(lookback // HOUR), 0, numPartitions=1).selectExpr("id AS hour", "0L AS events")
-    fleet = history.drop("cluster_name").unionByName(calendar).groupBy("hour").agg(F.sum("events").alias("events"))
-    fleet = fleet.withColumn("fleet_since", F.sum("events").over(Window.orderBy(hour.desc())))
-    has_begun = F.col("fleet_since") - F.col("events") < (1 - STRAY_SHARE) * F.max("fleet_since").over(Window.partitionBy())
-    fleet = materialize(fleet.withColumn("has_begun", has_begun))
-    rates = fleet.where("has_begun").groupBy(_slot(hour_start)).agg(F.avg("events").alias("rate"))
-    mean_rate = fleet.where("has_begun").agg(F.avg("events")).scalar()
+    history = counts.where(F.col("hour").between(-(lookback // HOUR), -1))
+    fleet = Lookup.of(_fleet_hours(history, lookback // HOUR))
+    rhythm = fleet.narrowed(lambda hours: _rhythm(hours, slot))
+    mean_rate = fleet.rows.where("has_begun").agg(F.avg("events")).scalar()
 
     # A cluster's share is taken since its first hour, so that a young cluster is not mistaken for a small one.
-    totals = history.groupBy("cluster_name").agg(F.sum("events").alias("total"), F.min(hour).alias("hour"))
-    shares = totals.join(F.broadcast(fleet), "hour").selectExpr("cluster_name", "total", "total / fleet_since AS share")
-    observed = history.groupBy("cluster_name", _slot(hour_start)).agg(F.sum("events").alias("observed"))
-    weights = fleet.groupBy(_slot(hour_start)).agg(F.sum("events").alias("fleet_observed"))
-    expected = F.col("total") * F.try_divide("fleet_observed", fleet.agg(F.sum("events")).scalar())
-    correction = (F.zeroifnull("observed") + PRIOR_EVENTS) / (F.zeroifnull(expected) + PRIOR_EVENTS)
-
-    clusters = counts.where(hour < 0).select("cluster_name").distinct()
+    totals = history.groupBy("cluster_name").agg(F.sum("events").alias("total"), F.min("hour").alias("hour"))
+    shares = fleet.join(totals, ["hour"]).selectExpr("cluster_name", "total", "total / events_since AS share")
+    observed = history.groupBy("cluster_name", slot).agg(F.sum("events").alias("observed"))
+    expected = F.zeroifnull(F.col("total") * F.col("weight"))
+    correction = (F.zeroifnull("observed") + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
+
+    clusters = counts.where("hour < 0").select("cluster_name").distinct()
+    ahead = clusters.selectExpr("*", f"explode(sequence(0L, {horizon // HOUR - 1})) AS hour").select("*", slot)
     return (
-        clusters.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(horizon // HOUR - 1).cast("bigint"))))
-        .select("*", _slot(hour_start))
-        .join(F.broadcast(weights.join(rates, "slot", "left")), "slot", "left")
+        rhythm.join(ahead, ["slot"])
         .join(shares, "cluster_name", "left")
         .join(observed, ["cluster_name", "slot"], "left")
-        .join(counts.where(hour >= 0), ["cluster_name", "hour"], "left")
+        .join(counts.where("hour >= 0"), ["cluster_name", "hour"], "left")
         .select(
             "cluster_name",
             hour_start.alias("hour_start"),
@@ -72,6 +65,24 @@ def forecast_volume(
     )
 
 
+def _fleet_hours(history: DataFrame, hours: int) -> DataFrame:
+    """The fleet's `events` in every hour of the lookback, empty ones included. The calendar bounds this table."""
+    calendar = history.sparkSession.range(-hours, 0, numPartitions=1).selectExpr("id AS hour", "0L AS events")
+    fleet = history.drop("cluster_name").unionByName(calendar).groupBy("hour").agg(F.sum("events").alias("events"))
+    so_far = F.sum("events").over(Window.orderBy("hour"))
+    in_all = F.sum("events").over(Window.partitionBy())
+    return fleet.withColumns(
+        {"events_since": in_all - so_far + F.col("events"), "has_begun": so_far > STRAY_SHARE * in_all}
+    )
+
+
+def _rhythm(fleet_hours: DataFrame, slot: Column) -> DataFrame:
+    """Per slot, the fleet's mean hourly `rate`, and the slot's `weight`: its share of all events."""
+    slots = fleet_hours.where("has_begun").groupBy(slot)
+    rates = slots.agg(F.avg("events").alias("rate"), F.sum("events").alias("events"))
+    return rates.selectExpr("slot", "rate", "events / sum(events) OVER () AS weight")
+
+
 def _slot(hour_start: Column) -> Column:
     """The UTC hour of the day, plus 24 on Saturdays and Sundays."""
     hour_of_day = F.pmod(F.floor(F.unix_seconds(hour_start) / 3600), F.lit(24))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,37 +24,32 @@ def peer_groups(store: DataFrame, tolerance: float = 0.01) -> DataFrame:
     counts = [F.count_if(F.col("verb") == verb) for verb in VERBS]
     counts.append(F.count_if(~F.col("verb").isin(*VERBS).eqNullSafe(True)))
     callers = store.where(is_complete() & F.col("user_name").isNotNull()).groupBy("user_name")
-    profiles = materialize(
-        callers.agg(F.count("*").alias("requests"), F.array(*[count / F.count("*") for count in counts]).alias("profile"))
-    )
+    shares = F.array(*[count / F.count("*") for count in counts])
+    profiles = materialize(callers.agg(F.count("*").alias("requests"), shares.alias("profile")))
 
-    group = _index_of(F.col("profile"), F.array_max)
-    means = _means(profiles, group)
+    favourite_verb = _index_of(F.col("profile"), F.array_max("profile"))
+    placed = profiles.withColumn("peer_group", favourite_verb)
+    mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(counts))]).alias("mean")
+    means = dict(placed.groupBy("peer_group").agg(mean).collect())
     while True:
-        placed = profiles.withColumns({"peer_group": group, "distances": _distances(means)})
-        placed = placed.withColumn("distance", F.get("distances", "peer_group"))
-        misplaced = F.col("distance") - F.array_min("distances") > 1e-12
-        if (placed.agg(F.avg(misplaced.cast("int"))).first()[0] or 0) <= tolerance:
-            return placed.select("user_name", "requests", "peer_group", "distance")
-        group = _index_of(_distances(means), F.array_min)
-        means = _means(profiles, group)
-
-
-def _means(profiles: DataFrame, group: Column) -> dict[int, list[float]]:
-    mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(VERBS) + 1)])
-    return dict(profiles.groupBy(group).agg(mean).collect())
+        # One pass both judges the current grouping and finds the means of the next.
+        measured = placed.withColumn("distances", _distances(means))
+        distance, least = F.get("distances", "peer_group"), F.array_min("distances")
+        nearest = _index_of(F.col("distances"), least).alias("peer_group")
+        misplaced = F.count_if(distance - least > 1e-12).alias("misplaced")
+        groups = measured.groupBy(nearest).agg(mean, misplaced, F.count("*").alias("size")).collect()
+        if sum(group["misplaced"] for group in groups) <= tolerance * sum(group["size"] for group in groups):
+            return measured.select("user_name", "requests", "peer_group", distance.alias("distance"))
+        placed = profiles.withColumn("distances", _distances(means)).select(*profiles.columns, nearest)
+        means = {group["peer_group"]: group["mean"] for group in groups}
 
 
 def _distances(means: dict[int, list[float]]) -> Column:
     """The distance from a profile to each group's mean, null for a group without members."""
-    centres = F.from_json(F.lit(json.dumps([means.get(group) for group in range(len(VERBS) + 1)])), "array<array<double>>")
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    return F.transform(centres, distance)
+    centres = json.dumps([means.get(group) for group in range(len(VERBS) + 1)])
+    squares = " + ".join(f"pow(profile[{index}] - centre[{index}], 2)" for index in range(len(VERBS) + 1))
+    return F.expr(f"transform(from_json('{centres}', 'array<array<double>>'), centre -> sqrt({squares}))")
 
 
-def _index_of(values: Column, pick: Callable[[Column], Column]) -> Column:
-    return (F.array_position(values, pick(values)) - 1).cast("int")
+def _index_of(values: Column, value: Column) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")

@@ -63,7 +63,8 @@ def denied_then_allowed(store: DataFrame, within: timedelta = HOUR) -> DataFrame
     decided = (
         store.where(ecs.is_complete() & F.col("authz_decision").isin("allow", "forbid"))
         .dropna(subset=["user_name", "event_time"])
-        .select(F.struct(*attempt).alias("attempt"), "event_time", "row_id", F.expr("authz_decision = 'allow' AS allowed"))
+        .withColumns({"attempt": F.struct(*attempt), "allowed": F.col("authz_decision") == "allow"})
+        .select("attempt", "event_time", "row_id", "allowed")
     )
     # Few kinds of request are ever forbidden, and only those need ordering.
     contested = Lookup.of(decided.where("NOT allowed").select("attempt").distinct())

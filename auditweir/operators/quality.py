@@ -46,7 +46,9 @@ def diff_raw_and_documents(raw_records: DataFrame, ecs_records: DataFrame) -> Da
         F.expr("max_by(leaves, written) FILTER (WHERE is_raw) AS expected"),
         F.expr("max_by(leaves, written) FILTER (WHERE NOT is_raw) AS published"),
     )
-    differs = {field.dotted: F.expr(f"NOT expected.{name} <=> published.{name}") for name, field in DOCUMENT_FIELDS.items()}
+    differs = {
+        field.dotted: F.expr(f"NOT expected.{name} <=> published.{name}") for name, field in DOCUMENT_FIELDS.items()
+    }
     status = (
         F.when(F.col("published").isNull(), "missing")
         .when(F.col("expected").isNull(), "extra")
@@ -59,12 +61,10 @@ def diff_raw_and_documents(raw_records: DataFrame, ecs_records: DataFrame) -> Da
 
 def trace_delivery(raw_records: DataFrame, ecs_records: DataFrame, store: DataFrame) -> DataFrame:
     """How far each event in flight has come. The three hops meet in one aggregation instead of two joins."""
-    sightings = (
-        audit_events(raw_records, "row_id")
-        .selectExpr("row_id", "msg_time AS raw_time")
-        .unionByName(topic_documents(ecs_records).selectExpr("row_id", "msg_time AS ecs_time"), allowMissingColumns=True)
-        .unionByName(store.selectExpr("row_id", "true AS stored"), allowMissingColumns=True)
-    )
+    raw = audit_events(raw_records, "row_id").selectExpr("row_id", "msg_time AS raw_time")
+    published = topic_documents(ecs_records).selectExpr("row_id", "msg_time AS ecs_time")
+    stored = store.selectExpr("row_id", "true AS stored")
+    sightings = raw.unionByName(published, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
     in_store = F.count("stored") > 0
     traced = sightings.groupBy("row_id").agg(
         F.count("raw_time").alias("raw_copies"),
@@ -108,7 +108,7 @@ def profile_fields(records: DataFrame) -> DataFrame:
 
     levels, unopened = [], True
     while unopened:
-        children = objects.select("shape", "events", "field_path", F.explode(F.col("value").cast("map<string,variant>")))
+        children = objects.selectExpr("shape", "events", "field_path", "explode(CAST(value AS map<string,variant>))")
         described = children.withColumns(
             {"field_path": F.concat_ws(".", "field_path", "key"), "json_type": json_type(F.col("value"))}
         )

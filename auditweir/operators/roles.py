@@ -25,7 +25,8 @@ def role_candidates(store: DataFrame, min_share: Fraction = Fraction(1, 10), max
     FP-growth has no size limit, and a role of 30 permissions has a billion frequent subsets.
     """
     allowed = store.where("authz_decision = 'allow'")
-    held = materialize(allowed.selectExpr("user_name", "resource_type || ':' || event_action AS permission").dropna().distinct())
+    uses = allowed.selectExpr("user_name", "resource_type || ':' || event_action AS permission")
+    held = materialize(uses.dropna().distinct())
     callers = held.select("user_name").distinct().count()
     is_frequent = F.col("users") >= max(2, math.ceil(callers * min_share))
 
@@ -66,12 +67,15 @@ def similar_users(store: DataFrame, threshold: Fraction = Fraction(3, 5), min_si
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "element")).alias(f"digest_{seed}") for seed in (1, 2)]
     users = uses.groupBy("user_name").agg(F.struct(F.count("*").alias("size"), *digests).alias("footprint"))
     users = Lookup.of(users.where(F.col("footprint.size") >= min_size), largest=F.max("footprint.size"))
-    classes = Lookup.of(users.rows.groupBy("footprint").agg(F.min("user_name").alias("user_name"), F.count("*").alias("holders")))
+    one_for_all = F.min("user_name").alias("user_name"), F.count("*").alias("holders")
+    classes = Lookup.of(users.rows.groupBy("footprint").agg(*one_for_all))
     elements = materialize(classes.join(uses, ["user_name"], "inner").select("footprint", "element"))
 
     parts = math.ceil((users.stats["largest"] or 1) / FOOTPRINT_PART)
     overlaps = _overlaps(_candidate_pairs(elements, threshold), elements, parts)
-    equals = classes.rows.where("holders > 1").selectExpr("footprint AS small", "footprint AS large", "footprint.size AS shared")
+    equals = classes.rows.where("holders > 1").selectExpr(
+        "footprint AS small", "footprint AS large", "footprint.size AS shared"
+    )
     either = F.col("small.size") + F.col("large.size") - F.col("shared")
     alike = overlaps.unionByName(equals).where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
 

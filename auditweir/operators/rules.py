@@ -34,10 +34,8 @@ def rule_hits(store: DataFrame, rules: DataFrame) -> DataFrame:
     rules about other actions and resources cost an event nothing.
     """
     anchored = rules.where("enabled").selectExpr(f"explode({_RULE_ANCHORS}) AS anchor", "struct(*) AS rule")
-    events = store.select(
-        "row_id", "event_id", "event_time", "user_name", "event_action", "resource_type", "outcome",
-        command_line().alias("command"),
-    )
+    columns = ["row_id", "event_id", "event_time", "user_name", "event_action", "resource_type", "outcome"]
+    events = store.select(*columns, command_line().alias("command"))
     asking = events.selectExpr("*", f"explode({_EVENT_ANCHORS}) AS anchor")
     return Lookup.of(anchored).join(asking, ["anchor"], "inner").where(_OTHER_CONDITIONS).drop("anchor")
 

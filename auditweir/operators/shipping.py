@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.functions.json_text import may_hold
-from auditweir.functions.times import instant, micros
+from auditweir.functions.times import from_micros, instant, later
 from auditweir.operators.normalize import decode_records
 
 RAW_RETENTION = timedelta(days=7)
+STAMP = "@timestamp"
 
 
 def stamp_record_time(lines: DataFrame) -> DataFrame:
@@ -27,16 +28,15 @@ def stamp_record_time(lines: DataFrame) -> DataFrame:
     # Cutting bytes rather than characters spares two passes over the text.
     before_brace = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1)) - 1
     opened = F.substring(text.cast("binary"), F.lit(1), before_brace).cast("string")
-    spliced = F.concat(opened, F.lit(',"@timestamp":'), seconds, F.lit("}"))
+    spliced = F.concat(opened, F.lit(f',"{STAMP}":'), seconds, F.lit("}"))
 
     # A line that was stamped before is rebuilt instead, since strict consumers refuse a repeated key.
     members = F.try_parse_json(text).try_cast("map<string,variant>")
-    restamped = F.to_json(
-        F.transform_values(members, lambda key, old: F.when(key == "@timestamp", seconds.cast("variant")).otherwise(old))
-    )
+    stamp = seconds.cast("variant")
+    restamped = F.to_json(F.transform_values(members, lambda key, old: F.when(key == STAMP, stamp).otherwise(old)))
     value = (
         F.when(time.isNull(), text)
-        .when(may_hold(text, "@timestamp") & F.map_contains_key(members, "@timestamp"), restamped)
+        .when(may_hold(text, STAMP) & F.map_contains_key(members, STAMP), restamped)
         .otherwise(spliced)
     )
     return timed.select(*lines.columns, time.alias("record_time"), value.alias("msg_value"))
@@ -44,8 +44,8 @@ def stamp_record_time(lines: DataFrame) -> DataFrame:
 
 def is_retained(records: DataFrame, now: datetime | None = None, retention: timedelta = RAW_RETENTION) -> Column:
     """Whether a record is young enough to stay. Without `now`, age is counted from the newest record."""
-    latest = F.lit(records.agg(F.unix_micros(F.max("msg_time"))).first()[0]) if now is None else F.unix_micros(instant(now))
-    return F.col("msg_time") >= F.timestamp_micros(latest.cast("bigint") - micros(retention))
+    moment = instant(now) if now else from_micros(records.agg(F.unix_micros(F.max("msg_time"))).first()[0])
+    return F.col("msg_time") >= later(moment, -retention)
 
 
 def retention_report(records: DataFrame, retained: Column) -> DataFrame:

@@ -56,7 +56,8 @@ def _by_folding(instants: DataFrame, quiet: int) -> DataFrame:
     listed = F.collect_list(F.struct("time", "row_id", "rows")).cast("array<struct<time:long,row_id:string,rows:long>>")
     callers = instants.groupBy("caller").agg(F.sort_array(listed).alias("instants"))
     start = state(F.slice("instants", 1, 0), F.get("instants", 0))
-    return callers.select("caller", F.inline(F.aggregate(F.slice("instants", 2, F.size("instants")), start, step, finish)))
+    alerts = F.aggregate(F.slice("instants", 2, F.size("instants")), start, step, finish)
+    return callers.select("caller", F.inline(alerts))
 
 
 def _by_doubling(instants: DataFrame, quiet: int) -> DataFrame:

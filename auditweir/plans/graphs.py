@@ -1,6 +1,6 @@
-"""Graph algorithms as rounds of joins. Edges have the columns `source` and `target`.
+"""Graph algorithms as iterated joins. Edges have the columns `source` and `target`.
 
-Every round ends in a written table, so plans stay short and a lost executor costs one round at most.
+Every iteration ends in a written table, so plans stay short and a lost executor costs one of them at most.
 Hubs are handled by map-side aggregation and by `Lookup`, which salts them when it cannot broadcast.
 """
 
@@ -18,14 +18,14 @@ from auditweir.plans.ordered import number_rows
 from auditweir.plans.scratch import materialize, measure
 
 NEIGHBOURS_PER_ROW = 4096
-RANK_ROUNDS_PER_WRITE = 5
+RANK_STEPS_PER_WRITE = 5
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each `node` a `label` that it shares with exactly the nodes connected to it.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of its luckiest
-    neighbour, which shrinks the graph by a constant factor per round, whatever its diameter.
+    neighbour, which shrinks the graph by a constant factor each time, whatever its diameter.
     """
     labels = nodes.select("node", F.col("node").alias("label"))
     for seed in count():
@@ -50,7 +50,10 @@ def reach(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """
     edges = materialize(edges.select(*within, "source", "target").distinct())
     origins = materialize(number_rows(edges.select(*within, "source").distinct(), within, "origin_no"))
-    visits = origins.selectExpr(*within, "source", "origin_no div 64 AS word", "0L AS seen", "1L << origin_no % 64 AS fresh")
+    visits = origins.selectExpr(
+        *within, "source", "origin_no div 64 AS word", "0L AS seen", "1L << origin_no % 64 AS fresh"
+    )
+    # Per node, `seen` marks the origins that have reached it and `fresh` those that did so in the last hop.
     levels = []
     for hops in count():
         merged = visits.groupBy(*within, "source", "word").agg(
@@ -88,12 +91,14 @@ def earliest_arrivals(entries: DataFrame, moves: DataFrame, within: Sequence[str
     moves = materialize(moves.select(*within, F.col("source").alias("node"), "target", "time"))
 
     def offers(steps: DataFrame, by_entry: bool) -> DataFrame:
-        return steps.selectExpr(*within, "target AS node", "time AS reached_at", "true AS improved", f"{by_entry} AS by_entry")
+        arrivals = steps.selectExpr(*within, "target AS node", "time AS reached_at")
+        return arrivals.withColumns({"improved": F.lit(True), "by_entry": F.lit(by_entry)})
 
     candidates = offers(entries, by_entry=True)
     while True:
         # At equal times the known arrival sorts first, so only a strictly earlier one counts as improved.
-        best = candidates.groupBy(*within, "node").agg(F.min(F.struct("reached_at", "improved", "by_entry")).alias("best"))
+        earliest = F.min(F.struct("reached_at", "improved", "by_entry"))
+        best = candidates.groupBy(*within, "node").agg(earliest.alias("best"))
         state = Lookup.of(best.select(*within, "node", "best.*"), improving=F.count_if("improved"))
         if not state.stats["improving"]:
             return state.rows.drop("improved")
@@ -116,7 +121,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     scores = degrees.rows.withColumn("score", F.lit(1 / nodes))
     for done in range(iterations):
-        if done and done % RANK_ROUNDS_PER_WRITE == 0:
+        if done and done % RANK_STEPS_PER_WRITE == 0:
             scores = materialize(scores)
         shares = scores.select(
             "source", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.expr("score / degree AS share")

@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from auditweir.sources.files import resolve
+
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under the folder that the cluster names in `spark.checkpoint.dir`."""
@@ -23,6 +30,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes inside this block when it ends.
+
+    DataFrames built on them cannot be used afterwards, so write or collect results inside the block.
+    """
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _STEPS.reset(outer)
+        for step in steps:
+            file_system, path = resolve(spark, step)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
@@ -31,6 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

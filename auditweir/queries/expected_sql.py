@@ -8,11 +8,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One self-contained statement over the input tables, with the shared views that it uses put in front."""
     statement = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     views = {view.name.removesuffix(".sql"): view.read_text(encoding="utf-8") for view in (_FOLDER / "views").iterdir()}

@@ -6,7 +6,8 @@ WITH seen AS (
     GROUP BY row_id, msg_key
 )
 SELECT row_id,
-    CASE WHEN bool_or(live) THEN 'approved' WHEN bool_or(ever_granted) THEN 'revoked' ELSE 'never_granted' END AS status,
+    CASE WHEN bool_or(live) THEN 'approved' WHEN bool_or(ever_granted) THEN 'revoked'
+        ELSE 'never_granted' END AS status,
     max(deciding) FILTER (live) AS grant_offset
 FROM event_store LEFT JOIN seen USING (row_id)
 WHERE subresource = 'exec' AND event_start IS NOT NULL

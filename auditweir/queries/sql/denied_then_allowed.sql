@@ -1,6 +1,9 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY attempt ORDER BY event_time, row_id) AS place
-    FROM (SELECT *, (cluster_name, user_name, namespace_name, resource_type, subresource, verb) AS attempt FROM event_store)
+    FROM (
+        SELECT *, (cluster_name, user_name, namespace_name, resource_type, subresource, verb) AS attempt
+        FROM event_store
+    )
     WHERE stage = 'ResponseComplete' AND authz_decision IN ('allow', 'forbid')
         AND user_name IS NOT NULL AND event_time IS NOT NULL
 )

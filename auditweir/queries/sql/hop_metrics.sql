@@ -9,7 +9,8 @@ LEFT JOIN (
         coalesce(event_id, 'None') || ':' || coalesce(stage, 'None') AS row_id
     FROM audit_fields
     UNION ALL
-    SELECT 'ecs_topic', CASE WHEN doc IS NULL THEN 'malformed' WHEN row_id IS NULL THEN 'other' ELSE 'usable' END, row_id
+    SELECT 'ecs_topic', CASE WHEN doc IS NULL THEN 'malformed' WHEN row_id IS NULL THEN 'other' ELSE 'usable' END,
+        row_id
     FROM ecs_fields
 ) USING (hop)
 GROUP BY hop

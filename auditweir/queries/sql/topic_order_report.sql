@@ -4,6 +4,7 @@ SELECT msg_partition, count(*) AS records, min(msg_offset) AS first_offset, max(
     max(behind) AS max_behind_micros
 FROM (
     SELECT *, max(moment) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - moment AS behind
-    FROM (SELECT *, if(kind = 'Event', epoch_us(precise_time), NULL) AS moment FROM audit_fields WHERE hop = 'raw_topic')
+    FROM (SELECT *, if(kind = 'Event', epoch_us(precise_time), NULL) AS moment FROM audit_fields)
+    WHERE hop = 'raw_topic'
 )
 GROUP BY msg_partition

@@ -9,8 +9,12 @@ SELECT *,
     coalesce(nullif(subresource, ''), verb) AS event_action,
     CASE WHEN status_code IS NULL THEN 'unknown' WHEN status_code < 400 THEN 'success' ELSE 'failure' END AS outcome,
     coalesce([
-        url_decode(regexp_replace(replace(regexp_extract(pair, '=(.*)', 1), '+', ' '), '%(C[01]|F[5-9A-F])', '%EF%BF%BD', 'gi'))
-        FOR pair IN string_split(regexp_extract(split_part(regexp_replace(request_uri, '[\t\r\n]', '', 'g'), '#', 1), '\?(.*)', 1), '&')
+        url_decode(regexp_replace(
+            replace(regexp_extract(pair, '=(.*)', 1), '+', ' '), '%(C[01]|F[5-9A-F])', '%EF%BF%BD', 'gi'
+        ))
+        FOR pair IN string_split(
+            regexp_extract(split_part(regexp_replace(request_uri, '[\t\r\n]', '', 'g'), '#', 1), '\?(.*)', 1), '&'
+        )
         IF try(url_decode(split_part(pair, '=', 1))) = 'command'
     ], []) AS exec_command,
     verb AS http_method,

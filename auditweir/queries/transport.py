@@ -34,7 +34,7 @@ def scan_allowlist_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_ecs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ECS topic record in its transport envelope, shown with the `row_id` of its payload."""
     enveloped = documents.envelopes(Tables(spark, data_dir).ecs_topic, ["row_id"])
-    return enveloped.select(*schemas.POSITION, *documents.TRANSPORT_KEYS, F.col("payload.row_id").alias("payload_row_id"))
+    return enveloped.selectExpr(*schemas.POSITION, *documents.TRANSPORT_KEYS, "payload.row_id AS payload_row_id")
 
 
 def lift_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stream raw records into ECS documents, and read the main leaves back from the topic."""
     leaves = ["event_action", "outcome", "user_name", "source_ip", "cluster_name"]
     published = _documents_of(_transformed(spark, data_dir, hops.UNSTAMPED), "timestamp_text", "event_type", *leaves)
-    return published.select("row_id", documents.document_time().alias("event_time"), F.get("event_type", 0).alias("event_type"), *leaves)
+    read = published.withColumns({"event_time": documents.document_time(), "event_type": F.get("event_type", 0)})
+    return read.select("row_id", "event_time", "event_type", *leaves)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ rotation keeps small (`--audit-log-maxsize`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from auditweir import schemas
 
@@ -19,11 +20,11 @@ def read_audit_log(spark: SparkSession, location: str, log_format: str = "parque
     return _load(spark.read, location, log_format)
 
 
-def stream_audit_log(spark: SparkSession, location: str, log_format: str = "parquet", **limits: int) -> DataFrame:
-    return _load(spark.readStream.options(**limits), location, log_format)
+def stream_audit_log(spark: SparkSession, location: str, log_format: str = "parquet", **options: object) -> DataFrame:
+    return _load(spark.readStream.options(**options), location, log_format)
 
 
-def _load(reader, location: str, log_format: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, location: str, log_format: str) -> DataFrame:
     if log_format not in FORMATS:
         raise ValueError(f"log_format must be one of {FORMATS}, got {log_format!r}")
     reader = reader.option("recursiveFileLookup", "true")

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, with the session's credentials."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 class Folder:
     """A folder on shared storage. Things are added to it by atomic rename and are never replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._fs = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs, self._root = resolve(spark, path)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def names(self, under: str = ".") -> list[str]:
+    def names(self, under: str) -> list[str]:
+        """The entries of a subfolder; none if it does not exist."""
         if not self.exists(under):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(under)))
@@ -48,10 +55,11 @@ class Folder:
         return f"_draft-{uuid.uuid4().hex}"
 
     def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name, which must be free."""
         target = self._resolve(name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._resolve(draft), target):
             raise FileExistsError(f"cannot publish {self / name}: is another job writing here?")
 
-    def _resolve(self, name: str):
-        return self._hadoop.Path(self / name)
+    def _resolve(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

@@ -2,7 +2,7 @@
 
 An upsert writes only its own rows, so a micro-batch costs what it brings and not what the table holds.
 Reading merges those pending rows over the settled ones. Every few upserts `settle` makes the merge
-permanent, rewriting only the days that were touched.
+permanent, rewriting only the days in which a row was overwritten.
 
 Each write goes to a new folder and becomes visible through one small manifest file, so a job can stop at
 any point and readers always see a whole version. One job writes to a table at a time. Nothing is deleted:
@@ -13,21 +13,27 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import latest
-from auditweir.plans.scratch import materialize
 from auditweir.sources.files import Folder
 
 # An optional column of upserted rows: where it is true, the row's key is removed.
 DELETED = "_deleted"
 
-MAX_PENDING = 16
+# After how many upserts a table settles, and in how many folders a day may lie before it is rewritten.
+SETTLE_AFTER = "spark.auditweir.settleAfter"
+DEFAULT_SETTLE_AFTER = 16
+
+# Spark's folder name for a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -61,9 +67,11 @@ class KeyedTable:
     ):
         self.spark, self.keys, self.order, self.day = spark, list(keys), list(order), day
         self._folder = Folder(spark, path)
+        self._settle_after = int(spark.conf.get(SETTLE_AFTER, str(DEFAULT_SETTLE_AFTER)))
         self._known = _Manifest()
 
     def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been written."""
         return self._manifest().version > 0
 
     def streams(self) -> list[str]:
@@ -74,17 +82,18 @@ class KeyedTable:
         """Whether the batch is in the table. Sinks that add to stored values check this before they do."""
         return batch.number <= self._manifest().last_batches.get(batch.stream, -1)
 
-    def read(self) -> DataFrame:
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `only` is a filter on keys, which is applied before the merge to keep it small."""
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        settled = self._settled(manifest, manifest.settled)
+        settled = only(self._settled(manifest, manifest.settled))
         if not manifest.pending:
-            return settled
-        changes = self._pending(manifest)
+            return settled.drop("_key")
+        changes = only(self._pending(manifest))
         if self.order:
-            changes = changes.alias("new").join(settled.alias("old"), self._same_key() & ~self._wins(), "left_anti")
-        return self._merge(settled, changes)
+            changes = changes.join(self._clashes(settled, changes).where("NOT overwrites"), "_key", "left_anti")
+        return _combine(settled.join(changes.select("_key"), "_key", "left_anti"), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Write rows that are unique on the keys, and note in the same commit that `batch` is applied."""
@@ -97,7 +106,7 @@ class KeyedTable:
         folder = f"pending/{uuid.uuid4().hex}"
         rows.withColumn("_version", F.lit(manifest.version)).write.parquet(self._folder / folder)
         self._commit(replace(manifest, pending=[*manifest.pending, folder]), batch)
-        if len(self._known.pending) >= MAX_PENDING:
+        if len(self._known.pending) >= self._settle_after:
             self.settle()
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -110,59 +119,64 @@ class KeyedTable:
         manifest = self._manifest()
         if not manifest.pending:
             return
-        changes, touched = self._pending(manifest), manifest.settled
-        if self.order or self.day:
-            pairs = changes.alias("new").join(self._settled(manifest, touched).alias("old"), self._same_key(), "left")
-            former_day = F.col(f"old.{self.day}") if self.day else F.lit(None).cast("date")
-            changes = materialize(pairs.where(self._wins()).select("new.*", former_day.alias("_former_day")))
-        if self.day:
-            days = changes.select(F.explode(F.array(self.day, "_former_day")).alias("day")).distinct()
-            names = {row[0] for row in days.selectExpr("nvl(string(day), '__HIVE_DEFAULT_PARTITION__')").collect()}
-            touched = [folder for folder in touched if folder.rpartition("=")[2] in names]
-            changes = changes.hint("rebalance", self.day)
-        rewritten = self._write(self._merge(self._settled(manifest, touched), changes))
+        changes = self._pending(manifest)
+        clashes = Lookup.of(
+            self._clashes(self._settled(manifest, manifest.settled), changes),
+            days=F.collect_set(F.when(F.col("overwrites"), F.col("day"))),
+        )
+        parts = Counter(map(self._day_of, manifest.settled))
+        days = {*clashes.stats["days"], *[day for day in parts if parts[day] >= self._settle_after]}
+        touched = [folder for folder in manifest.settled if self._day_of(folder) in days]
+
+        def without(rows: DataFrame, clash: str) -> DataFrame:
+            return clashes.narrowed(lambda found: found.where(clash)).join(rows, ["_key"], "left_anti")
+
+        winners = without(changes, "NOT overwrites").hint("rebalance", *filter(None, [self.day]))
+        rewritten = self._write(_combine(without(self._settled(manifest, touched), "overwrites"), winners))
         untouched = [folder for folder in manifest.settled if folder not in touched]
         self._commit(replace(manifest, settled=untouched + rewritten, pending=[]))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use: safe to remove once no job is reading or writing."""
         manifest = self._manifest()
-        found = [f"settled/{name}" for name in self._folder.names("settled")]
-        if self.day:
-            found = [folder for write in found for folder in self._day_folders(write)]
+        found = [part for name in self._folder.names("settled") for part in self._parts(f"settled/{name}")]
         found += [f"pending/{name}" for name in self._folder.names("pending")]
         return [self._folder / folder for folder in found if folder not in manifest.settled + manifest.pending]
 
-    def _same_key(self) -> Column:
-        return F.struct(*[f"new.{key}" for key in self.keys]) == F.struct(*[f"old.{key}" for key in self.keys])
-
-    def _wins(self) -> Column:
-        return F.struct(*[f"new.{name}" for name in self.order]) >= F.struct(*[f"old.{name}" for name in self.order])
-
-    def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = settled.alias("old").join(changes.select(*self.keys).alias("new"), self._same_key(), "left_anti")
-        return kept.unionByName(changes.where(~F.col(DELETED)).select(*settled.columns))
+    def _clashes(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        """The keys on both sides, whether the change `overwrites` the settled row, and that row's `day`."""
+        day = F.coalesce(F.col(self.day).cast("string"), F.lit(_NO_DAY)) if self.day else F.lit(_NO_DAY)
+        old = settled.select("_key", F.struct(*self.order).alias("old"), day.alias("day"))
+        new = changes.select("_key", F.struct(*self.order).alias("new"))
+        return old.join(new, "_key").selectExpr("_key", "new >= old AS overwrites", "day")
 
     def _settled(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         reader = self.spark.read.schema(schema).option("basePath", self._folder / "settled")
-        return reader.parquet(*[self._folder / folder for folder in folders]).select(*schema.names)
+        rows = reader.parquet(*[self._folder / folder for folder in folders])
+        return rows.select(F.struct(*self.keys).alias("_key"), *schema.names)
 
     def _pending(self, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add("_version", "integer")
         rows = self.spark.read.schema(schema).parquet(*[self._folder / folder for folder in manifest.pending])
-        return rows if len(manifest.pending) == 1 else latest(rows, self.keys, [*self.order, "_version"])
+        if len(manifest.pending) > 1:
+            rows = latest(rows, self.keys, [*self.order, "_version"])
+        return rows.withColumn("_key", F.struct(*self.keys))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"settled/write=w{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / folder, partitionBy=self.day)
-        return self._day_folders(folder) if self.day else [folder]
+        return self._parts(folder)
 
-    def _day_folders(self, write: str) -> list[str]:
+    def _parts(self, write: str) -> list[str]:
+        """The folders of one write that can be replaced on their own: its days, or else the whole."""
+        if not self.day:
+            return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{self.day}=")]
 
+    def _day_of(self, part: str) -> str:
+        return part.rpartition("=")[2] if self.day else _NO_DAY
+
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so a galloping search finds it without listing them all."""
         version, step = self._known.version, 1
@@ -182,5 +196,9 @@ class KeyedTable:
         self._known = committed
 
 
+def _combine(kept: DataFrame, winners: DataFrame) -> DataFrame:
+    return kept.unionByName(winners.where(~F.col(DELETED)).select(*kept.columns)).drop("_key")
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"

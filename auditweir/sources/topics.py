@@ -6,8 +6,9 @@ A location is either `kafka://host:port[,host:port]/topic` or a path. Both read
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from auditweir import schemas
@@ -31,9 +32,9 @@ def read_topic(spark: SparkSession, location: str, schema: str = schemas.TOPIC)
     return _load(spark.read, location, schema)
 
 
-def stream_topic(spark: SparkSession, location: str, schema: str = schemas.TOPIC, **limits: int) -> DataFrame:
+def stream_topic(spark: SparkSession, location: str, schema: str = schemas.TOPIC, **options: object) -> DataFrame:
     """The topic as a stream, from its earliest offset unless the job has a saved position."""
-    return _load(spark.readStream.options(**limits), location, schema)
+    return _load(spark.readStream.options(**options), location, schema)
 
 
 def append_topic(records: DataFrame, location: str, label: object) -> int:
@@ -87,7 +88,7 @@ def spread(scan: DataFrame, by: list[str]) -> DataFrame:
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def _load(reader, location: str, schema: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, location: str, schema: str) -> DataFrame:
     if not location.startswith(KAFKA_SCHEME):
         return reader.schema(schema).option("recursiveFileLookup", "true").parquet(location)
     servers, topic = _kafka_address(location)

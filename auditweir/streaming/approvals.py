@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditweir import schemas
 from auditweir.functions.ecs import command_line, is_exec, is_unapproved
 from auditweir.functions.json_text import may_hold
+from auditweir.functions.times import from_micros
 from auditweir.operators.allowlist import changes
 from auditweir.operators.approval import Policy, judge_as_of
 from auditweir.operators.documents import topic_documents
@@ -15,14 +16,13 @@ from auditweir.operators.normalize import exec_events
 from auditweir.plans.scratch import measure
 from auditweir.sources.appends import append_once, has_append
 from auditweir.sources.keyed_table import BatchId, KeyedTable
-from auditweir.sources.topics import stream_topic
-from auditweir.streaming.runner import BACKLOG, Pace, consume, first_sightings, run
+from auditweir.streaming.runner import BACKLOG, Pace, consume, first_sightings, follow, run
 
 
 def track_allowlist(spark: SparkSession, allowlist: str, target: str, progress: str, pace: Pace = BACKLOG) -> DataFrame:
     """Keep a table of every key's state and its number of grants and revocations. Returns the table."""
     table = KeyedTable(spark, target, ["msg_key"])
-    records = changes(stream_topic(spark, allowlist, schemas.CHANGELOG, **pace.limits))
+    records = changes(follow(spark, allowlist, pace, schemas.CHANGELOG))
     states = records.groupBy("msg_key").agg(
         F.max_by("is_grant", "msg_offset").alias("is_live"),
         F.max("msg_offset").alias("last_offset"),
@@ -44,9 +44,9 @@ def stamp_as_arrived(
     """
     table = KeyedTable(spark, target, schemas.POSITION)
     history = f"{progress}/changes"
-    execs = exec_events(stream_topic(spark, raw_topic, **pace.limits), "user_name", *Policy.GROUP.columns)
+    execs = exec_events(follow(spark, raw_topic, pace), "user_name", *Policy.GROUP.columns)
     execs = execs.select(*schemas.WRITE_ORDER, "user_name", *Policy.GROUP.columns)
-    updates = changes(stream_topic(spark, allowlist, schemas.CHANGELOG, **pace.limits))
+    updates = changes(follow(spark, allowlist, pace, schemas.CHANGELOG))
     updates = updates.select("msg_offset", "msg_time", "msg_key", "is_grant")
     is_change = F.col("is_grant").isNotNull()
 
@@ -58,7 +58,7 @@ def stamp_as_arrived(
         if found["changed_since"] is not None or not table.exists():
             append_once(rows.where(is_change).select(*updates.columns).hint("rebalance"), history, batch)
         if found["changed_since"] is not None and table.exists():
-            due = due.unionByName(table.read().where(F.col("msg_time") >= F.timestamp_micros(F.lit(found["changed_since"]))))
+            due = due.unionByName(table.read().where(F.col("msg_time") >= from_micros(found["changed_since"])))
         judged = judge_as_of(due, spark.read.schema(updates.schema).parquet(history), "msg_time", due.columns)
         verdict = F.col("status") == "approved"
         changed = judged.where(~verdict.eqNullSafe(F.col("approved_exec")))
@@ -72,7 +72,7 @@ def alert_unapproved_execs(
     spark: SparkSession, ecs_topic: str, target: str, progress: str, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Append one alert per unapproved exec, however many stages and copies it has. Returns all alerts."""
-    records = stream_topic(spark, ecs_topic, **pace.limits).where(may_hold(F.col("msg_value"), "approved_exec"))
+    records = follow(spark, ecs_topic, pace).where(may_hold(F.col("msg_value"), "approved_exec"))
     caller = ["event_id", "user_name", "cluster_name", "namespace_name"]
     documents = topic_documents(records, *caller, "resource_name", "exec_command", "subresource", "approved_exec")
     alerts = documents.where(is_exec() & is_unapproved()).select(

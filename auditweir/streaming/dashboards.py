@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,13 @@ from auditweir.plans.scratch import materialize
 from auditweir.schemas import WRITE_ORDER
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import read_store
-from auditweir.sources.topics import stream_topic
-from auditweir.streaming.runner import BACKLOG, Pace, add_counts, first_sightings, run
+from auditweir.streaming.runner import BACKLOG, Pace, add_counts, first_sightings, follow, run
 
 
 def count_hourly(spark: SparkSession, ecs_topic: str, target: str, progress: str, pace: Pace = BACKLOG) -> DataFrame:
     """Distinct events and exec events per hour, cluster and outcome. Redeliveries do not inflate them."""
     table = KeyedTable(spark, target, ["window_start", "cluster_name", "outcome"])
-    records = stream_topic(spark, ecs_topic, **pace.limits)
+    records = follow(spark, ecs_topic, pace)
     documents = topic_documents(records, "timestamp_text", "cluster_name", "outcome", "subresource")
     timed = documents.withColumn("window_start", floor_time(document_time(), HOUR))
     # Copies of one row_id can disagree about being an exec, so it is counted as an event and as an exec apart.
@@ -50,7 +51,7 @@ def count_daily(
     counted = KeyedTable(spark, f"{progress}/counted", ["row_id"], day="event_day")
     version = [*summary.keys, "approved_exec"]
 
-    documents = topic_documents(stream_topic(spark, ecs_topic, **pace.limits), "timestamp_text", *version[1:])
+    documents = topic_documents(follow(spark, ecs_topic, pace), "timestamp_text", *version[1:])
     documents = documents.withColumn("event_day", utc_day(document_time()))
     documents = documents.select("row_id", *version, F.struct(*WRITE_ORDER).alias("written"))
 
@@ -62,23 +63,7 @@ def count_daily(
         totals = F.count("*").alias("events"), F.count_if(is_unapproved()).alias("unapproved_execs")
         summary.overwrite(counted.read().groupBy(*summary.keys).agg(*totals))
 
-    def signed(versions: DataFrame, sign: int) -> DataFrame:
-        unapproved = F.when(is_unapproved(), sign).otherwise(0)
-        return versions.select(*summary.keys, F.lit(sign).alias("events"), unapproved.alias("unapproved_execs"))
-
-    def write(rows: DataFrame, batch: BatchId) -> None:
-        if counted.has_applied(batch):
-            return
-        arrived = Lookup.of(latest(rows, ["row_id"], ["written"]))
-        former = arrived.narrowed(lambda new: new.select("row_id")).join(counted.read(), ["row_id"], "left_semi")
-        pairs = arrived.rows.join(former.select("row_id", F.struct(*version, "written").alias("former")), "row_id", "left")
-        winners = materialize(pairs.where("former.written IS NULL OR written > former.written"))
-        deltas = signed(winners, 1).unionByName(signed(winners.where("former IS NOT NULL").select("former.*"), -1))
-        # The summary goes first: if the job stops in between, the repeated batch finds the same winners.
-        add_counts(summary, deltas, ["events", "unapproved_execs"], batch)
-        counted.upsert(winners.drop("former"), batch)
-
-    run(documents, f"{progress}/position", pace, write)
+    run(documents, f"{progress}/position", pace, partial(_recount, summary, counted))
     return summary.read()
 
 
@@ -93,7 +78,7 @@ def track_heavy_hitters(
 ) -> DataFrame:
     """The callers and verbs with at least `share` of all events, from a summary of at most `counters` rows."""
     table = KeyedTable(spark, target, ["user_name", "verb"])
-    events = audit_events(stream_topic(spark, raw_topic, **pace.limits), *table.keys).select(*table.keys).dropna()
+    events = audit_events(follow(spark, raw_topic, pace), *table.keys).select(*table.keys).dropna()
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         if not table.has_applied(batch):
@@ -101,3 +86,22 @@ def track_heavy_hitters(
 
     run(events, progress, pace, write)
     return frequent_items(table.read(), share, counters).toDF(*table.keys, "estimated_events", "total_events")
+
+
+def _recount(summary: KeyedTable, counted: KeyedTable, documents: DataFrame, batch: BatchId) -> None:
+    """Move each `row_id` that a batch overwrites from the group where it was counted to its new one."""
+    if counted.has_applied(batch):
+        return
+
+    def signed(versions: DataFrame, sign: int) -> DataFrame:
+        unapproved = F.when(is_unapproved(), sign).otherwise(0)
+        return versions.select(*summary.keys, F.lit(sign).alias("events"), unapproved.alias("unapproved_execs"))
+
+    arrived = Lookup.of(latest(documents, ["row_id"], ["written"]))
+    former = counted.read(only=lambda rows: arrived.join(rows, ["row_id"], "left_semi"))
+    pairs = arrived.rows.join(former.select("row_id", F.struct("*").alias("former")), "row_id", "left")
+    winners = materialize(pairs.where("former.written IS NULL OR written > former.written"))
+    deltas = signed(winners, 1).unionByName(signed(winners.where("former IS NOT NULL").select("former.*"), -1))
+    # The summary goes first: if the job stops in between, the repeated batch finds the same winners.
+    add_counts(summary, deltas, ["events", "unapproved_execs"], batch)
+    counted.upsert(winners.drop("former"), batch)

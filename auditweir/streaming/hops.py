@@ -5,6 +5,7 @@ Each hop saves its own position under `progress` and can be stopped and started
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,8 +23,10 @@ from auditweir.plans.scratch import scratch_path
 from auditweir.sources.audit_log import stream_audit_log
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore
-from auditweir.sources.topics import append_topic, read_topic, spread, stream_topic, topic_name
-from auditweir.streaming.runner import BACKLOG, Pace, run
+from auditweir.sources.topics import append_topic, read_topic, spread, topic_name
+from auditweir.streaming.runner import BACKLOG, Pace, follow, run
+
+_LOG = logging.getLogger(__name__)
 
 # A task of Spark numbers its rows with 33 bits. Each batch gets a range of offsets that wide.
 _OFFSETS_PER_BATCH = 2**33
@@ -49,6 +52,7 @@ class Mapping:
     ingested: bool = False
 
     def apply(self, records: DataFrame) -> DataFrame:
+        """The flat documents for one batch of raw records."""
         documents = normalize(records, self.default_cluster, self.ingested)
         if self.allowlist is None:
             return documents
@@ -63,7 +67,12 @@ UNSTAMPED = Mapping()
 
 
 def ship(
-    spark: SparkSession, audit_log: str, raw_topic: str, progress: str, pace: Pace = BACKLOG, log_format: str = "parquet"
+    spark: SparkSession,
+    audit_log: str,
+    raw_topic: str,
+    progress: str,
+    pace: Pace = BACKLOG,
+    log_format: str = "parquet",
 ) -> HopReport:
     """Append every log line to the raw topic once, unfiltered, with the API server's own time as `@timestamp`.
 
@@ -80,20 +89,14 @@ def ship(
             known = Lookup.of(marks.join(earlier, shipped.keys, "left").fillna({"earlier": 0}))
             lines = known.join(lines, shipped.keys).where("bit & earlier = 0")
             marks = known.rows.selectExpr(*shipped.keys, "bits | earlier AS bits")
-        records = stamp_record_time(lines.select(*batch_lines.columns).distinct()).select(
-            (F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + batch.number * _OFFSETS_PER_BATCH).alias("msg_offset"),
-            F.spark_partition_id().alias("msg_partition"),
-            F.current_timestamp().alias("msg_time"),
-            F.lit(topic_name(raw_topic)).alias("topic"),
-            F.lit(None).cast("string").alias("msg_key"),
-            "msg_value",
-            *schemas.LINE_POSITION,
-        )
+        records = _raw_records(lines.select(*batch_lines.columns).distinct(), topic_name(raw_topic), batch)
+        # The lines go first: if the job stops in between, the repeated batch finds its append already there.
         written = append_topic(records, raw_topic, batch)
         shipped.upsert(marks)
         return written
 
-    return _run_hop("ship", stream_audit_log(spark, audit_log, log_format, **pace.limits), progress, pace, publish)
+    stream = stream_audit_log(spark, audit_log, log_format, **pace.source_options)
+    return _run_hop("ship", stream, progress, pace, publish)
 
 
 def transform(
@@ -120,7 +123,7 @@ def transform(
         )
         return append_topic(published.select(*records.columns), ecs_topic, batch)
 
-    stream = stream_topic(spark, raw_topic, schemas.TRACED_TOPIC, **pace.limits)
+    stream = follow(spark, raw_topic, pace, schemas.TRACED_TOPIC)
     return _run_hop("transform", stream, progress, pace, publish)
 
 
@@ -170,6 +173,20 @@ def run_all_hops(
     ]
 
 
+def _raw_records(lines: DataFrame, topic: str, batch: BatchId) -> DataFrame:
+    """Lines as keyless records. Each task is a partition, in which offsets grow from batch to batch."""
+    offset = batch.number * _OFFSETS_PER_BATCH + F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
+    return stamp_record_time(lines).select(
+        offset.alias("msg_offset"),
+        F.spark_partition_id().alias("msg_partition"),
+        F.current_timestamp().alias("msg_time"),
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("string").alias("msg_key"),
+        "msg_value",
+        *schemas.LINE_POSITION,
+    )
+
+
 def _into_store(
     hop: str,
     spark: SparkSession,
@@ -184,7 +201,7 @@ def _into_store(
     def upsert(records: DataFrame, batch: BatchId) -> int:
         return target.upsert(to_store_rows(documents(spread(records, schemas.POSITION))), batch)
 
-    report = _run_hop(hop, stream_topic(spark, topic, schemas.TRACED_TOPIC, **pace.limits), progress, pace, upsert)
+    report = _run_hop(hop, follow(spark, topic, pace, schemas.TRACED_TOPIC), progress, pace, upsert)
     target.table.settle()
     return report
 
@@ -198,6 +215,7 @@ def _run_hop(
         report.records_written += write(rows, batch)
         report.records_read += rows.count()
         report.batches += 1
+        _LOG.info("%s", report)
 
     run(stream, f"{progress}/position", pace, write_and_count)
     return report

@@ -14,8 +14,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditweir import schemas
 from auditweir.plans.joins import join_null_safe
+from auditweir.plans.scratch import temporary_steps
 from auditweir.sources.keyed_table import DELETED, BatchId, KeyedTable
+from auditweir.sources.topics import stream_topic
 
 # State that never expires must not live on the executors' heaps. A session's own choice takes precedence.
 STATE_SETTINGS = {
@@ -41,14 +44,20 @@ class Pace:
     max_records: int = 500_000_000
 
     @property
-    def limits(self) -> dict[str, int]:
+    def source_options(self) -> dict[str, object]:
+        """These bounds as reader options. By default Spark would also ignore files more than a week late."""
         files = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
-        return {**files, "maxOffsetsPerTrigger": self.max_records}
+        return {**files, "maxOffsetsPerTrigger": self.max_records, "maxFileAge": "36500d"}
 
 
 BACKLOG = Pace()
 
 
+def follow(spark: SparkSession, location: str, pace: Pace, schema: str = schemas.TOPIC) -> DataFrame:
+    """A topic as a stream at the given pace."""
+    return stream_topic(spark, location, schema, **pace.source_options)
+
+
 def run(stream: DataFrame, progress: str, pace: Pace, write: Callable[[DataFrame, BatchId], object]) -> None:
     """Pass each batch's new or changed rows to `write`, resuming from the position saved in `progress`.
 
@@ -56,7 +65,9 @@ def run(stream: DataFrame, progress: str, pace: Pace, write: Callable[[DataFrame
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        write(rows, BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_steps(rows.sparkSession):
+            write(rows, BatchId(stream_id, number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write_batch)
     if pace.interval is None:

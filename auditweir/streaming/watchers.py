@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
 from auditweir.functions.aggregates import seen_between
-from auditweir.functions.times import MINUTE, floor_time, micros, micros_between
+from auditweir.functions.times import MINUTE, floor_time, from_micros, micros, micros_between
 from auditweir.operators.documents import document_time, topic_documents
 from auditweir.operators.normalize import audit_events
 from auditweir.plans.joins import Lookup
@@ -17,8 +17,7 @@ from auditweir.plans.scratch import materialize, measure
 from auditweir.schemas import WRITE_ORDER
 from auditweir.sources.keyed_table import DELETED, BatchId, KeyedTable
 from auditweir.sources.store import read_store
-from auditweir.sources.topics import stream_topic
-from auditweir.streaming.runner import BACKLOG, Pace, add_counts, first_sightings, run
+from auditweir.streaming.runner import BACKLOG, Pace, add_counts, first_sightings, follow, run
 
 # Unauthorized and Forbidden.
 DENIAL_CODES = (401, 403)
@@ -38,11 +37,12 @@ def watch_denied_bursts(
 ) -> DataFrame:
     """Addresses with many refused requests within a sliding window: someone is probing."""
     table = KeyedTable(spark, target, ["source_ip", "window_start"])
-    records = stream_topic(spark, raw_topic, **pace.limits)
+    records = follow(spark, raw_topic, pace)
     # JSON cannot escape the digits of a number, so records without them need no parsing.
     candidates = records.where(F.greatest(*[F.col("msg_value").contains(str(code)) for code in DENIAL_CODES]))
     events = audit_events(candidates, "status_code", "precise_time", "event_id", "source_ip", "user_name")
-    denials = events.where(F.col("status_code").isin(*DENIAL_CODES)).dropna(subset=["precise_time", "event_id", "source_ip"])
+    refused = events.where(F.col("status_code").isin(*DENIAL_CODES))
+    denials = refused.dropna(subset=["precise_time", "event_id", "source_ip"])
     sightings = (
         denials.withColumn("window_start", F.window("precise_time", window, slide)["start"])
         .unpivot(table.keys, ["event_id", "user_name"], "field", "value")
@@ -63,7 +63,7 @@ def watch_open_requests(
     """Shells, tunnels and watches that have started and not ended. An end counts even if it arrives first."""
     table = KeyedTable(spark, target, ["event_id"])
     details = ["user_name", "cluster_name", "event_action"]
-    events = audit_events(stream_topic(spark, raw_topic, **pace.limits), "event_id", "stage", "precise_time", *details)
+    events = audit_events(follow(spark, raw_topic, pace), "event_id", "stage", "precise_time", *details)
     is_start, is_end = F.col("stage") == ecs.STARTED, F.col("stage").isin(ecs.COMPLETE, ecs.PANIC)
     start = F.struct(F.col("precise_time").alias("started_at"), *details)
     requests = (
@@ -72,7 +72,8 @@ def watch_open_requests(
         .groupBy("event_id")
         .agg(F.max("start").alias("start"), F.bool_or(F.col("start").isNull()).alias(DELETED))
     )
-    run(requests.where("start IS NOT NULL").select("event_id", "start.details.*", DELETED), progress, pace, table.upsert)
+    started = requests.where("start IS NOT NULL").select("event_id", "start.details.*", DELETED)
+    run(started, progress, pace, table.upsert)
     return table.read()
 
 
@@ -90,7 +91,7 @@ def watch_new_sources(
         history.overwrite(read_store(spark, store).select(*pair).distinct())
     known_users = Lookup.of(history.read().select("user_name", F.lit(True).alias("known_user")).distinct())
 
-    documents = topic_documents(stream_topic(spark, ecs_topic, **pace.limits), "timestamp_text", *pair)
+    documents = topic_documents(follow(spark, ecs_topic, pace), "timestamp_text", *pair)
     seen = documents.dropna(subset=pair).groupBy(*pair).agg(*seen_between(document_time()))
 
     def write(rows: DataFrame, batch: BatchId) -> None:
@@ -105,7 +106,7 @@ def watch_new_sources(
 def watch_sessions(
     spark: SparkSession, documents: str, target: str, progress: str, pace: Pace = BACKLOG, gap: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """Group the store rows that arrive in a Parquet folder into sessions per caller. A late row can merge two.
+    """Group the store rows appended to a Parquet folder into sessions per caller. A late row can merge two.
 
     Spark's `session_window` needs a watermark and sorts all rows of a caller in one task. Here rows are first
     reduced to one piece per caller and `gap`, so the calendar bounds what a task holds of any caller.
@@ -125,13 +126,13 @@ def watch_sessions(
         pieces = slots.drop("slot").withColumn("stored", F.lit(False))
         if table.exists():
             pieces, span = measure(pieces, earliest=F.min(F.unix_micros("session_start")) - micros(gap))
-            recent = table.read().where(F.col("last_event_at") >= F.timestamp_micros(F.lit(span["earliest"]).cast("long")))
+            recent = table.read().where(F.col("last_event_at") >= from_micros(span["earliest"]))
             pieces = pieces.unionByName(recent.withColumn("stored", F.lit(True)))
         table.upsert(_merge_sessions(pieces, gap), batch)
 
     # A stream does not prune columns for `foreachBatch`, so only those that are needed are declared.
     needed = "user_name string, event_time timestamp, outcome string, subresource string"
-    stream = spark.readStream.schema(needed).options(recursiveFileLookup=True, **pace.limits).parquet(documents)
+    stream = follow(spark, documents, pace, needed)
     run(stream.dropna(subset=["user_name", "event_time"]), progress, pace, write)
     return table.read()
 

@@ -153,7 +153,8 @@ class CrowdedFleet:
     def _text(self, value: dict) -> str:
         text = json.dumps(self._flawed(value), ensure_ascii=self.random.random() < 0.5)
         escaped = text.replace("exec", "ex\\u0065c")
-        return self.random.choice([text] * 25 + [escaped, f" {text}\r", text[:-1], text + text, self.random.choice(JUNK)])
+        odd = [escaped, f" {text}\r", text[:-1], text + text, self.random.choice(JUNK)]
+        return self.random.choice([text] * 25 + odd)
 
     def _topic(self, texts: list[str]) -> list[dict]:
         return [
@@ -181,7 +182,7 @@ class CrowdedFleet:
 
     def _samples(self) -> list[dict]:
         samples = [
-            {"shipper": shipper, "hop": hop, "metric": metric, "scraped_at": at(minutes), "reading": self._pick(range(4))}
+            dict(shipper=shipper, hop=hop, metric=metric, scraped_at=at(minutes), reading=self._pick(range(4)))
             for shipper, hop in [("one", "in"), ("one", "out"), ("two", "in")]
             for metric in ("up", "records_total", "subtotal")
             for minutes in [118 + step / 6 for step in range(25)] + [5000]
@@ -197,7 +198,7 @@ class CrowdedFleet:
         }
 
     def _field_map(self) -> list[dict]:
-        sources = ["user", "user.username", "user.groups", "responseStatus.code", "a.b", "sourceIPs.0", "no.such", "kind"]
+        sources = "user user.username user.groups responseStatus.code a.b sourceIPs.0 no.such kind".split()
         mapped = [{"source_path": source, "ecs_path": f"out.f{n // 2}"} for n, source in enumerate(sources)]
         return [*mapped, {"source_path": "verb", "ecs_path": None}]
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditweir.plans.hot_keys import HOT_KEY_LIMIT
 from auditweir.plans.joins import BROADCAST_LIMIT
-from auditweir.queries.reference_sql import reference_sql
+from auditweir.queries.expected_sql import expected_sql
 
 # Settings under which small input takes the paths of a large fleet: nothing is broadcast, and many keys are hot.
 AT_SCALE = {BROADCAST_LIMIT: "0", HOT_KEY_LIMIT: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,13 +47,14 @@ def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object])
         pool.shutdown(cancel_futures=True)
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def sql_result(name: str, data_dir: str | Path) -> pa.Table:
+    """What DuckDB makes of the named statement over a folder of tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(expected_sql(name)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
@@ -79,7 +80,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
-    expected = run_sql(reference_sql(name), data_dir)
+    expected = sql_result(name, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 

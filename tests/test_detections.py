@@ -29,14 +29,16 @@ def test_busy_and_quiet_callers_are_throttled_alike(spark, crowded_dir):
 def test_a_secret_counts_once_until_its_last_read_leaves_the_window(spark):
     reads = [("a", at(0)), ("b", at(1)), ("b", at(9)), ("c", at(10)), ("c", at(10, 1)), ("d", at(19))]
     rows = [{"resource_name": name, "event_time": time} for name, time in reads]
-    found = detections.secret_enumeration(store(spark, rows, user_name="kim", verb="get", resource_type="secrets"), min_secrets=3)
+    stored = store(spark, rows, user_name="kim", verb="get", resource_type="secrets")
+    found = detections.secret_enumeration(stored, min_secrets=3)
     assert tuples_of(found, "event_time", "distinct_secrets", "window_reads") == [(at(10), 3, 4), (at(19), 3, 4)]
 
 
 def test_a_run_of_denials_may_reach_far_back(spark):
     decisions = [("forbid", -900), ("forbid", 0), ("allow", 60), ("allow", 61), ("forbid", 62), ("allow", 123)]
     rows = store(spark, [{"authz_decision": d, "event_time": at(minute)} for d, minute in decisions], user_name="kim")
-    assert tuples_of(detections.denied_then_allowed(rows), "row_id", "denied_row_id", "denials") == [("r00002", "r00001", 2)]
+    found = detections.denied_then_allowed(rows)
+    assert tuples_of(found, "row_id", "denied_row_id", "denials") == [("r00002", "r00001", 2)]
 
 
 def test_an_exec_at_the_instant_of_recreation_counts_for_both_pods(spark):
@@ -63,7 +65,7 @@ def test_exactly_half_an_hour_is_no_silence(spark):
 
 
 def test_a_compromise_spreads_only_forward_in_time(spark):
-    moves = [("a", "b", 20), ("b", "too-early", 15), ("b", "same-instant", 20), ("a", "c", 90), ("b", "c", 30), ("c", "a", 40)]
+    moves = [("a", "b", 20), ("b", "early", 15), ("b", "tied", 20), ("a", "c", 90), ("b", "c", 30), ("c", "a", 40)]
     rows = [{"user_name": "kim", "namespace_name": "a", "event_start": at(10)}] + [
         {"user_name": f"system:serviceaccount:{home}:bot", "namespace_name": target, "event_start": at(minute)}
         for home, target, minute in moves
@@ -75,7 +77,8 @@ def test_a_compromise_spreads_only_forward_in_time(spark):
 
 def test_similar_users_include_equals_and_the_threshold_itself(spark, monkeypatch):
     monkeypatch.setattr(roles, "FOOTPRINT_PART", 2)
-    footprints = {"twin-1": "abc", "twin-2": "abc", "wider": "abcde", "too wide": "abcfghijk", "tiny-1": "ab", "tiny-2": "ab"}
+    footprints = {"twin-1": "abc", "twin-2": "abc", "wider": "abcde"}
+    footprints |= {"too wide": "abcfghijk", "tiny-1": "ab", "tiny-2": "ab"}
     rows = [{"user_name": user, "namespace_name": name} for user, names in footprints.items() for name in names]
     assert tuples_of(roles.similar_users(store(spark, rows, cluster_name="east", resource_type="pods"))) == [
         ("twin-1", "twin-2", 3, 1.0),

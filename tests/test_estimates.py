@@ -12,31 +12,20 @@ from auditweir.operators.normalize import audit_events
 from auditweir.queries import health, investigation, live
 from auditweir.sources.tables import Tables
 from tests.builders import exec_event, topic
-from tests.support import rows_of, run_sql, tuples_of
+from tests.support import rows_of, sql_result, tuples_of
 
 
-def assert_close_counts(estimated: list[dict], exact: list[dict]) -> None:
-    for found, true in zip(estimated, exact, strict=True):
-        assert [found[name] == true[name] for name in ("cluster_name", "event_day", "events")] == [True] * 3
+def check_distinct_actors(spark, tables: str) -> None:
+    estimated = rows_of(investigation.approx_distinct_actors(spark, tables))
+    for found, true in zip(estimated, rows_of(sql_result("exact_distinct_actors", tables)), strict=True):
+        assert all(found[name] == true[name] for name in ("cluster_name", "event_day", "events"))
         for name in ("users", "addresses", "users_7d", "addresses_7d"):
             assert abs(found[name] - true[name]) <= (max(2, 0.05 * true[name]) if true[name] else 0)
 
 
-EXACT_ACTORS = """
-    WITH days AS (SELECT *, event_time::DATE AS day FROM event_store WHERE event_time IS NOT NULL)
-    SELECT d.cluster_name, d.day AS event_day, count(*) FILTER (e.day = d.day) AS events,
-        count(DISTINCT user_name) FILTER (e.day = d.day) AS users,
-        count(DISTINCT source_ip) FILTER (e.day = d.day) AS addresses,
-        count(DISTINCT user_name) AS users_7d, count(DISTINCT source_ip) AS addresses_7d
-    FROM (SELECT DISTINCT cluster_name, day FROM days) d
-    JOIN days e ON e.cluster_name IS NOT DISTINCT FROM d.cluster_name AND e.day BETWEEN d.day - 6 AND d.day
-    GROUP BY ALL
-"""
-
-
 def test_distinct_actors(spark, data_dir, crowded_dir):
     for tables in (data_dir, crowded_dir):
-        assert_close_counts(rows_of(investigation.approx_distinct_actors(spark, tables)), rows_of(run_sql(EXACT_ACTORS, tables)))
+        check_distinct_actors(spark, tables)
 
 
 def test_distinct_actors_beyond_what_a_sketch_holds_exactly(spark, tmp_path):
@@ -46,20 +35,13 @@ def test_distinct_actors_beyond_what_a_sketch_holds_exactly(spark, tmp_path):
         "concat('user-', id div 3) AS user_name",
         "string(NULL) AS source_ip",
     ).write.parquet(str(tmp_path / "event_store.parquet"))
-    assert_close_counts(rows_of(investigation.approx_distinct_actors(spark, str(tmp_path))), rows_of(run_sql(EXACT_ACTORS, tmp_path)))
+    check_distinct_actors(spark, str(tmp_path))
 
 
 def test_latency_quantiles(spark, data_dir, crowded_dir):
-    latencies = """
-        SELECT cluster_name, verb, resource_type, list_sort(list(epoch_us(event_end) - epoch_us(event_start))) AS sorted
-        FROM event_store
-        WHERE stage = 'ResponseComplete' AND event_start <= event_end AND verb IS DISTINCT FROM 'watch'
-            AND coalesce(subresource, '') NOT IN ('exec', 'attach', 'portforward')
-        GROUP BY ALL
-    """
     for tables in (data_dir, crowded_dir):
         estimated = rows_of(investigation.approx_latency_quantiles(spark, tables))
-        for found, true in zip(estimated, rows_of(run_sql(latencies, tables)), strict=True):
+        for found, true in zip(estimated, rows_of(sql_result("sorted_latencies", tables)), strict=True):
             values, count = true["sorted"], len(true["sorted"])
             assert (found["requests"], found["max_micros"]) == (count, values[-1])
             for percent in (50, 95, 99):
@@ -68,7 +50,7 @@ def test_latency_quantiles(spark, data_dir, crowded_dir):
 
 
 def test_the_row_id_filter_misses_nothing_and_rarely_errs(spark):
-    ids = spark.range(200_000).selectExpr("concat(md5(string(id)), ':ResponseComplete') AS row_id", "id < 100000 AS stored")
+    ids = spark.range(200_000).selectExpr("md5(string(id)) || ':ResponseComplete' AS row_id", "id < 100000 AS stored")
     bloom_filter = sketches.row_id_filter(ids.where("stored"))
     answers = sketches.maybe_stored(ids, bloom_filter).groupBy("stored").agg(F.count_if("maybe_stored"))
     positives = dict(tuples_of(answers))
@@ -77,18 +59,15 @@ def test_the_row_id_filter_misses_nothing_and_rarely_errs(spark):
 
 
 def test_already_stored_documents(spark, data_dir):
-    exact = """
-        SELECT row_id, count(*) AS copies, row_id IN (SELECT row_id FROM event_store) AS stored
-        FROM (SELECT try(msg_value ->> '$.k8s.audit.row_id') AS row_id FROM ecs_topic)
-        WHERE row_id IS NOT NULL GROUP BY row_id
-    """
-    pairs = list(zip(rows_of(investigation.approx_already_stored(spark, data_dir)), rows_of(run_sql(exact, data_dir)), strict=True))
+    answers = rows_of(investigation.approx_already_stored(spark, data_dir))
+    pairs = list(zip(answers, rows_of(sql_result("exact_already_stored", data_dir)), strict=True))
     assert all(found["copies"] == true["copies"] and found["maybe_stored"] >= true["stored"] for found, true in pairs)
     assert sum(found["maybe_stored"] > true["stored"] for found, true in pairs) <= 3
 
 
 def test_heavy_hitters(spark, data_dir):
-    true = Counter(tuples_of(audit_events(Tables(spark, data_dir).raw_topic, "user_name", "verb").select("user_name", "verb").dropna()))
+    events = audit_events(Tables(spark, data_dir).raw_topic, "user_name", "verb")
+    true = Counter(tuples_of(events.select("user_name", "verb").dropna()))
     reported = {(user, verb): rest for user, verb, *rest in tuples_of(live.approx_heavy_hitters(spark, data_dir))}
     assert {pair for pair, count in true.items() if count >= 0.001 * true.total()} <= reported.keys()
     for pair, (estimate, total) in reported.items():
@@ -99,7 +78,8 @@ def test_every_shape_gets_its_exact_share_of_the_sample(spark, crowded_dir):
     shape = ["stage", "verb", "resource_type", "subresource"]
     events = audit_events(Tables(spark, crowded_dir).raw_topic, *shape)
     drawn, sizes = health.sample_parser_cases(spark, crowded_dir), Counter(tuples_of(events, *shape))
-    assert Counter(tuples_of(drawn, *shape, "stratum_size")) == {(*key, size): min(size, 5) for key, size in sizes.items()}
+    expected = {(*key, size): min(size, 5) for key, size in sizes.items()}
+    assert Counter(tuples_of(drawn, *shape, "stratum_size")) == expected
     record = ["msg_partition", "msg_offset", "msg_value", *shape]
     assert len(set(tuples_of(drawn, *record)) & set(tuples_of(events, *record))) == drawn.count()
 

@@ -81,10 +81,8 @@ def test_exec_command_edge_cases(spark):
 
 
 def test_exec_command_agrees_with_the_standard_library(spark):
-    pieces = [
-        "&command=", "&command=", "command", "%63omman%64", "&", "=", "?", "#", "+", "%", "%2", "%25", "%26", "a", "é",
-        "\t", "\n", "\u2028", "%0A", "%C3", "%a9", "%E2%82", "%AC", "%F0%9F", "%98%80", "%ED", "%A0", "%C0", "%FF", "%-1",
-    ]
+    pieces = "&command= &command= command %63omman%64 & = ? # + % %2 %25 %26 %-1 a é %0A".split()
+    pieces += "%C3 %a9 %E2%82 %AC %F0%9F %98%80 %ED %A0 %C0 %FF".split() + ["\t", "\n", "\u2028"]
     chance = random.Random(0)
     uris = ["/p?" + "".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(20_000)]
     for uri, command in apply(spark, ecs.exec_command, uris).items():

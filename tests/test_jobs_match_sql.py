@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from auditweir.queries import catalog
-from auditweir.queries.reference_sql import has_reference_sql, reference_sql
-from tests.support import AT_SCALE, assert_same_rows, run_sql, settings, side_by_side
+from auditweir.queries.expected_sql import has_expected_sql
+from tests.support import AT_SCALE, assert_same_rows, settings, side_by_side, sql_result
 
 JOBS = catalog()
-WITH_SQL = [name for name in JOBS if has_reference_sql(name)]
+WITH_SQL = [name for name in JOBS if has_expected_sql(name)]
 SIZE_AWARE = """
     stamp_approval stream_enrich grant_intervals approval_at_event_time grant_usage unstamped_pod_access
     ingest_lag_report topic_order_report hop_throughput hop_outages audit_noise_report concurrent_exec_peak exec_context
@@ -49,7 +49,7 @@ def shuffled_results(request, spark, crowded_dir):
 class TestSampleTables:
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_matches_sql(self, sample_results, data_dir, name):
-        expected = run_sql(reference_sql(name), data_dir)
+        expected = sql_result(name, data_dir)
         assert expected.num_rows
         assert_same_rows(sample_results[name].result(), expected)
 
@@ -57,7 +57,7 @@ class TestSampleTables:
 class TestCrowdedTables:
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_matches_sql(self, crowded_results, crowded_dir, name):
-        assert_same_rows(crowded_results[name].result(), run_sql(reference_sql(name), crowded_dir))
+        assert_same_rows(crowded_results[name].result(), sql_result(name, crowded_dir))
 
     @pytest.mark.parametrize("name", JOBS)
     def test_finds_something(self, crowded_results, name):
@@ -69,7 +69,7 @@ class TestEmptyTables:
     def test_gives_no_rows_but_for_zero_counts(self, empty_results, empty_dir, name):
         result = empty_results[name].result()
         if name == "hop_metrics":
-            assert_same_rows(result, run_sql(reference_sql(name), empty_dir))
+            assert_same_rows(result, sql_result(name, empty_dir))
         else:
             assert result.num_rows == 0
 
@@ -77,4 +77,4 @@ class TestEmptyTables:
 class TestHotKeysAndLargeLookups:
     @pytest.mark.parametrize("name", SIZE_AWARE)
     def test_matches_sql(self, shuffled_results, crowded_dir, name):
-        assert_same_rows(shuffled_results[name].result(), run_sql(reference_sql(name), crowded_dir))
+        assert_same_rows(shuffled_results[name].result(), sql_result(name, crowded_dir))

@@ -144,7 +144,8 @@ def test_published_lines_keep_every_original_field(spark, crowded_dir, crowded_t
     for log_file, line_no, value in published:
         if value != (original := originals[log_file, line_no]):
             event = json.loads(original)
-            assert json.loads(value) == {**event, "@timestamp": datetime.fromisoformat(event["stageTimestamp"]).timestamp()}
+            seconds = datetime.fromisoformat(event["stageTimestamp"]).timestamp()
+            assert json.loads(value) == {**event, "@timestamp": seconds}
 
 
 def test_published_documents_read_back_as_they_were_mapped(spark, crowded_dir):

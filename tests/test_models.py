@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -13,12 +14,11 @@ from auditweir.functions.times import instant
 from auditweir.models import command_templates, exec_risk
 from auditweir.models.access_affinity import unusual_accesses
 from auditweir.models.forecast import forecast_volume
-from auditweir.models.peer_groups import VERBS
 from auditweir.queries import learning
 from auditweir.queries.learning import DEFAULT_CUTOFF
 from auditweir.sources.tables import Tables
 from tests.builders import at, store
-from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.support import assert_same_rows, rows_of, sql_result, tuples_of
 
 
 def area_under_curve(positives: list[float], negatives: list[float]) -> float:
@@ -29,32 +29,24 @@ def test_exec_risk_ranks_held_out_verdicts_without_having_seen_them(spark, data_
     tables = Tables(spark, str(data_root / "sf0.1"))
     scored = learning.exec_risk_classifier(spark, tables.folder, model_path=str(tmp_path / "model"))
     rows = rows_of(scored)
-    held_out = {label: [r["risk"] for r in rows if (r["split"], r["label"]) == ("test", label)] for label in ("harmful", "benign")}
+    tested = [row for row in rows if row["split"] == "test"]
+    held_out = {label: [row["risk"] for row in tested if row["label"] == label] for label in ("harmful", "benign")}
     assert area_under_curve(held_out["harmful"], held_out["benign"]) >= 0.8
     assert all(0 <= row["risk"] <= 1 for row in rows)
 
-    labels = """
-        SELECT event_id, last(verdict ORDER BY reviewed_at, review_id) AS label,
-            CASE WHEN label IS NULL THEN 'unlabelled' WHEN max(reviewed_at) < '2026-03-16' THEN 'train' ELSE 'test' END AS split
-        FROM event_store LEFT JOIN (FROM exec_reviews WHERE verdict IN ('harmful', 'benign')) USING (event_id)
-        WHERE subresource = 'exec' AND event_id IS NOT NULL GROUP BY event_id
-    """
-    assert_same_rows(scored.drop("risk"), run_sql(labels, tables.folder))
+    assert_same_rows(scored.drop("risk"), sql_result("exec_labels", tables.folder))
 
     execs = exec_risk.describe_execs(tables.event_store)
     opposite = F.expr("if((label = 'harmful') = (split = 'train'), 'harmful', 'benign')")
-    exec_risk.train(execs, exec_risk.labels(tables.exec_reviews, DEFAULT_CUTOFF).withColumn("label", opposite), str(tmp_path / "flipped"))
+    flipped = exec_risk.labels(tables.exec_reviews, DEFAULT_CUTOFF).withColumn("label", opposite)
+    exec_risk.train(execs, flipped, str(tmp_path / "flipped"))
     assert_same_rows(exec_risk.score(execs, str(tmp_path / "flipped")), scored.select("event_id", "risk"))
 
 
 def test_peer_groups_are_settled_and_beat_the_favourite_verb(spark, data_dir):
-    shares = ", ".join(f"count(*) FILTER (verb = '{verb}') / count(*)" for verb in VERBS)
-    profiles = f"""
-        SELECT user_name, count(*) AS requests, [{shares}] AS shares
-        FROM event_store WHERE stage = 'ResponseComplete' AND user_name IS NOT NULL GROUP BY user_name
-    """
-    found, true = rows_of(learning.user_peer_groups(spark, data_dir)), rows_of(run_sql(profiles, data_dir))
-    assert [(row["user_name"], row["requests"]) for row in found] == [(row["user_name"], row["requests"]) for row in true]
+    found, true = rows_of(learning.user_peer_groups(spark, data_dir)), rows_of(sql_result("verb_profiles", data_dir))
+    for column in ("user_name", "requests"):
+        assert [row[column] for row in found] == [row[column] for row in true]
     points = np.array([[*row["shares"], 1 - sum(row["shares"])] for row in true])
 
     def distances(groups):
@@ -72,15 +64,17 @@ def test_peer_groups_are_settled_and_beat_the_favourite_verb(spark, data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_last_week(spark, data_root, scale):
-    hourly = "SELECT cluster_name, date_trunc('hour', event_time) AS hour, count(*) AS n FROM event_store GROUP BY ALL"
-    counts = {(row["cluster_name"], row["hour"]): row["n"] for row in rows_of(run_sql(hourly, data_root / scale))}
-    rows = tuples_of(learning.forecast_cluster_volume(spark, str(data_root / scale)))
-    clusters = {cluster for cluster, hour in counts if cluster and hour and hour < DEFAULT_CUTOFF}
-    assert sorted(row[:2] for row in rows) == [(c, DEFAULT_CUTOFF + timedelta(hours=h)) for c in sorted(clusters) for h in range(168)]
-    assert all(actual == counts.get((cluster, hour), 0) and predicted >= 0 for cluster, hour, actual, predicted in rows)
-    error = np.linalg.norm([actual - predicted for _, _, actual, predicted in rows])
-    naive = np.linalg.norm([actual - counts.get((cluster, hour - timedelta(days=7)), 0) for cluster, hour, actual, _ in rows])
-    assert error <= 0.85 * naive
+    hourly = rows_of(sql_result("hourly_cluster_volume", data_root / scale))
+    counts = Counter({(row["cluster_name"], row["hour_start"]): row["events"] for row in hourly})
+    clusters = sorted({cluster for cluster, hour in counts if hour < DEFAULT_CUTOFF})
+    hours = [(cluster, DEFAULT_CUTOFF + timedelta(hours=ahead)) for cluster in clusters for ahead in range(168)]
+
+    rows = sorted(tuples_of(learning.forecast_cluster_volume(spark, str(data_root / scale))))
+    assert [row[:3] for row in rows] == [(*hour, counts[hour]) for hour in hours]
+    actual, predicted = np.array([row[2:] for row in rows]).T
+    last_week = [counts[cluster, hour - timedelta(days=7)] for cluster, hour in hours]
+    assert predicted.min() >= 0
+    assert np.linalg.norm(actual - predicted) <= 0.85 * np.linalg.norm(actual - last_week)
 
 
 def test_the_forecast_does_not_see_the_future(spark, data_dir):
@@ -118,7 +112,7 @@ def test_a_first_access_is_less_surprising_within_the_callers_own_team(spark):
             user, (unvisited, *visited) = f"user-{team}-{member}", chance.sample(range(8), 6)
             rows += [{"user_name": user, "namespace_name": f"team-{team}-{n}", "event_time": at(-10)} for n in visited]
             probes = [f"team-{team}-{visited[0]}", f"team-{team}-{unvisited}", f"team-{(team + 1) % 4}-{unvisited}"]
-            rows += [{"user_name": user, "namespace_name": name, "event_time": at(kind)} for kind, name in enumerate(probes)]
+            rows += [{"user_name": user, "namespace_name": name, "event_time": at(n)} for n, name in enumerate(probes)]
     rows.append({"user_name": "newcomer", "namespace_name": None, "event_time": at(3)})
     scores = tuples_of(unusual_accesses(store(spark, rows, resource_type="pods"), at(0)), "first_seen", "score")
     routine, own_team, other_team, unknown = ([s for seen, s in scores if seen == at(kind)] for kind in range(4))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +16,7 @@ from auditweir.plans import graphs
 from auditweir.plans.hot_keys import HOT_KEY_LIMIT
 from auditweir.plans.joins import BROADCAST_LIMIT, Lookup, salted_join
 from auditweir.plans.ordered import Timeline, as_of, number_rows, preceding
-from auditweir.plans.scratch import materialize, scratch_path
+from auditweir.plans.scratch import materialize, scratch_path, temporary_steps
 from tests.builders import frame
 from tests.support import assert_same_rows, executed_plan, rows_of, settings, tuples_of
 
@@ -100,7 +102,8 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, at_scale):
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     pairs = [(n, n + 1) for n in range(39)] + [(40, n) for n in range(40, 70)]
-    labels = tuples_of(graphs.connected_components(spark.range(71).toDF("node"), edges_of(spark, pairs)), "node", "label")
+    labelled = graphs.connected_components(spark.range(71).toDF("node"), edges_of(spark, pairs))
+    labels = tuples_of(labelled, "node", "label")
     members = {label: {node for node, other in labels if other == label} for _, label in labels}
     assert sorted(members.values(), key=min) == [set(range(40)), set(range(40, 70)), {70}]
 
@@ -130,6 +133,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_a_block_removes_its_own_steps_and_no_others(spark):
+    def folder_of(rows):
+        return Path(urlsplit(rows.inputFiles()[0]).path).parent
+
+    earlier = folder_of(materialize(spark.range(1)))
+    with temporary_steps(spark):
+        own = folder_of(materialize(spark.range(1)))
+        assert own.exists()
+    assert earlier.exists() and not own.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -9,13 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from auditweir import batch, schemas
-from auditweir.sources import keyed_table
 from auditweir.sources.appends import append_once, write_whole
 from auditweir.sources.audit_log import read_audit_log
-from auditweir.sources.keyed_table import BatchId, KeyedTable
+from auditweir.sources.keyed_table import SETTLE_AFTER, BatchId, KeyedTable
 from auditweir.sources.topics import from_kafka, read_topic, to_kafka
 from tests.builders import add_file, at, frame, topic_rows
-from tests.support import assert_same_rows, tuples_of
+from tests.support import assert_same_rows, settings, tuples_of
 
 ROWS = "key string, version long, day date, note long"
 
@@ -25,8 +24,7 @@ def rows(spark, *values):
 
 
 @pytest.mark.parametrize(("order", "day"), [((), None), (("version",), None), ((), "day"), (("version",), "day")])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, order, day):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING", 3)
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, order, day):
     chance, expected = random.Random(0), {}
     for step in range(6):
         change = [
@@ -39,7 +37,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, o
             }
             for key in chance.sample([None, *"abcdefgh"], 5)
         ]
-        table = KeyedTable(spark, str(tmp_path), ["key"], order, day)
+        with settings(spark, {SETTLE_AFTER: "3"}):
+            table = KeyedTable(spark, str(tmp_path), ["key"], order, day)
         table.upsert(frame(spark, change, f"{ROWS}, _deleted boolean"))
         for row in change:
             if not order or row["version"] >= expected.get(row["key"], row)["version"]:
@@ -56,10 +55,23 @@ def test_settling_rewrites_only_touched_days_and_deletes_nothing(spark, tmp_path
     table.settle()
     assert tuples_of(table.read(), "key", "day") == [("moves", third), ("stays", first)]
     assert tuples_of(before, "key", "day") == [("moves", second), ("stays", first)]
-    assert [Path(file).parent.name for file in set(before.inputFiles()) & set(table.read().inputFiles())] == [f"day={first}"]
+    reused = set(before.inputFiles()) & set(table.read().inputFiles())
+    assert [Path(file).parent.name for file in reused] == [f"day={first}"]
     assert {Path(folder).parent.name[:6] for folder in table.unused_folders()} == {"write=", "pendin"}
 
 
+def test_inserts_rewrite_a_day_only_when_it_lies_in_too_many_folders(spark, tmp_path):
+    with settings(spark, {SETTLE_AFTER: "3"}):
+        table = KeyedTable(spark, str(tmp_path), ["key"], day="day")
+    folders = []
+    for key in "abcd":
+        table.upsert(rows(spark, (key, 0, date(2026, 3, 1), 0)))
+        table.settle()
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 3, 1]
+    assert table.read().count() == 4
+
+
 def test_a_failed_write_leaves_every_sink_as_it_was(spark, tmp_path):
     good = rows(spark, ("a", 0, None, 0))
     materialized = write_whole(good, str(tmp_path / "whole"))
@@ -91,7 +103,8 @@ def test_rotated_text_logs_are_read_with_line_numbers(spark, tmp_path):
     (tmp_path / "host-a" / "audit-1.log").write_bytes(b"one\r\n\nthree\n")
     (tmp_path / "audit-2.log").write_bytes(b"no line break")
     (tmp_path / "audit-3.log").write_bytes(b"")
-    lines = [(Path(file).name, number, text) for file, number, text in tuples_of(read_audit_log(spark, str(tmp_path), "text"))]
+    read = tuples_of(read_audit_log(spark, str(tmp_path), "text"))
+    lines = [(Path(file).name, number, text) for file, number, text in read]
     assert sorted(lines) == [
         ("audit-1.log", 1, "one"),
         ("audit-1.log", 2, ""),
@@ -102,7 +115,8 @@ def test_rotated_text_logs_are_read_with_line_numbers(spark, tmp_path):
 
 def test_records_survive_the_kafka_column_layout(spark):
     traced, tombstone = topic_rows(['{"é": 1}', None])
-    records = frame(spark, [{**traced, "log_file": "a.log", "line_no": 7}, {**tombstone, "msg_key": "k"}], schemas.TRACED_TOPIC)
+    sent = [{**traced, "log_file": "a.log", "line_no": 7}, {**tombstone, "msg_key": "k"}]
+    records = frame(spark, sent, schemas.TRACED_TOPIC)
     offset = F.col("value").isNull().cast("long")
     delivered = to_kafka(records).select(
         F.col("key").cast("binary"),
@@ -126,4 +140,5 @@ def test_a_record_at_the_cutoff_stays_and_expiry_is_stable(spark, tmp_path):
     now = at(7 * 24 * 60 + 1)
     assert tuples_of(batch.expire(spark, source, str(tmp_path / "once"), now)) == [(0, 1, 2, 2, 1, at(1))]
     assert_same_rows(read_topic(spark, str(tmp_path / "once")), read_topic(spark, source).where("msg_offset > 0"))
-    assert tuples_of(batch.expire(spark, str(tmp_path / "once"), str(tmp_path / "twice"), now), "expired_records") == [(0,)]
+    again = batch.expire(spark, str(tmp_path / "once"), str(tmp_path / "twice"), now)
+    assert tuples_of(again, "expired_records") == [(0,)]

@@ -12,7 +12,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from auditweir import schemas
-from auditweir.queries.reference_sql import reference_sql
 from auditweir.sources.files import Folder
 from auditweir.sources.store import EventStore
 from auditweir.sources.tables import Tables
@@ -20,7 +19,7 @@ from auditweir.sources.topics import read_topic
 from auditweir.streaming import approvals, dashboards, hops, watchers
 from auditweir.streaming.runner import Pace
 from tests.builders import GRANT, TABLE_SCHEMAS, add_file, changelog_rows, exec_event, topic_rows
-from tests.support import assert_same_rows, run_sql, side_by_side, tuples_of
+from tests.support import assert_same_rows, side_by_side, sql_result, tuples_of
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
 
@@ -97,7 +96,7 @@ def interrupted_results(request, spark, crowded_tables, crowded_dir, tmp_path_fa
 class TestInterruptedStreams:
     @pytest.mark.parametrize("name", STREAMS)
     def test_batches_and_crashes_change_no_row(self, interrupted_results, crowded_dir, name):
-        expected = run_sql(reference_sql(name), crowded_dir)
+        expected = sql_result(name, crowded_dir)
         columns = [column for column in expected.column_names if column != "origin"]
         assert_same_rows(interrupted_results[name].result().select(columns), expected.select(columns))
 
@@ -148,7 +147,8 @@ def test_a_revocation_reaches_a_running_job(spark, tmp_path):
 
 def test_a_restart_adds_nothing_but_a_new_position_publishes_again(spark, tmp_path):
     raw = add_file(tmp_path / "raw", topic_rows([exec_event(), "not an event"]), schemas.TOPIC)
-    reports = [hops.transform(spark, raw, str(tmp_path / "ecs"), str(tmp_path / name)) for name in ("old", "old", "new")]
+    positions = [str(tmp_path / name) for name in ("old", "old", "new")]
+    reports = [hops.transform(spark, raw, str(tmp_path / "ecs"), progress) for progress in positions]
     assert [(report.records_read, report.records_written) for report in reports] == [(2, 1), (0, 0), (2, 1)]
     assert stamps_on(spark, tmp_path / "ecs") == ["absent", "absent"]
 
