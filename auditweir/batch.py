@@ -15,6 +15,9 @@ from auditweir.sources.appends import write_whole
 from auditweir.sources.store import EventStore, read_store
 from auditweir.sources.topics import read_topic, spread
 
+# About 10 MB of typical documents, a size that a search cluster takes in one call.
+REQUESTS_PER_BULK_FILE = 8000
+
 
 def hunt(spark: SparkSession, raw_topic: str, allowlist: str, default_cluster: str | None = None) -> DataFrame:
     """From raw records: who ran which command in a pod without approval?"""
@@ -54,3 +57,9 @@ def import_store(spark: SparkSession, source: str, store: str) -> None:
 def export_store(spark: SparkSession, store: str, target: str) -> None:
     """Write the store as a folder of nested ECS JSON lines, for another search system."""
     documents.exported(read_store(spark, store)).select("document").write.text(target)
+
+
+def export_bulk(spark: SparkSession, store: str, index: str, target: str) -> None:
+    """Write the store as files that a search cluster's `_bulk` API takes, keyed by `row_id`."""
+    requests = documents.bulk_requests(read_store(spark, store), index)
+    requests.select("request").write.option("maxRecordsPerFile", REQUESTS_PER_BULK_FILE).text(target)

@@ -38,6 +38,7 @@ COMMANDS: dict[str, Callable] = {
     "hunt": batch.hunt,
     "import-store": batch.import_store,
     "export-store": batch.export_store,
+    "export-bulk": batch.export_bulk,
     "compact-allowlist": batch.compact_allowlist,
     "expire": batch.expire,
     "quarantine": batch.quarantine,
@@ -56,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Results are shown or written; hops print one line of JSON each."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in catalog().items():

@@ -12,4 +12,5 @@ def distinct_where(column: str, condition: Column) -> Column:
 
 
 def seen_between(time: Column | str = "event_time") -> tuple[Column, Column]:
+    """The least and greatest time, as `first_seen` and `last_seen`."""
     return F.min(time).alias("first_seen"), F.max(time).alias("last_seen")

@@ -30,6 +30,7 @@ def timestamp_text(stage_timestamp: Column) -> Column:
 
 
 def event_type(stage: Column) -> Column:
+    """`start` for the stage that opens a long-running request, and `end` for any other, as a list of one."""
     return F.array(F.when(stage == STARTED, "start").otherwise("end"))
 
 
@@ -44,6 +45,7 @@ def outcome(status_code: Column) -> Column:
 
 
 def exec_command(request_uri: Column) -> Column:
+    """The program and its arguments, which a client sends as repeated `command` parameters."""
     return query_values(request_uri, "command")
 
 
@@ -53,19 +55,27 @@ def command_line() -> Column:
 
 
 def is_exec() -> Column:
+    """A command run in a pod. Attaching and port forwarding are other subresources."""
     return F.col("subresource") == "exec"
 
 
+def is_long_running() -> Column:
+    """A watch, shell or tunnel: a request that stays open, and so is logged when it starts and when it ends."""
+    return ((F.col("verb") == "watch") | F.col("subresource").isin("exec", "attach", "portforward")).eqNullSafe(True)
+
+
 def is_complete() -> Column:
     """The last stage of a request: counting these counts each request once."""
     return F.col("stage") == COMPLETE
 
 
 def succeeded() -> Column:
+    """Answered with a status below 400. An event without a status neither succeeded nor failed."""
     return F.col("outcome") == "success"
 
 
 def failed() -> Column:
+    """Answered with a status of 400 or more."""
     return F.col("outcome") == "failure"
 
 

@@ -15,6 +15,7 @@ _RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d
 
 
 def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
     return span // MICROSECOND
 
 
@@ -54,8 +55,10 @@ def later(time: Column | str, span: timedelta) -> Column:
 
 
 def utc_day(time: Column) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
-def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The signed time from one instant to another."""
+    return F.unix_micros(end) - F.unix_micros(start)

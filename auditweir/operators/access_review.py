@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.functions.aggregates import distinct_where, seen_between
-from auditweir.functions.ecs import is_exec, succeeded
+from auditweir.functions.ecs import failed, is_exec, succeeded
+from auditweir.functions.json_text import may_hold
 from auditweir.operators.approval import Policy, caller, covering_grants, stamp
 from auditweir.operators.normalize import audit_events
 from auditweir.plans.joins import Lookup
@@ -117,6 +118,23 @@ def binding_usage(records: DataFrame) -> DataFrame:
     )
 
 
+def impersonations(records: DataFrame) -> DataFrame:
+    """Who acts as whom. Documents and stamps know only the real caller, so this shows in raw events alone."""
+    pair = ["cluster_name", "user_name", "impersonated_user"]
+    candidates = records.where(may_hold(F.col("msg_value"), "impersonatedUser"))
+    events = audit_events(candidates, *pair, "event_id", "subresource", "outcome", "event_time")
+    return (
+        events.where("impersonated_user IS NOT NULL")
+        .groupBy(*pair)
+        .agg(
+            F.count_distinct("event_id").alias("requests"),
+            distinct_where("event_id", failed()).alias("failed_requests"),
+            distinct_where("event_id", is_exec()).alias("exec_requests"),
+            *seen_between(),
+        )
+    )
+
+
 def _with_grants(execs: DataFrame, allowlist: DataFrame, *columns: str) -> DataFrame:
     """The covered execs with the list of their `grants`, which is no longer than their list of groups."""
     covering = covering_grants(execs, allowlist)

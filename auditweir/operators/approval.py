@@ -45,6 +45,7 @@ def covering_grants(documents: DataFrame, allowlist: DataFrame, policy: Policy =
 
 
 def caller(policy: Policy = Policy.GROUP) -> Column:
+    """All that the policy looks at in a document, as one join key in which nulls are equal."""
     return F.struct(*policy.columns).alias("caller")
 
 

@@ -35,10 +35,12 @@ def envelopes(records: DataFrame, leaves: Sequence[str] = tuple(ALL_FIELDS)) ->
 
 
 def lift_payload(enveloped: DataFrame) -> DataFrame:
+    """Move the leaves of `payload` to the top level."""
     return enveloped.select("*", "payload.*").drop("payload")
 
 
 def drop_transport_keys(lifted: DataFrame) -> DataFrame:
+    """Remove what the envelope added, leaving the document and its record's position."""
     return lifted.drop(*TRANSPORT_KEYS)
 
 
@@ -101,6 +103,15 @@ def exported(rows: DataFrame) -> DataFrame:
     return flat.select("row_id", json_line(flat).alias("document"), leaf_count.alias("leaf_count"))
 
 
+def bulk_requests(rows: DataFrame, index: str) -> DataFrame:
+    """Each stored row's `row_id` and its two-line `request` for the `_bulk` API of Elasticsearch or OpenSearch.
+
+    The `row_id` is the document's `_id`, so sending a request twice overwrites instead of duplicating.
+    """
+    action = F.struct(F.struct(F.lit(index).alias("_index"), F.col("row_id").alias("_id")).alias("index"))
+    return exported(rows).select("row_id", F.concat_ws("\n", F.to_json(action), "document").alias("request"))
+
+
 def _stamps_of(documents: DataFrame) -> list[str]:
     return [name for name in STAMP_FIELDS if name in documents.columns]
 

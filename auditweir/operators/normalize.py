@@ -76,6 +76,7 @@ def normalize(records: DataFrame, default_cluster: str | None = None, ingested:
 
 
 def with_default_cluster(events: DataFrame, cluster: str | None) -> DataFrame:
+    """Give `cluster` to the events that name none. An API server does not write its own cluster's name."""
     if cluster is None or "cluster_name" not in events.columns:
         return events
     return events.fillna({"cluster_name": cluster})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
 from auditweir.functions.json_text import decode_members, json_type
+from auditweir.functions.times import utc_day
 from auditweir.operators.documents import envelopes, lift_payload, topic_documents
 from auditweir.operators.normalize import audit_events
 from auditweir.plans.joins import Lookup, join_null_safe
@@ -76,6 +77,31 @@ def trace_delivery(raw_records: DataFrame, ecs_records: DataFrame, store: DataFr
     return traced.where("raw_copies + ecs_copies > 0")
 
 
+def lost_stages(store: DataFrame) -> DataFrame:
+    """Per cluster and day, the successful long-running requests that lack one of their two events.
+
+    A request `without_end` may still be open, but one `without_start` has certainly lost an event, so
+    `loss_share`, taken among the ended requests, estimates the share of events that never reach the store.
+    """
+    started, ended, stage = F.col("started"), F.col("ended"), F.col("stage")
+    requests = (
+        store.where(ecs.is_long_running() & ecs.succeeded() & stage.isin(ecs.STARTED, ecs.COMPLETE, ecs.PANIC))
+        .where("event_id IS NOT NULL")
+        .groupBy("cluster_name", "event_id")
+        .agg(
+            utc_day(F.min("event_start")).alias("event_day"),
+            F.bool_or(stage == ecs.STARTED).alias("started"),
+            F.bool_or(stage != ecs.STARTED).alias("ended"),
+        )
+    )
+    return requests.groupBy("cluster_name", "event_day").agg(
+        F.count("*").alias("requests"),
+        F.count_if(~started).alias("without_start"),
+        F.count_if(~ended).alias("without_end"),
+        F.try_divide(F.count_if(~started), F.count_if(ended)).alias("loss_share"),
+    )
+
+
 def row_id_collisions(records: DataFrame) -> DataFrame:
     """The `row_id`s that different events share, so that one would overwrite the other in the store."""
     identity = ["event_start", "stage_timestamp_raw", "request_uri", "user_name", "cluster_name"]

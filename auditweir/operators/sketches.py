@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditweir.functions.ecs import is_complete
+from auditweir.functions.ecs import is_complete, is_long_running
 from auditweir.functions.times import micros_between, utc_day
 
 # 2^14 registers give HyperLogLog a standard error below 1%.
@@ -57,8 +57,7 @@ def distinct_actors(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def latency_quantiles(store: DataFrame) -> DataFrame:
     """Estimated latency percentiles per cluster, verb and resource, without requests that are meant to last."""
-    long_running = (F.col("verb") == "watch") | F.col("subresource").isin("exec", "attach", "portforward")
-    requests = store.where(is_complete() & ~long_running.eqNullSafe(True)).where("event_start <= event_end")
+    requests = store.where(is_complete() & ~is_long_running()).where("event_start <= event_end")
     latency, percents = micros_between("event_start", "event_end"), (50, 95, 99)
     estimates = F.percentile_approx(latency, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return requests.groupBy("cluster_name", "verb", "resource_type").agg(

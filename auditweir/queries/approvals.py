@@ -91,3 +91,8 @@ def least_privilege_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rbac_binding_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests and execs that each role binding authorises."""
     return access_review.binding_usage(Tables(spark, data_dir).raw_topic)
+
+
+def impersonation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who makes requests, and opens shells, under someone else's name."""
+    return access_review.impersonations(Tables(spark, data_dir).raw_topic)

@@ -9,6 +9,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates, samples and models have none under their own."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

@@ -34,6 +34,11 @@ def trace_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trace_delivery(tables.raw_topic, tables.ecs_topic, tables.event_store)
 
 
+def lost_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events lost on the way to the store, estimated from requests that ended without a start."""
+    return quality.lost_stages(Tables(spark, data_dir).event_store)
+
+
 def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `row_id`s under which different events would overwrite each other."""
     return quality.row_id_collisions(Tables(spark, data_dir).raw_topic)

@@ -16,6 +16,7 @@ EVENT_FIELDS = {
     "user_uid": Field.at("user.uid"),
     "user_groups": Field.at("user.groups", STRINGS),
     "credential_ids": Field(("user", "extra", "authentication.kubernetes.io/credential-id"), STRINGS),
+    "impersonated_user": Field.at("impersonatedUser.username"),
     "source_ips": Field.at("sourceIPs", STRINGS),
     "user_agent": Field.at("userAgent"),
     "resource_type": Field.at("objectRef.resource"),

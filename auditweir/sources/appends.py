@@ -13,6 +13,7 @@ from auditweir.sources.files import Folder
 
 
 def has_append(spark: SparkSession, path: str, label: object) -> bool:
+    """Whether an append with this label has been completed."""
     return Folder(spark, path).exists(f"append={label}")
 
 

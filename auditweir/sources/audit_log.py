@@ -17,10 +17,12 @@ FORMATS = ("parquet", "text")
 
 
 def read_audit_log(spark: SparkSession, location: str, log_format: str = "parquet") -> DataFrame:
+    """All lines collected so far, repeats included."""
     return _load(spark.read, location, log_format)
 
 
 def stream_audit_log(spark: SparkSession, location: str, log_format: str = "parquet", **options: object) -> DataFrame:
+    """The lines as a stream of the files that arrive."""
     return _load(spark.readStream.options(**options), location, log_format)
 
 

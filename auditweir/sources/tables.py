@@ -14,6 +14,8 @@ from auditweir.sources.topics import read_topic, spread
 
 @dataclass(frozen=True)
 class Tables:
+    """Scans of the tables under their declared schemas. Those that hold JSON are spread over all cores."""
+
     spark: SparkSession
     folder: str
 

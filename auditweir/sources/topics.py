@@ -53,6 +53,7 @@ def append_topic(records: DataFrame, location: str, label: object) -> int:
 
 
 def topic_name(location: str) -> str:
+    """The last part of a location, which names the topic."""
     return location.rstrip("/").rsplit("/", 1)[-1]
 
 

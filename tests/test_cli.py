@@ -39,6 +39,11 @@ def test_from_a_text_log_to_a_hunt_and_an_export(spark, tmp_path, capsys):
     stamps = {doc["event"]["id"]: doc["k8s"]["audit"]["approved_exec"] for doc in json_lines(tmp_path / "target")}
     assert stamps == {"req-1": True, "req-2": False}
 
+    main(["export-bulk", *paths("store"), "--index=audit", f"--target={tmp_path / 'bulk'}"])
+    bulk = json_lines(tmp_path / "bulk")
+    assert len(bulk) == 4
+    assert bulk[::2] == [{"index": {"_index": "audit", "_id": doc["k8s"]["audit"]["row_id"]}} for doc in bulk[1::2]]
+
 
 def test_a_ready_made_job_runs_by_name(spark, data_dir, capsys):
     main(["query", "--name=hop_metrics", f"--tables={data_dir}"])
