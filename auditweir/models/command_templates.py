@@ -1,7 +1,8 @@
 """Exec commands grouped into templates with variable slots, such as `tail -n <*> /var/log/<*>/out.log`.
 
-Numbers and hexadecimal ids are slots from the start. Other slots are learned: a position becomes one where
-enough commands agree in every other token and differ only there. The program, the first token, never does.
+Numbers and hexadecimal ids are slots from the start, and a script's repeats of one line are shortened to
+`<...>`. Other slots are learned: a word becomes one, wherever it occurs in its command, if enough commands
+agree in everything else and differ only there. The program, the first word, never does.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from auditweir.plans.scratch import materialize
 
 SLOT = "<*>"
 
-_VOLATILE = r"(?<![\p{L}\d])(?:(?=[a-f]*+\d)[0-9a-f]{6,}+(?![\p{L}\d])|\d++(?:\.\d++)*+)"
-_SEPARATORS = r"""\s/=:;,|&'"()"""
+# A hexadecimal id, a number on its own, or the number in a host name. The digits of `base64` are none of these.
+_VOLATILE = r"(?<![\p{L}\d])(?:(?=[a-f]*+\d)[0-9a-f]{6,}+(?![\p{L}\d])|\d++(?:\.\d++)*+)|(?<=\p{L})\d++(?=[.-])"
+_REPEATED_LINE = r"(\n[^\n]++)(?:\1(?=\n|\z))++"
+_SEPARATORS = r"""\s/.=:;,|&'"()"""
 _TOKEN = f"[{_SEPARATORS}]*+[^{_SEPARATORS}]++|[{_SEPARATORS}]++"
 
 
 def learn_templates(store: DataFrame, min_variants: int = 4, max_passes: int = 4) -> DataFrame:
     """The `template` of each distinct `command`. Each pass can learn further slots from the last one's."""
-    distinct = commands(store).select("command").distinct()
-    assigned = materialize(distinct.withColumn("template", F.regexp_replace("command", _VOLATILE, SLOT)))
+    masked = F.regexp_replace(F.regexp_replace("command", _VOLATILE, SLOT), _REPEATED_LINE, "$1\n<...>")
+    assigned = materialize(commands(store).select("command").distinct().withColumn("template", masked))
     for _ in range(max_passes):
         merged = Lookup.of(_generalise(assigned.select("template").distinct(), min_variants))
         if not merged.stats["rows"]:
@@ -59,7 +62,8 @@ def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
     )
     words = _contexts(tokenised)
     varied = Lookup.of(words.groupBy("context").count().where(F.col("count") >= min_variants))
-    slots = varied.join(words, ["context"], "left_semi").groupBy("id").agg(F.collect_list("position").alias("slots"))
+    variable = varied.join(words, ["context"], "left_semi")
+    slots = variable.groupBy("id").agg(F.flatten(F.collect_list("positions")).alias("slots"))
 
     def blank_if_slot(token: Column, position: Column) -> Column:
         return F.when(F.array_contains("slots", position), F.concat(_lead(token), F.lit(SLOT))).otherwise(token)
@@ -76,12 +80,15 @@ def _contexts(tokenised: DataFrame) -> DataFrame:
     hashes = F.transform("tokens", lambda token, position: F.xxhash64(position, token))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, item: so_far.bitwiseXOR(item))
     token = F.col("token")
-    others = F.col("whole").bitwiseXOR(F.xxhash64("position", token))
+    others = F.col("whole").bitwiseXOR(F.bit_xor(F.xxhash64("position", token)))
+    gaps = F.bit_xor(F.xxhash64("position", _lead(token)))
     return (
         tokenised.select("id", "tokens", whole.alias("whole"))
         .select("id", "whole", F.posexplode("tokens").alias("position", "token"))
-        .where((F.col("position") > 0) & (token != _lead(token)))
-        .select("id", "position", F.xxhash64(others, "position", _lead(token)).alias("context"))
+        .withColumn("word", F.regexp_replace(token, f"[{_SEPARATORS}]", ""))
+        .where("position > 0 AND word != ''")
+        .groupBy("id", "whole", "word")
+        .agg(F.collect_list("position").alias("positions"), F.xxhash64(others, gaps).alias("context"))
     )
 
 

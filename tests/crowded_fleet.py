@@ -89,6 +89,7 @@ class CrowdedFleet:
             "requestURI": self._pick(["/api", "/x?command=a+b&command=&%63ommand=%2F%zz#command=no", "/x?command"]),
             "verb": verb,
             "user": {"username": self._pick(USERS), "groups": self._groups(), "extra": credentials},
+            "impersonatedUser": self._pick([{"username": "root"}, {"username": "kim"}], 0.8),
             "sourceIPs": [self._pick(ADDRESSES[:2]) for _ in range(self.random.choice([0, 1, 1, 2]))],
             "userAgent": self._pick(["kubectl", "curl"]),
             "objectRef": {"resource": resource, "namespace": self._pick(NAMESPACES), "subresource": subresource},

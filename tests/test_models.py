@@ -93,13 +93,17 @@ def test_a_stray_old_timestamp_does_not_dilute_the_forecast(spark):
 def test_templates_learn_slots_but_keep_programs_and_rare_commands_apart(spark):
     services = ["cart", "search", "mail", "läden"]
     lines = [f"tail -n {number} /var/log/{name}/out.log" for number, name in enumerate(services * 2)]
-    lines += [f"sync --from={one} --to={other}" for one in services for other in services]
+    lines += [f"sync --from={one} --to={other}" for one in services for other in ["a", "b", "c", "d"]]
+    lines += [f"wget http://host{n}.invalid/{name} -O /tmp/.{name}" for n, name in enumerate(services)]
     lines += ["sh", "bash", "env", "top", "cat /etc/shadow", "cat /etc/hosts", "kill 0fa9c3d2", "kill 17", ""]
-    rows = store(spark, [{"exec_command": line.split()} for line in lines] + [{}], subresource="exec")
+    lines += ["sh -c" + "".join(f"\nretry {n}" for n in range(times)) for times in (2, 5000)]
+    rows = store(spark, [{"exec_command": line.split(" ")} for line in lines] + [{}], subresource="exec")
     usage = command_templates.template_usage(rows, command_templates.learn_templates(rows))
     assert {template: rest for template, *rest in tuples_of(usage, "template", "slots", "requests")} == {
         "tail -n <*> /var/log/<*>/out.log": [2, 8],
         "sync --from=<*> --to=<*>": [2, 16],
+        "wget http://host<*>.invalid/<*> -O /tmp/.<*>": [3, 4],
+        "sh -c\nretry <*>\n<...>": [1, 2],
         "kill <*>": [1, 2],
         **{line: [0, 1] for line in ["sh", "bash", "env", "top", "cat /etc/shadow", "cat /etc/hosts"]},
     }

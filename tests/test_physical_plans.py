@@ -39,7 +39,9 @@ def test_stamping_does_not_shuffle_the_documents(spark, data_dir):
 def test_a_large_allowlist_shuffles_only_the_execs(spark, data_dir, at_scale):
     tables = Tables(spark, data_dir)
     plan = executed_plan(stamp(tables.event_store, live_keys(tables.allowlist_topic)))
-    assert re.search(r"Exchange hashpartitioning.*\n.*\n.*Filter .*subresource#\d+ = exec", plan)
+    exec_branch, other_branch = plan.split("\n   +- ")
+    assert "SortMergeJoin" in exec_branch and "EqualTo(subresource,exec)" in exec_branch
+    assert "Exchange" not in other_branch
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
