@@ -70,7 +70,8 @@ def decode(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame
     sound = f"quick.flaw IS NULL AND {value} IS NOT NULL AND {seal} AND NOT {lines} RLIKE {_literal(_FORCED_STRING)}"
 
     exact = {name: _typed(_member(field.path), field.kind) for name, field in fields.items()}
-    form = f"if(exact IS NULL, '{INVALID}', if(try_cast(exact AS struct<>) IS NULL, '{OTHER_VALUE}', '{OBJECT}'))"
+    is_object = "try_variant_get(exact, '$[0]', 'struct<>') IS NOT NULL"
+    form = f"if(exact IS NULL, '{INVALID}', if({is_object}, '{OBJECT}', '{OTHER_VALUE}'))"
 
     from_quick = _struct({"json_form": f"'{OBJECT}'", **quick})
     from_exact = _with_variant(text, _struct({"json_form": form, **exact}))
@@ -121,9 +122,9 @@ def _add_columns(rows: DataFrame, struct: str) -> DataFrame:
 
 
 def _with_variant(text: str, body: str) -> str:
-    """SQL for `body`, in which `exact` is the text as a variant, or null if it is not valid JSON."""
-    unsealed = f"if(try_variant_get(pair, '$[1].{_SEAL}', 'boolean'), try_variant_get(pair, '$[0]'), NULL)"
-    return _let("exact", _let("pair", f"try_parse_json({_sealed(text)})", unsealed), body)
+    """SQL for `body`, in which `exact` is the sealed text as a variant, or null if it is not valid JSON."""
+    intact = f"if(try_variant_get(pair, '$[1].{_SEAL}', 'boolean'), pair, NULL)"
+    return _let("exact", _let("pair", f"try_parse_json({_sealed(text)})", intact), body)
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -142,9 +143,9 @@ def _sealed(text: str) -> str:
 def _member(path: tuple[str, ...]) -> str:
     """The variant under a list of keys. Keys that a variant path cannot spell are looked up one by one."""
     if all(key and '"' not in key for key in path):
-        spelled = "$" + "".join(f'["{key}"]' for key in path)
+        spelled = "$[0]" + "".join(f'["{key}"]' for key in path)
         return f"try_variant_get(exact, {_literal(spelled)})"
-    return reduce(lambda outer, key: f"try_cast({outer} AS map<string,variant>)[{_literal(key)}]", path, "exact")
+    return f"try_cast({_member(path[:-1])} AS map<string,variant>)[{_literal(path[-1])}]"
 
 
 def _typed(variant: str, kind: str) -> str:

@@ -79,18 +79,22 @@ def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[
     Returns the `keep` columns, which must identify an exec, with `status` (approved, revoked or
     never_granted) and the `grant_offset` of the newest grant that approved it.
     """
-    asking = execs.select(*keep, F.col(time).alias("_time"), F.explode_outer(Policy.GROUP.keys()).alias("msg_key"))
+    # Most of a caller's groups were never granted anything, and those need no place in a timeline.
+    ever_granted = Lookup.of(changes.where("is_grant").select("msg_key").distinct())
+    asking = execs.select(*keep, F.col(time).alias("_time"), F.explode(Policy.GROUP.keys()).alias("msg_key"))
     answered = as_of(
-        asking,
-        changes.where("msg_key IS NOT NULL").withColumnRenamed("msg_time", "_time"),
+        ever_granted.join(asking, ["msg_key"], "left_semi"),
+        changes.withColumnRenamed("msg_time", "_time"),
         Timeline(["msg_key"], ["_time"]),
         last_change=(F.max, F.col("msg_offset")),
         last_grant=(F.max, F.when(F.col("is_grant"), F.col("msg_offset"))),
     )
     live_grant = F.max(F.when(F.col("last_grant") == F.col("last_change"), F.col("last_grant")))
     status = F.when(live_grant.isNotNull(), "approved").when(F.count("last_grant") > 0, "revoked")
-    return answered.groupBy(*keep).agg(
-        status.otherwise("never_granted").alias("status"), live_grant.alias("grant_offset")
+    return (
+        answered.unionByName(execs.select(*keep), allowMissingColumns=True)
+        .groupBy(*keep)
+        .agg(status.otherwise("never_granted").alias("status"), live_grant.alias("grant_offset"))
     )
 
 

@@ -16,7 +16,7 @@ from auditweir.functions.addresses import is_internal
 from auditweir.functions.aggregates import distinct_where, seen_between
 from auditweir.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_time, later, micros, micros_between
 from auditweir.operators.normalize import audit_events
-from auditweir.plans.joins import Lookup
+from auditweir.plans.joins import Lookup, maybe_near
 from auditweir.plans.ordered import Timeline, as_of, as_of_each, preceding
 from auditweir.plans.scratch import materialize
 
@@ -91,9 +91,11 @@ def rbac_change_then_exec(store: DataFrame, within: timedelta = HOUR) -> DataFra
     caller = ["user_name", "cluster_name"]
     rows = store.where(ecs.succeeded()).dropna(subset=[*caller, "event_start"])
     is_change = F.col("verb").isin("create", "update", "patch") & F.col("resource_type").isin(*RBAC_RESOURCES)
+    changes = materialize(rows.where(ecs.is_complete() & is_change).select("row_id", *caller, "event_start"))
+    shells = rows.where(ecs.is_exec() & (F.col("stage") == ecs.STARTED)).select(*changes.columns)
     around = as_of_each(
-        rows.where(ecs.is_exec() & (F.col("stage") == ecs.STARTED)).select("row_id", *caller, "event_start"),
-        rows.where(ecs.is_complete() & is_change),
+        maybe_near(shells, changes, caller, "event_start", within),
+        changes,
         Timeline(caller, ["event_start"]),
         {"too_early": -within - MICROSECOND, "so_far": timedelta(0)},
         changes=(F.sum, F.lit(1)),

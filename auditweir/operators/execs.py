@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditweir.functions import ecs
 from auditweir.functions.aggregates import seen_between
 from auditweir.functions.times import MICROSECOND, MINUTE, micros_between
+from auditweir.plans.joins import maybe_near
 from auditweir.plans.ordered import Timeline, as_of_each, preceding
 
 
@@ -66,9 +67,11 @@ def context(store: DataFrame, reach: timedelta = 15 * MINUTE) -> DataFrame:
         "failed_requests": ecs.failed(),
         "secret_requests": F.col("resource_type") == "secrets",
     }
+    unapproved = timed.where(ecs.is_unapproved()).select("row_id", "user_name", "event_start")
+    others = timed.where(ecs.is_complete() & ~ecs.is_exec().eqNullSafe(True))
     around = as_of_each(
-        timed.where(ecs.is_unapproved()).select("row_id", "user_name", "event_start"),
-        timed.where(ecs.is_complete() & ~ecs.is_exec().eqNullSafe(True)),
+        unapproved,
+        maybe_near(others, unapproved, ["user_name"], "event_start", reach),
         Timeline(["user_name"], ["event_start"]),
         {"too_early": -reach - MICROSECOND, "just_before": -MICROSECOND, "at_end": reach},
         last=(F.max, F.struct("event_start", "row_id")),

@@ -24,6 +24,8 @@ def role_candidates(store: DataFrame, min_share: Fraction = Fraction(1, 10), max
     Sets grow one permission at a time and only from sets that are frequent themselves (Apriori). MLlib's
     FP-growth has no size limit, and a role of 30 permissions has a billion frequent subsets.
     """
+    if max_size < 2:
+        raise ValueError("a role candidate has at least two permissions")
     allowed = store.where("authz_decision = 'allow'")
     uses = allowed.selectExpr("user_name", "resource_type || ':' || event_action AS permission")
     held = materialize(uses.dropna().distinct())

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditweir.functions.times import MICROSECOND, floor_time, later
 from auditweir.plans.hot_keys import HotKeys
 from auditweir.plans.scratch import measure
 
@@ -57,6 +59,22 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 
+def maybe_near(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """Drop, without a shuffle, most rows that have no anchor with their keys within `reach` of their time.
+
+    No row that has one is dropped. If the anchors are too many to broadcast, no row is dropped at all.
+    """
+
+    def cell(moment: Column) -> Column:
+        return F.xxhash64(*keys, floor_time(moment, 2 * reach + MICROSECOND))
+
+    touched = F.explode(F.array(cell(later(time, -reach)), cell(later(time, reach))))
+    cells = Lookup.of(anchors.select(touched.alias("_cell")).distinct())
+    if not cells.small:
+        return rows
+    return cells.join(rows.withColumn("_cell", cell(F.col(time))), ["_cell"], "left_semi").drop("_cell")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key value like any other."""
     key = F.struct(*on)

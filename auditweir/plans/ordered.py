@@ -35,8 +35,7 @@ class Timeline:
 
 def preceding(rows: DataFrame, timeline: Timeline, **measures: Measure) -> DataFrame:
     """Add each measure over the earlier rows of the same key. It is null where there are none."""
-    values = {name: value for name, (_, value) in measures.items()}
-    return _scan(rows.withColumns({**values, "_wanted": F.lit(True)}), timeline, measures)
+    return _scan(rows.withColumn("_wanted", F.lit(True)), timeline, measures)
 
 
 def as_of(probes: DataFrame, facts: DataFrame, timeline: Timeline, **measures: Measure) -> DataFrame:
@@ -48,7 +47,8 @@ def as_of(probes: DataFrame, facts: DataFrame, timeline: Timeline, **measures: M
     values = [value.alias(name) for name, (_, value) in measures.items()]
     asking = probes.withColumn("_wanted", F.lit(True))
     telling = facts.select(*timeline.keys, *timeline.order, *values, F.lit(False).alias("_wanted"))
-    return _scan(asking.unionByName(telling, allowMissingColumns=True), timeline, measures)
+    rows = asking.unionByName(telling, allowMissingColumns=True)
+    return _scan(rows, timeline, {name: (combine, F.col(name)) for name, (combine, _) in measures.items()})
 
 
 def as_of_each(
@@ -87,27 +87,40 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Co
 
 
 def _scan(rows: DataFrame, timeline: Timeline, measures: dict[str, Measure]) -> DataFrame:
+    """The rows that are `_wanted`, each with the measures over all rows before it. On ties they come last."""
     direction = F.desc_nulls_first if timeline.backwards else F.asc_nulls_first
     keys, order = list(timeline.keys), [*map(direction, timeline.order), F.asc_nulls_first("_wanted")]
 
-    def accumulate(frame: DataFrame, within: Sequence[str], sort: Sequence[Column | str]) -> DataFrame:
-        earlier = Window.partitionBy(*within).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        running = {name: combine(name).over(earlier) for name, (combine, _) in measures.items()}
-        return frame.withColumns(running).where("_wanted").drop("_wanted", "_row")
-
-    # `_row` lets a slice end between rows that are otherwise tied.
-    rows, size = measure(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rows, size = measure(rows)
     hot = HotKeys.find(rows, keys, size["rows"])
     if hot is None:
-        return accumulate(rows, keys, order)
+        return _accumulate(rows, keys, order, measures)
 
-    marked = hot.with_ways(rows)
-    ranges = marked.where("_ways > 1").drop("_ways").repartitionByRange(hot.ways, *keys, *order, "_row")
+    # A row's place in its file lets a slice end between rows that are otherwise tied.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    crowded = hot.with_ways(rows.withColumn("_place", place)).where("_ways > 1")
+    ranges = crowded.repartitionByRange(hot.ways, *keys, *order, "_place")
     # Range bounds come from a sample, so the slices are written down before two readers rely on them.
-    sliced = materialize(ranges.drop("_row").withColumn("_slice", F.spark_partition_id()))
-    totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
+    sliced = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_slice")))
+
+    totals = [combine(value).alias(f"_{name}") for name, (combine, value) in measures.items()]
     summaries = sliced.groupBy(*keys, "_slice").agg(F.bool_or("_wanted").alias("_wanted"), *totals)
+    carried = {f"_{name}": (combine, F.col(f"_{name}")) for name, (combine, _) in measures.items()}
+    carries = _accumulate(summaries, keys, ["_slice"], carried)
+
     # A carry has null order columns, so it sorts before the rows of its slice and seeds their running values.
-    seeded = sliced.unionByName(accumulate(summaries, keys, ["_slice"]), allowMissingColumns=True)
-    everything = marked.where("_ways = 1").drop("_ways", "_row").unionByName(seeded, allowMissingColumns=True)
-    return accumulate(everything, [*keys, "_slice"], order).drop("_slice")
+    seeded = {
+        name: (combine, F.when(F.col("_wanted").isNull(), F.col(f"_{name}")).otherwise(value))
+        for name, (combine, value) in measures.items()
+    }
+    whole_keys = hot.with_ways(rows).where("_ways = 1").drop("_ways")
+    parts = sliced.unionByName(whole_keys, allowMissingColumns=True).unionByName(carries, allowMissingColumns=True)
+    return _accumulate(parts, [*keys, "_slice"], order, seeded).drop("_slice", *carried)
+
+
+def _accumulate(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
+) -> DataFrame:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: combine(value).over(earlier) for name, (combine, value) in measures.items()}
+    return rows.withColumns(running).where("_wanted").drop("_wanted")

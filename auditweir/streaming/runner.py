@@ -54,8 +54,9 @@ BACKLOG = Pace()
 
 
 def follow(spark: SparkSession, location: str, pace: Pace, schema: str = schemas.TOPIC) -> DataFrame:
-    """A topic as a stream at the given pace."""
-    return stream_topic(spark, location, schema, **pace.source_options)
+    """A topic as a stream at the given pace. Kafka partitions are split so that every core has work."""
+    cores = spark.sparkContext.defaultParallelism
+    return stream_topic(spark, location, schema, minPartitions=cores, **pace.source_options)
 
 
 def run(stream: DataFrame, progress: str, pace: Pace, write: Callable[[DataFrame, BatchId], object]) -> None:
