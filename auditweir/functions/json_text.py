@@ -9,6 +9,7 @@ recovers from some syntax errors and reads the number 5 as the string "5". The r
 
 Sound records cost one `from_json` pass over the declared fields. Only those that this pass cannot
 vouch for are parsed again as a variant, which is exact but two to three times slower.
+Nesting beyond the parser's limit of about 1,000 levels counts as invalid.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ _SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 _VARIANT_TYPES = {STRING: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 
+# `schema_of_variant` can overflow the stack, and so end the executor, on a value nested some hundred levels
+# deep. Containers are therefore recognised by casts to these types, which do not look inside them.
+_ANY_OBJECT, _ANY_ARRAY = "struct<>", "array<struct<>>"
+_SAFE_DEPTH = 200
+
 # How a value that is not a string reads after `from_json` has forced it into a string field, when each
 # field stands on a line of its own. A real string that reads like this only costs the second parse.
 _FORCED_STRING = r'\n(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\n)'
@@ -69,8 +75,8 @@ def decode(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame
     lines = "concat_ws(" + ", ".join(["chr(10)", "''", *strings, "''"]) + ")"
     sound = f"quick.flaw IS NULL AND {value} IS NOT NULL AND {seal} AND NOT {lines} RLIKE {_literal(_FORCED_STRING)}"
 
-    exact = {name: _typed(_member(field.path), field.kind) for name, field in fields.items()}
-    is_object = "try_variant_get(exact, '$[0]', 'struct<>') IS NOT NULL"
+    exact = {name: _typed(_spelled(field.path), field.kind) for name, field in fields.items()}
+    is_object = f"try_variant_get(exact, '$[0]', '{_ANY_OBJECT}') IS NOT NULL"
     form = f"if(exact IS NULL, '{INVALID}', if({is_object}, '{OBJECT}', '{OTHER_VALUE}'))"
 
     from_quick = _struct({"json_form": f"'{OBJECT}'", **quick})
@@ -85,10 +91,19 @@ def decode_members(rows: DataFrame, text: str, paths: Mapping[str, tuple[str, ..
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: object, array, string, boolean, null or number."""
-    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    by_spark_type = F.create_map(*[F.lit(item) for pair in names.items() for item in pair])
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(by_spark_type[spark_type], F.lit("number")))
+    scalars = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    return (
+        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(_ANY_ARRAY).isNotNull(), "array")
+        .when(value.isNotNull(), F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
+    )
+
+
+def shape_digest(value: Column, text: Column) -> Column:
+    """A digest that two variants share only if they have the same keys and types. `text` is the variant's source."""
+    without_brackets = F.replace(F.replace(text, F.lit("{")), F.lit("["))
+    is_shallow = F.octet_length(text) - F.octet_length(without_brackets) <= _SAFE_DEPTH
+    return F.unhex(F.sha2(F.when(is_shallow, F.schema_of_variant(value)).otherwise(text), 256))
 
 
 def may_hold(text: Column, *tokens: str) -> Column:
@@ -143,16 +158,25 @@ def _sealed(text: str) -> str:
 def _member(path: tuple[str, ...]) -> str:
     """The variant under a list of keys. Keys that a variant path cannot spell are looked up one by one."""
     if all(key and '"' not in key for key in path):
-        spelled = "$[0]" + "".join(f'["{key}"]' for key in path)
-        return f"try_variant_get(exact, {_literal(spelled)})"
+        return f"try_variant_get(exact, {_spelled(path)})"
     return f"try_cast({_member(path[:-1])} AS map<string,variant>)[{_literal(path[-1])}]"
 
 
-def _typed(variant: str, kind: str) -> str:
-    """A variant as the given type, or null if it holds another. Mistyped list elements become null."""
+def _typed(path: str, kind: str) -> str:
+    """The value at a variant path if it has the given type, or else null. Mistyped list elements become null."""
+
+    def read(as_type: str) -> str:
+        return f"try_variant_get(exact, {path}, '{as_type}')"
+
     if kind == STRINGS:
-        return f"transform(try_cast({variant} AS array<variant>), item -> {_typed('item', STRING)})"
-    return f"if(schema_of_variant({variant}) = '{_VARIANT_TYPES[kind]}', try_cast({variant} AS {kind}), NULL)"
+        element = _typed(f"concat({path}, '[', index, ']')", STRING)
+        return f"transform({read(_ANY_ARRAY)}, (item, index) -> {element})"
+    is_scalar = f"{read(_ANY_OBJECT)} IS NULL AND {read(_ANY_ARRAY)} IS NULL"
+    return f"if({is_scalar} AND schema_of_variant({read('variant')}) = '{_VARIANT_TYPES[kind]}', {read(kind)}, NULL)"
+
+
+def _spelled(path: tuple[str, ...]) -> str:
+    return _literal("$[0]" + "".join(f'["{key}"]' for key in path))
 
 
 def _literal(text: str) -> str:

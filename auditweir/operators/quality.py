@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
-from auditweir.functions.json_text import decode_members, json_type
+from auditweir.functions.json_text import decode_members, json_type, shape_digest
 from auditweir.functions.times import utc_day
 from auditweir.operators.documents import envelopes, lift_payload, topic_documents
 from auditweir.operators.normalize import audit_events
@@ -16,6 +16,9 @@ from auditweir.plans.joins import Lookup, join_null_safe
 from auditweir.plans.scratch import materialize, measure
 from auditweir.schemas import DOCUMENT_FIELDS, DOCUMENT_SECTIONS, POSITION, WRITE_ORDER
 
+# The levels of nesting that one job of the field profile walks. Deeper events take further jobs.
+LEVELS_PER_PASS = 6
+
 
 def validate_documents(records: DataFrame) -> DataFrame:
     """One row per ECS topic record and rule of the mapping that it breaks."""
@@ -122,28 +125,25 @@ def row_id_collisions(records: DataFrame) -> DataFrame:
 def profile_fields(records: DataFrame) -> DataFrame:
     """Every field path of the events with its JSON types, and whether the types would conflict in a store.
 
-    Events with the same keys and types have the same paths, so one example of each shape is walked, a level
-    at a time, and stands for all of them.
+    Events with the same keys and types have the same paths, so one example of each shape is walked, to
+    any depth, and stands for all of them.
     """
-    members = decode_members(records, "msg_value", {"kind": ("kind",), "value": ()})
-    events = members.where(F.col("kind").try_cast("string") == "Event")
-    shapes = events.groupBy(F.unhex(F.sha2(F.schema_of_variant("value"), 256)).alias("shape")).agg(
+    decoded = decode_members(records, "msg_value", {"kind": ("kind",), "value": ()})
+    events = decoded.where(F.col("kind").try_cast("string") == "Event")
+    shapes = events.groupBy(shape_digest(F.col("value"), F.col("msg_value")).alias("shape")).agg(
         F.count("*").alias("events"), F.any_value("value").alias("value")
     )
-    objects, total = measure(shapes.withColumn("field_path", F.lit(None).cast("string")), events=F.sum("events"))
-
-    levels, unopened = [], True
+    roots = shapes.selectExpr("*", "string(NULL) AS field_path", "'object' AS json_type")
+    walked, total = measure(roots, events=F.sum("events"))
+    unopened = total["rows"]
     while unopened:
-        children = objects.selectExpr("shape", "events", "field_path", "explode(CAST(value AS map<string,variant>))")
-        described = children.withColumns(
-            {"field_path": F.concat_ws(".", "field_path", "key"), "json_type": json_type(F.col("value"))}
-        )
-        only_objects = F.when(F.col("json_type") == "object", F.col("value"))
-        level, found = measure(described.withColumn("value", only_objects), objects=F.count("value"))
-        levels.append(level.select("shape", "events", "field_path", "json_type"))
-        objects, unopened = level.where("json_type = 'object'"), found["objects"]
+        for _ in range(LEVELS_PER_PASS):
+            walked = _open_objects(walked)
+        walked, found = measure(walked, objects=F.count("value"))
+        unopened = found["objects"]
 
-    paths = reduce(DataFrame.unionByName, levels).distinct().groupBy("field_path", "json_type")
+    members = walked.drop("value").where("field_path IS NOT NULL").distinct()
+    paths = members.groupBy("field_path", "json_type")
     types_of_path = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
     return paths.agg(F.sum("events").alias("events")).withColumns(
         {"event_share": F.col("events") / (total["events"] or 1), "conflicting": types_of_path > 1}
@@ -165,5 +165,20 @@ def sample_by_shape(records: DataFrame, per_shape: int = 5, seed: int = 0) -> Da
     return Lookup.of(sized).join(texts, POSITION, "inner").select(*POSITION, *shape, "stratum_size", "msg_value")
 
 
+def _open_objects(members: DataFrame) -> DataFrame:
+    """Add the members of each object that still has its `value`. Only the new objects keep theirs."""
+
+    def member(path: Column, kind: Column, value: Column) -> Column:
+        return F.struct(path.alias("field_path"), kind.alias("json_type"), value.alias("value"))
+
+    def child(entry: Column) -> Column:
+        kind = json_type(entry["value"])
+        return member(F.concat_ws(".", "field_path", entry["key"]), kind, F.when(kind == "object", entry["value"]))
+
+    itself = member(F.col("field_path"), F.col("json_type"), F.lit(None).cast("variant"))
+    children = F.transform(F.map_entries(F.col("value").cast("map<string,variant>")), child)
+    return members.select("shape", "events", F.inline(F.concat(F.array(itself), F.coalesce(children, F.array()))))
+
+
 def _names_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -53,8 +53,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     hot = HotKeys.find(facts, on)
     if hot is None:
         return facts.join(lookup, list(on), how)
-    # The salt comes from the row's content, so a retried task sends each row where the lost one did.
-    salted = hot.with_ways(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_ways"))
+    # The salt is the sending task's number. Unlike a random one it is the same when a lost task runs again,
+    # and unlike a hash of the row it also spreads exact copies.
+    salted = hot.with_ways(facts).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
     copied = hot.with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 

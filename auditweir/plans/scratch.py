@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from auditweir.sources.files import resolve
+from auditweir.files import resolve
 
 _STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 

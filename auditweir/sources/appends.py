@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from auditweir.sources.files import Folder
+from auditweir.files import Folder
 
 
 def has_append(spark: SparkSession, path: str, label: object) -> bool:

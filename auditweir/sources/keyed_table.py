@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditweir.files import Folder
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import latest
-from auditweir.sources.files import Folder
 
 # An optional column of upserted rows: where it is true, the row's key is removed.
 DELETED = "_deleted"

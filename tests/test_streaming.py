@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from auditweir import schemas
-from auditweir.sources.files import Folder
+from auditweir.files import Folder
 from auditweir.sources.store import EventStore
 from auditweir.sources.tables import Tables
 from auditweir.sources.topics import read_topic
