@@ -35,8 +35,8 @@ _SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 _VARIANT_TYPES = {STRING: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 
-# `schema_of_variant` can overflow the stack, and so end the executor, on a value nested some hundred levels
-# deep. Containers are therefore recognised by casts to these types, which do not look inside them.
+# Copying a deeply nested variant, or asking for its schema, can overflow the stack and so end the executor.
+# Containers are therefore recognised by casts to these types, which do not look inside them.
 _ANY_OBJECT, _ANY_ARRAY = "struct<>", "array<struct<>>"
 _SAFE_DEPTH = 200
 
