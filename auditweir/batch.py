@@ -11,9 +11,10 @@ from auditweir.operators import allowlist as changelog
 from auditweir.operators import documents, shipping
 from auditweir.operators.approval import hunt_unapproved_execs
 from auditweir.operators.normalize import rejected_records
+from auditweir.plans.spread import spread
 from auditweir.sources.appends import write_whole
 from auditweir.sources.store import EventStore, read_store
-from auditweir.sources.topics import read_topic, spread
+from auditweir.sources.topics import read_topic
 
 # About 10 MB of typical documents, a size that a search cluster takes in one call.
 REQUESTS_PER_BULK_FILE = 8000
@@ -56,7 +57,7 @@ def import_store(spark: SparkSession, source: str, store: str) -> None:
 
 def export_store(spark: SparkSession, store: str, target: str) -> None:
     """Write the store as a folder of nested ECS JSON lines, for another search system."""
-    documents.exported(read_store(spark, store)).select("document").write.text(target)
+    documents.exported(spread(read_store(spark, store), ["row_id"])).select("document").write.text(target)
 
 
 def export_bulk(spark: SparkSession, store: str, index: str, target: str) -> None:

@@ -34,7 +34,9 @@ def describe_execs(store: DataFrame) -> DataFrame:
     Numbers in the command are masked, so that a new host number or port does not hide a known trick.
     """
     details = ["exec_command", "user_name", "source_ip", "user_agent", "event_time", "approved_exec", "outcome"]
-    execs = store.where(is_exec() & F.col("event_id").isNotNull()).select("event_id", "row_id", *details)
+    execs = store.where(is_exec() & F.col("event_id").isNotNull())
+    # The stages of a request agree on these, except that a stage may lack one.
+    requests = execs.groupBy("event_id").agg(*[F.min(name).alias(name) for name in details])
     command = F.regexp_replace(F.lower(command_line()), r"\d+", "0")
     facts = {
         "command": F.xxhash64(command),
@@ -48,7 +50,7 @@ def describe_execs(store: DataFrame) -> DataFrame:
     }
     named = F.array(*[F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in facts.items()])
     words = F.regexp_extract_all(F.coalesce(command, F.lit("")), F.lit(r"[\p{L}\d_]+|[^\p{L}\d_\s]+"), 0)
-    return latest(execs, ["event_id"], ["row_id"]).select("event_id", F.array_union(named, words).alias("traits"))
+    return requests.select("event_id", F.array_union(named, words).alias("traits"))
 
 
 def train(execs: DataFrame, labelled: DataFrame, model_path: str) -> None:

@@ -10,6 +10,7 @@ from auditweir.functions.times import micros_between, parse_time
 from auditweir.operators import documents, field_map
 from auditweir.operators.normalize import audit_events, decode_records, normalize
 from auditweir.plans.scratch import scratch_path
+from auditweir.plans.spread import spread
 from auditweir.schemas import POSITION, STORE_COLUMNS, WRITE_ORDER
 from auditweir.sources.tables import Tables
 
@@ -93,7 +94,7 @@ def serialize_ecs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store to a folder of nested ECS JSON lines, and return each row's line."""
     tables = Tables(spark, data_dir)
     batch.export_store(spark, tables.path("event_store"), scratch_path(spark, "export"))
-    return documents.exported(tables.event_store)
+    return documents.exported(spread(tables.event_store, ["row_id"]))
 
 
 def dedupe_row_id(spark: SparkSession, data_dir: str) -> DataFrame:

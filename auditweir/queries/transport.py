@@ -9,10 +9,11 @@ from auditweir import batch, schemas
 from auditweir.operators import documents, shipping
 from auditweir.operators.normalize import decode_records
 from auditweir.plans.scratch import scratch_path
+from auditweir.plans.spread import spread
 from auditweir.sources.audit_log import read_audit_log
 from auditweir.sources.store import EventStore
 from auditweir.sources.tables import Tables
-from auditweir.sources.topics import read_topic, spread
+from auditweir.sources.topics import read_topic
 from auditweir.streaming import hops
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditweir import schemas
 from auditweir.functions.times import utc_day
 from auditweir.plans.ordered import latest
+from auditweir.plans.spread import spread
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 
 # What decides between two documents of one load, most significant first: the log line that a document came
@@ -40,7 +41,7 @@ class EventStore:
         """Start a new store from existing documents that are unique on `row_id`."""
         if self.table.exists():
             raise FileExistsError("documents can only be imported into a new store")
-        self.table.overwrite(_in_load(_with_source_order(documents), 0))
+        self.table.overwrite(spread(_in_load(_with_source_order(documents), 0), ["event_day"]))
 
     def upsert(self, documents: DataFrame, batch: BatchId) -> int:
         """Write one batch of a load, in which documents may repeat. Returns the number of distinct ones."""

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from auditweir import schemas
+from auditweir.plans.spread import spread
 from auditweir.sources.audit_log import read_audit_log
 from auditweir.sources.store import read_store
-from auditweir.sources.topics import read_topic, spread
+from auditweir.sources.topics import read_topic
 
 
 @dataclass(frozen=True)

@@ -80,15 +80,6 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def spread(scan: DataFrame, by: list[str]) -> DataFrame:
-    """Give every core a share of a plain scan that has too few splits, such as a topic of three partitions.
-
-    Decoding JSON costs far more than moving it. A scan that already fills the cluster is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
 def _load(reader: DataFrameReader | DataStreamReader, location: str, schema: str) -> DataFrame:
     if not location.startswith(KAFKA_SCHEME):
         return reader.schema(schema).option("recursiveFileLookup", "true").parquet(location)

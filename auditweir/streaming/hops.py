@@ -20,10 +20,11 @@ from auditweir.operators.normalize import exec_events, normalize, with_default_c
 from auditweir.operators.shipping import stamp_record_time
 from auditweir.plans.joins import Lookup
 from auditweir.plans.scratch import scratch_path
+from auditweir.plans.spread import spread
 from auditweir.sources.audit_log import stream_audit_log
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore
-from auditweir.sources.topics import append_topic, read_topic, spread, topic_name
+from auditweir.sources.topics import append_topic, read_topic, topic_name
 from auditweir.streaming.runner import BACKLOG, Pace, follow, run
 
 _LOG = logging.getLogger(__name__)

@@ -8,8 +8,9 @@ from auditweir.operators import activity, documents, execs
 from auditweir.operators.allowlist import live_keys
 from auditweir.operators.approval import stamp
 from auditweir.operators.normalize import audit_events, normalize
+from auditweir.plans.spread import spread
 from auditweir.sources.tables import Tables
-from auditweir.sources.topics import read_topic, spread
+from auditweir.sources.topics import read_topic
 from tests.support import executed_plan
 
 
