@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -101,17 +100,21 @@ def json_type(value: Column) -> Column:
 
 def shape_digest(value: Column, text: Column) -> Column:
     """A digest that two variants share only if they have the same keys and types. `text` is the variant's source."""
+    return F.unhex(F.sha2(F.when(is_shallow(text), F.schema_of_variant(value)).otherwise(text), 256))
+
+
+def is_shallow(text: Column) -> Column:
+    """Whether a JSON text has too few brackets to be nested dangerously deep."""
     without_brackets = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    is_shallow = F.octet_length(text) - F.octet_length(without_brackets) <= _SAFE_DEPTH
-    return F.unhex(F.sha2(F.when(is_shallow, F.schema_of_variant(value)).otherwise(text), 256))
+    return F.octet_length(text) - F.octet_length(without_brackets) <= _SAFE_DEPTH
 
 
-def may_hold(text: Column, *tokens: str) -> Column:
-    """A cheap test that spares the parser: false only if the JSON text has none of these ASCII tokens.
+def may_hold(text: Column, word: str) -> Column:
+    """A cheap test that spares the parser: false only if no key or string of the JSON text is this ASCII word.
 
-    Letters can hide behind `\\u00XX` escapes, so texts with such escapes always pass.
+    Letters can hide behind `\\u00XX` escapes, so texts that escape any always pass.
     """
-    return reduce(lambda found, token: found | text.contains(token), tokens, text.contains("\\u00"))
+    return text.contains(f'{word}"') | (text.contains("\\u00") & text.rlike(r"\\u00[4-7]"))
 
 
 def nest(paths: Mapping[str, tuple[str, ...]]) -> Column:

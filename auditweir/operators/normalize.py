@@ -61,7 +61,7 @@ def audit_events(records: DataFrame, *columns: str, text: str = "msg_value") ->
 
 def exec_events(records: DataFrame, *columns: str) -> DataFrame:
     """`audit_events` for pod execs only, with `subresource`. Records that cannot be one are not parsed."""
-    candidates = records.where(may_hold(F.col("msg_value"), 'exec"'))
+    candidates = records.where(may_hold(F.col("msg_value"), "exec"))
     return audit_events(candidates, "subresource", *columns).where(ecs.is_exec())
 
 

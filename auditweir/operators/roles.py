@@ -13,6 +13,7 @@ from auditweir.functions.ecs import succeeded
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, preceding
 from auditweir.plans.scratch import materialize
+from auditweir.plans.spread import spread
 
 # A footprint larger than this is compared in parts of about this size.
 FOOTPRINT_PART = 20_000
@@ -33,10 +34,12 @@ def role_candidates(store: DataFrame, min_share: Fraction = Fraction(1, 10), max
     is_frequent = F.col("users") >= max(2, math.ceil(callers * min_share))
 
     common = Lookup.of(held.groupBy("permission").agg(F.count("*").alias("users")).where(is_frequent))
+    # A basket holds only frequent permissions: at most the mean number per caller divided by `min_share`.
     baskets = common.join(held, ["permission"], "left_semi").groupBy("user_name")
     baskets = baskets.agg(F.sort_array(F.collect_list("permission")).alias("rest"))
     # Callers with equal baskets are walked once. `members` is a set found in a basket, `rest` what follows it.
-    partial = materialize(baskets.groupBy("rest").count()).withColumn("members", F.slice("rest", 1, 0))
+    distinct_baskets = spread(materialize(baskets.groupBy("rest").count()), ["rest"])
+    partial = distinct_baskets.withColumn("members", F.slice("rest", 1, 0))
 
     found = []
     for size in range(1, max_size + 1):
@@ -81,8 +84,8 @@ def similar_users(store: DataFrame, threshold: Fraction = Fraction(3, 5), min_si
     either = F.col("small.size") + F.col("large.size") - F.col("shared")
     alike = overlaps.unionByName(equals).where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
 
-    # Starting from the callers spreads the pairs of a large class over as many tasks as it has members.
-    halves = Lookup.of(alike).join(users.rows.toDF("one", "small").repartition("one"), ["small"], "inner")
+    # Starting from the callers spreads the pairs of a large class over all tasks.
+    halves = Lookup.of(alike).join(spread(users.rows.toDF("one", "small"), ["one"]), ["small"], "inner")
     pairs = users.narrowed(lambda rows: rows.toDF("other", "large")).join(halves, ["large"], "inner")
     return pairs.where("small != large OR one < other").select(
         F.least("one", "other").alias("user_a"),
@@ -111,7 +114,8 @@ def _candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
     as_smaller = prefixes.narrowed(
         lambda rows: rows.where(can_still_share(2 * threshold / (1 + threshold))).toDF("small", "element", "small_rest")
     )
-    met = as_smaller.join(prefixes.rows.toDF("large", "element", "large_rest"), ["element"], "inner")
+    as_larger = spread(prefixes.rows.toDF("large", "element", "large_rest"), ["large"])
+    met = as_smaller.join(as_larger, ["element"], "inner")
     needed = threshold / (1 + threshold)
     can_qualify = (
         F.least("small_rest", "large_rest") * needed.denominator

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_text import may_hold
+from auditweir.functions.json_text import is_shallow, may_hold
 from auditweir.functions.times import from_micros, instant, later
 from auditweir.operators.normalize import decode_records
 
@@ -34,11 +34,8 @@ def stamp_record_time(lines: DataFrame) -> DataFrame:
     members = F.try_parse_json(text).try_cast("map<string,variant>")
     stamp = seconds.cast("variant")
     restamped = F.to_json(F.transform_values(members, lambda key, old: F.when(key == STAMP, stamp).otherwise(old)))
-    value = (
-        F.when(time.isNull(), text)
-        .when(may_hold(text, STAMP) & F.map_contains_key(members, STAMP), restamped)
-        .otherwise(spliced)
-    )
+    was_stamped = may_hold(text, STAMP) & F.array_contains(F.json_object_keys(text), STAMP)
+    value = F.when(time.isNull(), text).when(was_stamped & is_shallow(text), restamped).otherwise(spliced)
     return timed.select(*lines.columns, time.alias("record_time"), value.alias("msg_value"))
 
 

@@ -41,6 +41,8 @@ def throttled_alerts(store: DataFrame, quiet: timedelta = HOUR, max_folded: int
 
 
 def _by_folding(instants: DataFrame, quiet: int) -> DataFrame:
+    """Walk each caller's instants in order: one either adds its rows to the current alert or raises the next."""
+
     def state(closed: Column, current: Column) -> Column:
         return F.struct(closed.alias("closed"), current.alias("current"))
 
@@ -61,6 +63,7 @@ def _by_folding(instants: DataFrame, quiet: int) -> DataFrame:
 
 
 def _by_doubling(instants: DataFrame, quiet: int) -> DataFrame:
+    """Point each instant at the first one after its quiet time, and follow the pointers from the first instant."""
     timeline, backwards = Timeline(["caller"], ["time"]), Timeline(["caller"], ["time"], backwards=True)
     quiet_ends = instants.selectExpr("caller", "time AS source", f"time + {quiet} AS time")
     following = as_of(quiet_ends, instants, backwards, target=(F.min, F.col("time")))
@@ -71,7 +74,10 @@ def _by_doubling(instants: DataFrame, quiet: int) -> DataFrame:
     while jumps.stats["rows"]:
         reached = jumps.join(alerts, ["caller", "source"], "inner").selectExpr("caller", "target AS source")
         alerts = materialize(alerts.unionByName(reached))
-        halfway = jumps.rows.selectExpr("caller", "source AS origin", "target AS source")
+        # Chains merge, so ever fewer instants are landed on, and only those can still be alerts.
+        possible = jumps.rows.selectExpr("caller", "target AS source").unionByName(alerts).distinct()
+        live = jumps.rows.join(possible, ["caller", "source"], "left_semi")
+        halfway = live.selectExpr("caller", "source AS origin", "target AS source")
         doubled = jumps.join(halfway, ["caller", "source"], "inner")
         jumps = Lookup.of(doubled.selectExpr("caller", "origin AS source", "target"))
 

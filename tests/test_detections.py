@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -21,6 +22,19 @@ def test_suppressed_rows_do_not_extend_the_quiet_time(spark, max_folded):
     assert tuples_of(alerts, "row_id", "suppressed") == [("r00000", 3), ("r00004", 1), ("r00006", 1), ("r00008", 0)]
 
 
+def test_doubling_follows_a_long_chain_of_alerts(spark):
+    minutes = sorted(random.Random(0).choices(range(2500), k=600))
+    expected = []
+    for minute in minutes:
+        if expected and minute < expected[-1][0] + 60:
+            expected[-1][1] += 1
+        else:
+            expected.append([minute, 0])
+    rows = store(spark, [{"event_time": at(minute)} for minute in minutes], approved_exec=False)
+    alerts = tuples_of(throttle.throttled_alerts(rows, max_folded=100), "alert_time", "suppressed")
+    assert sorted(alerts) == [(at(minute), suppressed) for minute, suppressed in expected]
+
+
 def test_busy_and_quiet_callers_are_throttled_alike(spark, crowded_dir):
     alerts = throttle.throttled_alerts(Tables(spark, crowded_dir).event_store, max_folded=8)
     assert_matches_sql(alerts, "throttle_exec_alerts", crowded_dir)

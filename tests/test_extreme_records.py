@@ -21,7 +21,7 @@ def with_member(audit_id: str, member: str) -> str:
 def test_extreme_events_reach_the_store_and_can_be_overwritten(spark, tmp_path):
     members = {
         "deep": '"user": ' + '{"username":' * 990 + "1" + "}" * 990,
-        "deep list": '"sourceIPs": ' + "[" * 990 + "]" * 990,
+        "deep list": '"@timestamp": 1, "sourceIPs": ' + "[" * 990 + "]" * 990,
         "huge number": '"responseStatus": {"code": 1e999999999}, "verb": ' + "9" * 500,
         "lone surrogate": '"verb": "\\ud800", "@timestamp": 1',
         "many parameters": '"requestURI": "/x?' + "command=%25&" * 50_000 + '"',

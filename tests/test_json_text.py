@@ -105,6 +105,6 @@ def test_any_key_can_be_addressed(spark, key):
 
 
 def test_cheap_filter_passes_escaped_words(spark):
-    texts = ['{"a":"exec"}', '{"a":"ex\\u0065c"}', '{"a":"list"}']
+    texts = ['{"a":"exec"}', '{"a":"ex\\u0065c"}', '{"a":"list"}', '{"a":"x\\u0026y"}']
     rows = frame(spark, [{"text": text} for text in texts], "text string")
     assert {text for (text,) in tuples_of(rows.where(may_hold(F.col("text"), "exec")))} == set(texts[:2])
