@@ -1,10 +1,11 @@
-"""One-off jobs on topics and the store, by location. Each writes to a new location and leaves its input alone."""
+"""One-off jobs on topics and the store, by location. They write only to new locations, never to their input."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditweir import schemas
 from auditweir.operators import allowlist as changelog
@@ -45,6 +46,19 @@ def expire(
     return shipping.retention_report(records, retained)
 
 
+def expired_files(
+    spark: SparkSession, raw_topic: str, now: datetime | None = None, retention: timedelta = shipping.RAW_RETENTION
+) -> DataFrame:
+    """List the files of a topic folder that hold only expired records.
+
+    Removing them applies the retention without rewriting anything, and saved positions stay valid.
+    """
+    records = read_topic(spark, raw_topic)
+    retained = F.count_if(shipping.is_retained(records, now, retention))
+    files = records.groupBy("_metadata.file_path").agg(F.count("*").alias("records"), retained.alias("retained"))
+    return files.where("retained = 0").drop("retained")
+
+
 def quarantine(spark: SparkSession, raw_topic: str, target: str) -> DataFrame:
     """Write every raw record that the mapping drops to a table, with its position and the reason."""
     return write_whole(rejected_records(spread(read_topic(spark, raw_topic), schemas.POSITION)), target)

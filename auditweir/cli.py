@@ -41,6 +41,7 @@ COMMANDS: dict[str, Callable] = {
     "export-bulk": batch.export_bulk,
     "compact-allowlist": batch.compact_allowlist,
     "expire": batch.expire,
+    "expired-files": batch.expired_files,
     "quarantine": batch.quarantine,
     "track-allowlist": approvals.track_allowlist,
     "stamp-as-arrived": approvals.stamp_as_arrived,

@@ -142,3 +142,10 @@ def test_a_record_at_the_cutoff_stays_and_expiry_is_stable(spark, tmp_path):
     assert_same_rows(read_topic(spark, str(tmp_path / "once")), read_topic(spark, source).where("msg_offset > 0"))
     again = batch.expire(spark, str(tmp_path / "once"), str(tmp_path / "twice"), now)
     assert tuples_of(again, "expired_records") == [(0,)]
+
+
+def test_a_file_expires_only_with_its_last_record(spark, tmp_path):
+    for first_offset in (0, 2, 4):
+        add_file(tmp_path, topic_rows(["one", "two"], first_offset), schemas.TOPIC)
+    expired = batch.expired_files(spark, str(tmp_path), now=at(7 * 24 * 60 + 3))
+    assert [(Path(file).name, records) for file, records in tuples_of(expired)] == [("part-000.parquet", 2)]
