@@ -148,4 +148,5 @@ def test_a_file_expires_only_with_its_last_record(spark, tmp_path):
     for first_offset in (0, 2, 4):
         add_file(tmp_path, topic_rows(["one", "two"], first_offset), schemas.TOPIC)
     expired = batch.expired_files(spark, str(tmp_path), now=at(7 * 24 * 60 + 3))
-    assert [(Path(file).name, records) for file, records in tuples_of(expired)] == [("part-000.parquet", 2)]
+    oldest = min(tmp_path.iterdir())
+    assert [(Path(file).name, records) for file, records in tuples_of(expired)] == [(oldest.name, 2)]
