@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditweir.functions.ecs import is_complete, is_long_running
 from auditweir.functions.times import micros_between, utc_day
+from auditweir.plans import bloom
 
 # 2^14 registers give HyperLogLog a standard error below 1%.
 HLL_PRECISION = 14
@@ -17,11 +18,6 @@ _SKETCHED = {"users": "user_name", "addresses": "source_ip"}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# A split-block Bloom filter: each id sets two bits in each of the four 64-bit words of one block. With this
-# many ids per block, about 21 bits each, it wrongly reports fewer than one id in a thousand.
-IDS_PER_BLOCK = 12
-_WORDS = [f"word_{number}" for number in range(4)]
-
 
 def daily_actor_sketches(store: DataFrame) -> DataFrame:
     """Per cluster and day, the number of events and HyperLogLog sketches of its callers and addresses."""
@@ -72,17 +68,14 @@ def row_id_filter(store: DataFrame) -> DataFrame:
 
     Unlike Spark's own filter it is never assembled in one place, so it has no size limit.
     """
-    blocks = max(1, math.ceil(store.count() / IDS_PER_BLOCK))
-    words = [F.bit_or(_bits(number)).alias(word) for number, word in enumerate(_WORDS)]
-    return store.groupBy(_block(blocks)).agg(*words, F.lit(blocks).cast("bigint").alias("blocks"))
+    blocks = bloom.blocks_for(store.count())
+    return bloom.build(store, ["row_id"], blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def maybe_stored(rows: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """Add `maybe_stored` to rows with distinct `row_id`s. False is certain; true is rarely wrong."""
     header = bloom_filter.select("blocks").first()
-    probed = rows.select("*", _block(header["blocks"] if header else 1)).join(bloom_filter, "block", "left")
-    unset = [_bits(number).bitwiseAND(F.bitwise_not(F.zeroifnull(word))) for number, word in enumerate(_WORDS)]
-    return probed.select(*rows.columns, F.least(*[bits == 0 for bits in unset]).alias("maybe_stored"))
+    return bloom.probe(rows, bloom_filter, ["row_id"], header["blocks"] if header else 1, "maybe_stored")
 
 
 def merge_item_counts(items: DataFrame, summary: DataFrame | None, counters: int) -> DataFrame:
@@ -109,12 +102,3 @@ def frequent_items(summary: DataFrame, share: float, counters: int) -> DataFrame
         raise ValueError(f"a share of {share} needs at least {math.ceil(1 / share)} counters")
     totalled = summary.withColumn("total", summary.agg(F.max("count")).scalar()).dropna()
     return totalled.where(F.col("count") >= F.col("total") * (share - 1 / counters))
-
-
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("block")
-
-
-def _bits(word: int) -> Column:
-    first, second = (f"1L << (xxhash64(row_id, 1) >> {12 * word + shift} & 63)" for shift in (0, 6))
-    return F.expr(f"({first}) | ({second})")

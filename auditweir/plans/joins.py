@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir.functions.times import MICROSECOND, floor_time, later
@@ -18,6 +18,16 @@ BROADCAST_LIMIT = "spark.auditweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one side of a join may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def json_bytes(*columns: str) -> Column:
+    """An aggregate: the size of the columns as JSON text, which unlike a file's size is not compressed."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The materialised, smaller side of a join, whose size is known.
@@ -33,9 +43,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, **aggregates: Column) -> Lookup:
         """Materialise and measure `rows`. `stats` holds their number, their bytes and further aggregates."""
-        written, stats = measure(rows, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))), **aggregates)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(written, stats, (stats["bytes"] or 0) <= limit)
+        written, stats = measure(rows, bytes=json_bytes("*"), **aggregates)
+        return cls(written, stats, stats["bytes"] <= broadcast_limit(rows.sparkSession))
 
     def narrowed(self, view: Callable[[DataFrame], DataFrame]) -> Lookup:
         """A filtered or renamed view, for which the measured size still holds as a bound."""

@@ -2,7 +2,8 @@
 
 An upsert writes only its own rows, so a micro-batch costs what it brings and not what the table holds.
 Reading merges those pending rows over the settled ones. Every few upserts `settle` makes the merge
-permanent, rewriting only the days in which a row was overwritten.
+permanent, rewriting only the days in which a row was overwritten. Both find the overwritten rows with a
+`KeySet`, so the settled rows are scanned but not shuffled.
 
 Each write goes to a new folder and becomes visible through one small manifest file, so a job can stop at
 any point and readers always see a whole version. One job writes to a table at a time. Nothing is deleted:
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditweir.files import Folder
-from auditweir.plans.joins import Lookup
+from auditweir.plans.joins import json_bytes
+from auditweir.plans.key_sets import KeySet
 from auditweir.plans.ordered import latest
+from auditweir.plans.scratch import measure
 
 # An optional column of upserted rows: where it is true, the row's key is removed.
 DELETED = "_deleted"
@@ -82,18 +85,21 @@ class KeyedTable:
         """Whether the batch is in the table. Sinks that add to stored values check this before they do."""
         return batch.number <= self._manifest().last_batches.get(batch.stream, -1)
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `only` is a filter on keys, which is applied before the merge to keep it small."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or `only` those with the keys of a materialised batch."""
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        settled = only(self._settled(manifest, manifest.settled))
+        wanted = (lambda rows: rows) if only is None else KeySet.of(only, self.keys).among
+        settled = wanted(self._settled(manifest, manifest.settled))
         if not manifest.pending:
             return settled.drop("_key")
-        changes = only(self._pending(manifest))
+        changes, changed = self._pending(manifest)
+        changes = wanted(changes)
         if self.order:
-            changes = changes.join(self._clashes(settled, changes).where("NOT overwrites"), "_key", "left_anti")
-        return _combine(settled.join(changes.select("_key"), "_key", "left_anti"), changes)
+            outranked = self._clashes(changed.among(settled), changes).where("NOT overwrites")
+            changes = changes.join(outranked, "_key", "left_anti")
+        return _combine(changed.subset(changes).outside(settled), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Write rows that are unique on the keys, and note in the same commit that `batch` is applied."""
@@ -119,17 +125,19 @@ class KeyedTable:
         manifest = self._manifest()
         if not manifest.pending:
             return
-        changes = self._pending(manifest)
-        clashes = Lookup.of(
-            self._clashes(self._settled(manifest, manifest.settled), changes),
+        changes, changed = self._pending(manifest)
+        clashes, found = measure(
+            self._clashes(changed.among(self._settled(manifest, manifest.settled)), changes),
             days=F.collect_set(F.when(F.col("overwrites"), F.col("day"))),
+            bytes=json_bytes("_key"),
         )
+        clashing = KeySet.sized(clashes, ["_key"], found["rows"], found["bytes"])
         parts = Counter(map(self._day_of, manifest.settled))
-        days = {*clashes.stats["days"], *[day for day in parts if parts[day] >= self._settle_after]}
+        days = {*found["days"], *[day for day in parts if parts[day] >= self._settle_after]}
         touched = [folder for folder in manifest.settled if self._day_of(folder) in days]
 
         def without(rows: DataFrame, clash: str) -> DataFrame:
-            return clashes.narrowed(lambda found: found.where(clash)).join(rows, ["_key"], "left_anti")
+            return clashing.subset(clashes.where(clash)).outside(rows)
 
         winners = without(changes, "NOT overwrites").hint("rebalance", *filter(None, [self.day]))
         rewritten = self._write(_combine(without(self._settled(manifest, touched), "overwrites"), winners))
@@ -156,12 +164,14 @@ class KeyedTable:
         rows = reader.parquet(*[self._folder / folder for folder in folders])
         return rows.select(F.struct(*self.keys).alias("_key"), *schema.names)
 
-    def _pending(self, manifest: _Manifest) -> DataFrame:
+    def _pending(self, manifest: _Manifest) -> tuple[DataFrame, KeySet]:
+        """Each key's deciding change since the table was settled, and the set of those keys."""
         schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add("_version", "integer")
         rows = self.spark.read.schema(schema).parquet(*[self._folder / folder for folder in manifest.pending])
+        changed = KeySet.of(rows, self.keys)
         if len(manifest.pending) > 1:
             rows = latest(rows, self.keys, [*self.order, "_version"])
-        return rows.withColumn("_key", F.struct(*self.keys))
+        return rows.withColumn("_key", F.struct(*self.keys)), changed
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"settled/write=w{uuid.uuid4().hex}"

@@ -12,7 +12,6 @@ from auditweir.functions.times import HOUR, floor_time, utc_day
 from auditweir.operators.documents import document_time, topic_documents
 from auditweir.operators.normalize import audit_events
 from auditweir.operators.sketches import frequent_items, merge_item_counts
-from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import latest
 from auditweir.plans.scratch import materialize
 from auditweir.schemas import WRITE_ORDER
@@ -97,9 +96,9 @@ def _recount(summary: KeyedTable, counted: KeyedTable, documents: DataFrame, bat
         unapproved = F.when(is_unapproved(), sign).otherwise(0)
         return versions.select(*summary.keys, F.lit(sign).alias("events"), unapproved.alias("unapproved_execs"))
 
-    arrived = Lookup.of(latest(documents, ["row_id"], ["written"]))
-    former = counted.read(only=lambda rows: arrived.join(rows, ["row_id"], "left_semi"))
-    pairs = arrived.rows.join(former.select("row_id", F.struct("*").alias("former")), "row_id", "left")
+    arrived = materialize(latest(documents, ["row_id"], ["written"]))
+    former = counted.read(only=arrived)
+    pairs = arrived.join(former.select("row_id", F.struct("*").alias("former")), "row_id", "left")
     winners = materialize(pairs.where("former.written IS NULL OR written > former.written"))
     deltas = signed(winners, 1).unionByName(signed(winners.where("former IS NOT NULL").select("former.*"), -1))
     # The summary goes first: if the job stops in between, the repeated batch finds the same winners.

@@ -19,7 +19,7 @@ from auditweir.operators.documents import json_line, to_store_rows, topic_docume
 from auditweir.operators.normalize import exec_events, normalize, with_default_cluster
 from auditweir.operators.shipping import stamp_record_time
 from auditweir.plans.joins import Lookup
-from auditweir.plans.scratch import scratch_path
+from auditweir.plans.scratch import materialize, scratch_path
 from auditweir.plans.spread import spread
 from auditweir.sources.audit_log import stream_audit_log
 from auditweir.sources.keyed_table import BatchId, KeyedTable
@@ -86,7 +86,8 @@ def ship(
         lines = batch_lines.selectExpr("*", "line_no >> 6 AS word", "1L << (line_no & 63) AS bit")
         marks = lines.groupBy(*shipped.keys).agg(F.bit_or("bit").alias("bits"))
         if shipped.exists():
-            earlier = shipped.read().withColumnRenamed("bits", "earlier")
+            marks = materialize(marks)
+            earlier = shipped.read(only=marks).withColumnRenamed("bits", "earlier")
             known = Lookup.of(marks.join(earlier, shipped.keys, "left").fillna({"earlier": 0}))
             lines = known.join(lines, shipped.keys).where("bit & earlier = 0")
             marks = known.rows.selectExpr(*shipped.keys, "bits | earlier AS bits")

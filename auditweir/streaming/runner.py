@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auditweir import schemas
 from auditweir.plans.joins import join_null_safe
-from auditweir.plans.scratch import temporary_steps
+from auditweir.plans.scratch import materialize, temporary_steps
 from auditweir.sources.keyed_table import DELETED, BatchId, KeyedTable
 from auditweir.sources.topics import stream_topic
 
@@ -101,7 +101,8 @@ def add_counts(table: KeyedTable, deltas: DataFrame, counts: Sequence[str], batc
         return
     totals = deltas.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in counts])
     if table.exists():
-        stored = table.read().select(*table.keys, F.struct(*counts).alias("stored"))
+        totals = materialize(totals)
+        stored = table.read(only=totals).select(*table.keys, F.struct(*counts).alias("stored"))
         totals = join_null_safe(totals, stored, table.keys, "left")
         totals = totals.withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in counts})
     emptied = F.forall(F.array(*counts), lambda total: total == 0)

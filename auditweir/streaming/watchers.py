@@ -95,7 +95,8 @@ def watch_new_sources(
     seen = documents.dropna(subset=pair).groupBy(*pair).agg(*seen_between(document_time()))
 
     def write(rows: DataFrame, batch: BatchId) -> None:
-        unseen = materialize(rows.join(history.read(), pair, "left_anti"))
+        rows = materialize(rows)
+        unseen = materialize(rows.join(history.read(only=rows), pair, "left_anti"))
         flagged = known_users.join(unseen, ["user_name"]).fillna({"known_user": False})
         table.upsert(flagged.select(*pair, "known_user", "first_seen", "last_seen"), batch)
 
