@@ -1,4 +1,4 @@
-"""One-off jobs on topics and the store, by location. They write only to new locations, never to their input."""
+"""One-off jobs on topics and the store, by location. They add files, and never replace or remove any."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditweir import schemas
 from auditweir.operators import allowlist as changelog
 from auditweir.operators import documents, shipping
-from auditweir.operators.approval import hunt_unapproved_execs
+from auditweir.operators.approval import hunt_unapproved_execs, stamp_missing
 from auditweir.operators.normalize import rejected_records
 from auditweir.plans.spread import spread
 from auditweir.sources.appends import write_whole
@@ -69,6 +69,16 @@ def import_store(spark: SparkSession, source: str, store: str) -> None:
     EventStore(spark, store).import_documents(read_store(spark, source))
 
 
+def backfill_stamps(spark: SparkSession, store: str, allowlist: str) -> DataFrame:
+    """Stamp the stored execs that have no stamp by the allowlist of their time, and return them.
+
+    A search for unapproved execs overlooks them until then. Existing stamps stay. The changelog must reach back
+    to the execs: a compacted one has forgotten the grants that were later revoked or renewed.
+    """
+    changes = changelog.changes(read_topic(spark, allowlist, schemas.CHANGELOG))
+    return EventStore(spark, store).amend(lambda stored: stamp_missing(stored, changes))
+
+
 def export_store(spark: SparkSession, store: str, target: str) -> None:
     """Write the store as a folder of nested ECS JSON lines, for another search system."""
     documents.exported(spread(read_store(spark, store), ["row_id"])).select("document").write.text(target)

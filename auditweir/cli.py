@@ -37,6 +37,7 @@ COMMANDS: dict[str, Callable] = {
     "run-all": hops.run_all_hops,
     "hunt": batch.hunt,
     "import-store": batch.import_store,
+    "backfill-stamps": batch.backfill_stamps,
     "export-store": batch.export_store,
     "export-bulk": batch.export_bulk,
     "compact-allowlist": batch.compact_allowlist,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_text import INVALID, Field, decode
-from auditweir.plans.ordered import Timeline, as_of, latest
+from auditweir.functions.checks import names_where
+from auditweir.functions.json_text import INVALID, OBJECT, OTHER_VALUE, Field, decode
+from auditweir.plans.joins import Lookup
+from auditweir.plans.ordered import Timeline, as_of, latest, preceding
 
 GRANT_FIELDS = {"approved_by": Field.at("approved_by"), "reason": Field.at("reason")}
 
@@ -63,3 +65,35 @@ def grant_intervals(changelog: DataFrame) -> DataFrame:
         F.col("tombstone.msg_time").alias("revoked_at"),
         "grants",
     )
+
+
+def lint(changelog: DataFrame) -> DataFrame:
+    """One row per record and `problem`: a way in which it probably did not do what its sender meant.
+
+    A `malformed_value` is skipped. A value that is `not_an_object` grants, even the JSON text `null`, and so
+    does an object with `no_approver`. An `incomplete_key` or a `padded_key` hardly matches any caller. An
+    `idle_tombstone` revoked nothing, and is also a `missed_revocation` if an earlier grant is still live under
+    a key that differs only in case or padding.
+    """
+    key, form, is_tombstone = F.col("msg_key"), F.col("json_form"), F.col("is_tombstone")
+    spelling = F.lower(F.trim(key)).alias("spelling")
+    decoded = decode(changelog, "msg_value", GRANT_FIELDS).withColumn("is_tombstone", F.col("msg_value").isNull())
+    records = preceding(
+        decoded.drop("msg_value", "reason"),
+        Timeline(["msg_key"], ["msg_offset"]),
+        last_change=(F.max, F.when(is_tombstone | (form != INVALID), F.struct("msg_offset", "is_tombstone"))),
+    )
+    live = Lookup.of(fold(changelog).groupBy(spelling).agg(F.min("msg_offset").alias("live_offset")))
+    is_idle = is_tombstone & F.coalesce("last_change.is_tombstone", F.lit(True))
+    problems = {
+        "malformed_value": ~is_tombstone & (form == INVALID),
+        "not_an_object": form == OTHER_VALUE,
+        "no_approver": (form == OBJECT) & F.col("approved_by").isNull(),
+        "incomplete_key": ~key.rlike("(?s).:."),
+        "padded_key": key != F.trim(key),
+        "idle_tombstone": is_idle,
+        "missed_revocation": is_idle & (F.col("live_offset") < F.col("msg_offset")),
+    }
+    return live.join(records.select("*", spelling), ["spelling"]).select(
+        "msg_offset", "msg_time", "msg_key", F.explode(names_where(problems)).alias("problem")
+    )

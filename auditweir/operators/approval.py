@@ -98,6 +98,17 @@ def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[
     )
 
 
+def stamp_missing(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored execs that have no stamp, each stamped by the allowlist as it stood when its request arrived.
+
+    If that time is unknown the time of the stage counts, and an exec without either is not approved.
+    """
+    unstamped = materialize(stored.where(is_exec() & F.col("approved_exec").isNull()))
+    timed = unstamped.withColumn("arrived_at", F.coalesce("event_start", "event_time"))
+    judged = unstamped.join(judge_as_of(timed, changes, "arrived_at", ["row_id"]), "row_id")
+    return judged.withColumn("approved_exec", F.col("status") == "approved").select(*stored.columns)
+
+
 def hunt_unapproved_execs(records: DataFrame, live_keys: DataFrame, default_cluster: str | None = None) -> DataFrame:
     """From raw records: who ran which command in a pod without approval? One row per `row_id`."""
     details = ["event_time", "subresource", "resource_name", "request_uri", *Policy.GROUP.columns, *Policy.USER.columns]

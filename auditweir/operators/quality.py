@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
+from auditweir.functions.checks import names_where
 from auditweir.functions.json_text import decode_members, json_type, shape_digest
 from auditweir.functions.times import utc_day
 from auditweir.operators.documents import envelopes, lift_payload, topic_documents
@@ -30,7 +31,7 @@ def validate_documents(records: DataFrame) -> DataFrame:
         & ~F.col("timestamp_text").eqNullSafe(F.regexp_replace(raw_time, beyond_millis, "$1Z")),
         "stray_stamp": F.col("approved_exec").isNotNull() & ~ecs.is_exec().eqNullSafe(True),
     }
-    failed = F.when(F.col("error").isNotNull(), F.lit(["unreadable"])).otherwise(_names_where(checks))
+    failed = F.when(F.col("error").isNotNull(), F.lit(["unreadable"])).otherwise(names_where(checks))
     return lift_payload(envelopes(records, leaves)).select(*POSITION, F.explode(failed).alias("failed_check"))
 
 
@@ -57,7 +58,7 @@ def diff_raw_and_documents(raw_records: DataFrame, ecs_records: DataFrame) -> Da
         .when(F.col("expected") == F.col("published"), "match")
         .otherwise("changed")
     )
-    changed_fields = F.when(F.col("status") == "changed", F.array_join(F.array_sort(_names_where(differs)), ","))
+    changed_fields = F.when(F.col("status") == "changed", F.array_join(F.array_sort(names_where(differs)), ","))
     return pairs.withColumn("status", status).select("row_id", "status", changed_fields.alias("changed_fields"))
 
 
@@ -176,7 +177,3 @@ def _open_objects(members: DataFrame) -> DataFrame:
     itself = member(F.col("field_path"), F.col("json_type"), F.lit(None).cast("variant"))
     children = F.transform(F.map_entries(F.col("value").cast("map<string,variant>")), child)
     return members.select("shape", "events", F.inline(F.concat(F.array(itself), F.coalesce(children, F.array()))))
-
-
-def _names_where(conditions: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

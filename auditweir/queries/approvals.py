@@ -10,6 +10,7 @@ from auditweir.functions.ecs import is_exec
 from auditweir.operators import access_review, allowlist, approval
 from auditweir.operators.allowlist import live_keys
 from auditweir.plans.scratch import scratch_path
+from auditweir.sources.store import read_store
 from auditweir.sources.tables import Tables
 
 
@@ -30,6 +31,11 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.compact_allowlist(spark, changelog, scratch_path(spark, "allowlist"))
 
 
+def lint_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog records that probably failed their purpose, such as a mistyped revocation that left a grant live."""
+    return allowlist.lint(Tables(spark, data_dir).allowlist_topic)
+
+
 def grant_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each key was allowed."""
     return allowlist.grant_intervals(Tables(spark, data_dir).allowlist_topic)
@@ -58,6 +64,15 @@ def approval_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval.judge_as_of(execs, allowlist.changes(tables.allowlist_topic), "event_start", ["row_id"])
 
 
+def backfill_missing_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of the store, stamp the unstamped execs by the allowlist of their time, and read all execs back."""
+    tables, store = Tables(spark, data_dir), scratch_path(spark, "store")
+    batch.import_store(spark, tables.path("event_store"), store)
+    stamped = batch.backfill_stamps(spark, store, tables.path("allowlist_topic"))
+    execs = read_store(spark, store).where(is_exec()).select("row_id", "user_name", "cluster_name", "approved_exec")
+    return execs.join(stamped.selectExpr("row_id", "true AS backfilled"), "row_id", "left").fillna(False, "backfilled")
+
+
 def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each live grant is used, and what revoking it would leave unapproved."""
     tables = Tables(spark, data_dir)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir import schemas
 from auditweir.functions.times import utc_day
 from auditweir.plans.ordered import latest
+from auditweir.plans.scratch import measure
 from auditweir.plans.spread import spread
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 
@@ -50,6 +53,17 @@ class EventStore:
         self.table.upsert(_in_load(winners, load_no).observe(written, F.count("*").alias("rows")), batch)
         return written.get["rows"]
 
+    def amend(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return the documents that `change` picks and alters.
+
+        They keep their rank, so a redelivery from later in their load, or a replay, still overwrites them.
+        """
+        amended, found = measure(change(self.table.read()))
+        if found["rows"]:
+            self.table.upsert(amended)
+        self.table.settle()
+        return amended.select(*schemas.STORE_COLUMNS)
+
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The documents of an `EventStore`, or of a plain Parquet export of one."""

@@ -15,7 +15,7 @@ SIZE_AWARE = """
     ingest_lag_report topic_order_report hop_throughput hop_outages audit_noise_report concurrent_exec_peak exec_context
     match_detection_rules secret_enumeration denied_then_allowed rbac_change_then_exec short_lived_exec_pods
     first_seen_access identity_components lateral_movement_reach compromise_spread mine_role_candidates similar_users
-    action_sequence_surprise
+    action_sequence_surprise lint_allowlist backfill_missing_stamps upsert_event_store incremental_daily_counts
 """.split()
 
 
