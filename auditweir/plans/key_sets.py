@@ -27,6 +27,7 @@ class KeySet:
     keys would fill even that filter, `blocks` is zero and both sides are shuffled.
     """
 
+    written: DataFrame
     members: DataFrame
     keys: Sequence[str]
     small: bool
@@ -42,10 +43,10 @@ class KeySet:
         """The keys of written rows whose number, and the `json_bytes` of whose keys, are already known."""
         limit = broadcast_limit(written.sparkSession)
         blocks = min(bloom.blocks_for(rows), limit // _BLOCK_BYTES)
-        return cls(written, keys, key_bytes <= limit, blocks if rows <= blocks * _MOST_KEYS_PER_BLOCK else 0)
+        return cls(written, written, keys, key_bytes <= limit, blocks if rows <= blocks * _MOST_KEYS_PER_BLOCK else 0)
 
     def subset(self, members: DataFrame) -> KeySet:
-        """Some of these keys, for which the measured size still holds as a bound."""
+        """Some of these keys. The size and the Bloom filter of all the written ones still serve for them."""
         return replace(self, members=members)
 
     def among(self, table: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ class KeySet:
 
     def _sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that certainly do not."""
-        bloom_filter = F.broadcast(bloom.build(self.members, self.keys, self.blocks))
+        bloom_filter = F.broadcast(bloom.build(self.written, self.keys, self.blocks))
         probed = bloom.probe(table, bloom_filter, self.keys, self.blocks, "_candidate")
         return probed.where("_candidate").drop("_candidate"), probed.where("NOT _candidate").drop("_candidate")
 
