@@ -9,18 +9,22 @@ recovers from some syntax errors and reads the number 5 as the string "5". The r
 
 Sound records cost one `from_json` pass over the declared fields. Only those that this pass cannot
 vouch for are parsed again as a variant, which is exact but two to three times slower.
-Nesting beyond the parser's limit of about 1,000 levels counts as invalid.
+A long text that fails there too may merely exceed the parser's limits on depth, digits or the length of
+a key. It gets a third parse, rearranged to fit them, so that no caller can hide an event that way.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditweir.functions.json_layout import SAFE_DEPTH, SHORTEST_OVER_LIMIT, within_limits
+from auditweir.functions.sql_text import let, literal, struct
+
 STRING, INT, BOOLEAN, STRINGS = "string", "int", "boolean", "array<string>"
 
 # What a text turned out to be: the values of the `json_form` column.
@@ -37,7 +41,6 @@ _VARIANT_TYPES = {STRING: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 # Copying a deeply nested variant, or asking for its schema, can overflow the stack and so end the executor.
 # Containers are therefore recognised by casts to these types, which do not look inside them.
 _ANY_OBJECT, _ANY_ARRAY = "struct<>", "array<struct<>>"
-_SAFE_DEPTH = 200
 
 # How a value that is not a string reads after `from_json` has forced it into a string field, when each
 # field stands on a line of its own. A real string that reads like this only costs the second parse.
@@ -72,20 +75,20 @@ def decode(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame
     quick = {name: f"{value}.`{'`.`'.join(field.path)}`" for name, field in fields.items()}
     strings = [quick[name] for name, field in fields.items() if field.kind in (STRING, STRINGS)]
     lines = "concat_ws(" + ", ".join(["chr(10)", "''", *strings, "''"]) + ")"
-    sound = f"quick.flaw IS NULL AND {value} IS NOT NULL AND {seal} AND NOT {lines} RLIKE {_literal(_FORCED_STRING)}"
+    sound = f"quick.flaw IS NULL AND {value} IS NOT NULL AND {seal} AND NOT {lines} RLIKE {literal(_FORCED_STRING)}"
 
     exact = {name: _typed(_spelled(field.path), field.kind) for name, field in fields.items()}
     is_object = f"try_variant_get(exact, '$[0]', '{_ANY_OBJECT}') IS NOT NULL"
     form = f"if(exact IS NULL, '{INVALID}', if({is_object}, '{OBJECT}', '{OTHER_VALUE}'))"
 
-    from_quick = _struct({"json_form": f"'{OBJECT}'", **quick})
-    from_exact = _with_variant(text, _struct({"json_form": form, **exact}))
-    return _add_columns(rows, _let("quick", parse, f"if({sound}, {from_quick}, {from_exact})"))
+    from_quick = struct({"json_form": f"'{OBJECT}'", **quick})
+    from_exact = _with_variant(text, struct({"json_form": form, **exact}))
+    return _add_columns(rows, let("quick", parse, f"if({sound}, {from_quick}, {from_exact})"))
 
 
 def decode_members(rows: DataFrame, text: str, paths: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """Add one variant column per list of keys, for members whose type is not known beforehand."""
-    return _add_columns(rows, _with_variant(text, _struct({name: _member(path) for name, path in paths.items()})))
+    return _add_columns(rows, _with_variant(text, struct({name: _member(path) for name, path in paths.items()})))
 
 
 def json_type(value: Column) -> Column:
@@ -106,7 +109,7 @@ def shape_digest(value: Column, text: Column) -> Column:
 def is_shallow(text: Column) -> Column:
     """Whether a JSON text has too few brackets to be nested dangerously deep."""
     without_brackets = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    return F.octet_length(text) - F.octet_length(without_brackets) <= _SAFE_DEPTH
+    return F.octet_length(text) - F.octet_length(without_brackets) <= SAFE_DEPTH
 
 
 def may_hold(text: Column, word: str) -> Column:
@@ -119,7 +122,32 @@ def may_hold(text: Column, word: str) -> Column:
 
 def nest(paths: Mapping[str, tuple[str, ...]]) -> Column:
     """One struct that holds each named column under its list of keys."""
-    return F.expr(_fold_paths([(path, f"`{column}`") for column, path in paths.items()], _struct))
+    return F.expr(_fold_paths([(path, f"`{column}`") for column, path in paths.items()], struct))
+
+
+def overlay(document: str, values: Sequence[tuple[tuple[str, ...], str]]) -> Column:
+    """The JSON text in the column `document`, with each variant column that is not null set under its list of keys.
+
+    A value replaces what is there, and any non-object on the way to it. Shorter paths are set before longer ones,
+    and of values for one path the last counts.
+    """
+
+    def merged(base: str, wanted: Sequence[tuple[tuple[str, ...], str]], depth: int) -> str:
+        own = [column for path, column in wanted if len(path) == depth]
+        value = f"coalesce({', '.join([*reversed(own), base])})"
+        below = [(path, column) for path, column in wanted if len(path) > depth]
+        if not below:
+            return value
+        members, entries = f"members_{depth}", []
+        for key in dict.fromkeys(path[depth] for path, _ in below):
+            branch = [(path, column) for path, column in below if path[depth] == key]
+            entries += [literal(key), merged(f"{members}[{literal(key)}]", branch, depth + 1)]
+        changed = f"map_filter(map({', '.join(entries)}), (key, new) -> new IS NOT NULL)"
+        rebuilt = f"to_variant_object(map_zip_with({members}, {changed}, (key, old, new) -> coalesce(new, old)))"
+        as_object = let(members, f"coalesce(try_cast({value} AS map<string,variant>), map())", rebuilt)
+        return f"if(coalesce({', '.join(column for _, column in below)}) IS NULL, {value}, {as_object})"
+
+    return F.to_json(F.expr(merged(f"try_parse_json(`{document}`)", values, 0)))
 
 
 def _fold_paths(leaves: Iterable[tuple[tuple[str, ...], Any]], combine: Callable[[dict[str, Any]], Any]) -> Any:
@@ -132,37 +160,34 @@ def _fold_paths(leaves: Iterable[tuple[tuple[str, ...], Any]], combine: Callable
     return combine({key: _fold_paths(branch, combine) for key, branch in branches.items()})
 
 
-def _add_columns(rows: DataFrame, struct: str) -> DataFrame:
+def _add_columns(rows: DataFrame, columns: str) -> DataFrame:
     # Without this setting the variant parser rejects repeated keys instead of keeping the last.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # A generator keeps the optimiser from copying the parse into every filter and column that uses it.
-    return rows.selectExpr("*", f"inline_outer(array({struct}))")
+    return rows.selectExpr("*", f"inline_outer(array({columns}))")
 
 
 def _with_variant(text: str, body: str) -> str:
     """SQL for `body`, in which `exact` is the sealed text as a variant, or null if it is not valid JSON."""
     intact = f"if(try_variant_get(pair, '$[1].{_SEAL}', 'boolean'), pair, NULL)"
-    return _let("exact", _let("pair", f"try_parse_json({_sealed(text)})", intact), body)
+    rearranged = f"if(octet_length(`{text}`) >= {SHORTEST_OVER_LIMIT}, {within_limits(_with_seal(text))}, NULL)"
+    pair = f"coalesce(try_parse_json({_sealed(text)}), try_parse_json({rearranged}))"
+    return let("exact", let("pair", pair, intact), body)
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates `value` once, however often `body` refers to it by `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _struct(members: Mapping[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"{_literal(name)}, {value}" for name, value in members.items()) + ")"
+def _sealed(text: str) -> str:
+    return f"concat('[', {_with_seal(text)}, ']')"
 
 
-def _sealed(text: str) -> str:
-    return f"""concat('[', `{text}`, '\\n,{{"{_SEAL}":true}}]')"""
+def _with_seal(text: str) -> str:
+    return f"""concat(`{text}`, '\\n,{{"{_SEAL}":true}}')"""
 
 
 def _member(path: tuple[str, ...]) -> str:
     """The variant under a list of keys. Keys that a variant path cannot spell are looked up one by one."""
     if all(key and '"' not in key for key in path):
         return f"try_variant_get(exact, {_spelled(path)})"
-    return f"try_cast({_member(path[:-1])} AS map<string,variant>)[{_literal(path[-1])}]"
+    return f"try_cast({_member(path[:-1])} AS map<string,variant>)[{literal(path[-1])}]"
 
 
 def _typed(path: str, kind: str) -> str:
@@ -179,9 +204,4 @@ def _typed(path: str, kind: str) -> str:
 
 
 def _spelled(path: tuple[str, ...]) -> str:
-    return _literal("$[0]" + "".join(f'["{key}"]' for key in path))
-
-
-def _literal(text: str) -> str:
-    """SQL for a string. Braces are escaped too, or Spark would expand `${...}` as a variable."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\u007B") + "'"
+    return literal("$[0]" + "".join(f'["{key}"]' for key in path))

@@ -11,7 +11,7 @@ MICROSECOND = timedelta(microseconds=1)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)\z"
+_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -30,8 +30,11 @@ def instant(moment: datetime) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """RFC 3339 text as an instant cut to microseconds. Any other text, or an impossible date, is null."""
-    return F.when(text.rlike(_RFC_3339), F.upper(text).try_cast("timestamp_ltz"))
+    """RFC 3339 text as an instant cut to microseconds. Any other text, or an impossible date, is null.
+
+    A leap second, which can only end a UTC day, reads as that day's last microsecond.
+    """
+    return F.when(text.rlike(_RFC_3339), F.coalesce(F.upper(text).try_cast("timestamp_ltz"), _by_arithmetic(text)))
 
 
 def format_time(time: Column, decimals: int) -> Column:
@@ -62,3 +65,12 @@ def utc_day(time: Column) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The signed time from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def _by_arithmetic(text: Column) -> Column:
+    """The valid times that Spark's cast refuses: those with a leap second, or an offset beyond 18 hours."""
+    as_if_utc = F.regexp_replace(F.upper(text), r"(?:Z|[+-]\d\d:\d\d)\z", "Z")
+    clock = F.regexp_replace(as_if_utc, r":60(?:\.\d+)?Z", ":59.999999Z").try_cast("timestamp_ltz")
+    offset = F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0).try_cast("interval hour to minute").cast("bigint")
+    position = F.unix_micros(clock) - F.zeroifnull(offset) * micros(MINUTE)
+    return F.when((text.substr(18, 2) != "60") | ((position + 1) % micros(DAY) == 0), F.timestamp_micros(position))

@@ -30,6 +30,12 @@ def test_timestamp_text_is_cut_not_rounded(spark):
         "2026-03-08T02:30:00.5Z": "2026-03-08T02:30:00.500Z",
         "1969-12-31T23:59:59.9999Z": "1969-12-31T23:59:59.999Z",
         "0001-01-01T00:00:00.0Z": "0001-01-01T00:00:00.000Z",
+        "2016-12-31T23:59:60.500Z": "2016-12-31T23:59:59.999Z",
+        "2016-12-31t15:59:60.5-08:00": "2016-12-31T23:59:59.999Z",
+        "2026-03-27T15:44:60.5Z": None,
+        "2026-03-27T15:44:55.25+19:00": "2026-03-26T20:44:55.250Z",
+        "2026-03-27T00:00:00.25-23:59": "2026-03-27T23:59:00.250Z",
+        "2026-03-27T15:44:55.25+24:00": None,
         "2026-03-27T15:44:55Z": "2026-03-27T15:44:55Z",
         "2026-02-30T00:00:00.5Z": None,
         "2026-03-27T15:44:55.5": None,

@@ -98,6 +98,22 @@ def test_long_texts_are_decoded_whole(spark):
     _check(spark, [json.dumps({"a": long}), json.dumps({"a": long, "b": 5}), json.dumps({"a": long}) + "x"])
 
 
+def test_texts_beyond_the_parsers_limits_decode_as_in_python(spark):
+    deep, key = '[{"k":"]},\\"","n":' * 550 + "INNER" + "},1]" * 550, "k\\u00e4" * 30_000
+    valid = [deep.replace("INNER", "[]"), "9" * 1100, f"-0.{'1' * 1100}e{'0' * 1100}", f'{{"{key}":1}}']
+    broken = [deep.replace("INNER", inner) for inner in ("", "[}", "[1,]", '{"a"}', "[] []", "1],[2", "tru", "[[", '"')]
+    broken += [valid[0] + "]", valid[0][:-1], "0" + "9" * 1100, "9" * 1100 + "x", f'{{"{key}\\q":1}}']
+    texts = [f'{{"a":"{"7" * 1100}","z":{value},"b":["x"],"c":{{"b":5}}}}' for value in valid + broken]
+    texts += [f'{{"a":{value},"b":[{value},"x"],"c":{{"b":{value}}}}}' for value in valid]
+    _check(spark, [*texts, *valid, *broken])
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(_VALUES | _DAMAGED, st.sampled_from([197, 198, 199, 1001])), min_size=60, max_size=60))
+def test_random_texts_decode_as_in_python_at_any_depth(spark, cases):
+    _check(spark, [f'{{"z":{"[" * depth}{text}{"]" * depth},"n":{"1" * 1001},"a":"x"}}' for text, depth in cases])
+
+
 @pytest.mark.parametrize("key", ["", "it's", 'say "hi"', "back\\slash", "${env:HOME}", "[0]", "a?b", "`"])
 def test_any_key_can_be_addressed(spark, key):
     rows = frame(spark, [{"text": json.dumps({"outer": {key: 7}})}], "text string")
