@@ -24,17 +24,16 @@ _SEPARATORS = r"""\s/.=:;,|&'"()"""
 _TOKEN = f"[{_SEPARATORS}]*+[^{_SEPARATORS}]++|[{_SEPARATORS}]++"
 
 
-def learn_templates(store: DataFrame, min_variants: int = 4, max_passes: int = 4) -> DataFrame:
-    """The `template` of each distinct `command`. Each pass can learn further slots from the last one's."""
+def learn_templates(store: DataFrame, min_variants: int = 4) -> DataFrame:
+    """The `template` of each distinct `command`. Passes learn further slots until one finds none."""
     masked = F.regexp_replace(F.regexp_replace("command", _VOLATILE, SLOT), _REPEATED_LINE, "$1\n<...>")
     assigned = materialize(commands(store).select("command").distinct().withColumn("template", masked))
-    for _ in range(max_passes):
+    while True:
         merged = Lookup.of(_generalise(assigned.select("template").distinct(), min_variants))
         if not merged.stats["rows"]:
-            break
+            return assigned
         updated = merged.join(assigned, ["template"])
         assigned = materialize(updated.select("command", F.coalesce("general", "template").alias("template")))
-    return assigned
 
 
 def template_usage(store: DataFrame, templates: DataFrame) -> DataFrame:

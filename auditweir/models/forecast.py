@@ -3,6 +3,9 @@
 A single cluster's hours are too noisy to learn a rhythm from, so the rhythm is the fleet's: its mean rate for
 each hour of a weekday and of a weekend day. A cluster's forecast is its share of the fleet times that rate,
 corrected towards the cluster's own rhythm as far as its counts give evidence (gamma-Poisson shrinkage).
+
+Every hour of history counts, by a weight that halves with its age. The weight is also low while hardly any events
+have been seen yet, so that the empty hours after a stray old timestamp do not pass for a quiet fleet.
 """
 
 from __future__ import annotations
@@ -19,16 +22,18 @@ from auditweir.plans.scratch import materialize
 # The number of expected events at which a cluster's own rhythm weighs as much as the fleet's.
 PRIOR_EVENTS = 200.0
 
-# History begins once this share of its events has been seen, so a stray old timestamp does not stretch it.
-STRAY_SHARE = 0.002
+# An hour has half its weight when this share of all events has been seen by its end.
+ONSET_SHARE = 0.01
+
+HOURS_PER_WEEK = 168
 
 
 def forecast_volume(
-    store: DataFrame, start: datetime, horizon: timedelta = 7 * DAY, lookback: timedelta = 56 * DAY
+    store: DataFrame, start: datetime, horizon: timedelta = 7 * DAY, half_life: timedelta = 28 * DAY
 ) -> DataFrame:
     """For each cluster with history and each hour from `start`: `actual_events` and `predicted_events`.
 
-    Only rows before `start` are learned from. A cluster that was silent for all of `lookback` is forecast as 0.
+    All rows before `start` are learned from, and no others.
     """
     # Hours are numbered from `start`, so those of history are negative.
     hour = F.floor(micros_between(instant(start), "event_time") / micros(HOUR)).alias("hour")
@@ -37,16 +42,19 @@ def forecast_volume(
     timed = store.dropna(subset=["cluster_name", "event_time"])
     counts = materialize(timed.groupBy("cluster_name", hour).agg(F.count("*").alias("events")))
 
-    history = counts.where(F.col("hour").between(-(lookback // HOUR), -1))
-    fleet = Lookup.of(_fleet_hours(history, lookback // HOUR))
-    rhythm = fleet.narrowed(lambda hours: _rhythm(hours, slot))
-    mean_rate = fleet.rows.where("has_begun").agg(F.avg("events")).scalar()
+    decay = 0.5 ** (HOUR / half_life)
+    fleet = Lookup.of(_fleet_hours(counts.where("hour < 0"), decay))
+    weights = fleet.narrowed(lambda hours: hours.select("hour", "weight"))
+    history = weights.join(counts, ["hour"], "inner").withColumn("events", F.expr("events * weight"))
+    rhythm = Lookup.of(_rhythm(fleet.rows, slot, decay), events=F.sum("weighted"), hours=F.sum("exposure"))
+    all_events, all_hours = (F.lit(rhythm.stats[name] or 0.0) for name in ("events", "hours"))
+    rate = F.coalesce(F.try_divide("weighted", "exposure"), F.try_divide(all_events, all_hours))
 
     # A cluster's share is taken since its first hour, so that a young cluster is not mistaken for a small one.
     totals = history.groupBy("cluster_name").agg(F.sum("events").alias("total"), F.min("hour").alias("hour"))
-    shares = fleet.join(totals, ["hour"]).selectExpr("cluster_name", "total", "total / events_since AS share")
+    shares = fleet.join(totals, ["hour"]).selectExpr("cluster_name", "total", "try_divide(total, since) AS share")
     observed = history.groupBy("cluster_name", slot).agg(F.sum("events").alias("observed"))
-    expected = F.zeroifnull(F.col("total") * F.col("weight"))
+    expected = F.zeroifnull(F.col("total") * F.try_divide("weighted", all_events))
     correction = (F.zeroifnull("observed") + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
 
     clusters = counts.where("hour < 0").select("cluster_name").distinct()
@@ -60,27 +68,40 @@ def forecast_volume(
             "cluster_name",
             hour_start.alias("hour_start"),
             F.zeroifnull("events").alias("actual_events"),
-            F.zeroifnull(F.col("share") * F.coalesce("rate", mean_rate) * correction).alias("predicted_events"),
+            F.zeroifnull(F.col("share") * rate * correction).alias("predicted_events"),
         )
     )
 
 
-def _fleet_hours(history: DataFrame, hours: int) -> DataFrame:
-    """The fleet's `events` in every hour of the lookback, empty ones included. The calendar bounds this table."""
-    calendar = history.sparkSession.range(-hours, 0, numPartitions=1).selectExpr("id AS hour", "0L AS events")
-    fleet = history.drop("cluster_name").unionByName(calendar).groupBy("hour").agg(F.sum("events").alias("events"))
-    so_far = F.sum("events").over(Window.orderBy("hour"))
-    in_all = F.sum("events").over(Window.partitionBy())
-    return fleet.withColumns(
-        {"events_since": in_all - so_far + F.col("events"), "has_begun": so_far > STRAY_SHARE * in_all}
+def _fleet_hours(history: DataFrame, decay: float) -> DataFrame:
+    """Each hour with events: its `weight`, the fleet's `weighted` events in it and `since`, and the next such hour.
+
+    The calendar bounds this table.
+    """
+    fleet = history.groupBy("hour").agg(F.sum("events").alias("events"))
+    in_order = Window.orderBy("hour")
+    seen = F.sum("events").over(in_order) / F.sum("events").over(Window.partitionBy())
+    return (
+        fleet.withColumns({"onset": 1 / (1 + (ONSET_SHARE / seen) ** 2), "until": F.lead("hour", 1, 0).over(in_order)})
+        .withColumn("weight", F.col("onset") * decay ** -F.col("hour"))
+        .withColumn("weighted", F.expr("events * weight"))
+        .withColumn("since", F.sum("weighted").over(Window.orderBy(F.desc("hour"))))
     )
 
 
-def _rhythm(fleet_hours: DataFrame, slot: Column) -> DataFrame:
-    """Per slot, the fleet's mean hourly `rate`, and the slot's `weight`: its share of all events."""
-    slots = fleet_hours.where("has_begun").groupBy(slot)
-    rates = slots.agg(F.avg("events").alias("rate"), F.sum("events").alias("events"))
-    return rates.selectExpr("slot", "rate", "events / sum(events) OVER () AS weight")
+def _rhythm(fleet_hours: DataFrame, slot: Column, decay: float) -> DataFrame:
+    """Per slot, the fleet's `weighted` events, and their `exposure`: the weight of all its hours, empty or not.
+
+    Of a silence only the last week is spelled out. The weeks before it repeat its slots, as a geometric series.
+    """
+    last_week = F.expr(f"sequence(greatest(begin, until - {HOURS_PER_WEEK}), until - 1)")
+    hours = fleet_hours.withColumnRenamed("hour", "begin").withColumn("hour", F.explode(last_week))
+    age, weekly = F.col("hour") - F.col("begin"), decay**HOURS_PER_WEEK
+    series = (1 - weekly ** (F.floor(age / HOURS_PER_WEEK) + 1)) / (1 - weekly)
+    return hours.groupBy(slot).agg(
+        F.sum(F.when(age % HOURS_PER_WEEK == 0, F.col("weighted")).otherwise(0)).alias("weighted"),
+        F.sum(F.col("onset") * decay ** -F.col("hour") * series).alias("exposure"),
+    )
 
 
 def _slot(hour_start: Column) -> Column:

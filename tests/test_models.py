@@ -90,6 +90,23 @@ def test_a_stray_old_timestamp_does_not_dilute_the_forecast(spark):
     assert predicted == pytest.approx([4] * 168, rel=0.15)
 
 
+def test_history_of_any_age_moves_the_forecast_but_recent_history_more(spark):
+    def hourly(cluster: str, days_ago: int) -> list[dict]:
+        ago = [timedelta(days=days_ago, hours=hour) for hour in range(1, 24 * 7 + 1)]
+        return [{"cluster_name": cluster, "event_time": DEFAULT_CUTOFF - span} for span in ago]
+
+    rows = store(spark, hourly("recent", 0) + hourly("old", 70) + hourly("older", 140))
+    totals = dict(tuples_of(forecast_volume(rows, DEFAULT_CUTOFF).groupBy("cluster_name").sum("predicted_events")))
+    assert 0 < totals["older"] < totals["old"] < totals["recent"] <= 168
+
+
+def test_templates_are_learned_until_nothing_merges(spark):
+    # Each word varies enough only after all words before it have become slots.
+    lines = [["run", *["7"] * slots, word, *"uvwxyz"[slots + 1 :]] for slots in range(6) for word in "bcd"]
+    rows = store(spark, [{"exec_command": line} for line in [*lines, ["run", *"uvwxyz"]]], subresource="exec")
+    assert set(tuples_of(command_templates.learn_templates(rows), "template")) == {("run" + " <*>" * 6,)}
+
+
 def test_templates_learn_slots_but_keep_programs_and_rare_commands_apart(spark):
     services = ["cart", "search", "mail", "läden"]
     lines = [f"tail -n {number} /var/log/{name}/out.log" for number, name in enumerate(services * 2)]
@@ -109,6 +126,19 @@ def test_templates_learn_slots_but_keep_programs_and_rare_commands_apart(spark):
     }
 
 
+def test_access_scores_rank_what_analysts_found_unusual(spark, data_root):
+    tables, access = Tables(spark, str(data_root / "sf0.1")), ["user_name", "namespace_name", "resource_type"]
+    reviews = spark.read.parquet(tables.path("access_reviews")).where("verdict IN ('unusual', 'expected')")
+    final = reviews.groupBy(access).agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")))
+    scored = learning.unusual_access_scores(spark, tables.folder)
+    scores = {row[:3]: row[3] for row in tuples_of(scored, *access, "score")}
+    judged = [(row[3], scores[row[:3]]) for row in tuples_of(final) if row[:3] in scores]
+    assert len(judged) >= 0.95 * final.count()
+    unusual, expected = ([score for said, score in judged if said == kind] for kind in ("unusual", "expected"))
+    # Two in five of the accesses called unusual are ones that their caller had made before, which no score can rank.
+    assert area_under_curve(unusual, expected) >= 0.72
+
+
 def test_a_first_access_is_less_surprising_within_the_callers_own_team(spark):
     chance, rows = random.Random(0), []
     for team in range(4):
