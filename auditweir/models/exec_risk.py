@@ -20,12 +20,17 @@ from auditweir.plans.scratch import materialize
 HASHED_FEATURES = 2**16
 
 
-def labels(reviews: DataFrame, test_from: datetime) -> DataFrame:
-    """Each reviewed request's latest clear verdict as `label`, and its `split`: train before `test_from`."""
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """Each reviewed request's latest clear verdict as `label`, and when it was given."""
     clear = reviews.where(F.col("verdict").isin("harmful", "benign"))
-    split = F.when(F.col("reviewed_at") < instant(test_from), "train").otherwise("test")
     final = latest(clear, ["event_id"], ["reviewed_at", "review_id"])
-    return final.select("event_id", F.col("verdict").alias("label"), split.alias("split"))
+    return final.select("event_id", F.col("verdict").alias("label"), "reviewed_at")
+
+
+def labels(reviews: DataFrame, test_from: datetime) -> DataFrame:
+    """Each reviewed request's `label`, and its `split`: train if it was given before `test_from`."""
+    split = F.when(F.col("reviewed_at") < instant(test_from), "train").otherwise("test")
+    return verdicts(reviews).select("event_id", "label", split.alias("split"))
 
 
 def describe_execs(store: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.functions.aggregates import seen_between
-from auditweir.functions.ecs import command_line
+from auditweir.functions.ecs import command_line, is_exec
 from auditweir.functions.times import MINUTE, floor_time, micros
 from auditweir.plans.joins import Lookup
+from auditweir.plans.scratch import measure
 
 # Each rule is filed under its first equality condition. Events look rules up under the same four headings.
 _RULE_ANCHORS = """
@@ -51,3 +52,34 @@ def threshold_alerts(store: DataFrame, rules: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("requests"), *seen_between()
     )
     return windows.where("requests >= min_requests").drop("min_requests")
+
+
+def backtest(store: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule, enabled or not, the exec requests that it hits by their `label`, with its precision and recall.
+
+    `sole_harmful_hits` are the harmful ones that no other enabled rule hits: what retiring the rule would lose, or
+    enabling it gain.
+    """
+    execs = store.where(is_exec() & F.col("event_id").isNotNull())
+    harmful, benign = F.col("label") == "harmful", F.col("label") == "benign"
+    labels, found = measure(labels.join(execs.select("event_id").distinct(), "event_id"), harmful=F.count_if(harmful))
+    hits = rule_hits(execs, rules.withColumns({"live": F.col("enabled"), "enabled": F.lit(True)}))
+    requests = hits.groupBy("event_id").agg(
+        F.collect_set("rule.rule_id").alias("rules"),
+        F.collect_set(F.expr("if(rule.live, rule.rule_id, NULL)")).alias("live"),
+    )
+    judged = requests.join(labels, "event_id", "left").withColumn("rule_id", F.explode("rules"))
+    conditions = {
+        "harmful_hits": harmful,
+        "benign_hits": benign,
+        "unlabelled_hits": F.col("label").isNull(),
+        "sole_harmful_hits": harmful & F.expr("forall(live, other -> other = rule_id)"),
+    }
+    counts = judged.groupBy("rule_id").agg(*[F.count_if(holds).alias(name) for name, holds in conditions.items()])
+    every_rule = rules.select("rule_id", "rule_name", "enabled").join(counts, "rule_id", "left")
+    return every_rule.fillna(0, list(conditions)).withColumns(
+        {
+            "hit_precision": F.expr("try_divide(harmful_hits, harmful_hits + benign_hits)"),
+            "harmful_recall": F.try_divide("harmful_hits", F.lit(found["harmful"])),
+        }
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditweir.models.exec_risk import verdicts
 from auditweir.operators import detections, rules, throttle
 from auditweir.sources.tables import Tables
 
@@ -21,6 +22,12 @@ def threshold_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.threshold_alerts(tables.event_store, tables.detection_rules)
 
 
+def backtest_detection_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detection rule measured against analysts' verdicts on execs, to decide which to enable, tune or retire."""
+    tables = Tables(spark, data_dir)
+    return rules.backtest(tables.event_store, tables.detection_rules, verdicts(tables.exec_reviews))
+
+
 def throttle_exec_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on unapproved execs, at most one per caller, cluster and hour of quiet time."""
     return throttle.throttled_alerts(Tables(spark, data_dir).event_store)
