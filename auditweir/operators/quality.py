@@ -11,13 +11,17 @@ from auditweir.functions.json_text import decode_members, json_type, shape_diges
 from auditweir.functions.times import utc_day
 from auditweir.operators.documents import envelopes, lift_payload, topic_documents
 from auditweir.operators.normalize import audit_events
-from auditweir.plans.joins import Lookup, join_null_safe
+from auditweir.plans.joins import Lookup, join_null_safe, json_bytes
+from auditweir.plans.key_sets import KeySet
 from auditweir.plans.scratch import materialize, measure
 from auditweir.schemas import DOCUMENT_FIELDS, DOCUMENT_SECTIONS, POSITION, WRITE_ORDER
 
 # The levels of nesting that one job of the field profile walks. Deeper events take further jobs.
 LEVELS_PER_PASS = 6
 
+# The most that a record's partition and offset take as JSON text.
+_POSITION_BYTES = 64
+
 
 def validate_documents(records: DataFrame) -> DataFrame:
     """One row per ECS topic record and rule of the mapping that it breaks."""
@@ -36,47 +40,68 @@ def validate_documents(records: DataFrame) -> DataFrame:
 
 
 def diff_raw_and_documents(raw_records: DataFrame, ecs_records: DataFrame) -> DataFrame:
-    """Per `row_id`, whether the published document is what the current mapping makes of the raw event."""
+    """Per `row_id`, whether the published document is what the current mapping makes of the raw event.
 
-    def side(rows: DataFrame, is_raw: bool) -> DataFrame:
-        leaves, written = F.struct(*DOCUMENT_FIELDS).alias("leaves"), F.struct(*WRITE_ORDER).alias("written")
-        return rows.select("row_id", leaves, written, F.lit(is_raw).alias("is_raw"))
+    The two sides meet as positions and SHA-256 digests. Leaves are fetched only for the pairs that differ.
+    """
+    sides = {"expected": (raw_records, audit_events), "published": (ecs_records, topic_documents)}
+    leaves, is_changed = F.struct(*DOCUMENT_FIELDS), F.col("status") == "changed"
+    pairs, found = measure(pair_digests(raw_records, ecs_records), changed=F.count_if(is_changed))
+
+    def fetched(side: str) -> DataFrame:
+        records, read = sides[side]
+        positions = pairs.where(is_changed).select(f"{side}.*")
+        wanted = KeySet.sized(positions, POSITION, found["changed"], found["changed"] * _POSITION_BYTES)
+        return read(wanted.among(records), *DOCUMENT_FIELDS).select("row_id", leaves.alias(side))
 
-    both = side(audit_events(raw_records, *DOCUMENT_FIELDS), True).unionByName(
-        side(topic_documents(ecs_records, *DOCUMENT_FIELDS), False)
-    )
-    pairs = both.groupBy("row_id").agg(
-        F.expr("max_by(leaves, written) FILTER (WHERE is_raw) AS expected"),
-        F.expr("max_by(leaves, written) FILTER (WHERE NOT is_raw) AS published"),
-    )
     differs = {
         field.dotted: F.expr(f"NOT expected.{name} <=> published.{name}") for name, field in DOCUMENT_FIELDS.items()
     }
+    changed_fields = F.array_join(F.array_sort(names_where(differs)), ",").alias("changed_fields")
+    changed = fetched("expected").join(fetched("published"), "row_id").withColumn("status", F.lit("changed"))
+    others = pairs.where(~is_changed).selectExpr("row_id", "status", "string(NULL) AS changed_fields")
+    return others.unionByName(changed.select("row_id", "status", changed_fields))
+
+
+def pair_digests(raw_records: DataFrame, ecs_records: DataFrame) -> DataFrame:
+    """Each `row_id` with its `status` and, if that is changed, where its `expected` and `published` records lie."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*DOCUMENT_FIELDS)), 256)).alias("digest")
+    record = F.struct(*WRITE_ORDER, digest)
+    raw = audit_events(raw_records, *DOCUMENT_FIELDS).select("row_id", record.alias("expected"))
+    published = topic_documents(ecs_records, *DOCUMENT_FIELDS).select("row_id", record.alias("published"))
+    sides = ("expected", "published")
+    both = raw.unionByName(published, allowMissingColumns=True)
+    pairs = both.groupBy("row_id").agg(*[F.max(side).alias(side) for side in sides])
     status = (
         F.when(F.col("published").isNull(), "missing")
         .when(F.col("expected").isNull(), "extra")
-        .when(F.col("expected") == F.col("published"), "match")
+        .when(F.col("expected.digest") == F.col("published.digest"), "match")
         .otherwise("changed")
     )
-    changed_fields = F.when(F.col("status") == "changed", F.array_join(F.array_sort(names_where(differs)), ","))
-    return pairs.withColumn("status", status).select("row_id", "status", changed_fields.alias("changed_fields"))
+    places = [F.when(status == "changed", F.col(side).dropFields("digest")).alias(side) for side in sides]
+    return pairs.select("row_id", status.alias("status"), *places)
 
 
 def trace_delivery(raw_records: DataFrame, ecs_records: DataFrame, store: DataFrame) -> DataFrame:
-    """How far each event in flight has come. The three hops meet in one aggregation instead of two joins."""
+    """How far each event in flight has come. The store is only probed for these events, and is not shuffled."""
     raw = audit_events(raw_records, "row_id").selectExpr("row_id", "msg_time AS raw_time")
     published = topic_documents(ecs_records).selectExpr("row_id", "msg_time AS ecs_time")
-    stored = store.selectExpr("row_id", "true AS stored")
-    sightings = raw.unionByName(published, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
-    in_store = F.count("stored") > 0
-    traced = sightings.groupBy("row_id").agg(
+    sightings = raw.unionByName(published, allowMissingColumns=True)
+    in_flight = sightings.groupBy("row_id").agg(
         F.count("raw_time").alias("raw_copies"),
         F.count("ecs_time").alias("ecs_copies"),
-        in_store.alias("in_store"),
-        F.when(in_store, "store").when(F.count("ecs_time") > 0, "ecs").otherwise("raw").alias("furthest_hop"),
         (F.unix_micros(F.min("ecs_time")) - F.unix_micros(F.min("raw_time"))).alias("transform_micros"),
     )
-    return traced.where("raw_copies + ecs_copies > 0")
+    in_flight, size = measure(in_flight, bytes=json_bytes("row_id"))
+    stored = KeySet.sized(in_flight, ["row_id"], size["rows"], size["bytes"]).among(store.select("row_id"))
+    return in_flight.join(stored.withColumn("stored", F.lit(True)), "row_id", "left").selectExpr(
+        "row_id",
+        "raw_copies",
+        "ecs_copies",
+        "stored IS NOT NULL AS in_store",
+        "CASE WHEN stored THEN 'store' WHEN ecs_copies > 0 THEN 'ecs' ELSE 'raw' END AS furthest_hop",
+        "transform_micros",
+    )
 
 
 def lost_stages(store: DataFrame) -> DataFrame:
