@@ -1,9 +1,9 @@
 """The upsert sink: a Parquet table with one row per key, for clusters without a format that has MERGE.
 
 An upsert writes only its own rows, so a micro-batch costs what it brings and not what the table holds.
-Reading merges those pending rows over the settled ones. Every few upserts `settle` makes the merge
-permanent, rewriting only the days in which a row was overwritten. Both find the overwritten rows with a
-`KeySet`, so the settled rows are scanned but not shuffled.
+Reading merges those pending rows over the settled ones. Once they amount to a fixed share of the table,
+`settle` makes the merge permanent, rewriting only the files in which a row was overwritten. Both find the
+overwritten rows with a `KeySet`, so the settled rows are scanned but not shuffled.
 
 Each write goes to a new folder and becomes visible through one small manifest file, so a job can stop at
 any point and readers always see a whole version. One job writes to a table at a time. Nothing is deleted:
@@ -31,10 +31,14 @@ from auditweir.plans.scratch import measure
 # An optional column of upserted rows: where it is true, the row's key is removed.
 DELETED = "_deleted"
 
-# After how many upserts a table settles, and in how many folders a day may lie before it is rewritten.
+# How many folders the pending rows, or the rows of a day, may fill before they are merged.
 SETTLE_AFTER = "spark.auditweir.settleAfter"
 DEFAULT_SETTLE_AFTER = 16
 
+# The share of the settled bytes that pending ones must reach before an upsert pays for scanning the table.
+SETTLE_SHARE = "spark.auditweir.settleShare"
+DEFAULT_SETTLE_SHARE = 0.05
+
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,11 +56,14 @@ class BatchId:
 
 @dataclass(frozen=True)
 class _Manifest:
+    """A settled part is a folder, or a single file of one whose other files have been replaced."""
+
     version: int = 0
     schema: dict | None = None
     settled: list[str] = field(default_factory=list)
     pending: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    settled_bytes: int = 0
 
 
 class KeyedTable:
@@ -71,6 +78,7 @@ class KeyedTable:
         self.spark, self.keys, self.order, self.day = spark, list(keys), list(order), day
         self._folder = Folder(spark, path)
         self._settle_after = int(spark.conf.get(SETTLE_AFTER, str(DEFAULT_SETTLE_AFTER)))
+        self._settle_share = float(spark.conf.get(SETTLE_SHARE, str(DEFAULT_SETTLE_SHARE)))
         self._known = _Manifest()
 
     def exists(self) -> bool:
@@ -93,7 +101,7 @@ class KeyedTable:
         wanted = (lambda rows: rows) if only is None else KeySet.of(only, self.keys).among
         settled = wanted(self._settled(manifest, manifest.settled))
         if not manifest.pending:
-            return settled.drop("_key")
+            return settled.drop("_key", "_file")
         changes, changed = self._pending(manifest)
         changes = wanted(changes)
         if self.order:
@@ -102,23 +110,28 @@ class KeyedTable:
         return _combine(changed.subset(changes).outside(settled), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Write rows that are unique on the keys, and note in the same commit that `batch` is applied."""
+        """Write rows that are unique on the keys, and note in the same commit that `batch` is applied.
+
+        Columns that the table lacks are added to it, and are null in its other rows.
+        """
         manifest = self._manifest()
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not manifest.version:
             self.overwrite(rows.where(~F.col(DELETED)).drop(DELETED), batch)
             return
-        folder = f"pending/{uuid.uuid4().hex}"
-        rows.withColumn("_version", F.lit(manifest.version)).write.parquet(self._folder / folder)
-        self._commit(replace(manifest, pending=[*manifest.pending, folder]), batch)
+        folder = self._write_pending(rows.withColumn("_version", F.lit(manifest.version)))
+        known = StructType.fromJson(manifest.schema)
+        schema = StructType([*known, *rows.drop(DELETED, *known.names).schema.toNullable()])
+        self._commit(replace(manifest, schema=schema.jsonValue(), pending=[*manifest.pending, folder]), batch)
         if len(self._known.pending) >= self._settle_after:
-            self.settle()
+            self._tidy(self._known)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Make these rows, which may derive from the table itself, its whole next version."""
         manifest = replace(self._manifest(), schema=rows.schema.toNullable().jsonValue(), pending=[])
-        self._commit(replace(manifest, settled=self._write(rows)), batch)
+        written = self._write(rows)
+        self._commit(replace(manifest, settled=written, settled_bytes=self._bytes(written)), batch)
 
     def settle(self) -> None:
         """Merge the pending rows into the files, after which reading is a plain scan."""
@@ -128,64 +141,107 @@ class KeyedTable:
         changes, changed = self._pending(manifest)
         clashes, found = measure(
             self._clashes(changed.among(self._settled(manifest, manifest.settled)), changes),
-            days=F.collect_set(F.when(F.col("overwrites"), F.col("day"))),
+            files=F.collect_set(F.when(F.col("overwrites"), F.col("file"))),
             bytes=json_bytes("_key"),
         )
         clashing = KeySet.sized(clashes, ["_key"], found["rows"], found["bytes"])
-        parts = Counter(map(self._day_of, manifest.settled))
-        days = {*found["days"], *[day for day in parts if parts[day] >= self._settle_after]}
-        touched = [folder for folder in manifest.settled if self._day_of(folder) in days]
+        touched, untouched = self._divide(manifest.settled, set(found["files"]))
 
         def without(rows: DataFrame, clash: str) -> DataFrame:
             return clashing.subset(clashes.where(clash)).outside(rows)
 
         winners = without(changes, "NOT overwrites").hint("rebalance", *filter(None, [self.day]))
         rewritten = self._write(_combine(without(self._settled(manifest, touched), "overwrites"), winners))
-        untouched = [folder for folder in manifest.settled if folder not in touched]
-        self._commit(replace(manifest, settled=untouched + rewritten, pending=[]))
+        size = manifest.settled_bytes - self._bytes(touched) + self._bytes(rewritten)
+        self._commit(replace(manifest, settled=untouched + rewritten, settled_bytes=size, pending=[]))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not use: safe to remove once no job is reading or writing."""
+        """Folders and files that the current version does not use: safe to remove once no job reads or writes."""
         manifest = self._manifest()
-        found = [part for name in self._folder.names("settled") for part in self._parts(f"settled/{name}")]
+        used = {*manifest.settled, *manifest.pending}
+        partly_used = set(map(_folder_of, manifest.settled)) - used
+        folders = [part for name in self._folder.names("settled") for part in self._parts(f"settled/{name}")]
+        found = [part for folder in folders for part in (self._files(folder) if folder in partly_used else [folder])]
         found += [f"pending/{name}" for name in self._folder.names("pending")]
-        return [self._folder / folder for folder in found if folder not in manifest.settled + manifest.pending]
+        return [self._folder / part for part in found if part not in used]
+
+    def _tidy(self, manifest: _Manifest) -> None:
+        """Settle if that pays. Otherwise keep the pending folders few, without looking at the settled rows."""
+        older, newest = manifest.pending[: -self._settle_after], manifest.pending[-self._settle_after :]
+        if self._bytes(manifest.pending) >= self._settle_share * manifest.settled_bytes:
+            self.settle()
+        elif self._bytes(newest[:1]) <= self._bytes(newest[1:]):
+            # A merged folder is merged again only into one of twice its size, so rows are seldom rewritten.
+            merged = self._write_pending(latest(self._changes(manifest, newest), self.keys, [*self.order, "_version"]))
+            self._commit(replace(manifest, pending=[*older, merged]))
+
+    def _divide(self, settled: list[str], overwritten: set[str]) -> tuple[list[str], list[str]]:
+        """The parts to rewrite and those to keep, given the `day/name` of each file with an overwritten row."""
+        folders = Counter(map(self._day_of, set(map(_folder_of, settled))))
+        days = {file.partition("/")[0] for file in overwritten}
+        touched, untouched = [], []
+        for part in settled:
+            day = self._day_of(part)
+            if folders[day] >= self._settle_after:
+                touched.append(part)
+                continue
+            files = self._files(part) if day in days else []
+            stale = {file for file in files if f"{day}/{file.rpartition('/')[2]}" in overwritten}
+            touched += sorted(stale)
+            untouched += [file for file in files if file not in stale] if stale else [part]
+        return touched, untouched
 
     def _clashes(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        """The keys on both sides, whether the change `overwrites` the settled row, and that row's `day`."""
+        """The keys on both sides, whether the change `overwrites` the settled row, and that row's `file`."""
         day = F.coalesce(F.col(self.day).cast("string"), F.lit(_NO_DAY)) if self.day else F.lit(_NO_DAY)
-        old = settled.select("_key", F.struct(*self.order).alias("old"), day.alias("day"))
+        old = settled.select("_key", F.struct(*self.order).alias("old"), F.concat_ws("/", day, "_file").alias("file"))
         new = changes.select("_key", F.struct(*self.order).alias("new"))
-        return old.join(new, "_key").selectExpr("_key", "new >= old AS overwrites", "day")
+        return old.join(new, "_key").selectExpr("_key", "new >= old AS overwrites", "file")
 
     def _settled(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder / "settled")
         rows = reader.parquet(*[self._folder / folder for folder in folders])
-        return rows.select(F.struct(*self.keys).alias("_key"), *schema.names)
+        return rows.select(F.struct(*self.keys).alias("_key"), F.expr("_metadata.file_name AS _file"), *schema.names)
 
     def _pending(self, manifest: _Manifest) -> tuple[DataFrame, KeySet]:
         """Each key's deciding change since the table was settled, and the set of those keys."""
-        schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add("_version", "integer")
-        rows = self.spark.read.schema(schema).parquet(*[self._folder / folder for folder in manifest.pending])
+        rows = self._changes(manifest, manifest.pending)
         changed = KeySet.of(rows, self.keys)
         if len(manifest.pending) > 1:
             rows = latest(rows, self.keys, [*self.order, "_version"])
         return rows.withColumn("_key", F.struct(*self.keys)), changed
 
+    def _changes(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean").add("_version", "integer")
+        return self.spark.read.schema(schema).parquet(*[self._folder / folder for folder in folders])
+
+    def _write_pending(self, changes: DataFrame) -> str:
+        folder = f"pending/{uuid.uuid4().hex}"
+        changes.write.parquet(self._folder / folder)
+        return folder
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"settled/write=w{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / folder, partitionBy=self.day)
         return self._parts(folder)
 
     def _parts(self, write: str) -> list[str]:
-        """The folders of one write that can be replaced on their own: its days, or else the whole."""
+        """The folders of one write that hold its files: its days, or else the whole."""
         if not self.day:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{self.day}=")]
 
+    def _files(self, part: str) -> list[str]:
+        if part != _folder_of(part):
+            return [part]
+        return [f"{part}/{name}" for name in self._folder.names(part) if name.startswith("part-")]
+
+    def _bytes(self, parts: list[str]) -> int:
+        return sum(map(self._folder.size, parts))
+
     def _day_of(self, part: str) -> str:
-        return part.rpartition("=")[2] if self.day else _NO_DAY
+        return _folder_of(part).rpartition("=")[2] if self.day else _NO_DAY
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so a galloping search finds it without listing them all."""
@@ -207,7 +263,12 @@ class KeyedTable:
 
 
 def _combine(kept: DataFrame, winners: DataFrame) -> DataFrame:
-    return kept.unionByName(winners.where(~F.col(DELETED)).select(*kept.columns)).drop("_key")
+    kept = kept.drop("_key", "_file")
+    return kept.unionByName(winners.where(~F.col(DELETED)).select(*kept.columns))
+
+
+def _folder_of(part: str) -> str:
+    return part.partition("/part-")[0]
 
 
 def _manifest_name(version: int) -> str:
