@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir import schemas
+from auditweir.functions.json_text import decode
 from auditweir.operators import allowlist as changelog
 from auditweir.operators import documents, shipping
-from auditweir.operators.approval import hunt_unapproved_execs, stamp_missing
+from auditweir.operators.approval import Policy, hunt_unapproved_execs, stamp_missing
 from auditweir.operators.normalize import rejected_records
 from auditweir.plans.spread import spread
 from auditweir.sources.appends import write_whole
@@ -21,10 +22,16 @@ from auditweir.sources.topics import read_topic
 REQUESTS_PER_BULK_FILE = 8000
 
 
-def hunt(spark: SparkSession, raw_topic: str, allowlist: str, default_cluster: str | None = None) -> DataFrame:
+def hunt(
+    spark: SparkSession,
+    raw_topic: str,
+    allowlist: str,
+    default_cluster: str | None = None,
+    policy: Policy = Policy.GROUP,
+) -> DataFrame:
     """From raw records: who ran which command in a pod without approval?"""
     live = changelog.live_keys(read_topic(spark, allowlist, schemas.CHANGELOG))
-    return hunt_unapproved_execs(spread(read_topic(spark, raw_topic), schemas.POSITION), live, default_cluster)
+    return hunt_unapproved_execs(spread(read_topic(spark, raw_topic), schemas.POSITION), live, default_cluster, policy)
 
 
 def compact_allowlist(spark: SparkSession, allowlist: str, target: str) -> DataFrame:
@@ -69,14 +76,19 @@ def import_store(spark: SparkSession, source: str, store: str) -> None:
     EventStore(spark, store).import_documents(read_store(spark, source))
 
 
-def backfill_stamps(spark: SparkSession, store: str, allowlist: str) -> DataFrame:
+def backfill_stamps(spark: SparkSession, store: str, allowlist: str, policy: Policy = Policy.GROUP) -> DataFrame:
     """Stamp the stored execs that have no stamp by the allowlist of their time, and return them.
 
     A search for unapproved execs overlooks them until then. Existing stamps stay. The changelog must reach back
     to the execs: a compacted one has forgotten the grants that were later revoked or renewed.
     """
     changes = changelog.changes(read_topic(spark, allowlist, schemas.CHANGELOG))
-    return EventStore(spark, store).amend(lambda stored: stamp_missing(stored, changes))
+    return EventStore(spark, store).amend(lambda stored: stamp_missing(stored, changes, policy))
+
+
+def settle_store(spark: SparkSession, store: str) -> None:
+    """Merge the store's pending writes into its files now, so that searches are plain scans."""
+    EventStore(spark, store).table.settle()
 
 
 def export_store(spark: SparkSession, store: str, target: str) -> None:
@@ -84,6 +96,12 @@ def export_store(spark: SparkSession, store: str, target: str) -> None:
     documents.exported(spread(read_store(spark, store), ["row_id"])).select("document").write.text(target)
 
 
+def read_export(spark: SparkSession, export: str, *leaves: str) -> DataFrame:
+    """Each `document` that `export_store` wrote, with the named leaves."""
+    lines = spark.read.text(export).toDF("document")
+    return decode(lines, "document", {name: documents.ALL_FIELDS[name] for name in leaves}).drop("json_form")
+
+
 def export_bulk(spark: SparkSession, store: str, index: str, target: str) -> None:
     """Write the store as files that a search cluster's `_bulk` API takes, keyed by `row_id`."""
     requests = documents.bulk_requests(read_store(spark, store), index)

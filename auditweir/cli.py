@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,12 @@ COMMANDS: dict[str, Callable] = {
     "load": hops.load,
     "replay": hops.replay,
     "run-all": hops.run_all_hops,
+    "switch-policy": hops.switch_policy,
+    "metrics": hops.batch_metrics,
     "hunt": batch.hunt,
     "import-store": batch.import_store,
     "backfill-stamps": batch.backfill_stamps,
+    "settle-store": batch.settle_store,
     "export-store": batch.export_store,
     "export-bulk": batch.export_bulk,
     "compact-allowlist": batch.compact_allowlist,
@@ -66,6 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{_summary(job)}")
         return
     job, spark = COMMANDS[args.command], SparkSession.getActiveSession() or build_session(args.master)
+    if getattr(args, "every", None) is not None:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("auditweir").setLevel(logging.INFO)
     with temporary_steps(spark):
         _present(job(spark, **_arguments(job, args)), args)
 
@@ -100,8 +107,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--max-files", type=int, help="the most files that one batch reads")
     if "mapping" in signature.parameters:
         command.add_argument("--allowlist", help="the changelog to stamp execs against")
-        command.add_argument("--policy", choices=[policy.value for policy in Policy], default=Policy.GROUP.value)
+        command.add_argument("--as-arrived", action="store_true", help="stamp by the allowlist of each record's time")
+        command.add_argument("--field-map", help="a Parquet table of source_path and ecs_path to set further fields by")
         command.add_argument("--ingested", action="store_true", help="add event.ingested to documents")
+    if signature.parameters.keys() & {"mapping", "policy"}:
+        default = signature.parameters["policy"].default if "policy" in signature.parameters else Policy.GROUP
+        command.add_argument("--policy", type=Policy, default=default, help="what the allowlist names: group or user")
     if signature.parameters.keys() & {"mapping", "default_cluster"}:
         command.add_argument("--default-cluster", help="the cluster of events that name none")
     if "log_format" in signature.parameters:
@@ -120,7 +131,7 @@ def _arguments(job: Callable, args: argparse.Namespace) -> dict[str, object]:
     if "pace" in parameters:
         given["pace"] = Pace(None if args.every is None else timedelta(seconds=args.every), args.max_files)
     if "mapping" in parameters:
-        given["mapping"] = hops.Mapping(args.allowlist, Policy(args.policy), args.default_cluster, args.ingested)
+        given["mapping"] = hops.Mapping(**{option.name: getattr(args, option.name) for option in fields(hops.Mapping)})
     return given
 
 

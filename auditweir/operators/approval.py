@@ -13,7 +13,7 @@ from auditweir.operators.normalize import audit_events, with_default_cluster
 from auditweir.plans.joins import Lookup
 from auditweir.plans.ordered import Timeline, as_of, latest
 from auditweir.plans.scratch import materialize
-from auditweir.schemas import WRITE_ORDER
+from auditweir.schemas import POSITION, WRITE_ORDER
 
 
 class Policy(Enum):
@@ -33,7 +33,7 @@ class Policy(Enum):
         return F.array_distinct(F.array_compact(F.transform(names, lambda name: F.concat(scope, F.lit(":"), name))))
 
 
-def covering_grants(documents: DataFrame, allowlist: DataFrame, policy: Policy = Policy.GROUP) -> DataFrame:
+def covering_grants(documents: DataFrame, allowlist: DataFrame | Lookup, policy: Policy = Policy.GROUP) -> DataFrame:
     """Pair each distinct `caller` of the documents with the allowlist rows that cover it.
 
     A caller is the struct of the policy's columns. Millions of documents share one, so keys are built and
@@ -41,7 +41,8 @@ def covering_grants(documents: DataFrame, allowlist: DataFrame, policy: Policy =
     """
     callers = documents.select(*policy.columns).distinct()
     asked = callers.select(caller(policy), F.explode(policy.keys()).alias("msg_key"))
-    return Lookup.of(allowlist).join(asked, ["msg_key"], "inner")
+    measured = allowlist if isinstance(allowlist, Lookup) else Lookup.of(allowlist)
+    return measured.join(asked, ["msg_key"], "inner")
 
 
 def caller(policy: Policy = Policy.GROUP) -> Column:
@@ -50,30 +51,27 @@ def caller(policy: Policy = Policy.GROUP) -> Column:
 
 
 def stamp(
-    documents: DataFrame, live_keys: DataFrame, policy: Policy = Policy.GROUP, execs: DataFrame | None = None
+    documents: DataFrame, live_keys: DataFrame | Lookup, policy: Policy = Policy.GROUP, execs: DataFrame | None = None
 ) -> DataFrame:
     """Set `approved_exec`: true or false on every stage of an exec, refused or not, and null on other rows.
 
     No row is added or dropped and no other column changes. The execs are read twice, first to find their
-    callers; `execs` can give a cheaper way to the same execs for that first pass.
+    callers. If the documents are costly, `execs` gives a cheaper way to the same execs for that first pass, and
+    the documents are then computed only once.
     """
-    execs = documents.where(is_exec()) if execs is None else execs
-    covered = covering_grants(execs, live_keys.select("msg_key"), policy)
-    approved = Lookup.of(covered.select("caller", F.lit(True).alias("_covered")).distinct())
+    covered = covering_grants(documents.where(is_exec()) if execs is None else execs, live_keys, policy)
+    return _mark(documents, caller(policy), covered.select("caller").distinct(), costly=execs is not None)
 
-    def stamped(rows: DataFrame) -> DataFrame:
-        joined = approved.join(rows.withColumn("caller", F.when(is_exec(), caller(policy))), ["caller"])
-        verdict = F.when(is_exec(), F.col("_covered").isNotNull())
-        return joined.withColumn("approved_exec", verdict).drop("caller", "_covered")
 
-    if approved.small:
-        return stamped(documents)
-    # The join has to shuffle, so keep the other documents, by far the most, out of it.
-    others = documents.where(~is_exec().eqNullSafe(True)).withColumn("approved_exec", F.lit(None).cast("boolean"))
-    return stamped(documents.where(is_exec())).unionByName(others)
+def stamp_on_arrival(documents: DataFrame, changes: DataFrame, policy: Policy, execs: DataFrame) -> DataFrame:
+    """`stamp` the documents of topic records by the allowlist as it stood at each record's `msg_time`."""
+    approved = judge_as_of(execs, changes, "msg_time", POSITION, policy).where("status = 'approved'")
+    return _mark(documents, F.struct(*POSITION), approved.select(F.struct(*POSITION)), costly=True)
 
 
-def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[str]) -> DataFrame:
+def judge_as_of(
+    execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[str], policy: Policy = Policy.GROUP
+) -> DataFrame:
     """Judge execs by the allowlist changes timed at or before their `time`, among which the highest offset decides.
 
     Returns the `keep` columns, which must identify an exec, with `status` (approved, revoked or
@@ -81,7 +79,7 @@ def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[
     """
     # Most of a caller's groups were never granted anything, and those need no place in a timeline.
     ever_granted = Lookup.of(changes.where("is_grant").select("msg_key").distinct())
-    asking = execs.select(*keep, F.col(time).alias("_time"), F.explode(Policy.GROUP.keys()).alias("msg_key"))
+    asking = execs.select(*keep, F.col(time).alias("_time"), F.explode(policy.keys()).alias("msg_key"))
     answered = as_of(
         ever_granted.join(asking, ["msg_key"], "left_semi"),
         changes.withColumnRenamed("msg_time", "_time"),
@@ -98,25 +96,31 @@ def judge_as_of(execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[
     )
 
 
-def stamp_missing(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def stamp_missing(stored: DataFrame, changes: DataFrame, policy: Policy = Policy.GROUP) -> DataFrame:
     """The stored execs that have no stamp, each stamped by the allowlist as it stood when its request arrived.
 
     If that time is unknown the time of the stage counts, and an exec without either is not approved.
     """
-    unstamped = materialize(stored.where(is_exec() & F.col("approved_exec").isNull()))
-    timed = unstamped.withColumn("arrived_at", F.coalesce("event_start", "event_time"))
-    judged = unstamped.join(judge_as_of(timed, changes, "arrived_at", ["row_id"]), "row_id")
+    return restamp(stored.where("approved_exec IS NULL"), changes, policy, F.coalesce("event_start", "event_time"))
+
+
+def restamp(stored: DataFrame, changes: DataFrame, policy: Policy, time: Column) -> DataFrame:
+    """All stored execs, each stamped anew by the allowlist as it stood at its `time`, or false without one."""
+    execs = materialize(stored.where(is_exec()))
+    judged = execs.join(judge_as_of(execs.withColumn("_at", time), changes, "_at", ["row_id"], policy), "row_id")
     return judged.withColumn("approved_exec", F.col("status") == "approved").select(*stored.columns)
 
 
-def hunt_unapproved_execs(records: DataFrame, live_keys: DataFrame, default_cluster: str | None = None) -> DataFrame:
+def hunt_unapproved_execs(
+    records: DataFrame, live_keys: DataFrame, default_cluster: str | None = None, policy: Policy = Policy.GROUP
+) -> DataFrame:
     """From raw records: who ran which command in a pod without approval? One row per `row_id`."""
     details = ["event_time", "subresource", "resource_name", "request_uri", *Policy.GROUP.columns, *Policy.USER.columns]
     events = audit_events(records, "row_id", *details)
     # Any event can overwrite an exec with the same row_id, but only execs carry details through the shuffle.
     writes = events.select("row_id", *WRITE_ORDER, F.when(is_exec(), F.struct(*details)).alias("exec"))
     execs = latest(writes, ["row_id"], WRITE_ORDER).where("exec IS NOT NULL").select("row_id", "exec.*")
-    stamped = stamp(with_default_cluster(materialize(execs), default_cluster), live_keys)
+    stamped = stamp(with_default_cluster(materialize(execs), default_cluster), live_keys, policy)
     unapproved = stamped.where("NOT approved_exec").withColumn("exec_command", exec_command(F.col("request_uri")))
     return unapproved.select(
         "row_id",
@@ -127,3 +131,20 @@ def hunt_unapproved_execs(records: DataFrame, live_keys: DataFrame, default_clus
         F.col("resource_name").alias("pod_name"),
         command_line().alias("command"),
     )
+
+
+def _mark(documents: DataFrame, key: Column, approved_keys: DataFrame, costly: bool) -> DataFrame:
+    """Stamp each exec by whether its `key` is among the distinct approved ones."""
+    approved = Lookup.of(approved_keys.toDF("_key").withColumn("_covered", F.lit(True)))
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        joined = approved.join(rows.withColumn("_key", F.when(is_exec(), key)), ["_key"])
+        verdict = F.when(is_exec(), F.col("_covered").isNotNull())
+        return joined.withColumn("approved_exec", verdict).drop("_key", "_covered")
+
+    if approved.small:
+        return stamped(documents)
+    # The join has to shuffle, so keep the other documents, by far the most, out of it.
+    documents = materialize(documents) if costly else documents
+    others = documents.where(~is_exec().eqNullSafe(True)).withColumn("approved_exec", F.lit(None).cast("boolean"))
+    return stamped(documents.where(is_exec())).unionByName(others)

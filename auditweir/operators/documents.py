@@ -8,7 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_text import decode, nest
+from auditweir.functions.json_layout import leaf_count
+from auditweir.functions.json_text import decode, nest, overlay
 from auditweir.functions.times import format_time, parse_time
 from auditweir.plans.ordered import latest
 from auditweir.schemas import DOCUMENT_FIELDS, STAMP_FIELDS, WRITE_ORDER
@@ -18,6 +19,9 @@ ALL_FIELDS = {**DOCUMENT_FIELDS, **STAMP_FIELDS}
 # What a consumer puts around a document. None of it belongs in the store.
 TRANSPORT_KEYS = ("date", "topic", "error", "key")
 
+# The leaves that the store holds as instants, and that are written with six decimals.
+_PRECISE_TIMES = ("event_start", "event_end", "event_ingested")
+
 
 def envelopes(records: DataFrame, leaves: Sequence[str] = tuple(ALL_FIELDS)) -> DataFrame:
     """Each ECS topic record with the transport keys, and the named leaves of its document as `payload`.
@@ -84,23 +88,33 @@ def json_line(documents: DataFrame) -> Column:
 
 def to_store_rows(documents: DataFrame) -> DataFrame:
     """Turn a flat document's time texts into the instants that the store holds."""
-    instants = {name: parse_time(F.col(name)) for name in ("event_start", "event_end")}
+    instants = {name: parse_time(F.col(name)) for name in _PRECISE_TIMES if name in documents.columns}
     if "event_time" not in documents.columns:
         instants["event_time"] = document_time()
     return documents.withColumns(instants)
 
 
 def exported(rows: DataFrame) -> DataFrame:
-    """Each stored row's `row_id`, its `document` as a line of JSON, and the `leaf_count` of that document."""
-    flat = rows.withColumns(
-        {
-            "timestamp_text": format_time(F.col("event_time"), 3),
-            "event_start": format_time(F.col("event_start"), 6),
-            "event_end": format_time(F.col("event_end"), 6),
-        }
+    """Each stored row's `row_id`, its `document` as a line of JSON, and the `leaf_count` of that document.
+
+    A document that a field map made is exported as it was stored, but with its current stamp.
+    """
+    texts = {name: format_time(F.col(name), 6) for name in _PRECISE_TIMES if name in rows.columns}
+    flat = rows.withColumns({"timestamp_text": format_time(F.col("event_time"), 3), **texts})
+    if "mapped_document" not in rows.columns:
+        return flat.select("row_id", json_line(flat).alias("document"), standard_leaf_count(flat).alias("leaf_count"))
+    is_mapped = F.isnotnull("mapped_document")
+    restamped = overlay("mapped_document", [(STAMP_FIELDS["approved_exec"].path, "stamp")])
+    written = flat.withColumn("stamp", F.col("approved_exec").cast("variant")).withColumn(
+        "document", F.when(is_mapped, F.coalesce(restamped, "mapped_document")).otherwise(json_line(flat))
     )
-    leaf_count = F.col("approved_exec").isNotNull().cast("int") + len(DOCUMENT_FIELDS)
-    return flat.select("row_id", json_line(flat).alias("document"), leaf_count.alias("leaf_count"))
+    leaves = F.when(is_mapped, F.expr(leaf_count("document"))).otherwise(standard_leaf_count(flat))
+    return written.select("row_id", "document", leaves.alias("leaf_count"))
+
+
+def standard_leaf_count(documents: DataFrame) -> Column:
+    """How many leaves `json_line` writes: all that a document must have, and its stamps."""
+    return sum((F.isnotnull(name).cast("int") for name in _stamps_of(documents)), F.lit(len(DOCUMENT_FIELDS)))
 
 
 def bulk_requests(rows: DataFrame, index: str) -> DataFrame:

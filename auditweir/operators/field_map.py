@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_text import decode_members, json_type, nest
+from auditweir.functions.json_text import decode_members, json_type, nest, overlay
 from auditweir.schemas import POSITION
 
 # Each mapping becomes a column of the plan. A search index refuses more fields than this, too.
@@ -62,6 +62,23 @@ def mapped_documents(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return _members(records, mapping).withColumns(leaves).select(*POSITION, document.alias("document"))
 
 
+def with_mapped_fields(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Set in the JSON text `document` what the mapping picks from the event in `msg_value`, keeping its JSON type.
+
+    A value replaces what is there, and any non-object on the way; a missing or null one changes nothing. Mappings
+    apply in the order of their ECS paths and then their source paths. `mapped_paths` lists the paths that were set.
+    """
+    ordered = sorted((target, source) for source, target in mapping.items())
+    targets = {_column(number): target for number, (target, _) in enumerate(ordered)}
+    sources = {_column(number): tuple(source.split(".")) for number, (_, source) in enumerate(ordered)}
+    members = decode_members(records, "msg_value", sources) if mapping else records
+    members = members.withColumns({name: F.expr(f"if(is_variant_null({name}), NULL, {name})") for name in targets})
+    paths = F.array(*[F.when(F.isnotnull(name), target) for name, target in targets.items()]).cast("array<string>")
+    document = overlay("document", [(tuple(target.split(".")), name) for name, target in targets.items()])
+    mapped = members.withColumns({"document": document, "mapped_paths": F.array_join(F.array_distinct(paths), ",")})
+    return mapped.drop(*targets)
+
+
 def _members(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     paths = {_column(number): tuple(source.split(".")) for number, source in enumerate(mapping)}
     members = decode_members(records, "msg_value", {"kind": ("kind",), **paths})

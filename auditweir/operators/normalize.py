@@ -71,7 +71,12 @@ def normalize(records: DataFrame, default_cluster: str | None = None, ingested:
     `default_cluster` names the cluster of events that do not say where they come from. `ingested` adds
     `event.ingested`, the time at which the record was written to its topic.
     """
-    documents = with_default_cluster(audit_events(records, *DOCUMENT_FIELDS, "event_time"), default_cluster)
+    return map_records(records, default_cluster, ingested).where("is_event").drop("json_form", "is_event")
+
+
+def map_records(records: DataFrame, default_cluster: str | None = None, ingested: bool = False) -> DataFrame:
+    """`normalize` before it drops anything: the leaves mean something only where `is_event`."""
+    documents = with_default_cluster(decode_records(records, *DOCUMENT_FIELDS, "event_time"), default_cluster)
     return documents.withColumn("event_ingested", format_time(F.col("msg_time"), 6)) if ingested else documents
 
 

@@ -7,9 +7,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_text import is_shallow, may_hold
+from auditweir.functions.json_layout import without_member
+from auditweir.functions.json_text import may_hold
 from auditweir.functions.times import from_micros, instant, later
 from auditweir.operators.normalize import decode_records
+from auditweir.plans.key_sets import KeySet
+from auditweir.schemas import LINE_POSITION
 
 RAW_RETENTION = timedelta(days=7)
 STAMP = "@timestamp"
@@ -18,25 +21,38 @@ STAMP = "@timestamp"
 def stamp_record_time(lines: DataFrame) -> DataFrame:
     """Add `record_time`, the API server's own time, and `msg_value`, the line with that time as `@timestamp`.
 
-    The stamp is spliced into the text, so every original field stays as it was written. Lines without a
-    readable `stageTimestamp` pass unchanged.
+    The stamp is spliced into the text as its last member, in place of any earlier one, so every other field stays
+    as it was written. Lines without a readable `stageTimestamp` pass unchanged. `json_form` and `is_event` tell
+    what each line is.
     """
-    timed = decode_records(lines, "precise_time", text="line_text")
-    text, time = F.col("line_text"), F.col("precise_time")
+    timed = decode_records(lines, "precise_time", text="line_text").withColumnRenamed("precise_time", "record_time")
+    text, time = F.col("line_text"), F.col("record_time")
     seconds = (F.unix_micros(time).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
 
     # Cutting bytes rather than characters spares two passes over the text.
-    before_brace = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1)) - 1
-    opened = F.substring(text.cast("binary"), F.lit(1), before_brace).cast("string")
-    spliced = F.concat(opened, F.lit(f',"{STAMP}":'), seconds, F.lit("}"))
-
-    # A line that was stamped before is rebuilt instead, since strict consumers refuse a repeated key.
-    members = F.try_parse_json(text).try_cast("map<string,variant>")
-    stamp = seconds.cast("variant")
-    restamped = F.to_json(F.transform_values(members, lambda key, old: F.when(key == STAMP, stamp).otherwise(old)))
-    was_stamped = may_hold(text, STAMP) & F.array_contains(F.json_object_keys(text), STAMP)
-    value = F.when(time.isNull(), text).when(was_stamped & is_shallow(text), restamped).otherwise(spliced)
-    return timed.select(*lines.columns, time.alias("record_time"), value.alias("msg_value"))
+    before_brace = "octet_length(line_text) - octet_length(substring_index(line_text, '}', -1)) - 1"
+    opened = f"string(substring(binary(line_text), 1, {before_brace}))"
+    others = F.concat(F.lit("{"), F.expr(without_member(f"substr({opened}, instr(line_text, '{{') + 1)", STAMP)))
+    unstamped = F.when(may_hold(text, STAMP), others).otherwise(F.expr(opened))
+    stamped = F.concat(unstamped, F.lit(f',"{STAMP}":'), seconds, F.lit("}"))
+    return timed.withColumn("msg_value", F.when(time.isNull(), text).otherwise(stamped))
+
+
+def stamped_seconds(record_time: str) -> Column:
+    """The epoch seconds that `stamp_record_time` wrote into `msg_value`, for a record that has a time."""
+    number = F.substring_index(F.substring_index("msg_value", ":", -1), "}", 1)
+    return F.when(F.isnotnull(record_time), number.try_cast("double"))
+
+
+def once_each(lines: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """One row per line, with the number of its `copies` and whether it `is_new`.
+
+    `doubtful` is a written table of the positions that are repeated or not new, with these two columns. Only the
+    lines at those positions are shuffled.
+    """
+    positions = KeySet.of(doubtful, LINE_POSITION)
+    single = positions.outside(lines).withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
+    return single.unionByName(positions.among(lines).distinct().join(doubtful, LINE_POSITION))
 
 
 def is_retained(records: DataFrame, now: datetime | None = None, retention: timedelta = RAW_RETENTION) -> Column:

@@ -46,6 +46,12 @@ class Lookup:
         written, stats = measure(rows, bytes=json_bytes("*"), **aggregates)
         return cls(written, stats, stats["bytes"] <= broadcast_limit(rows.sparkSession))
 
+    @classmethod
+    def of_written(cls, rows: DataFrame) -> Lookup:
+        """Measure rows that are read from storage already, without writing them again."""
+        stats = rows.agg(F.count("*").alias("rows"), json_bytes("*").alias("bytes")).first().asDict()
+        return cls(rows, stats, stats["bytes"] <= broadcast_limit(rows.sparkSession))
+
     def narrowed(self, view: Callable[[DataFrame], DataFrame]) -> Lookup:
         """A filtered or renamed view, for which the measured size still holds as a bound."""
         return replace(self, rows=view(self.rows))

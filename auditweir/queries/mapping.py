@@ -10,8 +10,7 @@ from auditweir.functions.times import micros_between, parse_time
 from auditweir.operators import documents, field_map
 from auditweir.operators.normalize import audit_events, decode_records, normalize
 from auditweir.plans.scratch import scratch_path
-from auditweir.plans.spread import spread
-from auditweir.schemas import POSITION, STORE_COLUMNS, WRITE_ORDER
+from auditweir.schemas import POSITION, STAMP_FIELDS, STORE_COLUMNS, WRITE_ORDER
 from auditweir.sources.tables import Tables
 
 
@@ -91,10 +90,11 @@ def apply_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serialize_ecs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the store to a folder of nested ECS JSON lines, and return each row's line."""
-    tables = Tables(spark, data_dir)
-    batch.export_store(spark, tables.path("event_store"), scratch_path(spark, "export"))
-    return documents.exported(spread(tables.event_store, ["row_id"]))
+    """Export the store to a folder of nested ECS JSON lines, and read each row's line back."""
+    export = scratch_path(spark, "export")
+    batch.export_store(spark, Tables(spark, data_dir).path("event_store"), export)
+    lines = batch.read_export(spark, export, "row_id", *STAMP_FIELDS)
+    return lines.select("row_id", "document", documents.standard_leaf_count(lines).alias("leaf_count"))
 
 
 def dedupe_row_id(spark: SparkSession, data_dir: str) -> DataFrame:

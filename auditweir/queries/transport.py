@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir import batch, schemas
-from auditweir.operators import documents, shipping
+from auditweir.functions.ecs import is_exec
+from auditweir.functions.json_layout import leaf_count
+from auditweir.functions.times import parse_time
+from auditweir.operators import allowlist, approval, documents, shipping
 from auditweir.operators.normalize import decode_records
-from auditweir.plans.scratch import scratch_path
+from auditweir.plans.scratch import materialize, scratch_path
 from auditweir.plans.spread import spread
 from auditweir.sources.audit_log import read_audit_log
-from auditweir.sources.store import EventStore
+from auditweir.sources.store import EventStore, read_store
 from auditweir.sources.tables import Tables
 from auditweir.sources.topics import read_topic
 from auditweir.streaming import hops
+from auditweir.streaming.metrics import COUNTS
 
 
 def scan_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +56,10 @@ def drop_transport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API server's own time of each collected log line."""
-    return shipping.stamp_record_time(Tables(spark, data_dir).audit_log).select(*schemas.LINE_POSITION, "record_time")
+    """Each collected log line with the API server's own time, as an instant and as its epoch stamp."""
+    stamped = shipping.stamp_record_time(Tables(spark, data_dir).audit_log)
+    seconds = shipping.stamped_seconds("record_time").alias("epoch_seconds")
+    return stamped.select(*schemas.LINE_POSITION, "line_text", "record_time", seconds)
 
 
 def publish_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +72,12 @@ def publish_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the audit log, and read back from each published record its time stamp and its request."""
     records = spread(publish_raw(spark, data_dir), schemas.LINE_POSITION)
-    return decode_records(records, "precise_time", "event_id", "stage_timestamp_raw").selectExpr(
+    return decode_records(records, "precise_time", "event_id", "stage_timestamp_raw").select(
         *schemas.LINE_POSITION,
-        "precise_time AS record_time",
-        "if(precise_time IS NULL, NULL, from_json(msg_value, '`@timestamp` double').`@timestamp`) AS epoch_seconds",
-        "event_id AS audit_id",
-        "stage_timestamp_raw AS stage_timestamp",
+        F.col("precise_time").alias("record_time"),
+        shipping.stamped_seconds("precise_time").alias("epoch_seconds"),
+        F.col("event_id").alias("audit_id"),
+        F.col("stage_timestamp_raw").alias("stage_timestamp"),
     )
 
 
@@ -121,6 +129,66 @@ def audit_log_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_id", "event_time", "user_name", "event_action", "approved_exec")
 
 
+def ingest_time_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry `event.ingested` through both hops into a copy of the store, and read it back from the store's export."""
+    tables, work = Tables(spark, data_dir), scratch_path(spark, "ingested")
+    batch.import_store(spark, tables.path("event_store"), f"{work}/store")
+    _transform_and_load(tables, work, hops.Mapping(ingested=True))
+    batch.export_store(spark, f"{work}/store", f"{work}/export")
+    return batch.read_export(spark, f"{work}/export", "row_id", "timestamp_text", "user_name", "event_ingested").select(
+        "row_id",
+        documents.document_time().alias("event_time"),
+        "user_name",
+        parse_time(F.col("event_ingested")).alias("event_ingested"),
+        F.isnotnull("event_ingested").alias("has_ingested"),
+    )
+
+
+def rebuild_store_by_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new store from the raw topic under the field map, and return its whole documents."""
+    tables, work = Tables(spark, data_dir), scratch_path(spark, "mapped")
+    _transform_and_load(tables, work, hops.Mapping(field_map=tables.path("field_map")))
+    leaves = f"{leaf_count('mapped_document')} AS leaf_count"
+    stored = EventStore(spark, f"{work}/store").read()
+    return stored.selectExpr("row_id", "mapped_document AS document", leaves, "mapped_paths")
+
+
+def switch_approval_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a copy of the store to the user-keyed allowlist, and show each exec's approval then and now."""
+    tables, work, policy = Tables(spark, data_dir), scratch_path(spark, "switch"), approval.Policy.USER
+    batch.import_store(spark, tables.path("event_store"), f"{work}/store")
+    sources = tables.path("raw_topic"), tables.path("user_allowlist_topic")
+    hops.switch_policy(spark, *sources, f"{work}/store", f"{work}/progress", policy=policy)
+    stored = EventStore(spark, f"{work}/store").read().where(is_exec())
+    timed = stored.withColumn("judged_at", F.expr("if(load_no = 0, event_start, msg_time)"))
+    shown = [*policy.columns, "judged_at"]
+    execs = materialize(_with_origin(timed, tables.event_store, [*shown, "subresource", "approved_exec"]))
+    changes, live = allowlist.changes(tables.user_allowlist_topic), allowlist.live_keys(tables.user_allowlist_topic)
+    reasons = approval.judge_as_of(execs, changes, "judged_at", ["row_id"], policy)
+    now = approval.stamp(execs.withColumnRenamed("approved_exec", "stored"), live, policy).join(reasons, "row_id")
+    stamps = "stored AS approved_exec", "approved_exec AS approved_now"
+    return now.selectExpr("row_id", "origin", *shown, "status", *stamps)
+
+
+def monitor_running_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each hop on its own table, and total the metrics that it wrote beside the rows that its target holds."""
+    tables, work = Tables(spark, data_dir), scratch_path(spark, "monitor")
+
+    def totals(hop: Callable, source: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        target, progress = f"{work}/{source}-target", f"{work}/{source}-progress"
+        report = hop(spark, tables.path(source), target, progress)
+        counts = [F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS]
+        rows = read(spark, target).agg(F.count("*")).scalar() if report.batches else F.lit(0).cast("bigint")
+        summed = hops.batch_metrics(spark, progress).agg(*counts)
+        return summed.select(F.lit(report.hop).alias("hop"), *COUNTS, rows.alias("target_rows"))
+
+    return (
+        totals(hops.ship, "audit_log", read_topic)
+        .unionByName(totals(hops.transform, "raw_topic", read_topic))
+        .unionByName(totals(hops.load, "ecs_topic", read_store))
+    )
+
+
 def expire_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the last seven days of the raw topic as a new one, and report per partition what went and what stays."""
     return batch.expire(spark, Tables(spark, data_dir).path("raw_topic"), scratch_path(spark, "raw"))
@@ -132,6 +200,11 @@ def _transformed(spark: SparkSession, data_dir: str, mapping: hops.Mapping) -> D
     return read_topic(spark, f"{work}/ecs")
 
 
+def _transform_and_load(tables: Tables, work: str, mapping: hops.Mapping) -> None:
+    hops.transform(tables.spark, tables.path("raw_topic"), f"{work}/ecs", f"{work}/transform", mapping=mapping)
+    hops.load(tables.spark, f"{work}/ecs", f"{work}/store", f"{work}/load")
+
+
 def _documents_of(records: DataFrame, *leaves: str) -> DataFrame:
     return documents.topic_documents(spread(records, schemas.POSITION), *leaves)
 

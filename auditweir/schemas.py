@@ -87,6 +87,9 @@ TOPIC = "msg_offset bigint, msg_partition int, msg_time timestamp, topic string,
 # A topic whose records also name the log line that they came from.
 TRACED_TOPIC = f"{TOPIC}, log_file string, line_no bigint"
 
+# The ECS topic. A field map can change any leaf, so a mapped record names its `row_id` itself, as `document_id`.
+DOCUMENT_TOPIC = f"{TRACED_TOPIC}, document_id string, mapped_paths string"
+
 EVENT_STORE = """
     row_id string, event_time timestamp, event_id string, event_start timestamp, event_end timestamp,
     event_type array<string>, event_kind string, event_action string, outcome string, event_dataset string,
@@ -98,6 +101,9 @@ EVENT_STORE = """
 """
 STORE_COLUMNS = [declaration.split()[0] for declaration in EVENT_STORE.split(",")]
 
+# What a store gains when it is loaded: `event.ingested`, and a field map's whole document with the paths that it set.
+STORE_EXTRAS = ["event_ingested", "mapped_document", "mapped_paths"]
+
 HOP_SAMPLES = "shipper string, hop string, metric string, scraped_at timestamp, reading bigint"
 EXEC_REVIEWS = "review_id bigint, event_id string, reviewed_at timestamp, verdict string"
 FIELD_MAP = "source_path string, ecs_path string"

@@ -1,40 +1,69 @@
 """API server audit logs as numbered lines: `log_file`, `line_no`, `line_text`.
 
 The source is either a Parquet table of collected lines or a folder of rotated text files. Spark reads each
-file once, so the folder must hold only closed files. Line numbers need the whole file in one task, which
-rotation keeps small (`--audit-log-maxsize`).
+file once, so the folder must hold only closed files. They may be of any size: each split is read by its own task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from auditweir import schemas
+from auditweir.plans.joins import Lookup
+from auditweir.plans.scratch import materialize
 
 FORMATS = ("parquet", "text")
 
 
 def read_audit_log(spark: SparkSession, location: str, log_format: str = "parquet") -> DataFrame:
     """All lines collected so far, repeats included."""
-    return _load(spark.read, location, log_format)
+    lines = _load(spark.read, location, log_format)
+    return number_lines(lines)[0] if log_format == "text" else lines
 
 
 def stream_audit_log(spark: SparkSession, location: str, log_format: str = "parquet", **options: object) -> DataFrame:
-    """The lines as a stream of the files that arrive."""
+    """The lines as a stream of the files that arrive. A batch of text has yet to pass through `number_lines`."""
     return _load(spark.readStream.options(**options), location, log_format)
 
 
+def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines of a scan of text files, and each `log_file` with the `file_size` at which it was read.
+
+    A task numbers its lines consecutively, and each split's count then tells where the next begins. The lines are
+    written down in between, since a second scan might cut the files differently.
+    """
+    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
+    split = ["log_file", "file_size", "split"]
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    so_far = F.sum("lines").over(Window.partitionBy("log_file").orderBy("split"))
+    shifts = Lookup.of(splits.select(*split, (so_far - F.col("last")).alias("shift")))
+    shifted = shifts.join(lines, split, "inner")
+    files = shifts.rows.select("log_file", "file_size").distinct()
+    return shifted.selectExpr("log_file", "serial + shift AS line_no", "line_text"), files
+
+
+def require_unchanged(files: DataFrame, location: str) -> None:
+    """Fail if a `log_file` is still there but no longer has the `file_size` at which it was read."""
+    listed = files.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    sizes = files.join(listed.selectExpr("_metadata.file_path AS log_file", "length"), "log_file")
+    if changed := sizes.where("length != file_size").first():
+        raise RuntimeError(
+            f"{changed['log_file']} has changed since it was shipped, and its new lines would be lost. Ship only "
+            "closed files, and give this one a new name once it is closed."
+        )
+
+
 def _load(reader: DataFrameReader | DataStreamReader, location: str, log_format: str) -> DataFrame:
     if log_format not in FORMATS:
         raise ValueError(f"log_format must be one of {FORMATS}, got {log_format!r}")
     reader = reader.option("recursiveFileLookup", "true")
     if log_format == "parquet":
         return reader.schema(schemas.AUDIT_LOG).parquet(location)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        reader.text(location, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("log_file"), F.posexplode(lines).alias("index", "line_text"))
-        .select("log_file", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
+    return reader.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("log_file"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )

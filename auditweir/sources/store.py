@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir import schemas
@@ -24,34 +24,49 @@ _SOURCE_ORDER = {
     "msg_offset": "bigint",
 }
 
+# In the name of a replay's stream, this stands before its horizon.
+_UNTIL = "-until-"
+
 
 class EventStore:
     """Writing a `row_id` again overwrites it, so retries and replays never count an event twice.
 
     A load is everything that one stream writes, across its restarts. Within a load the document that is
     latest in its source wins, whichever batch brings it. A load that began later outranks one that began
-    earlier, so documents from an old mapping that are still in flight cannot undo a replay.
+    earlier. A replay does so only up to its horizon, the time of the newest record that it covers: documents from
+    an old mapping that are still in flight cannot undo it, and those written since overwrite it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["row_id"], order=["load_no", *_SOURCE_ORDER], day="event_day")
+        self.table = KeyedTable(spark, path, ["row_id"], ["precedence", "load_no", *_SOURCE_ORDER], day="event_day")
 
     def read(self) -> DataFrame:
-        """The documents, their `event_day`, and `load_no`, which is 0 for imported ones."""
-        return self.table.read().select(*schemas.STORE_COLUMNS, "event_day", "load_no")
+        """The documents, their `event_day`, their `load_no` (0 if imported) and their record's `msg_time`."""
+        rows = self.table.read()
+        return rows.select(*_document_columns(rows), "event_day", "load_no", "msg_time")
 
     def import_documents(self, documents: DataFrame) -> None:
         """Start a new store from existing documents that are unique on `row_id`."""
         if self.table.exists():
             raise FileExistsError("documents can only be imported into a new store")
-        self.table.overwrite(spread(_in_load(_with_source_order(documents), 0), ["event_day"]))
+        imported = _with_source_order(documents.select(*_document_columns(documents)))
+        self.table.overwrite(spread(_in_load(imported, 0, []), ["event_day"]))
+
+    def upsert(self, documents: DataFrame, batch: BatchId, horizon: int | None = None, **tallies: Column) -> dict:
+        """Write one batch of a load, in which documents may repeat. A replay gives its `horizon` in epoch microseconds.
 
-    def upsert(self, documents: DataFrame, batch: BatchId) -> int:
-        """Write one batch of a load, in which documents may repeat. Returns the number of distinct ones."""
-        load_no = [*self.table.streams(), batch.stream].index(batch.stream) + 1
-        winners, written = latest(_with_source_order(documents), ["row_id"], list(_SOURCE_ORDER)), Observation()
-        self.table.upsert(_in_load(winners, load_no).observe(written, F.count("*").alias("rows")), batch)
-        return written.get["rows"]
+        Rows without a `row_id` are not stored. Returns the number of `rows` stored, and each tally's sum over all rows.
+        These are taken where the rows are written, so a task that runs again is not counted twice.
+        """
+        batch = batch if horizon is None else BatchId(f"{batch.stream}{_UNTIL}{horizon}", batch.number)
+        streams = self.table.streams()
+        load_no = [*streams, batch.stream].index(batch.stream) + 1
+        ordered = _with_source_order(documents, *[tally.alias(f"_{name}") for name, tally in tallies.items()])
+        winners = latest(ordered, ["row_id"], list(_SOURCE_ORDER), *[F.sum(f"_{name}").alias(name) for name in tallies])
+        sums, written = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies], Observation()
+        winners = winners.observe(written, F.count("row_id").alias("rows"), *sums).where("row_id IS NOT NULL")
+        self.table.upsert(_in_load(_with_source_order(winners), load_no, streams[load_no:]), batch)
+        return written.get
 
     def amend(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store and return the documents that `change` picks and alters.
@@ -61,7 +76,6 @@ class EventStore:
         amended, found = measure(change(self.table.read()))
         if found["rows"]:
             self.table.upsert(amended)
-        self.table.settle()
         return amended.select(*schemas.STORE_COLUMNS)
 
 
@@ -71,11 +85,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return store.read() if store.table.exists() else spark.read.schema(schemas.EVENT_STORE).parquet(path)
 
 
-def _with_source_order(documents: DataFrame) -> DataFrame:
-    known = documents.columns
-    order = [name if name in known else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _SOURCE_ORDER.items()]
-    return documents.selectExpr(*schemas.STORE_COLUMNS, *order)
+def _document_columns(documents: DataFrame) -> list[str]:
+    return [*schemas.STORE_COLUMNS, *[name for name in schemas.STORE_EXTRAS if name in documents.columns]]
 
 
-def _in_load(documents: DataFrame, load_no: int) -> DataFrame:
-    return documents.withColumns({"load_no": F.lit(load_no), "event_day": utc_day(F.col("event_time"))})
+def _with_source_order(documents: DataFrame, *also: Column) -> DataFrame:
+    known = documents.columns
+    order = [name if name in known else F.lit(None).cast(kind).alias(name) for name, kind in _SOURCE_ORDER.items()]
+    return documents.select(*_document_columns(documents), *order, *also)
+
+
+def _in_load(documents: DataFrame, load_no: int, later_streams: Sequence[str]) -> DataFrame:
+    """Rank documents with their load, or else just after the last of the later replays that they are newer than."""
+    precedence = F.lit(2 * load_no)
+    for number, stream in enumerate(later_streams, load_no + 1):
+        if horizon := stream.partition(_UNTIL)[2]:
+            precedence = F.when(F.unix_micros("msg_time") > int(horizon), 2 * number + 1).otherwise(precedence)
+    day = utc_day(F.col("event_time"))
+    return documents.withColumns({"precedence": precedence, "load_no": F.lit(load_no), "event_day": day})

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from auditweir import schemas
-from auditweir.sources.appends import append_once
+from auditweir.sources.appends import append_once, has_append
 
 KAFKA_SCHEME = "kafka://"
 
@@ -52,6 +52,11 @@ def append_topic(records: DataFrame, location: str, label: object) -> int:
     return written.get["rows"]
 
 
+def has_appended(spark: SparkSession, location: str, label: object) -> bool:
+    """Whether `append_topic` would skip this label. Kafka keeps no labels."""
+    return not location.startswith(KAFKA_SCHEME) and has_append(spark, location, label)
+
+
 def topic_name(location: str) -> str:
     """The last part of a location, which names the topic."""
     return location.rstrip("/").rsplit("/", 1)[-1]

@@ -13,6 +13,7 @@ from auditweir.operators.allowlist import changes
 from auditweir.operators.approval import Policy, judge_as_of
 from auditweir.operators.documents import topic_documents
 from auditweir.operators.normalize import exec_events
+from auditweir.plans.joins import Lookup
 from auditweir.plans.scratch import measure
 from auditweir.sources.appends import append_once, has_append
 from auditweir.sources.keyed_table import BatchId, KeyedTable
@@ -35,7 +36,13 @@ def track_allowlist(spark: SparkSession, allowlist: str, target: str, progress:
 
 
 def stamp_as_arrived(
-    spark: SparkSession, raw_topic: str, allowlist: str, target: str, progress: str, pace: Pace = BACKLOG
+    spark: SparkSession,
+    raw_topic: str,
+    allowlist: str,
+    target: str,
+    progress: str,
+    pace: Pace = BACKLOG,
+    policy: Policy = Policy.GROUP,
 ) -> DataFrame:
     """Keep a table of execs, each judged by the allowlist changes written before it. Returns the table.
 
@@ -44,8 +51,8 @@ def stamp_as_arrived(
     """
     table = KeyedTable(spark, target, schemas.POSITION)
     history = f"{progress}/changes"
-    execs = exec_events(follow(spark, raw_topic, pace), "user_name", *Policy.GROUP.columns)
-    execs = execs.select(*schemas.WRITE_ORDER, "user_name", *Policy.GROUP.columns)
+    caller = dict.fromkeys(["user_name", *policy.columns])
+    execs = exec_events(follow(spark, raw_topic, pace), *caller).select(*schemas.WRITE_ORDER, *caller)
     updates = changes(follow(spark, allowlist, pace, schemas.CHANGELOG))
     updates = updates.select("msg_offset", "msg_time", "msg_key", "is_grant")
     is_change = F.col("is_grant").isNotNull()
@@ -53,13 +60,13 @@ def stamp_as_arrived(
     def write(rows: DataFrame, batch: BatchId) -> None:
         if table.has_applied(batch):
             return
-        rows, found = measure(rows, changed_since=F.min(F.when(is_change, F.unix_micros("msg_time"))))
+        rows, found = measure(rows, changes=F.count_if(is_change))
         due = rows.where(~is_change).select(*execs.columns, F.lit(None).cast("boolean").alias("approved_exec"))
-        if found["changed_since"] is not None or not table.exists():
+        if found["changes"] or not table.exists():
             append_once(rows.where(is_change).select(*updates.columns).hint("rebalance"), history, batch)
-        if found["changed_since"] is not None and table.exists():
-            due = due.unionByName(table.read().where(F.col("msg_time") >= from_micros(found["changed_since"])))
-        judged = judge_as_of(due, spark.read.schema(updates.schema).parquet(history), "msg_time", due.columns)
+        if found["changes"] and table.exists():
+            due = due.unionByName(affected_execs(table.read(), rows.where(is_change), policy))
+        judged = judge_as_of(due, spark.read.schema(updates.schema).parquet(history), "msg_time", due.columns, policy)
         verdict = F.col("status") == "approved"
         changed = judged.where(~verdict.eqNullSafe(F.col("approved_exec")))
         table.upsert(changed.select(*execs.columns, verdict.alias("approved_exec")), batch)
@@ -68,6 +75,15 @@ def stamp_as_arrived(
     return table.read()
 
 
+def affected_execs(execs: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:
+    """The execs that one of the allowlist updates precedes and has a key of."""
+    since = F.min(F.unix_micros("msg_time")).alias("since")
+    keys = Lookup.of(updates.groupBy("msg_key").agg(since), earliest=F.min("since"))
+    recent = execs.where(F.col("msg_time") >= from_micros(keys.stats["earliest"]))
+    matched = keys.join(recent.withColumn("msg_key", F.explode(policy.keys())), ["msg_key"], "inner")
+    return matched.where("unix_micros(msg_time) >= since").select(*execs.columns).distinct()
+
+
 def alert_unapproved_execs(
     spark: SparkSession, ecs_topic: str, target: str, progress: str, pace: Pace = BACKLOG
 ) -> DataFrame:

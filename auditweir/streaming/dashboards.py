@@ -45,6 +45,9 @@ def count_daily(
 
     The first run summarises the store and notes under which group each `row_id` was counted. From then on a
     document that overwrites another takes that one's count back, and the store is not read again.
+
+    Each batch scans the keys of those notes once, without shuffling them. A key is scanned some hundreds of times
+    faster than a document is parsed, so pace the job for batches of at least a few thousandths of the store.
     """
     summary = KeyedTable(spark, target, ["event_day", "cluster_name", "event_action"])
     counted = KeyedTable(spark, f"{progress}/counted", ["row_id"], day="event_day")

@@ -1,69 +1,39 @@
 """The three hops of an audit event: audit log -> raw topic -> ECS topic -> event store.
 
-Each hop saves its own position under `progress` and can be stopped and started again at any time.
+Each hop saves its own position and metrics under `progress` and can be stopped and started again at any time.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditweir import schemas
-from auditweir.operators.allowlist import live_keys
-from auditweir.operators.approval import Policy, stamp
-from auditweir.operators.documents import json_line, to_store_rows, topic_documents
-from auditweir.operators.normalize import exec_events, normalize, with_default_cluster
-from auditweir.operators.shipping import stamp_record_time
-from auditweir.plans.joins import Lookup
-from auditweir.plans.scratch import materialize, scratch_path
+from auditweir.files import Folder
+from auditweir.functions.json_text import OBJECT
+from auditweir.operators.allowlist import changes
+from auditweir.operators.approval import Policy, restamp
+from auditweir.operators.documents import drop_transport_keys, envelopes, lift_payload, to_store_rows
+from auditweir.operators.shipping import once_each, stamp_record_time
+from auditweir.plans.scratch import materialize, scratch_path, temporary_steps
 from auditweir.plans.spread import spread
-from auditweir.sources.audit_log import stream_audit_log
+from auditweir.sources.audit_log import number_lines, require_unchanged, stream_audit_log
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore
-from auditweir.sources.topics import append_topic, read_topic, topic_name
-from auditweir.streaming.runner import BACKLOG, Pace, follow, run
+from auditweir.sources.topics import append_topic, has_appended, read_topic, topic_name
+from auditweir.streaming.mapping import Mapper, Mapping
+from auditweir.streaming.metrics import HopReport, MetricsTable, tallies
+from auditweir.streaming.runner import BACKLOG, Pace, consume, follow, run
 
 _LOG = logging.getLogger(__name__)
 
 # A task of Spark numbers its rows with 33 bits. Each batch gets a range of offsets that wide.
 _OFFSETS_PER_BATCH = 2**33
 
-
-@dataclass
-class HopReport:
-    """What one run of a hop did."""
-
-    hop: str
-    batches: int = 0
-    records_read: int = 0
-    records_written: int = 0
-
-
-@dataclass(frozen=True)
-class Mapping:
-    """How raw records become documents. With the location of an `allowlist` changelog, execs are stamped."""
-
-    allowlist: str | None = None
-    policy: Policy = Policy.GROUP
-    default_cluster: str | None = None
-    ingested: bool = False
-
-    def apply(self, records: DataFrame) -> DataFrame:
-        """The flat documents for one batch of raw records."""
-        documents = normalize(records, self.default_cluster, self.ingested)
-        if self.allowlist is None:
-            return documents
-        # The changelog is folded anew for each batch. A stream-static join would keep the file list that it
-        # started with, and a revoked grant would go on approving.
-        live = live_keys(read_topic(records.sparkSession, self.allowlist, schemas.CHANGELOG))
-        execs = with_default_cluster(exec_events(records, *self.policy.columns), self.default_cluster)
-        return stamp(documents, live, self.policy, execs)
-
-
 UNSTAMPED = Mapping()
 
 
@@ -78,25 +48,28 @@ def ship(
     """Append every log line to the raw topic once, unfiltered, with the API server's own time as `@timestamp`.
 
     Lines can be collected twice, in any order. The job remembers one bit per shipped line, where a streaming
-    `dropDuplicates` would keep a state row for each.
+    `dropDuplicates` would keep a state row for each. It fails if a text file has changed since it was shipped.
     """
     shipped = KeyedTable(spark, f"{progress}/shipped_lines", ["log_file", "word"])
-
-    def publish(batch_lines: DataFrame, batch: BatchId) -> int:
-        lines = batch_lines.selectExpr("*", "line_no >> 6 AS word", "1L << (line_no & 63) AS bit")
-        marks = lines.groupBy(*shipped.keys).agg(F.bit_or("bit").alias("bits"))
-        if shipped.exists():
-            marks = materialize(marks)
-            earlier = shipped.read(only=marks).withColumnRenamed("bits", "earlier")
-            known = Lookup.of(marks.join(earlier, shipped.keys, "left").fillna({"earlier": 0}))
-            lines = known.join(lines, shipped.keys).where("bit & earlier = 0")
-            marks = known.rows.selectExpr(*shipped.keys, "bits | earlier AS bits")
-        records = _raw_records(lines.select(*batch_lines.columns).distinct(), topic_name(raw_topic), batch)
+    files = KeyedTable(spark, f"{progress}/shipped_files", ["log_file"])
+
+    def check_files() -> None:
+        if files.exists():
+            require_unchanged(files.read(), audit_log)
+
+    def publish(lines: DataFrame, batch: BatchId) -> dict[str, int]:
+        if log_format == "text":
+            check_files()
+            lines, sizes = number_lines(lines)
+            files.upsert(sizes)
+        doubtful, marks = _sort_out(lines, shipped)
+        records = _raw_records(once_each(lines, doubtful), batch)
         # The lines go first: if the job stops in between, the repeated batch finds its append already there.
-        written = append_topic(records, raw_topic, batch)
+        counts = _publish(records, F.col("is_new"), tallies(F.lit(True), F.col("copies")), raw_topic, batch)
         shipped.upsert(marks)
-        return written
+        return counts
 
+    check_files()
     stream = stream_audit_log(spark, audit_log, log_format, **pace.source_options)
     return _run_hop("ship", stream, progress, pace, publish)
 
@@ -113,17 +86,10 @@ def transform(
 
     A document keeps the position and time of its raw record, so the order of writes survives the hop.
     """
+    mapper, is_event = Mapper(spark, mapping), F.col("is_event")
 
-    def publish(records: DataFrame, batch: BatchId) -> int:
-        documents = mapping.apply(spread(records, schemas.POSITION))
-        published = documents.withColumns(
-            {
-                "topic": F.lit(topic_name(ecs_topic)),
-                "msg_key": F.lit(None).cast("string"),
-                "msg_value": json_line(documents),
-            }
-        )
-        return append_topic(published.select(*records.columns), ecs_topic, batch)
+    def publish(records: DataFrame, batch: BatchId) -> dict[str, int]:
+        return _publish(mapper.texts(spread(records, schemas.POSITION)), is_event, tallies(is_event), ecs_topic, batch)
 
     stream = follow(spark, raw_topic, pace, schemas.TRACED_TOPIC)
     return _run_hop("transform", stream, progress, pace, publish)
@@ -133,9 +99,10 @@ def load(spark: SparkSession, ecs_topic: str, store: str, progress: str, pace: P
     """Upsert the documents of the ECS topic into the event store by `row_id`."""
 
     def documents(records: DataFrame) -> DataFrame:
-        return topic_documents(records, *schemas.DOCUMENT_FIELDS, "approved_exec")
+        forms = {"json_form": F.coalesce("error", F.lit(OBJECT)), "is_event": F.isnotnull("row_id")}
+        return drop_transport_keys(_unpacked(records).withColumns(forms))
 
-    return _into_store("load", spark, ecs_topic, store, progress, pace, documents)
+    return _into_store("load", follow(spark, ecs_topic, pace, schemas.DOCUMENT_TOPIC), store, progress, pace, documents)
 
 
 def replay(
@@ -144,14 +111,36 @@ def replay(
     """After a mapping change, transform every retained raw event again and overwrite its stored document.
 
     Each call starts from the earliest offset, so an interrupted replay is simply run again. Documents whose
-    raw events have expired stay as they are. Without an allowlist, replayed execs lose their stamp.
+    raw events have expired stay as they are. Without an allowlist, replayed execs lose their stamp. A load that
+    resumes afterwards overwrites a replayed document only with one that is newer than all replayed records.
     """
+    (horizon,) = read_topic(spark, raw_topic).agg(F.unix_micros(F.max("msg_time"))).first()
+    stream, progress = follow(spark, raw_topic, pace, schemas.TRACED_TOPIC), scratch_path(spark, "replay")
+    return _into_store("replay", stream, store, progress, pace, _mapped(spark, mapping), horizon)
 
-    def documents(records: DataFrame) -> DataFrame:
-        mapped = mapping.apply(records)
-        return mapped if mapping.allowlist else mapped.withColumn("approved_exec", F.lit(None).cast("boolean"))
 
-    return _into_store("replay", spark, raw_topic, store, scratch_path(spark, "replay"), pace, documents)
+def switch_policy(
+    spark: SparkSession,
+    raw_topic: str,
+    allowlist: str,
+    store: str,
+    progress: str,
+    pace: Pace = BACKLOG,
+    policy: Policy = Policy.USER,
+    default_cluster: str | None = None,
+) -> HopReport:
+    """Move a store to another allowlist: restamp its execs as of their requests, then feed it under that policy.
+
+    The stored execs are restamped on the first run only. Arriving ones are judged as of their record's time.
+    """
+    target, notes = EventStore(spark, store), Folder(spark, progress)
+    if not notes.exists("restamped"):
+        history = changes(read_topic(spark, allowlist, schemas.CHANGELOG))
+        with temporary_steps(spark):
+            target.amend(lambda stored: restamp(stored, history, policy, F.col("event_start")))
+        notes.create_text("restamped", policy.value)
+    documents = _mapped(spark, Mapping(allowlist, policy, default_cluster, as_arrived=True))
+    return _into_store("switch", follow(spark, raw_topic, pace, schemas.TRACED_TOPIC), store, progress, pace, documents)
 
 
 def run_all_hops(
@@ -175,49 +164,96 @@ def run_all_hops(
     ]
 
 
-def _raw_records(lines: DataFrame, topic: str, batch: BatchId) -> DataFrame:
-    """Lines as keyless records. Each task is a partition, in which offsets grow from batch to batch."""
+def batch_metrics(spark: SparkSession, progress: str) -> DataFrame:
+    """Show what each finished batch of a hop read, rejected and wrote. The hop may be running."""
+    return MetricsTable(spark, progress).read()
+
+
+def _sort_out(lines: DataFrame, shipped: KeyedTable) -> tuple[DataFrame, DataFrame]:
+    """From a batch's positions alone: those that repeat or were shipped before, and the bits to store afterwards."""
+    counted = lines.groupBy(*schemas.LINE_POSITION).agg(F.count("*").alias("copies"))
+    positions = materialize(counted.selectExpr("*", "line_no >> 6 AS word", "1L << (line_no & 63) AS bit"))
+    if shipped.exists():
+        positions = materialize(positions.join(shipped.read(only=positions), shipped.keys, "left").fillna({"bits": 0}))
+    else:
+        positions = positions.withColumn("bits", F.lit(0))
+    judged = positions.selectExpr(*schemas.LINE_POSITION, "copies", "bit & bits = 0 AS is_new")
+    marks = positions.groupBy(*shipped.keys).agg(F.expr("bit_or(bit | bits) AS bits"))
+    return judged.where("copies > 1 OR NOT is_new"), marks
+
+
+def _raw_records(lines: DataFrame, batch: BatchId) -> DataFrame:
+    """Lines as records. Each task is a partition, in which offsets grow from batch to batch."""
     offset = batch.number * _OFFSETS_PER_BATCH + F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
-    return stamp_record_time(lines).select(
-        offset.alias("msg_offset"),
-        F.spark_partition_id().alias("msg_partition"),
-        F.current_timestamp().alias("msg_time"),
-        F.lit(topic).alias("topic"),
-        F.lit(None).cast("string").alias("msg_key"),
-        "msg_value",
-        *schemas.LINE_POSITION,
+    return stamp_record_time(lines).withColumns(
+        {"msg_offset": offset, "msg_partition": F.spark_partition_id(), "msg_time": F.current_timestamp()}
     )
 
 
+def _publish(records: DataFrame, wanted: Column, counts: dict[str, Column], topic: str, batch: BatchId) -> dict:
+    """Append the wanted records without keys. Returns how many `rows` that added, and the counts over all records."""
+    seen = Observation()
+    sums = [F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()]
+    addressed = records.withColumns({"topic": F.lit(topic_name(topic)), "msg_key": F.lit(None).cast("string")})
+    columns = [name for name in StructType.fromDDL(schemas.DOCUMENT_TOPIC).names if name in addressed.columns]
+    published = addressed.observe(seen, *sums).where(wanted).select(*columns)
+    if has_appended(records.sparkSession, topic, batch):
+        consume(published)
+    return {"rows": append_topic(published, topic, batch), **seen.get}
+
+
+def _unpacked(records: DataFrame) -> DataFrame:
+    """ECS topic records with the leaves of their documents. One that a field map made is also kept whole."""
+    whole = F.when(F.isnotnull("document_id"), F.col("msg_value"))
+    lifted = lift_payload(envelopes(records))
+    return lifted.withColumns({"row_id": F.coalesce("document_id", "row_id"), "mapped_document": whole})
+
+
+def _mapped(spark: SparkSession, mapping: Mapping) -> Callable[[DataFrame], DataFrame]:
+    """From raw records straight to what `transform` and `load` would make of them."""
+    mapper = Mapper(spark, mapping)
+
+    def documents(records: DataFrame) -> DataFrame:
+        if mapping.field_map:
+            texts = mapper.texts(records).withColumnRenamed("json_form", "raw_form")
+            return _unpacked(texts).withColumnRenamed("raw_form", "json_form")
+        mapped = mapper.leaves(records)
+        return mapped if mapping.allowlist else mapped.withColumn("approved_exec", F.lit(None).cast("boolean"))
+
+    return documents
+
+
 def _into_store(
     hop: str,
-    spark: SparkSession,
-    topic: str,
+    stream: DataFrame,
     store: str,
     progress: str,
     pace: Pace,
     documents: Callable[[DataFrame], DataFrame],
+    horizon: int | None = None,
 ) -> HopReport:
-    target = EventStore(spark, store)
+    target, is_event = EventStore(stream.sparkSession, store), F.col("is_event")
 
-    def upsert(records: DataFrame, batch: BatchId) -> int:
-        return target.upsert(to_store_rows(documents(spread(records, schemas.POSITION))), batch)
+    def upsert(records: DataFrame, batch: BatchId) -> dict[str, int]:
+        rows = to_store_rows(documents(spread(records, schemas.POSITION)))
+        keyed = rows.withColumn("row_id", F.when(is_event, F.col("row_id")))
+        return target.upsert(keyed, batch, horizon, **tallies(is_event))
 
-    report = _run_hop(hop, follow(spark, topic, pace, schemas.TRACED_TOPIC), progress, pace, upsert)
-    target.table.settle()
-    return report
+    return _run_hop(hop, stream, progress, pace, upsert)
 
 
 def _run_hop(
-    hop: str, stream: DataFrame, progress: str, pace: Pace, write: Callable[[DataFrame, BatchId], int]
+    hop: str, stream: DataFrame, progress: str, pace: Pace, write: Callable[[DataFrame, BatchId], dict[str, int]]
 ) -> HopReport:
-    report = HopReport(hop)
+    report, metrics = HopReport(hop), MetricsTable(stream.sparkSession, progress)
 
     def write_and_count(rows: DataFrame, batch: BatchId) -> None:
-        report.records_written += write(rows, batch)
-        report.records_read += rows.count()
-        report.batches += 1
-        _LOG.info("%s", report)
+        # The metrics go last, so a batch that has them is done.
+        if not metrics.has(batch):
+            counts = write(rows, batch)
+            metrics.record(hop, batch, counts)
+            report.add(counts)
+            _LOG.info("%s", report)
 
     run(stream, f"{progress}/position", pace, write_and_count)
     return report

@@ -13,7 +13,7 @@ from auditweir.functions.times import MINUTE, floor_time, from_micros, micros, m
 from auditweir.operators.documents import document_time, topic_documents
 from auditweir.operators.normalize import audit_events
 from auditweir.plans.joins import Lookup
-from auditweir.plans.scratch import materialize, measure
+from auditweir.plans.scratch import materialize
 from auditweir.schemas import WRITE_ORDER
 from auditweir.sources.keyed_table import DELETED, BatchId, KeyedTable
 from auditweir.sources.store import read_store
@@ -35,8 +35,12 @@ def watch_denied_bursts(
     window: str = "10 minutes",
     slide: str = "5 minutes",
 ) -> DataFrame:
-    """Addresses with many refused requests within a sliding window: someone is probing."""
+    """Addresses with many refused requests within a sliding window: someone is probing.
+
+    The target holds only these alerts. The counts of all other windows are kept with the job's progress.
+    """
     table = KeyedTable(spark, target, ["source_ip", "window_start"])
+    windows = KeyedTable(spark, f"{progress}/windows", table.keys)
     records = follow(spark, raw_topic, pace)
     # JSON cannot escape the digits of a number, so records without them need no parsing.
     candidates = records.where(F.greatest(*[F.col("msg_value").contains(str(code)) for code in DENIAL_CODES]))
@@ -51,10 +55,13 @@ def watch_denied_bursts(
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         counts = "int(field = 'event_id') AS denied_requests", "int(field = 'user_name') AS users"
-        add_counts(table, rows.selectExpr(*table.keys, *counts), ["denied_requests", "users"], batch)
+        deltas = materialize(rows.selectExpr(*table.keys, *counts))
+        add_counts(windows, deltas, ["denied_requests", "users"], batch)
+        # Counts only grow, so an alert is never withdrawn.
+        table.upsert(windows.read(only=deltas).where(F.col("denied_requests") >= min_denials), batch)
 
-    run(first_sightings(sightings), progress, pace, write)
-    return table.read().where(F.col("denied_requests") >= min_denials)
+    run(first_sightings(sightings), f"{progress}/position", pace, write)
+    return table.read()
 
 
 def watch_open_requests(
@@ -126,9 +133,8 @@ def watch_sessions(
         )
         pieces = slots.drop("slot").withColumn("stored", F.lit(False))
         if table.exists():
-            pieces, span = measure(pieces, earliest=F.min(F.unix_micros("session_start")) - micros(gap))
-            recent = table.read().where(F.col("last_event_at") >= from_micros(span["earliest"]))
-            pieces = pieces.unionByName(recent.withColumn("stored", F.lit(True)))
+            pieces = materialize(pieces)
+            pieces = pieces.unionByName(sessions_in_reach(table.read(), pieces, gap).withColumn("stored", F.lit(True)))
         table.upsert(_merge_sessions(pieces, gap), batch)
 
     # A stream does not prune columns for `foreachBatch`, so only those that are needed are declared.
@@ -138,6 +144,14 @@ def watch_sessions(
     return table.read()
 
 
+def sessions_in_reach(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that end at most `gap` before the earliest new piece of their own caller."""
+    since = (F.min(F.unix_micros("session_start")) - micros(gap)).alias("since")
+    callers = Lookup.of(pieces.groupBy("user_name").agg(since), earliest=F.min("since"))
+    recent = sessions.where(F.col("last_event_at") >= from_micros(callers.stats["earliest"]))
+    return callers.join(recent, ["user_name"], "inner").where("unix_micros(last_event_at) >= since").drop("since")
+
+
 def _merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that new pieces touch, and a deletion for each stored session that one of them absorbs."""
     in_order = Window.partitionBy("user_name").orderBy("session_start", "stored")

@@ -24,13 +24,15 @@ def test_from_a_text_log_to_a_hunt_and_an_export(spark, tmp_path, capsys):
         return [f"--{name}={tmp_path / name}" for name in names]
 
     locations = paths("audit-log", "raw-topic", "ecs-topic", "store", "progress", "allowlist")
-    main(["run-all", *locations, "--log-format=text", "--default-cluster=lab"])
+    main(["run-all", *locations, "--log-format=text", "--default-cluster=lab", "--ingested"])
     reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [(r["hop"], r["records_read"], r["records_written"]) for r in reports] == [
-        ("ship", 4, 4),
-        ("transform", 4, 3),
-        ("load", 3, 2),
+    assert [tuple(report.values()) for report in reports] == [
+        ("ship", 1, 4, 1, 0, 4, 4),
+        ("transform", 1, 4, 1, 0, 3, 3),
+        ("load", 1, 3, 0, 0, 3, 2),
     ]
+    main(["metrics", f"--progress={tmp_path / 'progress' / 'transform'}"])
+    assert "transform" in capsys.readouterr().out
 
     main(["hunt", *paths("raw-topic", "allowlist", "output"), "--default-cluster=lab", "--output-format=json"])
     assert [row["row_id"] for row in json_lines(tmp_path / "output")] == ["req-2:ResponseStarted"]
@@ -38,6 +40,7 @@ def test_from_a_text_log_to_a_hunt_and_an_export(spark, tmp_path, capsys):
     main(["export-store", *paths("store", "target")])
     stamps = {doc["event"]["id"]: doc["k8s"]["audit"]["approved_exec"] for doc in json_lines(tmp_path / "target")}
     assert stamps == {"req-1": True, "req-2": False}
+    assert all(doc["event"]["ingested"].endswith("Z") for doc in json_lines(tmp_path / "target"))
 
     main(["export-bulk", *paths("store"), "--index=audit", f"--target={tmp_path / 'bulk'}"])
     bulk = json_lines(tmp_path / "bulk")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
-from auditweir import schemas
+from auditweir import batch, schemas
 from auditweir.operators import field_map, quality
+from auditweir.operators.shipping import stamp_record_time
 from auditweir.sources.store import EventStore
 from auditweir.streaming import hops
-from tests.builders import add_file, exec_event, topic
+from tests.builders import add_file, exec_event, frame, topic, topic_rows
 from tests.support import settings, tuples_of
 
 TIMES = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00.0Z", "1582-10-10T12:00:00.5Z", "9999-12-31T23:59:59.999999Z"]
@@ -43,6 +44,30 @@ def test_extreme_events_reach_the_store_and_can_be_overwritten(spark, tmp_path):
     assert tuples_of(stored.selectExpr("max(size(exec_command))")) == [(50_000,)]
 
 
+def test_a_caller_cannot_hide_an_exec_behind_the_parsers_limits(spark, tmp_path):
+    bodies = {"deep": "[" * 200_000 + "]" * 200_000, "digits": "7" * 1100, "key": f'{{"{"k" * 60_000}": 1}}'}
+    records = topic_rows(with_member(name, f'"requestObject": {body}') for name, body in bodies.items())
+    raw = add_file(tmp_path / "raw", records, schemas.TOPIC)
+    allowlist = add_file(tmp_path / "allowlist", [], schemas.CHANGELOG)
+    found = tuples_of(batch.hunt(spark, raw, allowlist), "row_id", "command")
+    assert found == [(f"{name}:ResponseStarted", "ls -l /srv") for name in bodies]
+
+
+def test_a_line_of_any_size_is_restamped_once_and_keeps_its_numbers(spark):
+    time = '"stageTimestamp":"2026-03-15T22:00:00.5Z"'
+    kept = [f'"n":{"1234567890" * 5}, "m":1e400', '"a":{"@timestamp":1,"b":",\\"@timestamp\\":"}']
+    kept += ['"@TIMESTAMP":[1,{}]', f'"wide":[{",".join(["{}"] * 500)}]', f'"deep":{"[" * 2000}{"]" * 2000}']
+    expected = {}
+    for members in kept:
+        for line in (
+            f'{{"@timestamp":5,{time},{members}}}',
+            f'{{{time}, "@timestamp" : {{"a":[1,2]}},{members},"\\u0040ti\\u006Destamp":"x"}} ',
+        ):
+            expected[line] = f'{{{time},{members},"@timestamp":1773612000.500000}}'
+    lines = frame(spark, [{"line_text": line} for line in expected], schemas.AUDIT_LOG)
+    assert dict(tuples_of(stamp_record_time(lines), "line_text", "msg_value")) == expected
+
+
 def test_deep_values_are_typed_without_being_entered(spark):
     records = topic(spark, ['{"kind":"Event","deep":[' + '{"n":' * 990 + "1" + "}" * 990 + "]}"])
     profile = quality.profile_fields(records)

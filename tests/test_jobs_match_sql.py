@@ -16,6 +16,7 @@ SIZE_AWARE = """
     match_detection_rules secret_enumeration denied_then_allowed rbac_change_then_exec short_lived_exec_pods
     first_seen_access identity_components lateral_movement_reach compromise_spread mine_role_candidates similar_users
     action_sequence_surprise lint_allowlist backfill_missing_stamps upsert_event_store incremental_daily_counts
+    ship_audit_log diff_raw_ecs trace_event_delivery switch_approval_policy backtest_detection_rules
 """.split()
 
 
@@ -68,7 +69,7 @@ class TestEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_gives_no_rows_but_for_zero_counts(self, empty_results, empty_dir, name):
         result = empty_results[name].result()
-        if name == "hop_metrics":
+        if name in ("hop_metrics", "monitor_running_hops"):
             assert_same_rows(result, sql_result(name, empty_dir))
         else:
             assert result.num_rows == 0

@@ -10,7 +10,7 @@ from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.plans.key_sets import KeySet
 from auditweir.sources.keyed_table import KeyedTable
 from tests.builders import frame
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, shuffled_records
 
 # Broadcast limits under which a few hundred keys take each of the three ways.
 LIMITS = {"broadcast": "1000000", "sifted": "1024", "shuffled": "0"}
@@ -20,12 +20,6 @@ def only_way(spark, way):
     return settings(spark, {BROADCAST_LIMIT: LIMITS[way], "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def shuffled_records(plan) -> int:
-    own = plan.metrics().get("shuffleRecordsWritten")
-    children = [plan.children().apply(index) for index in range(plan.children().size())]
-    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_records, children))
-
-
 @pytest.mark.parametrize("way", LIMITS)
 def test_a_key_set_splits_a_table_exactly(spark, way):
     names = [None, "", "é", *map(str, range(37))]

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import re
 
-from auditweir.operators import activity, documents, execs
+from auditweir.operators import activity, documents, execs, quality
 from auditweir.operators.allowlist import live_keys
 from auditweir.operators.approval import stamp
 from auditweir.operators.normalize import audit_events, normalize
+from auditweir.operators.shipping import once_each
+from auditweir.plans.scratch import materialize
 from auditweir.plans.spread import spread
+from auditweir.queries import mapping
+from auditweir.sources.audit_log import read_audit_log
 from auditweir.sources.tables import Tables
 from auditweir.sources.topics import read_topic
-from tests.support import executed_plan
+from auditweir.streaming.mapping import Mapper, Mapping
+from tests.support import executed_plan, settings, shuffled_records
 
 
 def test_the_mapping_is_one_narrow_stage_that_parses_once(spark, data_dir):
@@ -53,3 +58,38 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_rankings_keep_only_leaders_before_their_shuffle(spark, data_dir):
     plan = executed_plan(activity.busiest_callers(Tables(spark, data_dir).event_store))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_stamping_a_stream_parses_each_record_in_full_once(spark, data_dir, at_scale):
+    tables = Tables(spark, data_dir)
+    stamped = Mapper(spark, Mapping(tables.path("allowlist_topic"))).leaves(tables.raw_topic)
+    assert "from_json" not in executed_plan(stamped) and stamped.count() == tables.raw_topic.count()
+
+
+def test_shipping_shuffles_only_the_lines_that_repeat(spark, data_dir):
+    lines = read_audit_log(spark, Tables(spark, data_dir).path("audit_log"))
+    counted = lines.groupBy("log_file", "line_no").count().where("count > 1")
+    repeated = materialize(counted.selectExpr("log_file", "line_no", "count AS copies", "true AS is_new"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        single = once_each(lines, repeated)
+        assert single.toArrow().num_rows == lines.distinct().count()
+        assert 0 < shuffled_records(single._jdf.queryExecution().executedPlan()) <= repeated.count()
+
+
+def test_the_export_is_read_back_rather_than_encoded_again(spark, data_dir):
+    exported = mapping.serialize_ecs(spark, data_dir)
+    assert exported.inputFiles() and all(file.endswith(".txt") for file in exported.inputFiles())
+
+
+def test_the_topics_are_compared_without_shuffling_their_leaves(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    plan = executed_plan(quality.pair_digests(tables.raw_topic, tables.ecs_topic))
+    assert re.search(r"partial_max\(expected#\d+\), partial_max\(published#\d+\)", plan)
+    assert "request_uri" not in plan.partition("Union")[0]
+
+
+def test_tracing_probes_the_store_where_it_lies(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(quality.trace_delivery(tables.raw_topic, tables.ecs_topic, tables.event_store))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(.*Filter.*\n)?.*FileScan .*event_store", plan)

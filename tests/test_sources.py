@@ -72,6 +72,32 @@ def test_inserts_rewrite_a_day_only_when_it_lies_in_too_many_folders(spark, tmp_
     assert table.read().count() == 4
 
 
+def test_small_upserts_neither_read_the_table_nor_pile_up(spark, tmp_path, monkeypatch):
+    with settings(spark, {SETTLE_AFTER: "3"}):
+        table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(200_000).withColumn("note", F.lit(0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_settled", lambda *_: pytest.fail("the settled rows were read"))
+        for note in range(1, 8):
+            table.upsert(spark.range(note % 2, 2, numPartitions=1).withColumn("note", F.lit(note)))
+    assert tuples_of(table.read().where("note > 0")) == [(0, 6), (1, 7)]
+    assert len({Path(file).parent for file in table.read().inputFiles() if "/pending/" in file}) <= 3
+
+
+def test_one_overwrite_replaces_one_file_and_not_its_day(spark, tmp_path):
+    stored = spark.range(400, numPartitions=4).selectExpr("id", "date'2026-03-01' + int(id % 2) AS day", "0 AS note")
+    table = KeyedTable(spark, str(tmp_path), ["id"], day="day")
+    table.upsert(stored)
+    for overwritten in (0, 200):
+        before = set(table.read().inputFiles())
+        table.upsert(stored.where(F.col("id") == overwritten).withColumn("note", F.lit(1)))
+        table.settle()
+        (replaced,) = before - set(table.read().inputFiles())
+        assert replaced.removeprefix("file://") in table.unused_folders()
+    assert_same_rows(table.read(), stored.withColumn("note", F.expr("int(id IN (0, 200))")))
+    assert not any(unused in file for unused in table.unused_folders() for file in table.read().inputFiles())
+
+
 def test_a_failed_write_leaves_every_sink_as_it_was(spark, tmp_path):
     good = rows(spark, ("a", 0, None, 0))
     materialized = write_whole(good, str(tmp_path / "whole"))
@@ -113,6 +139,15 @@ def test_rotated_text_logs_are_read_with_line_numbers(spark, tmp_path):
     ]
 
 
+def test_a_text_log_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
+    lines = [f"line {number} " + "é" * (5000 if number == 77 else number % 40) for number in range(1, 601)]
+    (tmp_path / "audit-1.log").write_text("\n".join(lines) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        read = read_audit_log(spark, str(tmp_path), "text")
+    assert sorted(tuples_of(read, "line_no", "line_text")) == list(enumerate(lines, 1))
+    assert len(read.inputFiles()) > 10
+
+
 def test_records_survive_the_kafka_column_layout(spark):
     traced, tombstone = topic_rows(['{"é": 1}', None])
     sent = [{**traced, "log_file": "a.log", "line_no": 7}, {**tombstone, "msg_key": "k"}]

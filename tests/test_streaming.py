@@ -13,15 +13,22 @@ from pyspark.errors import StreamingQueryException
 
 from auditweir import schemas
 from auditweir.files import Folder
+from auditweir.operators.allowlist import changes
+from auditweir.operators.approval import Policy
+from auditweir.queries import catalog
+from auditweir.queries.expected_sql import has_expected_sql
+from auditweir.sources.keyed_table import KeyedTable
 from auditweir.sources.store import EventStore
 from auditweir.sources.tables import Tables
 from auditweir.sources.topics import read_topic
-from auditweir.streaming import approvals, dashboards, hops, watchers
+from auditweir.streaming import approvals, dashboards, hops, mapping, watchers
+from auditweir.streaming.metrics import COUNTS
 from auditweir.streaming.runner import Pace
-from tests.builders import GRANT, TABLE_SCHEMAS, add_file, changelog_rows, exec_event, topic_rows
+from tests.builders import GRANT, TABLE_SCHEMAS, add_file, at, changelog_rows, exec_event, frame, topic_rows
 from tests.support import assert_same_rows, side_by_side, sql_result, tuples_of
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
+NOT_STORED = {"origin", "judged_at", "status", "approved_now"}
 
 
 def load_store(spark, ecs_topic, stored, target, progress, pace):
@@ -31,16 +38,33 @@ def load_store(spark, ecs_topic, stored, target, progress, pace):
     return EventStore(spark, target).read()
 
 
+def replay_store(spark, raw_topic, stored, target, progress, pace):
+    if not EventStore(spark, target).table.exists():
+        EventStore(spark, target).import_documents(spark.read.parquet(stored))
+    hops.replay(spark, raw_topic, target, pace)
+    return EventStore(spark, target).read()
+
+
+def switch_store(spark, raw_topic, allowlist, stored, target, progress, pace):
+    if not EventStore(spark, target).table.exists():
+        EventStore(spark, target).import_documents(spark.read.parquet(stored))
+    hops.switch_policy(spark, raw_topic, allowlist, target, progress, pace)
+    return EventStore(spark, target).read().where("subresource = 'exec' OR load_no > 0 AND approved_exec IS NOT NULL")
+
+
 def all_hops(spark, audit_log, allowlist, target, progress, pace):
     topics = f"{target}-raw", f"{target}-ecs"
     hops.run_all_hops(spark, audit_log, *topics, target, progress, pace, hops.Mapping(allowlist))
     return EventStore(spark, target).read()
 
 
-# The SQL that states a job's final table: the job, the tables that it streams and those that stay fixed.
+# The ready-made job that states a stream's final table: the job, the tables that it streams and those that stay fixed.
 STREAMS = {
     "audit_log_to_store": (all_hops, ["audit_log"], ["allowlist_topic"]),
     "upsert_event_store": (load_store, ["ecs_topic"], ["event_store"]),
+    "replay_backfill": (replay_store, ["raw_topic"], ["event_store"]),
+    "switch_approval_policy": (switch_store, ["raw_topic"], ["user_allowlist_topic", "event_store"]),
+    "approx_heavy_hitters": (dashboards.track_heavy_hitters, ["raw_topic"], []),
     "incremental_daily_counts": (dashboards.count_daily, ["ecs_topic"], ["event_store"]),
     "stream_enrich_as_arrived": (approvals.stamp_as_arrived, ["raw_topic", "allowlist_topic"], []),
     "stream_allowlist_state": (approvals.track_allowlist, ["allowlist_topic"], []),
@@ -95,9 +119,9 @@ def interrupted_results(request, spark, crowded_tables, crowded_dir, tmp_path_fa
 
 class TestInterruptedStreams:
     @pytest.mark.parametrize("name", STREAMS)
-    def test_batches_and_crashes_change_no_row(self, interrupted_results, crowded_dir, name):
-        expected = sql_result(name, crowded_dir)
-        columns = [column for column in expected.column_names if column != "origin"]
+    def test_batches_and_crashes_change_no_row(self, spark, interrupted_results, crowded_dir, name):
+        expected = sql_result(name, crowded_dir) if has_expected_sql(name) else catalog()[name](spark, crowded_dir)
+        columns = [column for column in expected.schema.names if column not in NOT_STORED]
         assert_same_rows(interrupted_results[name].result().select(columns), expected.select(columns))
 
 
@@ -112,9 +136,9 @@ def test_lines_collected_again_are_shipped_once(spark, tmp_path):
         source = add_file(tmp_path / "log", lines, schemas.AUDIT_LOG)
         return hops.ship(spark, source, str(tmp_path / "raw"), str(tmp_path / "progress"))
 
-    assert ship([1, 63, 63, 200]) == hops.HopReport("ship", batches=1, records_read=4, records_written=3)
-    assert ship([63, 64, 2, 200]) == hops.HopReport("ship", batches=1, records_read=4, records_written=2)
-    assert ship([1, 2, 64]).records_written == 0
+    assert ship([1, 63, 63, 200]) == hops.HopReport("ship", 1, 4, malformed=4, records_written=4, rows_stored=3)
+    assert ship([63, 64, 2, 200]) == hops.HopReport("ship", 1, 4, malformed=4, records_written=4, rows_stored=2)
+    assert ship([1, 2, 64]).rows_stored == 0
     shipped = read_topic(spark, str(tmp_path / "raw"), schemas.TRACED_TOPIC)
     assert sorted(number for (number,) in tuples_of(shipped, "line_no")) == [1, 2, 63, 64, 200]
     assert len(set(tuples_of(shipped, *schemas.POSITION))) == 5
@@ -153,20 +177,95 @@ def test_a_restart_adds_nothing_but_a_new_position_publishes_again(spark, tmp_pa
     assert stamps_on(spark, tmp_path / "ecs") == ["absent", "absent"]
 
 
-def test_a_replay_applies_a_new_mapping_for_good(spark, tmp_path):
-    expired, retained = topic_rows([exec_event(auditID="old", cluster=...), exec_event(auditID="new", cluster=...)])
+def test_a_replay_outranks_documents_in_flight_but_not_newer_ones(spark, tmp_path):
+    expired, *retained = topic_rows(exec_event(auditID=name, cluster=...) for name in ("old", "new", "new", "new"))
     raw, ecs, store = (str(tmp_path / name) for name in ("raw", "ecs", "store"))
 
-    def deliver(records):
-        hops.transform(spark, add_file(raw, records, schemas.TOPIC), ecs, str(tmp_path / "transform"))
+    def publish(records, cluster=None):
+        add_file(raw, records, schemas.TOPIC)
+        hops.transform(spark, raw, ecs, str(tmp_path / "transform"), mapping=hops.Mapping(default_cluster=cluster))
+
+    def clusters_after_loading():
         hops.load(spark, ecs, store, str(tmp_path / "load"))
+        return dict(tuples_of(EventStore(spark, store).read(), "event_id", "cluster_name"))
 
-    deliver([expired, retained])
-    trimmed = add_file(tmp_path / "trimmed", [retained], schemas.TOPIC)
+    publish([expired, retained[0]])
+    assert clusters_after_loading() == {"old": None, "new": None}
+    publish([retained[1]])
+    trimmed = add_file(tmp_path / "trimmed", retained[:2], schemas.TOPIC)
     for _ in range(2):
         hops.replay(spark, trimmed, store, mapping=hops.Mapping(default_cluster="lab"))
-    deliver([{**retained, "msg_offset": 9}])
-    assert tuples_of(EventStore(spark, store).read(), "event_id", "cluster_name") == [("new", "lab"), ("old", None)]
+    assert clusters_after_loading() == {"old": None, "new": "lab"}
+    publish([retained[2]], "later")
+    assert clusters_after_loading() == {"old": None, "new": "later"}
+
+
+def test_a_log_that_grows_after_it_was_shipped_stops_the_job(spark, tmp_path):
+    (tmp_path / "my logs").mkdir()
+    active = tmp_path / "my logs" / "audit.log"
+
+    def ship():
+        return hops.ship(spark, *[str(tmp_path / name) for name in ("my logs", "raw", "progress")], log_format="text")
+
+    active.write_text("one\n")
+    assert ship().rows_stored == 1
+    active.write_text("one\ntwo\n")
+    with pytest.raises(RuntimeError, match="audit.log has changed"):
+        ship()
+    active.rename(active.with_name("audit-1.log"))
+    assert ship().rows_stored == 2
+
+
+@pytest.mark.parametrize("crash_after", ["append=", "metrics/"])
+def test_a_repeated_batch_counts_once_in_the_metrics(spark, tmp_path, monkeypatch, crash_after):
+    publish = Folder.publish
+
+    def publish_then_crash(folder: Folder, draft: str, name: str) -> None:
+        publish(folder, draft, name)
+        if name.startswith(crash_after):
+            raise RuntimeError("made-up crash")
+
+    for values in ([exec_event(), exec_event(), "{", None, "[]"], ["broken"]):
+        raw = add_file(tmp_path / "raw", topic_rows(values, len(values)), schemas.TOPIC)
+    locations = raw, str(tmp_path / "ecs"), str(tmp_path / "progress")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Folder, "publish", publish_then_crash)
+        hops.transform(spark, *locations, ONE_FILE_AT_A_TIME)
+    hops.transform(spark, *locations, ONE_FILE_AT_A_TIME)
+    assert tuples_of(hops.batch_metrics(spark, locations[2]), *COUNTS) == [(1, 1, 0, 0), (5, 2, 1, 2)]
+
+
+def test_the_live_allowlist_folds_only_new_records_unless_old_ones_change(spark, tmp_path, monkeypatch):
+    live, folded = mapping.LiveAllowlist(spark, str(tmp_path)), []
+    monkeypatch.setattr(mapping, "changes", lambda records: folded.append(records.count()) or changes(records))
+
+    def keys_after(first_offset, *records):
+        add_file(tmp_path, changelog_rows(records, first_offset), schemas.CHANGELOG)
+        return "".join(key for (key,) in tuples_of(live.keys().rows))
+
+    assert keys_after(10, ("a", GRANT), ("b", GRANT), ("c", GRANT)) == keys_after(13) == "abc"
+    assert keys_after(20, ("a", None), ("b", "malformed")) == "bc"
+    assert keys_after(0, ("d", GRANT)) == "bcd"
+    assert folded == [3, 2, 6]
+
+
+def test_the_bursts_table_holds_only_alerts(spark, crowded_dir, tmp_path):
+    locations = Tables(spark, crowded_dir).path("raw_topic"), str(tmp_path / "target"), str(tmp_path / "progress")
+    watchers.watch_denied_bursts(spark, *locations)
+    written = KeyedTable(spark, locations[1], ["source_ip", "window_start"]).read()
+    assert_same_rows(written, sql_result("stream_denied_bursts", crowded_dir))
+
+
+def test_a_late_row_or_backdated_change_touches_only_its_own_caller(spark):
+    rows = [{"user_name": name, "last_event_at": at(end), "msg_time": at(end)} for name in "ab" for end in (0, 90, 200)]
+    sessions = frame(spark, rows, "user_name string, last_event_at timestamp")
+    late = frame(spark, [{"user_name": "a", "session_start": at(120)}], "user_name string, session_start timestamp")
+    in_reach = watchers.sessions_in_reach(sessions, late, timedelta(minutes=30))
+    assert tuples_of(in_reach) == [("a", at(90)), ("a", at(200))]
+
+    execs = frame(spark, rows, "user_name string, msg_time timestamp").selectExpr("*", "'shop' AS namespace_name")
+    backdated = frame(spark, changelog_rows([("shop:a", None)], first_offset=100), schemas.CHANGELOG)
+    assert tuples_of(approvals.affected_execs(execs, backdated, Policy.USER)) == [("a", at(200), "shop")]
 
 
 def test_heavy_hitters_keep_their_bounds_with_few_counters(spark, tmp_path):
