@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of repeated keys in a JSON object the last counts. By default the variant parser would reject the text.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # No job adds classes of its own, and a class loader per stream would compile the same code again each time.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than planning the query.
