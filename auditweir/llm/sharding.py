@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,8 +113,8 @@ class _Histogram:
         """The boundaries just around the documents that lie, with the `target`th byte, between two of `probes`."""
         holder = self._starts[bisect_right(self._starts, target, key=lambda start: start.bytes_below) - 1]
         above = bisect_right(probes, holder.key)
-        low, high = [0, *probes, LAST_KEY + 1][above : above + 2]
-        first, end = (bisect_right(self._starts, edge - 1, key=lambda start: start.key) for edge in (low, high))
+        edges = probes[above - 1 : above + 1]
+        first, end = (bisect_left(self._starts, edge, key=lambda start: start.key) for edge in edges)
         return self._starts[first], self._ends[end - 1]
 
 
@@ -141,21 +141,21 @@ class _Search:
             self.probes = self._spread(first, last)
 
     def _spread(self, first: int, last: int) -> list[int]:
-        """Evenly spaced probes that part `first` from `last`, but no equal texts if these two differ in theirs."""
+        """Probes around two keys and evenly between them. If the keys differ in text, no equal texts are parted."""
         coarse = ID_BITS if first >> ID_BITS != last >> ID_BITS else 0
-        steps = range(1, self._fan_out + 1)
-        return [(first + (last - first) * step // self._fan_out) >> coarse << coarse for step in steps]
+        between = (first + (last - first) * step // self._fan_out for step in range(1, self._fan_out + 1))
+        return [first, *(max(probe >> coarse << coarse, first) for probe in between), last + 1]
 
 
 def _with_range(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:
-    """Add `range`: how many of the sorted bounds are at or below `key`, by an unrolled binary search."""
+    """Add `range`: how many of the sorted bounds are at or below `key`, by binary search."""
     table = _array([f"{bound:0{ID_BITS // 2}X}" for bound in bounds if bound <= LAST_KEY], "string")
-    rows = rows.withColumn("range", F.lit(0))
-    for power in reversed(range(len(bounds).bit_length())):
-        further = F.col("range") + (1 << power)
-        passed = F.get(table, further - 1) <= F.col("key")
-        rows = rows.withColumn("range", F.when(passed, further).otherwise(F.col("range")))
-    return rows
+    strides = _array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= F.col("key"), passed + stride).otherwise(passed)
+
+    return rows.withColumn("range", F.aggregate(strides, F.lit(0), advance))
 
 
 def _array(values: Sequence, element: str) -> Column:
