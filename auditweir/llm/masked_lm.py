@@ -31,6 +31,7 @@ COUNTING_BYTES = 4 << 20
 BATCH_SIZES = (256, 4096)
 BATCH_GROWTH = 16
 LEARNING_RATE = 0.01
+SCORING_BATCH = 2000
 
 
 @dataclass(frozen=True)
@@ -104,9 +105,11 @@ def score_batch(texts: pa.Array, model: MaskedModel) -> list[np.ndarray]:
     targets = symbols[tokens.ids]
     windows = model.architecture.windows(targets, tokens.offsets)
     network, predicted = WindowNetwork(model.architecture, model.weights), np.zeros(len(targets))
-    for start in range(0, len(targets), BATCH_SIZES[1]):
-        batch = slice(start, start + BATCH_SIZES[1])
-        predicted[batch] = network.log_probabilities(windows[batch], targets[batch])
+    # In the order of their symbols, the tokens of a batch need only one or two of the output groups.
+    order = np.argsort(targets, kind="stable")
+    for start in range(0, len(targets), SCORING_BATCH):
+        batch = order[start : start + SCORING_BATCH]
+        predicted[batch] = network.log_probabilities(windows.take(batch, axis=0), targets[batch])
     pairs, offsets = _byte_pairs(tokens.distinct)
     spelled = ragged.sums(model.spelling[pairs], offsets) * (symbols > len(model.symbols.frequent))
     return [tokens.counts, ragged.sums(predicted, tokens.offsets) + tokens.totals(spelled)]
@@ -158,7 +161,7 @@ def _train_locally(batches: Iterator[pa.RecordBatch], model: MaskedModel, rate:
         waiting = random.permutation(len(targets))
         while len(waiting):
             chosen, waiting = waiting[:size], waiting[size:]
-            network.learn(windows[chosen], targets[chosen], rate * len(chosen) / size)
+            network.learn(windows.take(chosen, axis=0), targets[chosen], rate * len(chosen) / size)
             size = min(size + BATCH_GROWTH, BATCH_SIZES[1])
         seen += len(targets)
     return np.append((network.weights.flat - model.weights) * seen, seen)

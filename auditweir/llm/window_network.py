@@ -14,6 +14,9 @@ import numpy as np
 
 from auditweir.llm import ragged
 
+# Within this distance of zero, exponentials and their sums fit single precision without being shifted first.
+SAFE_LOGIT = 60
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -66,7 +69,10 @@ class Weights:
 
 
 class _Activations(NamedTuple):
-    """A batch sorted by group. Layers have a column per example, so that softmaxes add whole rows."""
+    """A batch sorted by group. Layers have a column per example, so that softmaxes add whole rows.
+
+    Each of the two `outputs` is a matrix of logits, and the flat positions of the right answers in it.
+    """
 
     order: np.ndarray
     spans: list[tuple[int, slice]]
@@ -87,9 +93,9 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         batch = self._forward(windows, targets)
-        examples, result = np.arange(len(targets)), np.empty(len(targets))
+        result = np.empty(len(targets))
         result[batch.order] = sum(
-            logits[right, examples] - np.log(np.exp(logits).sum(axis=0)) for logits, right in batch.outputs
+            logits.take(right) - np.log(np.exp(logits, out=logits).sum(axis=0)) for logits, right in batch.outputs
         )
         return result
 
@@ -99,18 +105,16 @@ class WindowNetwork:
         batch = self._forward(windows, targets)
         group_error, member_error = (_softmax_error(logits, right) for logits, right in batch.outputs)
         gradient.to_group[:] = batch.hidden @ group_error.T
-        hidden_error = weights.to_group[:-1] @ group_error
+        hidden_error = np.empty_like(batch.hidden[:-1])
         for group, span in batch.spans:
-            gradient.to_member[group] = batch.hidden[:, span] @ member_error[:, span].T
-            hidden_error[:, span] += weights.to_member[group, :-1] @ member_error[:, span]
+            error = member_error[:, span]
+            np.matmul(batch.hidden[:, span], error.T, out=gradient.to_member[group])
+            np.matmul(weights.to_member[group, :-1], error, out=hidden_error[:, span])
+        hidden_error += weights.to_group[:-1] @ group_error
         hidden_error *= batch.hidden[:-1] > 0
         gradient.to_hidden[:-1] = (hidden_error @ batch.inputs).T
         gradient.to_hidden[-1] = hidden_error.sum(axis=1)
-        input_error = (weights.to_hidden[:-1] @ hidden_error).reshape(windows.shape[1], -1, len(targets))
-        neighbours = batch.windows.T.astype(np.intp, order="C").ravel()
-        for place in range(self.architecture.embedding):
-            errors = input_error[:, place].ravel()
-            gradient.embeddings[:, place] = np.bincount(neighbours, errors, self.architecture.symbols)
+        _add_rows(gradient.embeddings, batch.windows.ravel(), hidden_error.T @ weights.to_hidden[:-1].T)
         return gradient.flat
 
     def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float) -> None:
@@ -124,21 +128,39 @@ class WindowNetwork:
     def _forward(self, windows: np.ndarray, targets: np.ndarray) -> _Activations:
         weights, size = self.weights, len(targets)
         order = np.argsort(targets, kind="stable")
-        windows, (groups, members) = windows[order], np.divmod(targets[order], self.architecture.group_size)
+        windows, targets = windows.take(order, axis=0), targets.take(order).astype(np.intp)
+        groups = targets // self.architecture.group_size
+        members = targets - groups * self.architecture.group_size
         edges = np.searchsorted(groups, np.arange(self.architecture.groups + 1)).tolist()
         spans = [(group, slice(start, end)) for group, (start, end) in enumerate(zip(edges, edges[1:])) if end > start]
         inputs = weights.embeddings.take(windows, axis=0).reshape(size, -1)
-        hidden = np.ones((self.architecture.hidden + 1, size), np.float32)
-        np.maximum(weights.to_hidden[:-1].T @ inputs.T + weights.to_hidden[-1][:, None], 0, out=hidden[:-1])
+        hidden = np.empty((self.architecture.hidden + 1, size), np.float32)
+        units, hidden[-1] = hidden[:-1], 1
+        np.matmul(weights.to_hidden[:-1].T, inputs.T, out=units)
+        units += weights.to_hidden[-1][:, None]
+        np.maximum(units, np.zeros(size, np.float32), out=units)
         group_logits = weights.to_group.T @ hidden
-        member_logits = np.hstack([weights.to_member[group].T @ hidden[:, span] for group, span in spans])
+        member_logits = np.empty((self.architecture.group_size, size), np.float32)
+        for group, span in spans:
+            np.matmul(weights.to_member[group].T, hidden[:, span], out=member_logits[:, span])
         for logits in (group_logits, member_logits):
-            logits -= logits.max(axis=0)
-        return _Activations(order, spans, windows, inputs, hidden, ((group_logits, groups), (member_logits, members)))
+            if max(logits.max(), -logits.min()) > SAFE_LOGIT:
+                logits -= logits.max(axis=0)
+        examples = np.arange(size)
+        outputs = (group_logits, groups * size + examples), (member_logits, members * size + examples)
+        return _Activations(order, spans, windows, inputs, hidden, outputs)
 
 
 def _softmax_error(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
     error = np.exp(logits, out=logits)
     error *= 1 / error.sum(axis=0)
-    error[right, np.arange(len(right))] -= 1
+    error.ravel()[right] -= 1
     return error
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of values to a row of the table. Seen as complex numbers, two columns take one addition."""
+    cell = np.float32 if table.shape[1] % 2 else np.complex64
+    cells = table.view(cell)
+    places = np.arange(cells.size).reshape(cells.shape).take(rows, axis=0)
+    np.add.at(cells.ravel(), places.ravel(), values.view(cell).ravel())
