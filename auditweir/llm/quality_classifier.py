@@ -159,10 +159,11 @@ def site_posteriors(verdicts: DataFrame) -> DataFrame:
     weight = path_strength / (docs + path_strength)
     paths = paths.withColumns({"told_docs": weight * docs, "told_defective": weight * defective})
     hosts = paths.groupBy("host").agg(*(F.sum(f"told_{name}").alias(f"host_{name}") for name in ("docs", "defective")))
-    host_rate = (F.expr("host_defective - told_defective") + host_strength * global_rate) / (
-        F.expr("host_docs - told_docs") + host_strength
-    )
-    counts = F.struct((defective + path_strength * host_rate).alias("defective"), (docs + path_strength).alias("docs"))
+    host_evidence = F.expr("host_docs - told_docs") + host_strength
+    host_rate = (F.expr("host_defective - told_defective") + host_strength * global_rate) / host_evidence
+    # The doubt about the host's rate adds to the spread of paths around it.
+    strength = 1 / (1 / path_strength + 1 / host_evidence)
+    counts = F.struct((defective + strength * host_rate).alias("defective"), (docs + strength).alias("docs"))
     posteriors = F.map_from_entries(F.collect_list(F.struct("defect", counts))).alias("posteriors")
     return Lookup.of(hosts).join(paths, ["host"], "inner").groupBy("site").agg(posteriors)
 
