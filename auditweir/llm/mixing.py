@@ -42,6 +42,7 @@ class Mixture:
     """Fitted rates. Vectors have a place for each of `sources`, then one for all other sources, then one per domain.
 
     `supply` is what the corpus holds, `targets` what was asked for and `expected` what the rates give, all in tokens.
+    `max_rates` bounds the rates of each source.
     """
 
     classifier: NaiveBayes
@@ -50,14 +51,15 @@ class Mixture:
     targets: np.ndarray
     expected: np.ndarray
     first_rate: float
-    max_rate: float
+    max_rates: np.ndarray
     steps: tuple[np.ndarray, ...] = ()
 
     def rates(self, source: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
         """Replay the descent for some documents: step against the gradient, then project onto the allowed rates."""
-        rates = np.full(len(source), self.first_rate)
+        highest = self.max_rates[source]
+        rates = np.minimum(self.first_rate, highest)
         for step in self.steps:
-            rates = np.clip(rates - step[source] - posteriors @ step[len(self.sources) + 1 :], 0, self.max_rate)
+            rates = np.clip(rates - step[source] - posteriors @ step[len(self.sources) + 1 :], 0, highest)
         return rates
 
 
@@ -85,25 +87,23 @@ def fit_mixture(
     sources = _largest_sources(docs) if source_weights is None else sorted(set(source_weights) - {None})
     members = materialize(_memberships(docs, classifier, sources))
     nothing = np.zeros(len(sources) + 1 + len(classifier.classes))
-    mixture = Mixture(classifier, sources, nothing, nothing, nothing, first_rate=1.0, max_rate=max_rate)
+    mixture = Mixture(classifier, sources, nothing, nothing, nothing, 1.0, np.ones(len(sources) + 1))
     supply = _expected_tokens(members, mixture)
     of_sources, of_domains = np.split(supply, [len(sources) + 1])
     source_shares = _shares([*sources, None], source_weights, of_sources, exponent)
     domain_shares = _shares(classifier.classes, domain_weights, of_domains, exponent)
     targets = budget * of_sources.sum() * np.concatenate((source_shares, domain_shares))
-    first_rate = float(min(budget, max_rate))
-    mixture = replace(mixture, supply=supply, targets=targets, expected=first_rate * supply, first_rate=first_rate)
-
-    previous_loss = np.inf
+    mixture = replace(mixture, supply=supply, targets=targets, first_rate=float(budget))
+    mixture, previous_loss = replace(mixture, max_rates=np.where(source_shares > 0, max_rate, 0.0)), np.inf
     while True:
+        mixture = replace(mixture, expected=_expected_tokens(members, mixture))
         excess = np.where(supply > 0, mixture.expected - targets, 0)
         gradient = excess / np.maximum(supply, 1)
         loss = gradient @ excess
         met = np.all(abs(excess) <= tolerance * np.maximum(targets, supply))
         if met or loss > (1 - LEAST_PROGRESS) * previous_loss:
             return mixture
-        mixture = replace(mixture, steps=(*mixture.steps, STEP * gradient))
-        mixture, previous_loss = replace(mixture, expected=_expected_tokens(members, mixture)), loss
+        mixture, previous_loss = replace(mixture, steps=(*mixture.steps, STEP * gradient)), loss
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
