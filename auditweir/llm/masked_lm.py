@@ -32,6 +32,8 @@ BATCH_SIZES = (256, 4096)
 BATCH_GROWTH = 16
 LEARNING_RATE = 0.01
 SCORING_BATCH = 2000
+# Averaging many short runs gets no further than one of them, so small partitions are joined for training.
+LEAST_TOKENS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,10 @@ def fit_masked_model(
     pair_counts = pair_counts.reshape(256, 256) + 0.1
     spelling = np.log(pair_counts / pair_counts.sum(axis=1, keepdims=True)).ravel()
     model = MaskedModel(architecture, symbols, spelling, Weights.initial(architecture, symbol_counts, seed).flat)
+    tasks = max(int(symbol_counts.sum()) // LEAST_TOKENS_PER_TASK, 1)
     for done, (epoch, part) in enumerate(np.ndindex(epochs, syncs)):
         dealt = texts.where(F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(syncs)) == part)
-        model = _train(dealt, model, LEARNING_RATE * (1 - done / (epochs * syncs)), seed + done)
+        model = _train(dealt.coalesce(tasks), model, LEARNING_RATE * (1 - done / (epochs * syncs)), seed + done)
     return model
 
 
