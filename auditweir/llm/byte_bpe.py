@@ -50,6 +50,8 @@ class ByteVocabulary:
     @classmethod
     def of(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
         """A token's rank is its id. Ranks that cannot have come from byte-pair training are refused."""
+        if regex.compile(pattern).groups:
+            raise ValueError("the split pattern must not have capturing groups")
         singles = [bytes([byte]) for byte in range(256)]
         merges = MergeTable.of(ranks, ranks)
         if not all(single in ranks for single in singles) or len(merges.rank) != len(ranks) - len(singles):
