@@ -36,7 +36,7 @@ OBJECT, OTHER_VALUE, INVALID = "object", "other_value", "invalid"
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-_VARIANT_TYPES = {STRING: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
+_VARIANT_TYPES = {INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 
 # Copying a deeply nested variant, or asking for its schema, can overflow the stack and so end the executor.
 # Containers are therefore recognised by casts to these types, which do not look inside them.
@@ -196,6 +196,9 @@ def _typed(path: str, kind: str) -> str:
     def read(as_type: str) -> str:
         return f"try_variant_get(exact, {path}, '{as_type}')"
 
+    if kind == STRING:
+        # Anything can be cast to a string, but only a string to binary.
+        return f"string({read('binary')})"
     if kind == STRINGS:
         element = _typed(f"concat({path}, '[', index, ']')", STRING)
         return f"transform({read(_ANY_ARRAY)}, (item, index) -> {element})"

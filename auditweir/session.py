@@ -15,6 +15,10 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # No job adds classes of its own, and a class loader per stream would compile the same code again each time.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The hops run the same plans in every batch. With room for only 100 generated classes they compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every plan is rendered for listeners at each of its adaptive steps, and decoding makes plans long.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
