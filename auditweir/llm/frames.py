@@ -118,4 +118,6 @@ def uniform(*keys: Column | str) -> Column:
 
 def _portions(values: pa.Array, budget: int) -> Iterator[slice]:
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    return ragged.portions(ragged.offsets_of(lengths.fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES), budget)
+    yield from ragged.portions(ragged.offsets_of(lengths.fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES), budget)
+    # Workers are reused from stage to stage, and Arrow's allocator would hold on to the peak of each.
+    pa.default_memory_pool().release_unused()
