@@ -174,7 +174,8 @@ def _sort_out(lines: DataFrame, shipped: KeyedTable) -> tuple[DataFrame, DataFra
     counted = lines.groupBy(*schemas.LINE_POSITION).agg(F.count("*").alias("copies"))
     positions = materialize(counted.selectExpr("*", "line_no >> 6 AS word", "1L << (line_no & 63) AS bit"))
     if shipped.exists():
-        positions = materialize(positions.join(shipped.read(only=positions), shipped.keys, "left").fillna({"bits": 0}))
+        earlier = shipped.read(only=materialize(positions.select(*shipped.keys).distinct()))
+        positions = materialize(positions.join(earlier, shipped.keys, "left").fillna({"bits": 0}))
     else:
         positions = positions.withColumn("bits", F.lit(0))
     judged = positions.selectExpr(*schemas.LINE_POSITION, "copies", "bit & bits = 0 AS is_new")

@@ -10,6 +10,7 @@ from auditweir.operators.approval import Policy
 from auditweir.operators.documents import exported
 from auditweir.queries import transport
 from auditweir.sources.store import EventStore
+from auditweir.sources.tables import Tables
 from auditweir.streaming import approvals, hops
 from tests.builders import GRANT, add_file, at, changelog_rows, exec_event, store, topic_rows, write_tables
 from tests.support import rows_of, tuples_of
@@ -101,6 +102,20 @@ def test_a_field_map_sets_values_as_by_hand_whatever_it_does_to_the_key(spark, t
         assert (row["leaf_count"], row["mapped_paths"]) == (leaves(document), paths)
 
 
+def test_the_sample_store_is_rebuilt_as_by_hand(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    mapping = dict(tuples_of(tables.field_map))
+    texts = {row[:3]: row[3] for row in tuples_of(tables.raw_topic, *schemas.WRITE_ORDER, "msg_value")}
+    expected = {}
+    for row in sorted(tuples_of(transport.publish_ecs(spark, data_dir), *schemas.WRITE_ORDER, "msg_value")):
+        unmapped = json.loads(row[3])
+        row_id = unmapped["k8s"]["audit"]["row_id"]
+        document, paths = apply_by_hand(unmapped, json.loads(texts[row[:3]]), mapping)
+        expected[row_id] = [document, leaves(document), paths]
+    rebuilt = tuples_of(transport.rebuild_store_by_field_map(spark, data_dir))
+    assert {row_id: [json.loads(document), *rest] for row_id, document, *rest in rebuilt} == expected
+
+
 def test_a_replay_under_another_field_map_leaves_no_field_of_the_old_one(spark, tmp_path):
     raw, path = add_file(tmp_path / "raw", topic_rows([exec_event(), "5"]), schemas.TOPIC), str(tmp_path / "store")
     for name in ("old", "new"):
