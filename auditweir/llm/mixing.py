@@ -91,6 +91,8 @@ def fit_mixture(
     supply = _expected_tokens(members, mixture)
     of_sources, of_domains = np.split(supply, [len(sources) + 1])
     source_shares = _shares([*sources, None], source_weights, of_sources, exponent)
+    if of_sources.any() and not of_sources @ source_shares:
+        raise ValueError("no source with a weight occurs in the corpus, so the mix would be empty")
     domain_shares = _shares(classifier.classes, domain_weights, of_domains, exponent)
     targets = budget * of_sources.sum() * np.concatenate((source_shares, domain_shares))
     mixture = replace(mixture, supply=supply, targets=targets, first_rate=float(budget))

@@ -74,6 +74,8 @@ def test_wrong_weights_are_refused(docs, classifier):
     for weights in ({"zz": 1}, {"aa": -1}):
         with pytest.raises(ValueError):
             mixing.fit_mixture(docs, classifier, domain_weights=weights)
+    with pytest.raises(ValueError, match="would be empty"):
+        mixing.fit_mixture(docs, classifier, source_weights={"mistyped": 1})
 
 
 def test_the_sample_mix_flattens_sources_and_languages(spark, data_dir):
