@@ -10,23 +10,20 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.llm import ragged
-from auditweir.llm.frames import PORTION_BYTES, annotate, derive, share
+from auditweir.llm.frames import annotate, derive, share
 from auditweir.llm.merges import MergeTable
-from auditweir.llm.texts import Parts, binary_array, byte_view
+from auditweir.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
+from auditweir.llm.texts import binary_array, byte_view
 
-# How the GPT-2 family of vocabularies cuts a text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 4 << 20
 PACKED_ID = np.dtype("<u4")
 NOWHERE = -1
@@ -39,7 +36,7 @@ class ByteVocabulary:
     tokens: pa.Array
     byte_ids: np.ndarray
     merges: MergeTable
-    pattern: str
+    split: Splitter
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
@@ -50,8 +47,6 @@ class ByteVocabulary:
     @classmethod
     def of(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
         """A token's rank is its id. Ranks that cannot have come from byte-pair training are refused."""
-        if regex.compile(pattern).groups:
-            raise ValueError("the split pattern must not have capturing groups")
         singles = [bytes([byte]) for byte in range(256)]
         merges = MergeTable.of(ranks, ranks)
         if not all(single in ranks for single in singles) or len(merges.rank) != len(ranks) - len(singles):
@@ -60,7 +55,8 @@ class ByteVocabulary:
         if any(np.any((part > merges.product) & ~np.isin(part, byte_ids)) for part in (merges.left, merges.right)):
             raise ValueError("a token is ranked before one of its parts")
         by_id = {rank: token for token, rank in ranks.items()}
-        return cls(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary()), byte_ids, merges, pattern)
+        tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        return cls(tokens, byte_ids, merges, splitter(pattern))
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -110,7 +106,7 @@ def round_trip(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 
 def encode_batch(texts: pa.Array, vocabulary: ByteVocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the offsets of each."""
-    words = _split(texts, vocabulary.pattern)
+    words = vocabulary.split(texts)
     spelling, offsets = byte_view(words.distinct)
     ids, offsets = _replay(vocabulary.byte_ids[spelling], offsets, vocabulary.merges)
     encoded_words = pa.LargeListArray.from_arrays(offsets, ids)
@@ -123,16 +119,6 @@ def decode_batch(ids: np.ndarray, offsets: np.ndarray, vocabulary: ByteVocabular
     return joined.cast(pa.binary())
 
 
-def _split(texts: pa.Array, pattern: str) -> Parts:
-    find_all = regex.compile(pattern).findall
-    chunks, counts = [], []
-    for portion in ragged.portions(byte_view(texts)[1], PORTION_BYTES // 8):
-        found = [find_all(text) for text in texts[portion].to_pylist()]
-        chunks.append(pa.array(list(chain.from_iterable(found)), pa.large_string()))
-        counts.extend(map(len, found))
-    return Parts.of(pa.concat_arrays(chunks), ragged.offsets_of(counts))
-
-
 class _PairIndex:
     """The inverted index from each mergeable pair to the positions at which it has been seen."""
 

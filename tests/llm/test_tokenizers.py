@@ -5,15 +5,18 @@ from __future__ import annotations
 import base64
 import random
 import struct
+import sys
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 
-from auditweir.llm import byte_bpe, queries, token_counts
+from auditweir.llm import byte_bpe, pretokens, queries, token_counts
 from auditweir.llm.merges import merge_sequence, tokenizer_file
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, noise, prose
@@ -31,7 +34,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def reference_encoding(name: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(name, pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +60,28 @@ def test_the_sample_documents_have_the_digests_of_tiktokens_ids(spark, data_dir,
     assert [list(row.values()) for row in by_id(queries.encode_documents(spark, data_dir))] == expected
 
 
+@pytest.mark.parametrize("pattern", [pretokens.SPLIT_PATTERN, r"\p{N}{1,3}| ?\P{N}"])
+def test_texts_are_cut_into_the_matches_of_the_pattern(pattern):
+    pieces = [*"''stmdlrveS   \n\t\xa0\x1c1½.é語😀", "'re", "'ve", "'ll"]
+    texts = ["", "'", "s", "'l", "l", "a ", "b", *noise(random.Random(1), 20_000, pieces, longest=12), "'r"]
+    split = pretokens.splitter(pattern)
+    for batch in (texts, [""], [" "], ["'"]):
+        words = split(pa.array(batch))
+        cut = pa.LargeListArray.from_arrays(words.offsets, words.distinct.cast(pa.string()).take(words.ids))
+        assert cut.to_pylist() == [regex.findall(pattern, text) for text in batch]
+
+
+def test_letters_and_numbers_of_every_unicode_version_are_split_as_in_tiktoken():
+    # With these merges, the ids show whether a character was joined to the letter, digit or dot before it.
+    pairs = [lead + bytes([byte]) for lead in (b"a", b"1", b".") for byte in range(0xC2, 0xF5)]
+    ranks = SINGLE_BYTES | {pair: 256 + number for number, pair in enumerate(pairs)}
+    reference = tiktoken.Encoding("pairs", pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
+    text = "".join(f"a{character}1{character}.{character}\n" for character in characters)
+    ids, _ = byte_bpe.encode_batch(pa.array([text]), byte_bpe.ByteVocabulary.of(ranks))
+    assert np.array_equal(ids, reference.encode_ordinary(text))
+
+
 def test_merges_apply_by_rank_and_overlapping_pairs_from_the_left():
     vocabulary = byte_bpe.ByteVocabulary.of(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     ids, offsets = byte_bpe.encode_batch(pa.array(["abc", "", "aaaaaaa", "aab"]), vocabulary)
