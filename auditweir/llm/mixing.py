@@ -4,12 +4,13 @@ A document belongs wholly to its source, and to each domain by the posterior tha
 is how often it is expected in the mix. The rates are fitted by projected gradient descent on the squared distance
 between the targets and the expected tokens of every source and domain, so both sets of targets are met together.
 
-A step's direction is one number per target. Tasks replay these few numbers to get any document's rate, so that
-nothing is stored or shuffled per document between steps.
+A step's direction is one number per target. Those of the sources stay in a table, however many sources there are.
+Tasks replay the steps to get any document's rate, so that nothing is stored per document between steps.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,10 +23,9 @@ from pyspark.sql import functions as F
 from auditweir.llm.frames import derive, set_aside, share, take_back, uniform, whole_text
 from auditweir.llm.naive_bayes import BUCKETS, NaiveBayes, fit_naive_bayes
 from auditweir.llm.texts import hashes, words_of
-from auditweir.plans.scratch import materialize
+from auditweir.plans.joins import Lookup
+from auditweir.plans.scratch import materialize, measure
 
-# Unless weights name them, this many of the most frequent sources have a target each. The others share one.
-NAMED_SOURCES = 256
 # A document's memberships add up to two, which bounds the curvature: any step below one descends.
 STEP = 0.8
 # Targets that cannot be met are given up once a step lowers the loss by less than this share.
@@ -39,28 +39,33 @@ def fit_domain_classifier(labelled: DataFrame, label: str) -> NaiveBayes:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. Vectors have a place for each of `sources`, then one for all other sources, then one per domain.
+    """Fitted rates, with the tokens that the corpus holds (supply), that were asked for, and that the rates give.
 
-    `supply` is what the corpus holds, `targets` what was asked for and `expected` what the rates give, all in tokens.
-    `max_rates` bounds the rates of each source.
+    The rows of `sources` have a `source`, its `supply`, `target` and `expected`, its `max_rate` and its `steps`. The
+    vectors have a place per domain. If weights have `named` sources, all others count as the null source.
     """
 
     classifier: NaiveBayes
-    sources: list[str]
-    supply: np.ndarray
-    targets: np.ndarray
-    expected: np.ndarray
+    named: list[str] | None
     first_rate: float
-    max_rates: np.ndarray
-    steps: tuple[np.ndarray, ...] = ()
+    sources: Lookup
+    domain_supply: np.ndarray
+    domain_targets: np.ndarray
+    domain_expected: np.ndarray
+    domain_steps: tuple[list[float], ...] = ()
 
-    def rates(self, source: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
-        """Replay the descent for some documents: step against the gradient, then project onto the allowed rates."""
-        highest = self.max_rates[source]
-        rates = np.minimum(self.first_rate, highest)
-        for step in self.steps:
-            rates = np.clip(rates - step[source] - posteriors @ step[len(self.sources) + 1 :], 0, highest)
-        return rates
+    def rate(self) -> Column:
+        """Replay the descent for a document that has `posteriors` and has been joined to `sources`."""
+
+        def whole_step(of_source: Column, of_domains: Column) -> Column:
+            terms = F.zip_with("posteriors", of_domains, lambda posterior, step: posterior * step)
+            return F.aggregate(terms, of_source, lambda total, term: total + term)
+
+        def projected(rate: Column) -> Column:
+            return F.least(F.greatest(rate, F.lit(0.0)), "max_rate")
+
+        steps = F.zip_with("steps", _literal(self.domain_steps, "array<array<double>>"), whole_step)
+        return F.aggregate(steps, projected(F.lit(self.first_rate)), lambda rate, step: projected(rate - step))
 
 
 def fit_mixture(
@@ -78,55 +83,52 @@ def fit_mixture(
     Weights are relative, and what they do not name gets none. The key None stands for null and all unnamed sources.
     Without weights, each gets its share of the corpus to the power `exponent`, which lifts the small ones. Fitting
     ends when every total is within `tolerance` of its target, relative to that or to its supply if larger. Targets
-    that conflict or exceed what `max_rate` allows get the least-squares compromise: compare `expected` with `targets`.
+    that conflict or exceed what `max_rate` allows get the least-squares compromise, which the result reports.
     """
     if min([budget, max_rate, *(source_weights or {}).values(), *(domain_weights or {}).values()]) < 0:
         raise ValueError("weights, budget and max_rate must not be negative")
     if unknown := set(domain_weights or ()) - set(classifier.classes):
         raise ValueError(f"the classifier does not know the domains {sorted(unknown)}")
-    sources = _largest_sources(docs) if source_weights is None else sorted(set(source_weights) - {None})
-    members = materialize(_memberships(docs, classifier, sources))
-    nothing = np.zeros(len(sources) + 1 + len(classifier.classes))
-    mixture = Mixture(classifier, sources, nothing, nothing, nothing, 1.0, np.ones(len(sources) + 1))
-    supply = _expected_tokens(members, mixture)
-    of_sources, of_domains = np.split(supply, [len(sources) + 1])
-    source_shares = _shares([*sources, None], source_weights, of_sources, exponent)
-    if of_sources.any() and not of_sources @ source_shares:
+    named = None if source_weights is None else sorted(set(source_weights) - {None})
+    members = _members(docs, classifier, named)
+    domains = len(classifier.classes)
+
+    supplied = _tokens_by_source(members, ["source"], F.lit(1.0), domains).withColumnRenamed("expected", "supply")
+    weighted = supplied.withColumn("weight", _source_weight(source_weights, exponent))
+    sums = {"supply": F.sum("supply"), "weight": F.sum("weight"), "usable": F.count_if(F.expr("supply * weight > 0"))}
+    weighted, totals = measure(weighted, **sums, **_domain_sums(domains))
+    if totals["supply"] and not totals["usable"]:
         raise ValueError("no source with a weight occurs in the corpus, so the mix would be empty")
-    domain_shares = _shares(classifier.classes, domain_weights, of_domains, exponent)
-    targets = budget * of_sources.sum() * np.concatenate((source_shares, domain_shares))
-    mixture = replace(mixture, supply=supply, targets=targets, first_rate=float(budget))
-    mixture, previous_loss = replace(mixture, max_rates=np.where(source_shares > 0, max_rate, 0.0)), np.inf
-    while True:
-        mixture = replace(mixture, expected=_expected_tokens(members, mixture))
-        excess = np.where(supply > 0, mixture.expected - targets, 0)
-        gradient = excess / np.maximum(supply, 1)
-        loss = gradient @ excess
-        met = np.all(abs(excess) <= tolerance * np.maximum(targets, supply))
-        if met or loss > (1 - LEAST_PROGRESS) * previous_loss:
-            return mixture
-        mixture, previous_loss = replace(mixture, steps=(*mixture.steps, STEP * gradient)), loss
+    size = budget * (totals["supply"] or 0)
+    sources = weighted.select(
+        "source",
+        "supply",
+        (F.col("weight") * size / (totals["weight"] or 1)).alias("target"),
+        F.when(F.col("weight") > 0, float(max_rate)).otherwise(0.0).alias("max_rate"),
+        F.array().cast("array<double>").alias("steps"),
+    )
+    supply = _domain_vector(totals, domains)
+    targets = size * _domain_shares(classifier.classes, domain_weights, supply, exponent)
+    start = Mixture(classifier, named, float(budget), Lookup.of(sources), supply, targets, supply)
+    return _descend(members, start, tolerance)
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add `n_tokens`, the likeliest `domain`, the `rate`, and `copies`: the rate rounded up or down by a seeded draw.
 
-    Nothing is shuffled. The draw depends on id and text, so repeated rows fare alike. A null or empty text has no
-    tokens, and the classifier's priors as its posteriors. Without any domains, `domain` is null and sources alone
-    decide. Ties go to the domain that sorts first. Other columns pass through unless a result has their name.
-    """
-    shared = share(docs.sparkSession, mixture)
-
-    def compute(texts: pa.Array, source: pa.Array) -> list:
-        classifier = shared().classifier
-        tokens, posteriors = _classify(texts, classifier)
-        likeliest = np.column_stack((np.zeros(len(texts)), posteriors)).argmax(axis=1)
-        domains = pa.array([None, *classifier.classes], pa.string()).take(likeliest)
-        return [tokens, domains, shared().rates(source.to_numpy(), posteriors)]
+    The draw depends on id and text, so repeated rows fare alike. A null or empty text has no tokens, and the
+    classifier's priors as its posteriors. Without any domains, `domain` is null and sources alone decide. Ties go to
+    the domain that sorts first. Null is a source like any other, and one that has no target has the rate zero. Other
+    columns pass through unless a result has their name.
 
+    Texts are shuffled, with hot sources salted, only if the sources are too many to broadcast.
+    """
     draw = uniform(F.lit(seed), "doc_id", "text")
-    rows = set_aside(docs, text=whole_text(), source=_source_number(mixture.sources), draw=draw)
-    rated = rows.select("*", derive(compute, "n_tokens long, domain string, rate double", "text", "source"))
+    rows = set_aside(docs, text=whole_text(), source=_source_key(F.col("source"), mixture.named), draw=draw)
+    members = mixture.sources.join(rows, ["source"]).select("*", _memberships(docs, mixture.classifier, F.col("text")))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+    domain = F.try_element_at(_literal(mixture.classifier.classes, "array<string>"), likeliest)
+    rated = members.withColumns({"domain": domain, "rate": F.zeroifnull(mixture.rate())})
     drawn = rated.withColumn("copies", F.expr("int(floor(rate + draw))"))
     return take_back(drawn, docs, ["n_tokens", "domain", "rate", "copies"])
 
@@ -143,22 +145,43 @@ def _word_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield (hashes(pc.utf8_lower(words.distinct)) % BUCKETS).astype(np.intp)[words.ids], words.offsets
 
 
-def _classify(texts: pa.Array, classifier: NaiveBayes) -> tuple[np.ndarray, np.ndarray]:
-    buckets, offsets = next(_word_buckets(texts))
-    return np.diff(offsets), classifier.posteriors([(buckets, offsets)], len(texts)).astype(np.float32)
+def _memberships(docs: DataFrame, classifier: NaiveBayes, text: Column) -> Column:
+    """The columns `n_tokens` and `posteriors` of a text."""
+    shared = share(docs.sparkSession, classifier)
+
+    def compute(texts: pa.Array) -> list:
+        buckets, offsets = next(_word_buckets(texts))
+        posteriors = shared().posteriors([(buckets, offsets)], len(texts)).astype(np.float32)
+        starts = np.arange(len(texts) + 1) * posteriors.shape[1]
+        return [np.diff(offsets), pa.ListArray.from_arrays(starts, posteriors.ravel())]
+
+    return derive(compute, "n_tokens long, posteriors array<float>", text)
 
 
-def _largest_sources(docs: DataFrame) -> list[str]:
-    counted = docs.groupBy(F.col("source").cast("string").alias("name")).count().dropna()
-    return sorted(row["name"] for row in counted.orderBy(F.desc("count"), "name").take(NAMED_SOURCES))
+def _members(docs: DataFrame, classifier: NaiveBayes, named: list[str] | None) -> DataFrame:
+    """What the descent reads of each document. A row without tokens stands for each source that weights can name."""
+    members = docs.select(_source_key(F.col("source"), named), _memberships(docs, classifier, whole_text()))
+    if named is not None:
+        names = docs.sparkSession.range(1).select(F.explode(_literal([*named, None], "array<string>")).alias("name"))
+        empty = names.select(_source_key(F.col("name"), None), F.lit(0).alias("n_tokens"))
+        members = members.unionByName(empty, allowMissingColumns=True)
+    return materialize(members)
 
 
-def _source_number(sources: list[str]) -> Column:
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-    return F.when(place > 0, place - 1).otherwise(len(sources))
+def _source_key(source: Column, named: list[str] | None) -> Column:
+    """The source's `name` inside a struct, where null is equal to itself."""
+    name = source.cast("string")
+    return F.struct((name if named is None else F.when(name.isin(named), name)).alias("name")).alias("source")
 
 
-def _shares(names: Sequence, weights: Mapping | None, supply: np.ndarray, exponent: float) -> np.ndarray:
+def _source_weight(weights: Mapping[str | None, float] | None, exponent: float) -> Column:
+    if weights is None:
+        return F.when(F.col("supply") > 0, F.col("supply") ** exponent).otherwise(0.0)
+    by_name = {name: float(weight) for name, weight in weights.items() if name is not None}
+    return F.coalesce(_literal(by_name, "map<string,double>")[F.col("source.name")], F.lit(weights.get(None, 0)))
+
+
+def _domain_shares(names: Sequence[str], weights: Mapping | None, supply: np.ndarray, exponent: float) -> np.ndarray:
     if weights is None:
         wanted = (supply > 0) * supply**exponent
     else:
@@ -166,30 +189,49 @@ def _shares(names: Sequence, weights: Mapping | None, supply: np.ndarray, expone
     return wanted / (wanted.sum() or 1)
 
 
-def _memberships(docs: DataFrame, classifier: NaiveBayes, sources: list[str]) -> DataFrame:
-    shared = share(docs.sparkSession, classifier)
+def _descend(members: DataFrame, mixture: Mixture, tolerance: float) -> Mixture:
+    """Each step is one pass over the members, of which only the domains' totals and the loss are collected."""
+    supply, targets, domains = mixture.domain_supply, mixture.domain_targets, len(mixture.domain_supply)
+    state, previous_loss = mixture.sources.rows.columns, np.inf
+    source_excess = F.expr("if(supply > 0, expected - target, 0)")
+    source_gradient = source_excess / F.greatest("supply", F.lit(1))
+    progress = {
+        "loss": F.zeroifnull(F.sum(source_gradient * source_excess)),
+        "unmet": F.count_if(F.abs(source_excess) > tolerance * F.greatest("target", "supply")),
+        **_domain_sums(domains),
+    }
+
+    def advance(sources: DataFrame) -> DataFrame:
+        return sources.withColumn("steps", F.array_append("steps", STEP * source_gradient)).select(state)
+
+    while True:
+        sums = _tokens_by_source(mixture.sources.join(members, ["source"]), state, mixture.rate(), domains)
+        sources = Lookup.of(sums, **progress)
+        expected = _domain_vector(sources.stats, domains)
+        excess = np.where(supply > 0, expected - targets, 0)
+        gradient = excess / np.maximum(supply, 1)
+        loss = sources.stats["loss"] + gradient @ excess
+        met = not sources.stats["unmet"] and np.all(abs(excess) <= tolerance * np.maximum(targets, supply))
+        if met or loss > (1 - LEAST_PROGRESS) * previous_loss:
+            return replace(mixture, sources=sources, domain_expected=expected)
+        domain_steps = (*mixture.domain_steps, (STEP * gradient).tolist())
+        mixture, previous_loss = replace(mixture, sources=sources.narrowed(advance), domain_steps=domain_steps), loss
+
+
+def _tokens_by_source(members: DataFrame, keys: Sequence[str], rate: Column, domains: int) -> DataFrame:
+    """Per source, its `expected` tokens and their split `by_domain`. Tasks add up their own part of a hot source."""
+    drawn = members.select(*keys, "posteriors", (F.col("n_tokens") * rate).alias("tokens"))
+    split = F.array(*(F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(domains)))
+    return drawn.groupBy(*keys).agg(F.sum("tokens").alias("expected"), split.cast("array<double>").alias("by_domain"))
 
-    def compute(texts: pa.Array) -> list:
-        tokens, posteriors = _classify(texts, shared())
-        return [tokens, pa.ListArray.from_arrays(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.ravel())]
 
-    source = _source_number(sources).alias("source")
-    return docs.select(source, derive(compute, "tokens long, posteriors array<float>", whole_text()))
+def _domain_sums(domains: int) -> dict[str, Column]:
+    return {f"domain{domain}": F.expr(f"zeroifnull(sum(by_domain[{domain}]))") for domain in range(domains)}
 
 
-def _expected_tokens(members: DataFrame, mixture: Mixture) -> np.ndarray:
-    """One pass over the documents' memberships, in which each task adds its share into a single vector."""
-    sources, domains = len(mixture.sources) + 1, len(mixture.classifier.classes)
-    rates = replace(mixture, classifier=None).rates
+def _domain_vector(totals: Mapping[str, float], domains: int) -> np.ndarray:
+    return np.array([totals[f"domain{domain}"] for domain in range(domains)], float)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(sources + domains)
-        for batch in batches:
-            source = batch["source"].to_numpy()
-            posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), domains)
-            tokens = batch["tokens"].to_numpy() * rates(source, posteriors)
-            totals += np.concatenate((np.bincount(source, tokens, sources), tokens @ posteriors))
-        yield pa.record_batch({"place": np.arange(len(totals)), "tokens": totals})
 
-    totals = dict(members.mapInArrow(add_up, "place long, tokens double").groupBy("place").sum("tokens").collect())
-    return np.array([totals.get(place, 0.0) for place in range(sources + domains)])
+def _literal(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -8,6 +8,7 @@ import pytest
 
 from auditweir.llm import mixing, queries
 from tests.llm.corpus import by_id, documents, prose
+from tests.support import AT_SCALE, settings
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_a_text_between_domains_counts_toward_each_by_its_posterior(spark):
     classifier = mixing.fit_domain_classifier(documents(spark, ["x", {"text": "y", "lang": "bb"}]), "lang")
     docs = documents(spark, ["x " * 10, "x y " * 5, "y " * 10])
     mixture = mixing.fit_mixture(docs, classifier, domain_weights={"aa": 2, "bb": 1}, tolerance=1e-3)
-    assert mixture.supply[-2:] == pytest.approx([15, 15])
+    assert mixture.domain_supply == pytest.approx([15, 15])
     assert [row["rate"] for row in by_id(mixing.with_rates(docs, mixture))] == pytest.approx([1.5, 1, 0.5], abs=0.01)
 
 
@@ -61,7 +62,10 @@ def test_unreachable_targets_get_the_least_squares_compromise_within_the_bounds(
     mixture = mixing.fit_mixture(docs, no_domains, {"large": 1, "small": 2, "absent": 1}, max_rate=2)
     rows = by_id(mixing.with_rates(docs, mixture))
     assert [row["rate"] for row in rows] == pytest.approx([25 / 90, 2], abs=0.01)
-    assert mixture.targets.tolist() == [25, 25, 50, 0] and mixture.expected == pytest.approx([0, 25, 20, 0], abs=1)
+    report = mixture.sources.rows.collect()
+    targets, expected = ({row["source"]["name"]: row[total] for row in report} for total in ("target", "expected"))
+    assert targets == {"absent": 25, "large": 25, "small": 50, None: 0}
+    assert expected == pytest.approx({"absent": 0, "large": 25, "small": 20, None: 0}, abs=1)
     assert [row["domain"] for row in rows] == [None, None]
 
 
@@ -70,6 +74,20 @@ def test_a_source_without_weight_is_left_out_entirely(docs, classifier):
     assert {row["source"] for row in by_id(mixing.with_rates(docs, mixture)) if row["rate"]} == {"web", "books"}
 
 
+@pytest.mark.parametrize("limits", [{}, AT_SCALE], ids=["broadcast", "salted"])
+def test_each_of_many_sources_meets_a_target_of_its_own(spark, limits):
+    supply = {f"site{number}": 1 + number % 9 for number in range(700)} | {"hot": 400, None: 30}
+    docs = documents(spark, [{"text": "x", "source": name} for name, count in supply.items() for _ in range(count)])
+    no_domains = mixing.fit_domain_classifier(docs.limit(0), "lang")
+    with settings(spark, limits):
+        mixture = mixing.fit_mixture(docs, no_domains, exponent=0.5, tolerance=0.01)
+        rows = by_id(mixing.with_rates(docs.union(documents(spark, [{"text": "x", "source": "unseen"}])), mixture))
+    scale = sum(supply.values()) / sum(count**0.5 for count in supply.values())
+    rates = {name: scale / count**0.5 for name, count in supply.items()} | {"unseen": 0}
+    assert mixture.sources.small != bool(limits) and len(rows) == sum(supply.values()) + 1
+    assert {row["source"]: row["rate"] for row in rows} == pytest.approx(rates, rel=0.01, abs=0.01)
+
+
 def test_wrong_weights_are_refused(docs, classifier):
     for weights in ({"zz": 1}, {"aa": -1}):
         with pytest.raises(ValueError):
