@@ -111,6 +111,8 @@ def test_filtering_on_a_result_neither_shuffles_nor_computes_it_twice(spark, dat
 
 def test_models_unpack_where_the_library_is_not_installed(spark, vocabularies, tmp_path):
     docs = documents(spark, ["one text", "another"])
-    packed = cloudpickle.dumps([vocabularies, *(fit(docs) for fit in FITTERS.values())])
+    models = {name: fit(docs) for name, fit in FITTERS.items()}
+    # Tasks get only a mixture's classifier. Its sources reach them as a table.
+    packed = cloudpickle.dumps([vocabularies, models | {"mixture": models["mixture"].classifier}])
     unpack = "import pickle, sys; sys.modules['auditweir'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", unpack], input=packed, cwd=tmp_path, check=True)
