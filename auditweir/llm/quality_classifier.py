@@ -53,6 +53,10 @@ class TextClassifier:
     term_docs: np.ndarray
     weights: np.ndarray
 
+    @property
+    def posterior_columns(self) -> list[str]:
+        return [f"p_{defect}" for defect in self.defects]
+
     @property
     def prior_logits(self) -> list[float]:
         """The log-odds of each defect among the labelled documents."""
@@ -114,15 +118,37 @@ def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column,
     A null host or path is one more site, and a null text is an empty one. A document is left out of the rate that is
     applied to it, but its repeated rows count. Other columns pass through unless a result has their name.
 
-    Texts are scored twice, once for the sums and once for the result, which is cheaper than storing or moving them.
+    Texts are scored twice, once for the sums and once for the result, so that no copy of them has to be stored.
     They are shuffled, with hot sites salted, only if the sites are too many to broadcast.
     """
-    shared = share(docs.sparkSession, model)
-    numbers = range(len(model.defects))
-    site = F.struct(host.cast("string").alias("host"), path.cast("string").alias("path"))
-    schema = ", ".join(f"evidence{number} double" for number in numbers)
-    scored = set_aside(docs, site=site, text=whole_text())
-    scored = scored.select("*", derive(lambda texts: list(shared().evidence(texts).T), schema, "text")).drop("text")
+    scored = _score_texts(set_aside(docs, site=_site(host, path), text=whole_text()), model)
+    return take_back(_judge(scored, model, reject_from), docs, [*model.posterior_columns, "kept"])
+
+
+def classify_ids(
+    docs: DataFrame, model: TextClassifier, host: Column, path: Column, reject_from: float = 0.5
+) -> DataFrame:
+    """Per row, only `doc_id` and what `classify` adds, with the same values for nulls, empty texts and repeated rows.
+
+    Each text is read and scored once. Only its id, site and evidence are stored, and no text is ever shuffled.
+    """
+    scored = materialize(_score_texts(docs.select("doc_id", _site(host, path), whole_text()), model))
+    return _judge(scored, model, reject_from).select("doc_id", *model.posterior_columns, "kept")
+
+
+def _site(host: Column, path: Column) -> Column:
+    return F.struct(host.cast("string").alias("host"), path.cast("string").alias("path")).alias("site")
+
+
+def _score_texts(rows: DataFrame, model: TextClassifier) -> DataFrame:
+    """Replace `text` by a column of evidence for each defect."""
+    shared = share(rows.sparkSession, model)
+    schema = ", ".join(f"evidence{number} double" for number in range(len(model.defects)))
+    return rows.select("*", derive(lambda texts: list(shared().evidence(texts).T), schema, "text")).drop("text")
+
+
+def _judge(scored: DataFrame, model: TextClassifier, reject_from: float) -> DataFrame:
+    """Add the posteriors and `kept` to rows with a `site` and evidence, which are read twice."""
     own = [_sigmoid(F.col(f"evidence{number}") + logit) for number, logit in enumerate(model.prior_logits)]
     sites = Lookup.of(site_posteriors(scored.select("site", F.posexplode(F.array(*own)).alias("defect", "verdict"))))
 
@@ -132,10 +158,9 @@ def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column,
         rate = F.least(F.greatest(rate, F.lit(LEAST_RATE)), F.lit(1 - LEAST_RATE))
         return _sigmoid(F.col(f"evidence{number}") + F.log(rate / (1 - rate)))
 
-    results = {f"p_{defect}": posterior(number) for number, defect in enumerate(model.defects)}
+    results = {name: posterior(number) for number, name in enumerate(model.posterior_columns)}
     judged = sites.join(scored, ["site"]).withColumns(results)
-    judged = judged.withColumn("kept", reduce(and_, (F.col(name) < reject_from for name in results)))
-    return take_back(judged, docs, [*results, "kept"])
+    return judged.withColumn("kept", reduce(and_, (F.col(name) < reject_from for name in results)))
 
 
 def site_posteriors(verdicts: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ CONTEXT_TOKENS = 4096
 SHARDS = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+# Documents have no URL, so a source is taken as a host and its languages as its paths.
+HOST, PATH = "source", "lang"
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +55,13 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probabilities of being junk and of being toxic, and whether it is kept."""
-    judged = with_quality_verdicts(_documents(spark, data_dir), data_dir)
-    return judged.select("doc_id", "p_low_quality", "p_toxic", "kept")
+    model = _quality_model(spark, data_dir)
+    return quality_classifier.classify_ids(_documents(spark, data_dir), model, F.col(HOST), F.col(PATH))
 
 
 def with_quality_verdicts(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Classify any documents by what the folder's labels teach.
-
-    Documents have no URL, so a source is taken as a host and its languages as its paths.
-    """
-    spark = docs.sparkSession
-    defects = _read(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS low_quality", "toxic = 1 AS toxic")
-    model = quality_classifier.fit_text_classifier(_documents(spark, data_dir), defects)
-    return quality_classifier.classify(docs, model, host=F.col("source"), path=F.col("lang"))
+    """Classify any documents by what the folder's labels teach, and keep their columns."""
+    return quality_classifier.classify(docs, _quality_model(docs.sparkSession, data_dir), F.col(HOST), F.col(PATH))
 
 
 def measure_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +144,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def _quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.TextClassifier:
+    defects = _read(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS low_quality", "toxic = 1 AS toxic")
+    return quality_classifier.fit_text_classifier(_documents(spark, data_dir), defects)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(Tables(spark, data_dir).path(table))
 
