@@ -2,8 +2,10 @@
 
 Every token in turn is hidden and predicted from the tokens on both sides of it, and a document's score is the sum of
 these conditional log-probabilities. A token is a run of anything but ASCII white space. The most frequent ones are
-symbols of the network. Any other is predicted as the symbol of its ending and capitalisation, and is then spelled out
-by a model of byte pairs, so no token is unknown and none goes unscored.
+symbols of the network. Any other belongs to the class of its ending and capitalisation, and has the probability
+P(class | both sides) x P(token | class) (Brown et al., 1992). The second factor comes from the token's own count, and
+every token of the corpus has one. Each class keeps a share for tokens that were never seen (Witten and Bell, 1991),
+which a model of byte pairs divides among them, so none goes unscored.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.llm import ragged
-from auditweir.llm.frames import annotate, in_portions, share, sum_vectors, whole_text
-from auditweir.llm.texts import byte_view, hashes, words_of
+from auditweir.llm.frames import annotate, derive, in_portions, set_aside, share, sum_vectors, take_back, whole_text
+from auditweir.llm.texts import Parts, byte_view, hashes, words_of
 from auditweir.llm.window_network import Architecture, Weights, WindowNetwork
+from auditweir.plans.joins import broadcast_limit, salted_join
 from auditweir.plans.scratch import materialize
 
 # One symbol in this many stands for an ending rather than for a token.
@@ -34,6 +37,12 @@ LEARNING_RATE = 0.01
 SCORING_BATCH = 2000
 # Averaging many short runs gets no further than one of them, so small partitions are joined for training.
 LEAST_TOKENS_PER_TASK = 1_000_000
+# Each worker unpacks its own copy of the common tokens, so they get only one part in this many of the broadcast limit.
+COMMON_SHARE = 8
+ENTRY_OVERHEAD_BYTES = 12
+
+_SCORES = "n_tokens long, log_likelihood double"
+_PARTIAL_SCORES = f"{_SCORES}, pending array<struct<token:string,times:long,if_unseen:double>>"
 
 
 @dataclass(frozen=True)
@@ -52,14 +61,36 @@ class Symbols:
         return np.where(own >= 0, own + 1, by_ending).astype(np.min_scalar_type(self.size))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The count of every token of a corpus, and for each symbol its `occurrences` and its `distinct` tokens.
+
+    Tasks hold the `common` tokens. All others, if there are any, stay in the table `rare`, which is never collected.
+    Where a token is kept makes no difference to a score.
+    """
+
+    occurrences: np.ndarray
+    distinct: np.ndarray
+    common: pa.Table
+    rare: DataFrame | None
+
+    def common_counts(self, tokens: pa.Array) -> np.ndarray:
+        """The count of each of some distinct tokens, or zero if it is not a common one."""
+        places = pc.index_in(self.common["token"], tokens)
+        counts = np.zeros(len(tokens))
+        counts[places.drop_null().to_numpy()] = self.common["count"].filter(places.is_valid()).to_numpy()
+        return counts
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """The alphabet, the network's weights, and `spelling`: the log-probability of each byte after each other."""
+    """The alphabet, the network's weights, the vocabulary, and `spelling`: each byte's log-probability after each."""
 
     architecture: Architecture
     symbols: Symbols
     spelling: np.ndarray
     weights: np.ndarray
+    vocabulary: Vocabulary | None = None
 
 
 def fit_masked_model(
@@ -77,7 +108,7 @@ def fit_masked_model(
     size = architecture.symbols
     frequent = counts.orderBy(F.desc("count"), "token").take(size - 1 - size // ENDING_SHARE)
     symbols = Symbols(pa.array([row["token"] for row in frequent], pa.string()), size)
-    symbol_counts, pair_counts = _count_symbols_and_byte_pairs(counts, symbols)
+    symbol_counts, distinct, pair_counts = _count_symbols_and_byte_pairs(counts, symbols)
     pair_counts = pair_counts.reshape(256, 256) + 0.1
     spelling = np.log(pair_counts / pair_counts.sum(axis=1, keepdims=True)).ravel()
     model = MaskedModel(architecture, symbols, spelling, Weights.initial(architecture, symbol_counts, seed).flat)
@@ -85,26 +116,80 @@ def fit_masked_model(
     for done, (epoch, part) in enumerate(np.ndindex(epochs, syncs)):
         dealt = texts.where(F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(syncs)) == part)
         model = _train(dealt.coalesce(tasks), model, LEARNING_RATE * (1 - done / (epochs * syncs)), seed + done)
-    return model
+    return replace(model, vocabulary=Vocabulary(symbol_counts, distinct, *_common_and_rare(counts)))
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add `n_tokens`, `log_likelihood` (the sum over all tokens, in nats) and `pseudo_perplexity`, without a shuffle.
+def score_documents(docs: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
+    """Add `n_tokens`, `log_likelihood` (the sum over all tokens, in nats) and `pseudo_perplexity`.
 
     A null, empty or blank text has no tokens, a log-likelihood of zero and a null perplexity. Windows never reach into
     another document, so equal texts and repeated rows score alike, up to rounding. Other columns pass through unless
-    a result has their name.
+    a result has their name. If the vocabulary is too large to broadcast they are written down and shuffled once, which
+    the texts are spared without `keep_text`.
     """
-    shared = share(docs.sparkSession, model)
-    scored = annotate(docs, lambda texts: score_batch(texts, shared()), "n_tokens long, log_likelihood double")
+    rare, kept = model.vocabulary.rare, docs if keep_text else docs.drop("text")
+    shared = share(docs.sparkSession, replace(model, vocabulary=replace(model.vocabulary, rare=None)))
+    if rare is None:
+        scored = annotate(docs, lambda texts: score_batch(texts, shared()), _SCORES)
+        scored = scored if keep_text else scored.drop("text")
+    else:
+        partial = derive(lambda texts: _score_without_rare(texts, shared()), _PARTIAL_SCORES, "text")
+        rows = set_aside(docs, text=whole_text())
+        given = [alias for alias, name in zip(rows.columns, docs.columns) if name in kept.columns]
+        rows = rows.select(*given, "text").toDF(*set_aside(kept).columns, "text").select("*", partial).drop("text")
+        scored = take_back(_add_rare(rows, rare), kept, ["n_tokens", "log_likelihood"])
     # One endless token can cost more nats than a double's exponent holds.
     nats = F.when(F.col("n_tokens") > 0, F.least(F.expr("-log_likelihood / n_tokens"), F.lit(700)))
     return scored.drop("pseudo_perplexity").withColumn("pseudo_perplexity", F.exp(nats))
 
 
 def score_batch(texts: pa.Array, model: MaskedModel) -> list[np.ndarray]:
+    """Each text's number of tokens and log-likelihood, under a model whose whole vocabulary is in memory."""
+    if model.vocabulary.rare is not None:
+        raise ValueError("part of this vocabulary is in a table, which only score_documents can read")
+    tokens = words_of(texts)
+    scores, pending, if_unseen = _score_common(tokens, model)
+    return [tokens.counts, scores + tokens.totals(pending * if_unseen)]
+
+
+def _score_without_rare(texts: pa.Array, model: MaskedModel) -> list:
+    """Scores that still lack the log-counts of some tokens, and those tokens, each listed once per text."""
     tokens = words_of(texts)
-    symbols = model.symbols.of(tokens.distinct)
+    scores, pending, if_unseen = _score_common(tokens, model)
+    width = max(len(tokens.distinct), 1)
+    text_and_token = ragged.owners(tokens.counts) * width + tokens.ids
+    uses, times = np.unique(text_and_token[pending[tokens.ids]], return_counts=True)
+    owners, ids = np.divmod(uses, width)
+    fields = {"token": tokens.distinct.take(ids), "times": times, "if_unseen": if_unseen[ids]}
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return [tokens.counts, scores, pa.ListArray.from_arrays(np.searchsorted(owners, range(len(texts) + 1)), entries)]
+
+
+def _add_rare(partial: DataFrame, rare: DataFrame) -> DataFrame:
+    """Complete each `log_likelihood` by looking up the row's `pending` tokens."""
+    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    uses = salted_join(rows.select("row", F.inline("pending")), rare, ["token"], "left")
+    rest = uses.groupBy("row").agg(F.expr("sum(times * coalesce(ln(count), if_unseen)) AS rest"))
+    completed = rows.drop("pending").join(rest, "row", "left")
+    return completed.withColumn("log_likelihood", F.expr("log_likelihood + zeroifnull(rest)"))
+
+
+def _score_common(tokens: Parts, model: MaskedModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's score but for the log-counts of the tokens that are not common.
+
+    Then, for each distinct token, whether it is one of those, and the log-count that it gets if it was never seen.
+    """
+    vocabulary, symbols = model.vocabulary, model.symbols.of(tokens.distinct)
+    counts, in_class = vocabulary.common_counts(tokens.distinct), symbols > len(model.symbols.frequent)
+    reserved, pending = vocabulary.distinct + 1, in_class & (counts == 0)
+    within_class = np.log(np.maximum(counts, 1) / (vocabulary.occurrences + reserved)[symbols]) * in_class
+    pairs, offsets = _byte_pairs(tokens.distinct.filter(pending))
+    if_unseen = np.zeros(len(symbols))
+    if_unseen[pending] = np.log(reserved)[symbols[pending]] + ragged.sums(model.spelling[pairs], offsets)
+    return _score_symbols(tokens, symbols, model) + tokens.totals(within_class), pending, if_unseen
+
+
+def _score_symbols(tokens: Parts, symbols: np.ndarray, model: MaskedModel) -> np.ndarray:
     targets = symbols[tokens.ids]
     windows = model.architecture.windows(targets, tokens.offsets)
     network, predicted = WindowNetwork(model.architecture, model.weights), np.zeros(len(targets))
@@ -113,9 +198,18 @@ def score_batch(texts: pa.Array, model: MaskedModel) -> list[np.ndarray]:
     for start in range(0, len(targets), SCORING_BATCH):
         batch = order[start : start + SCORING_BATCH]
         predicted[batch] = network.log_probabilities(windows.take(batch, axis=0), targets[batch])
-    pairs, offsets = _byte_pairs(tokens.distinct)
-    spelled = ragged.sums(model.spelling[pairs], offsets) * (symbols > len(model.symbols.frequent))
-    return [tokens.counts, ragged.sums(predicted, tokens.offsets) + tokens.totals(spelled)]
+    return ragged.sums(predicted, tokens.offsets)
+
+
+def _common_and_rare(counts: DataFrame) -> tuple[pa.Table, DataFrame | None]:
+    """Divide the tokens at the lowest power of two of their counts from which on they can be broadcast."""
+    size = F.sum(F.octet_length("token") + ENTRY_OVERHEAD_BYTES)
+    octave, room = F.length(F.bin("count")), broadcast_limit(counts.sparkSession) // COMMON_SHARE
+    for highest, needed in sorted(counts.groupBy(octave).agg(size).collect(), reverse=True):
+        room -= needed
+        if room < 0:
+            return counts.where(octave > highest).toArrow().combine_chunks(), counts.where(octave <= highest)
+    return counts.toArrow().combine_chunks(), None
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +219,21 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_symbols_and_byte_pairs(counts: DataFrame, symbols: Symbols) -> list[np.ndarray]:
-    """How often each symbol occurs in the corpus, and each pair of bytes in the tokens that have to be spelled."""
+    """Each symbol's occurrences and distinct tokens, and how often each pair of bytes occurs in tokens of a class."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        of_symbols, of_pairs = np.zeros(symbols.size), np.zeros(BYTE_PAIRS)
+        (of_symbols, distinct), of_pairs = np.zeros((2, symbols.size)), np.zeros(BYTE_PAIRS)
         for batch in in_portions(batches):
             found, times = symbols.of(batch["text"]), batch["count"].to_numpy()
             pairs, offsets = _byte_pairs(batch["text"])
             of_symbols += np.bincount(found, times, symbols.size)
+            distinct += np.bincount(found, minlength=symbols.size)
             spelled = times * (found > len(symbols.frequent))
             of_pairs += np.bincount(pairs, np.repeat(spelled, np.diff(offsets)), BYTE_PAIRS)
-        return np.concatenate((of_symbols, of_pairs))
+        return np.concatenate((of_symbols, distinct, of_pairs))
 
-    return np.split(sum_vectors(counts.toDF("text", "count"), add_up, symbols.size + BYTE_PAIRS), [symbols.size])
+    summed = sum_vectors(counts.toDF("text", "count"), add_up, 2 * symbols.size + BYTE_PAIRS)
+    return np.split(summed, [symbols.size, 2 * symbols.size])
 
 
 def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

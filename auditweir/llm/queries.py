@@ -127,7 +127,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked model of the whole corpus."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs)).drop("text")
+    return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs), keep_text=False)
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from auditweir.llm import queries
 from auditweir.llm.masked_lm import fit_masked_model, score_batch, score_documents
 from auditweir.llm.window_network import Architecture, Weights, WindowNetwork
-from tests.llm.corpus import by_id, documents
+from auditweir.plans.joins import BROADCAST_LIMIT
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import AT_SCALE, settings
 
 TINY = Architecture(reach=2, embedding=3, hidden=5, groups=3, group_size=4)
 
@@ -73,6 +75,39 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, sample_mod
     assert np.isfinite(rows[7]["pseudo_perplexity"])
 
 
+@pytest.mark.parametrize("limits", [{}, AT_SCALE], ids=["broadcast", "joined"])
+def test_tokens_of_one_class_are_as_likely_as_they_were_frequent(spark, limits):
+    # These made-up words have the same ending and the same pairs of bytes, so only their counts tell them apart.
+    often, once, never = "abacadazz", "acabadazz", "adacabazz"
+    filler = " ".join(f"filler{number}" for number in range(TINY.symbols))
+    with settings(spark, limits):
+        model = fit_masked_model(documents(spark, [filler] * 500 + [often] * 400 + [once]), TINY)
+        rows = by_id(score_documents(documents(spark, [often, once, never]), model))
+    scores = [row["log_likelihood"] for row in rows]
+    assert scores[0] - scores[1] == pytest.approx(np.log(400), abs=1e-4)
+    assert -np.inf < scores[2] < scores[1]
+
+
+def test_scores_do_not_depend_on_how_much_of_the_vocabulary_is_broadcast(spark):
+    chance = random.Random(0)
+    texts = [prose(chance, 200) for _ in range(60)]
+    corpus = documents(spark, texts).coalesce(1)
+    repeated = [{"doc_id": 1000, "text": f"unseen unseen {texts[0]}"}] * 30
+    docs = documents(spark, [*texts, *ODD_TEXTS, *repeated]).selectExpr("*", "1 AS row", "2 AS `a.b`", "3 AS N_TOKENS")
+    whole = fit_masked_model(corpus)
+    expected = by_id(score_documents(docs, whole))
+    with settings(spark, AT_SCALE | {BROADCAST_LIMIT: "200000"}):
+        divided = fit_masked_model(corpus)
+        assert whole.vocabulary.rare is None and len(divided.vocabulary.common) and divided.vocabulary.rare.count()
+        assert by_id(score_documents(docs, divided)) == [pytest.approx(row) for row in expected]
+        without_text = [{name: value for name, value in row.items() if name != "text"} for row in expected]
+        assert by_id(score_documents(docs, divided, False)) == [pytest.approx(row) for row in without_text]
+        assert by_id(score_documents(documents(spark, [None]), divided))[0]["log_likelihood"] == 0
+        assert score_documents(docs.limit(0), divided).isEmpty()
+    with pytest.raises(ValueError, match="in a table"):
+        score_batch(pa.array(texts), divided)
+
+
 def test_the_job_scores_every_token_of_the_sample(spark, data_dir, sample_documents):
     rows = by_id(queries.score_pseudo_likelihood(spark, data_dir))
     assert [row["n_tokens"] for row in rows] == [len(doc["text"].split()) for doc in sample_documents]
