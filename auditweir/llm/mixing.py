@@ -73,7 +73,7 @@ def fit_mixture(
     classifier: NaiveBayes,
     source_weights: Mapping[str | None, float] | None = None,
     domain_weights: Mapping[str, float] | None = None,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     exponent: float = 0.7,
     tolerance: float = 0.002,
@@ -84,8 +84,10 @@ def fit_mixture(
     Without weights, each gets its share of the corpus to the power `exponent`, which lifts the small ones. Fitting
     ends when every total is within `tolerance` of its target, relative to that or to its supply if larger. Targets
     that conflict or exceed what `max_rate` allows get the least-squares compromise, which the result reports.
+
+    A `budget` of None is the largest at which no source or domain is asked for more than `max_rate` times its supply.
     """
-    if min([budget, max_rate, *(source_weights or {}).values(), *(domain_weights or {}).values()]) < 0:
+    if min([budget or 0, max_rate, *(source_weights or {}).values(), *(domain_weights or {}).values()]) < 0:
         raise ValueError("weights, budget and max_rate must not be negative")
     if unknown := set(domain_weights or ()) - set(classifier.classes):
         raise ValueError(f"the classifier does not know the domains {sorted(unknown)}")
@@ -96,9 +98,14 @@ def fit_mixture(
     supplied = _tokens_by_source(members, ["source"], F.lit(1.0), domains).withColumnRenamed("expected", "supply")
     weighted = supplied.withColumn("weight", _source_weight(source_weights, exponent))
     sums = {"supply": F.sum("supply"), "weight": F.sum("weight"), "usable": F.count_if(F.expr("supply * weight > 0"))}
-    weighted, totals = measure(weighted, **sums, **_domain_sums(domains))
+    scarcest = F.expr("min(if(supply * weight > 0, supply / weight, NULL))")
+    weighted, totals = measure(weighted, **sums, scarcest=scarcest, **_domain_sums(domains))
     if totals["supply"] and not totals["usable"]:
         raise ValueError("no source with a weight occurs in the corpus, so the mix would be empty")
+    supply = _domain_vector(totals, domains)
+    shares = _domain_shares(classifier.classes, domain_weights, supply, exponent)
+    if budget is None:
+        budget = max_rate * _budget_without_repeats(totals, supply, shares)
     size = budget * (totals["supply"] or 0)
     sources = weighted.select(
         "source",
@@ -107,9 +114,7 @@ def fit_mixture(
         F.when(F.col("weight") > 0, float(max_rate)).otherwise(0.0).alias("max_rate"),
         F.array().cast("array<double>").alias("steps"),
     )
-    supply = _domain_vector(totals, domains)
-    targets = size * _domain_shares(classifier.classes, domain_weights, supply, exponent)
-    start = Mixture(classifier, named, float(budget), Lookup.of(sources), supply, targets, supply)
+    start = Mixture(classifier, named, float(budget), Lookup.of(sources), supply, size * shares, supply)
     return _descend(members, start, tolerance)
 
 
@@ -189,6 +194,15 @@ def _domain_shares(names: Sequence[str], weights: Mapping | None, supply: np.nda
     return wanted / (wanted.sum() or 1)
 
 
+def _budget_without_repeats(totals: Mapping[str, float], supply: np.ndarray, shares: np.ndarray) -> float:
+    """The share of the corpus at which the first source or domain runs out. One without tokens sets no bound."""
+    if not totals["supply"]:
+        return 1.0
+    wanted = supply * shares > 0
+    size = np.min(supply[wanted] / shares[wanted], initial=totals["scarcest"] * totals["weight"])
+    return float(size / totals["supply"])
+
+
 def _descend(members: DataFrame, mixture: Mixture, tolerance: float) -> Mixture:
     """Each step is one pass over the members, of which only the domains' totals and the loss are collected."""
     supply, targets, domains = mixture.domain_supply, mixture.domain_targets, len(mixture.domain_supply)

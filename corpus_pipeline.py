@@ -16,8 +16,6 @@ from auditweir.plans.spread import spread
 from auditweir.sources.tables import Tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# The share of the deduplicated tokens that goes into the mix. It leaves room to reweight without repeating any.
-MIX_BUDGET = 0.6
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and languages. No rate exceeds one, so no copies come back."""
-    mixture = mixing.fit_mixture(docs, mixing.fit_domain_classifier(docs, "lang"), budget=MIX_BUDGET, max_rate=1.0)
+    """Thin out large sources and languages only as far as their weights need. No rate exceeds one, so none repeats."""
+    mixture = mixing.fit_mixture(docs, mixing.fit_domain_classifier(docs, "lang"), budget=None, max_rate=1.0)
     return mixing.mix(docs, mixture).select(DOCUMENT_COLUMNS)
 
 

@@ -88,6 +88,23 @@ def test_each_of_many_sources_meets_a_target_of_its_own(spark, limits):
     assert {row["source"]: row["rate"] for row in rows} == pytest.approx(rates, rel=0.01, abs=0.01)
 
 
+@pytest.mark.parametrize(
+    "sources, domains, facet, scarcest",
+    [
+        ({"web": 0.4, "books": 0.2, "code": 0.3, None: 0.1}, {"aa": 0.5, "bb": 0.25, "cc": 0.25}, "source", "code"),
+        ({"web": 0.5, "books": 0.24, "code": 0.13, None: 0.13}, {"aa": 0.3, "bb": 0.2, "cc": 0.5}, "domain", "cc"),
+    ],
+)
+def test_without_a_budget_the_mix_grows_until_something_runs_out(docs, classifier, sources, domains, facet, scarcest):
+    mixture = mixing.fit_mixture(docs, classifier, sources, domains, budget=None, max_rate=1)
+    rows = [{**row, "once": 1} for row in by_id(mixing.with_rates(docs, mixture))]
+    assert shares(rows, facet, "rate")[scarcest] == pytest.approx(shares(rows, facet, "once")[scarcest], rel=0.005)
+    for by, weights in (("source", sources), ("domain", domains)):
+        targets = {name: weight * mixture.first_rate for name, weight in weights.items()}
+        assert shares(rows, by, "rate") == pytest.approx(targets, abs=0.002)
+    assert max(row["rate"] for row in rows) <= 1
+
+
 def test_wrong_weights_are_refused(docs, classifier):
     for weights in ({"zz": 1}, {"aa": -1}):
         with pytest.raises(ValueError):
