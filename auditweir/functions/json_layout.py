@@ -5,6 +5,8 @@ Nothing here recurses or reads a number, so neither depth nor precision has a li
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from auditweir.functions.sql_text import let, literal
 
 # Spark's parsers refuse 1,000 levels, 1,000 digits and keys of 50,000 characters. No shorter text can have any.
@@ -16,6 +18,9 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _PIECE = rf'(?s).(?:{_STRING}|[^"\[\]{{}}]++)*+'
 _UP_TO_COMMA = rf'(?s)\G((?:{_STRING}|[^",]++)*+),'
 _LONG_TOKEN = rf'(?s)("{_CHARACTER}{{{_SAFE_KEY}}}+){_CHARACTER}*+(")(?=\s*+:)|({_STRING})|(\d{{{_SAFE_DIGITS}}})\d++'
+_SPACE = rf"(?s)({_STRING})|\s++"
+_LEADING_KEY = rf"(?s)\A({_STRING}):"
+_MARK = rf"(?s){_STRING}(?::(?:{_STRING}|.))?|[\[\]{{}}]"
 
 
 def within_limits(elements: str) -> str:
@@ -42,12 +47,9 @@ def within_limits(elements: str) -> str:
 
 def without_member(members: str, key: str) -> str:
     """The comma-separated members of a valid object but for those with this ASCII key, however it is escaped."""
-    marked = f"regexp_replace(piece.text, {literal(_UP_TO_COMMA)}, '$1' || chr(1))"
-    pieces = f"transform(sort_array({_pieces(members)}), piece -> if(piece.level = 1, {marked}, piece.text))"
     spellings = "".join(rf"(?:\x{ord(letter):02x}|\\u(?i:{ord(letter):04x}))" for letter in key)
     has_key = literal(rf'\A\s*+"{spellings}"')
-    each = f"split(substr(array_join({pieces}, ''), 2), chr(1))"
-    return f"array_join(filter({each}, member -> NOT member RLIKE {has_key}), ',')"
+    return f"array_join(filter({_items(members)}, member -> NOT member RLIKE {has_key}), ',')"
 
 
 def leaf_count(document: str) -> str:
@@ -57,6 +59,75 @@ def leaf_count(document: str) -> str:
     return f"regexp_count(array_join({outside_arrays}.text, ''), ':')"
 
 
+def compact(value: str) -> str:
+    """A valid value without white space between its tokens, as the functions below need it."""
+    return f"regexp_replace({value}, {literal(_SPACE)}, '$1')"
+
+
+def type_of(value: str) -> str:
+    """A compact value's JSON type, which its first character tells."""
+    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    types |= dict.fromkeys("-0123456789", "number")
+    return f"map({', '.join(literal(part) for pair in types.items() for part in pair)})[left({value}, 1)]"
+
+
+def contents(container: str) -> str:
+    """The texts of the elements of a compact array, or of the members of a compact object."""
+    return f"array_remove({_items(f'substr({container}, 2, length({container}) - 2)')}, '')"
+
+
+def values_at(value: str, paths: Iterable[tuple[str, ...]]) -> str:
+    """For each list of keys, the text under it in a compact value, or null. Of repeated keys the last counts."""
+    walk = f"aggregate(route, whole, (holder, step) -> {_value_of('holder', 'step')})"
+    return let("whole", value, f"transform(array({', '.join(map(_keys, paths))}), route -> {walk})")
+
+
+def with_values(value: str, changes: Iterable[tuple[tuple[str, ...], str]]) -> str:
+    """A compact value with each text that is not null set under its keys, in turn, over any non-object on the way."""
+    edits = ", ".join(f"named_struct('route', {_keys(path)}, 'content', {text})" for path, text in changes)
+    descend = f"(above, step) -> array_append(above, {_value_of('element_at(above, -1)', 'step')})"
+    key = "edit.route[depth]"
+    others = f"filter({_members('holders[depth]')}, entry -> {key_of('entry')} != {key})"
+    members = f"array_join(array_append({others}, to_json(cast({key} AS variant)) || ':' || below), ',')"
+    ascend = f"(below, depth) -> {literal('{')} || {members} || '}}'"
+    rebuilt = f"aggregate(sequence(size(edit.route) - 1, 0), edit.content, {ascend})"
+    edited = let("holders", f"aggregate(edit.route, array(whole), {descend})", rebuilt)
+    return f"aggregate(array({edits}), {value}, (whole, edit) -> if(edit.content IS NULL, whole, {edited}))"
+
+
+def marks(value: str) -> str:
+    """In order, a compact value's brackets, strings and members. A member is cut off where its value has begun."""
+    return f"regexp_extract_all({value}, {literal(_MARK)}, 0)"
+
+
+def key_of(member: str) -> str:
+    """A compact member's key without escapes. It is parsed as a string, which may be far longer than a key."""
+    return f"string(try_parse_json(regexp_extract({member}, {literal(_LEADING_KEY)}, 1)))"
+
+
+def after_key(member: str) -> str:
+    return f"regexp_replace({member}, {literal(_LEADING_KEY)}, '')"
+
+
+def _value_of(holder: str, key: str) -> str:
+    return after_key(f"try_element_at(filter({_members(holder)}, entry -> {key_of('entry')} = {key}), -1)")
+
+
+def _members(value: str) -> str:
+    return f"if(startswith({value}, {literal('{')}), {contents(value)}, array())"
+
+
+def _keys(path: tuple[str, ...]) -> str:
+    return f"cast(array({', '.join(map(literal, path))}) AS array<string>)"
+
+
+def _items(inside: str) -> str:
+    """The text inside a container, cut at the commas of its own level."""
+    marked = f"regexp_replace(piece.text, {literal(_UP_TO_COMMA)}, '$1' || chr(1))"
+    pieces = f"transform(sort_array({_pieces(inside)}), piece -> if(piece.level = 1, {marked}, piece.text))"
+    return f"split(substr(array_join({pieces}, ''), 2), chr(1))"
+
+
 def _pieces(inside: str) -> str:
     """`[` and the text, cut before each bracket outside a string: `place`, `text`, `opens` and `level`, in no order.
 

@@ -11,6 +11,7 @@ Sound records cost one `from_json` pass over the declared fields. Only those tha
 vouch for are parsed again as a variant, which is exact but two to three times slower.
 A long text that fails there too may merely exceed the parser's limits on depth, digits or the length of
 a key. It gets a third parse, rearranged to fit them, so that no caller can hide an event that way.
+That parse decides validity and the declared fields. Other values are cut from the original text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_layout import SAFE_DEPTH, SHORTEST_OVER_LIMIT, within_limits
+from auditweir.functions.json_layout import SAFE_DEPTH, SHORTEST_OVER_LIMIT, compact, values_at, within_limits
 from auditweir.functions.sql_text import let, literal, struct
 
 STRING, INT, BOOLEAN, STRINGS = "string", "int", "boolean", "array<string>"
@@ -87,8 +88,16 @@ def decode(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame
 
 
 def decode_members(rows: DataFrame, text: str, paths: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Add one variant column per list of keys, for members whose type is not known beforehand."""
-    return _add_columns(rows, _with_variant(text, struct({name: _member(path) for name, path in paths.items()})))
+    """Add one variant column per list of keys, for members whose type is not known beforehand.
+
+    If a valid text exceeds the parser's limits, `originals` lists each member's JSON text, in the order of `paths`.
+    A member that exceeds them itself is found only there, and its variant is null.
+    """
+    parsed = {name: _member(path) for name, path in paths.items()} | {"originals": "cast(NULL AS array<string>)"}
+    cut = {name: f"try_parse_json(cuts[{place}])" for place, name in enumerate(paths)} | {"originals": "cuts"}
+    from_text = let("cuts", values_at(compact(f"`{text}`"), paths.values()), struct(cut))
+    members = f"if(direct IS NULL AND exact IS NOT NULL, {from_text}, {struct(parsed)})"
+    return _add_columns(rows, _with_variant(text, members))
 
 
 def json_type(value: Column) -> Column:
@@ -168,11 +177,14 @@ def _add_columns(rows: DataFrame, columns: str) -> DataFrame:
 
 
 def _with_variant(text: str, body: str) -> str:
-    """SQL for `body`, in which `exact` is the sealed text as a variant, or null if it is not valid JSON."""
+    """SQL for `body`, in which `exact` is the sealed text as a variant, or null if it is not valid JSON.
+
+    Where `direct` is null, `exact` was made from a shortened copy.
+    """
     intact = f"if(try_variant_get(pair, '$[1].{_SEAL}', 'boolean'), pair, NULL)"
     rearranged = f"if(octet_length(`{text}`) >= {SHORTEST_OVER_LIMIT}, {within_limits(_with_seal(text))}, NULL)"
-    pair = f"coalesce(try_parse_json({_sealed(text)}), try_parse_json({rearranged}))"
-    return let("exact", let("pair", pair, intact), body)
+    pair = f"coalesce(direct, try_parse_json({rearranged}))"
+    return let("direct", f"try_parse_json({_sealed(text)})", let("exact", let("pair", pair, intact), body))
 
 
 def _sealed(text: str) -> str:

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditweir.functions.json_layout import leaf_count
+from auditweir.functions.json_layout import compact, leaf_count, with_values
 from auditweir.functions.json_text import decode, nest, overlay
 from auditweir.functions.times import format_time, parse_time
 from auditweir.plans.ordered import latest
@@ -104,7 +104,9 @@ def exported(rows: DataFrame) -> DataFrame:
     if "mapped_document" not in rows.columns:
         return flat.select("row_id", json_line(flat).alias("document"), standard_leaf_count(flat).alias("leaf_count"))
     is_mapped = F.isnotnull("mapped_document")
-    restamped = overlay("mapped_document", [(STAMP_FIELDS["approved_exec"].path, "stamp")])
+    path, is_parsable = STAMP_FIELDS["approved_exec"].path, F.try_parse_json("mapped_document").isNotNull()
+    spliced = F.expr(with_values(compact("mapped_document"), [(path, "to_json(stamp)")]))
+    restamped = F.when(is_parsable, overlay("mapped_document", [(path, "stamp")])).otherwise(spliced)
     written = flat.withColumn("stamp", F.col("approved_exec").cast("variant")).withColumn(
         "document", F.when(is_mapped, F.coalesce(restamped, "mapped_document")).otherwise(json_line(flat))
     )

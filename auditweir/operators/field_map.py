@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditweir.functions.json_layout import compact, contents, type_of, with_values
 from auditweir.functions.json_text import decode_members, json_type, nest, overlay
 from auditweir.schemas import POSITION
 
@@ -22,31 +23,35 @@ def load_mapping(field_map: DataFrame) -> dict[str, str]:
 
 def mapped_values(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """One row per event and mapping that leads to a value, with the value's type and content."""
+    texts = F.col("originals")
     entries = [
-        F.struct(F.lit(source), F.lit(target), F.col(_column(number)).alias("value"))
+        F.struct(F.lit(source), F.lit(target), F.col(_column(number)).alias("value"), texts[number].alias("text"))
         for number, (source, target) in enumerate(mapping.items())
     ]
-    entry_list = F.array(*entries).cast("array<struct<source_path:string,ecs_path:string,value:variant>>")
+    entry_list = F.array(*entries).cast("array<struct<source_path:string,ecs_path:string,value:variant,text:string>>")
     values = _members(records, mapping).select(*POSITION, F.inline(entry_list))
     value, kind = F.col("value"), F.col("value_type")
+    as_number = F.coalesce(value.try_cast("double"), F.col("text").try_cast("double"))
+    elements = F.coalesce(F.array_size(F.expr(contents("text"))), F.array_size(value.try_cast("array<variant>")))
     return (
-        values.withColumn("value_type", json_type(value))
+        values.withColumn("value_type", F.coalesce(F.expr(type_of("text")), json_type(value)))
         .where(kind != "null")
         .withColumns(
             {
                 "text_value": F.when(kind.isin("string", "boolean"), value.try_cast("string")),
-                "number_value": F.when(kind == "number", value.try_cast("double")),
-                "element_count": F.when(kind == "array", F.size(value.try_cast("array<variant>"))),
+                "number_value": F.when(kind == "number", as_number),
+                "element_count": F.when(kind == "array", elements),
             }
         )
-        .drop("value")
+        .drop("value", "text")
     )
 
 
 def mapped_documents(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """One `document` struct per event, nested by ECS path, with variant leaves.
 
-    Where several sources share an ECS path, the first in the mapping that has a value gives it.
+    Where several sources share an ECS path, the first in the mapping that has a value gives it. A value that no
+    variant can hold is given whole as JSON text, and its source path is listed in `text_paths`.
     """
     sources: dict[str, list[str]] = {}
     for number, target in enumerate(mapping.values()):
@@ -59,7 +64,12 @@ def mapped_documents(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
         for columns in sources.values()
     }
     document = nest({columns[0]: tuple(target.split(".")) for target, columns in sources.items()})
-    return _members(records, mapping).withColumns(leaves).select(*POSITION, document.alias("document"))
+    texts = {_column(number): F.col("originals")[number] for number in range(len(mapping))}
+    unparsed = [F.when(F.isnull(name) & texts[name].isNotNull(), source) for name, source in zip(texts, mapping)]
+    filled = {name: F.coalesce(name, text.cast("variant")) for name, text in texts.items()}
+    text_paths = F.array_compact(F.array(*unparsed).cast("array<string>"))
+    members = _members(records, mapping).withColumn("text_paths", text_paths).withColumns(filled)
+    return members.withColumns(leaves).select(*POSITION, document.alias("document"), "text_paths")
 
 
 def with_mapped_fields(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
@@ -73,15 +83,21 @@ def with_mapped_fields(records: DataFrame, mapping: dict[str, str]) -> DataFrame
     sources = {_column(number): tuple(source.split(".")) for number, (_, source) in enumerate(ordered)}
     members = decode_members(records, "msg_value", sources) if mapping else records
     members = members.withColumns({name: F.expr(f"if(is_variant_null({name}), NULL, {name})") for name in targets})
-    paths = F.array(*[F.when(F.isnotnull(name), target) for name, target in targets.items()]).cast("array<string>")
-    document = overlay("document", [(tuple(target.split(".")), name) for name, target in targets.items()])
+    texts = {name: f"nullif(originals[{number}], 'null')" for number, name in enumerate(targets)}
+    found = [F.when(F.isnotnull(name) | F.expr(texts[name]).isNotNull(), target) for name, target in targets.items()]
+    paths = F.array(*found).cast("array<string>")
+    values = [(tuple(target.split(".")), name) for name, target in targets.items()]
+    document = overlay("document", values)
+    if mapping:
+        spliced = with_values(compact("document"), [(path, texts[name]) for path, name in values])
+        document = F.when(F.isnull("originals"), document).otherwise(F.expr(spliced))
     mapped = members.withColumns({"document": document, "mapped_paths": F.array_join(F.array_distinct(paths), ",")})
-    return mapped.drop(*targets)
+    return mapped.drop(*targets, "originals")
 
 
 def _members(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     paths = {_column(number): tuple(source.split(".")) for number, source in enumerate(mapping)}
-    members = decode_members(records, "msg_value", {"kind": ("kind",), **paths})
+    members = decode_members(records, "msg_value", {**paths, "kind": ("kind",)})
     return members.where(F.col("kind").try_cast("string") == "Event")
 
 

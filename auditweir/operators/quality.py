@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditweir.functions import ecs
 from auditweir.functions.checks import names_where
+from auditweir.functions.json_layout import after_key, key_of, marks, type_of
 from auditweir.functions.json_text import decode_members, json_type, shape_digest
 from auditweir.functions.times import utc_day
 from auditweir.operators.documents import envelopes, lift_payload, topic_documents
@@ -150,24 +151,27 @@ def profile_fields(records: DataFrame) -> DataFrame:
     """Every field path of the events with its JSON types, and whether the types would conflict in a store.
 
     Events with the same keys and types have the same paths, so one example of each shape is walked, to
-    any depth, and stands for all of them.
+    any depth, and stands for all of them. An event beyond the parser's limits is read as text instead.
     """
     decoded = decode_members(records, "msg_value", {"kind": ("kind",), "value": ()})
     events = decoded.where(F.col("kind").try_cast("string") == "Event")
-    shapes = events.groupBy(shape_digest(F.col("value"), F.col("msg_value")).alias("shape")).agg(
-        F.count("*").alias("events"), F.any_value("value").alias("value")
-    )
-    roots = shapes.selectExpr("*", "string(NULL) AS field_path", "'object' AS json_type")
-    walked, total = measure(roots, events=F.sum("events"))
-    unopened = total["rows"]
+    text = F.col("originals")[1]
+    shape = F.coalesce(F.unhex(F.sha2(text, 256)), shape_digest(F.col("value"), F.col("msg_value")))
+    example = F.struct(F.when(text.isNull(), F.col("value")).alias("value"), text.alias("text"))
+    shapes = events.groupBy(shape.alias("shape")).agg(F.count("*").alias("events"), F.any_value(example).alias("one"))
+    roots = shapes.selectExpr("shape", "events", "one.*", "string(NULL) AS field_path", "'object' AS json_type")
+    roots, total = measure(roots, events=F.sum("events"), objects=F.count("value"), texts=F.count("text"))
+    walked, unopened = roots.drop("text"), total["objects"]
     while unopened:
         for _ in range(LEVELS_PER_PASS):
             walked = _open_objects(walked)
         walked, found = measure(walked, objects=F.count("value"))
         unopened = found["objects"]
 
-    members = walked.drop("value").where("field_path IS NOT NULL").distinct()
-    paths = members.groupBy("field_path", "json_type")
+    members = walked.drop("value").where("field_path IS NOT NULL")
+    if total["texts"]:
+        members = members.unionByName(_members_in_texts(roots.where("text IS NOT NULL")))
+    paths = members.distinct().groupBy("field_path", "json_type")
     types_of_path = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
     return paths.agg(F.sum("events").alias("events")).withColumns(
         {"event_share": F.col("events") / (total["events"] or 1), "conflicting": types_of_path > 1}
@@ -189,6 +193,32 @@ def sample_by_shape(records: DataFrame, per_shape: int = 5, seed: int = 0) -> Da
     return Lookup.of(sized).join(texts, POSITION, "inner").select(*POSITION, *shape, "stratum_size", "msg_value")
 
 
+def _members_in_texts(roots: DataFrame) -> DataFrame:
+    """The path and type of the members of each compact `text`, at any depth outside arrays.
+
+    Each pass joins a member to the `owner` above its path so far, which doubles the path. What lies in an array, or
+    under a key that is repeated later, finds no owner and drops out.
+    """
+    found = roots.select("shape", "events", F.posexplode(F.expr(marks("text"))).alias("place", "mark"))
+    opens, closes = (F.substring("mark", -1, 1).isin(*pair).cast("int") for pair in ("[{", "]}"))
+    level = F.sum(opens - closes).over(Window.partitionBy("shape").orderBy("place")) - opens
+    # A mark that opens a container appears once more on the level inside it, ahead of its members.
+    placed = found.withColumn("level", level).withColumn("inside", F.explode(F.sequence(F.lit(0), opens)))
+    on_level = Window.partitionBy("shape", F.col("level") + F.col("inside")).orderBy("place")
+    owned = placed.withColumn("owner", F.expr("max(place * inside)").over(on_level)).where("inside = 0")
+    keyed = owned.withColumns({"field_path": F.expr(key_of("mark")), "json_type": F.expr(type_of(after_key("mark")))})
+    by_key = keyed.where("field_path IS NOT NULL").groupBy("shape", "events", "owner", "field_path")
+    members = by_key.agg(F.max("place").alias("place"), F.max_by("json_type", "place").alias("json_type"))
+    while True:
+        members, left = measure(members, partial=F.count_if(F.col("owner") > 0))
+        if not left["partial"]:
+            return members.drop("owner", "place")
+        owners = members.selectExpr("shape", "place AS owner", "owner AS next_owner", "field_path AS prefix")
+        longer = {"field_path": F.concat_ws(".", "prefix", "field_path"), "owner": F.col("next_owner")}
+        extended = members.join(owners, ["shape", "owner"]).withColumns(longer).drop("next_owner", "prefix")
+        members = members.where("owner = 0").unionByName(extended)
+
+
 def _open_objects(members: DataFrame) -> DataFrame:
     """Add the members of each object that still has its `value`. Only the new objects keep theirs."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from auditweir import batch, schemas
-from auditweir.operators import field_map, quality
+from auditweir.operators import documents, field_map, quality
 from auditweir.operators.shipping import stamp_record_time
 from auditweir.sources.store import EventStore
 from auditweir.streaming import hops
@@ -75,6 +75,39 @@ def test_deep_values_are_typed_without_being_entered(spark):
     assert tuples_of(field_map.mapped_values(records, {"deep": "out"}), "value_type", "element_count") == [("array", 1)]
 
 
+def test_an_event_beyond_the_parsers_limits_is_profiled_whole(spark):
+    key = "k" * 60_000
+    deep = '{"kind":"Event",' + '"n": {' * 1100 + '"end":["s",{"unseen":1}]' + "}" * 1101
+    long = f'{{"kind":"Event","{key}a":-1,"{key}b":"{{","r":{{"old":1}},"\\u0072":{{"":null}}}}'
+    profile = quality.profile_fields(topic(spark, [deep, deep, long, {"kind": "Event"}]))
+    assert set(tuples_of(profile, "field_path", "json_type", "events")) == {
+        ("kind", "string", 4),
+        *[(".".join("n" * depth), "object", 2) for depth in range(1, 1101)],
+        ("n." * 1100 + "end", "array", 2),
+        *[(f"{key}a", "number", 1), (f"{key}b", "string", 1), ("r", "object", 1), ("r.", "null", 1)],
+    }
+
+
+def test_values_beyond_the_parsers_limits_are_mapped_whole(spark):
+    key = "k" * 60_000
+    text = f'{{"kind":"Event","n":1,"n":5{"0" * 1100}e-1100,"o":{{"{key}": "a b"}},"l":[{"[" * 1100}{"]" * 1100},","]}}'
+    values = field_map.mapped_values(topic(spark, [text]), {"n": "a", f"o.{key}": "b", "l": "c", "l.none": "d"})
+    found = tuples_of(values, "ecs_path", "text_value", "number_value", "element_count")
+    assert found == [("a", None, 5, None), ("b", "a b", None, None), ("c", None, None, 2)]
+
+
+def test_values_beyond_the_parsers_limits_are_stored_and_exported_whole(spark, tmp_path):
+    members = f'"deep":{"[" * 1100}1{"]" * 1100},"{"k" * 60_000}":{"7" * 1100}'
+    raw = add_file(tmp_path / "raw", topic_rows([with_member("a", f'"body": {{{members}}}')]), schemas.TOPIC)
+    paths = [{"source_path": "body", "ecs_path": "x.body"}, {"source_path": "auditID", "ecs_path": "x.body.id"}]
+    fields, store = add_file(tmp_path / "fields", paths, schemas.FIELD_MAP), str(tmp_path / "store")
+    hops.replay(spark, raw, store, mapping=hops.Mapping(field_map=fields))
+    stamped = EventStore(spark, store).read().drop("approved_exec").selectExpr("*", "true AS approved_exec")
+    ((row_id, document),) = tuples_of(documents.exported(stamped), "row_id", "document")
+    assert row_id == "a:ResponseStarted" and '"approved_exec":true' in document
+    assert f'"x":{{"body":{{{members},"id":"a"}}}}' in document
+
+
 def test_the_field_profile_goes_to_any_depth_and_tells_odd_keys_apart(spark):
     deep = '{"kind":"Event",' + '"n":{' * 20 + '"end":[{"unseen":1}]' + "}" * 21
     lookalikes = [{"kind": "Event", "a: STRING, b": "x"}, {"kind": "Event", "a": "x", "b": "x"}]
