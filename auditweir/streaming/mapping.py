@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditweir import schemas
+from auditweir.files import resolve
 from auditweir.operators.allowlist import changes
 from auditweir.operators.approval import Policy, stamp, stamp_on_arrival
 from auditweir.operators.documents import json_line
@@ -15,7 +16,6 @@ from auditweir.operators.field_map import load_mapping, with_mapped_fields
 from auditweir.operators.normalize import exec_events, map_records, with_default_cluster
 from auditweir.plans.joins import Lookup
 from auditweir.plans.scratch import scratch_path
-from auditweir.sources.keyed_table import DELETED, KeyedTable
 from auditweir.sources.topics import read_topic
 
 
@@ -39,11 +39,12 @@ class LiveAllowlist:
     """The live keys of a changelog: folded in full at the first use, and from then on only from its new records.
 
     A stream-static join would keep the file list that it started with, and a revoked grant would go on approving.
+    Each fold is written to a new folder that outlives its batch, and is removed once the next fold has replaced it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._location = spark, location
-        self._table = KeyedTable(spark, scratch_path(spark, "allowlist"), ["msg_key"])
+        self._folder: str | None = None
         self._records, self._last_offset = 0, None
         self._keys: Lookup | None = None
 
@@ -57,11 +58,24 @@ class LiveAllowlist:
         changelog = changelog.where(offset <= F.lit(last_offset))
         # If records have appeared or gone among those already folded, the fold starts over.
         if folded and folded == self._records:
-            self._table.upsert(_decided(changelog.where(~is_folded)))
+            self._fold(self._written().unionByName(_verdicts(changelog.where(~is_folded))))
         else:
-            self._table.overwrite(_decided(changelog).where(~F.col(DELETED)).drop(DELETED))
-        self._records, self._last_offset, self._keys = records, last_offset, Lookup.of_written(self._table.read())
-        return self._keys
+            self._fold(_verdicts(changelog))
+        keys = Lookup.of_written(self._written().select("msg_key"))
+        self._records, self._last_offset, self._keys = records, last_offset, keys
+        return keys
+
+    def _fold(self, verdicts: DataFrame) -> None:
+        newest = F.max_by("is_grant", "msg_offset").alias("is_grant"), F.max("msg_offset").alias("msg_offset")
+        folder = scratch_path(self._spark, "allowlist")
+        verdicts.groupBy("msg_key").agg(*newest).where("is_grant").write.parquet(folder)
+        replaced, self._folder = self._folder, folder
+        if replaced:
+            file_system, path = resolve(self._spark, replaced)
+            file_system.delete(path, True)
+
+    def _written(self) -> DataFrame:
+        return self._spark.read.parquet(self._folder)
 
 
 class Mapper:
@@ -96,5 +110,5 @@ class Mapper:
         return with_mapped_fields(written, self._fields).drop("msg_value").withColumnRenamed("document", "msg_value")
 
 
-def _decided(changelog: DataFrame) -> DataFrame:
-    return changes(changelog).groupBy("msg_key").agg((~F.max_by("is_grant", "msg_offset")).alias(DELETED))
+def _verdicts(changelog: DataFrame) -> DataFrame:
+    return changes(changelog).select("msg_key", "is_grant", "msg_offset")

@@ -249,6 +249,16 @@ def test_the_live_allowlist_folds_only_new_records_unless_old_ones_change(spark,
     assert folded == [3, 2, 6]
 
 
+def test_the_live_allowlist_is_read_from_one_plain_folder(spark, tmp_path):
+    live = mapping.LiveAllowlist(spark, str(tmp_path))
+    steps = [(("a", GRANT), "a"), (("a", None), ""), (("b", GRANT), "b"), (("a", GRANT), "ab")]
+    for offset, (record, expected) in enumerate(steps):
+        add_file(tmp_path, changelog_rows([record], offset), schemas.CHANGELOG)
+        keys = live.keys().rows
+        assert "".join(key for (key,) in tuples_of(keys)) == expected
+        assert len({file.rpartition("/")[0] for file in keys.inputFiles()}) == 1
+
+
 def test_the_bursts_table_holds_only_alerts(spark, crowded_dir, tmp_path):
     locations = Tables(spark, crowded_dir).path("raw_topic"), str(tmp_path / "target"), str(tmp_path / "progress")
     watchers.watch_denied_bursts(spark, *locations)
