@@ -21,6 +21,9 @@ from auditweir.sources.topics import read_topic
 # About 10 MB of typical documents, a size that a search cluster takes in one call.
 REQUESTS_PER_BULK_FILE = 8000
 
+# About 50 MB of text. Readers cannot split a gzip file, so a task begins a new one after this many documents.
+DOCUMENTS_PER_GZIP_FILE = 50_000
+
 
 def hunt(
     spark: SparkSession,
@@ -91,9 +94,17 @@ def settle_store(spark: SparkSession, store: str) -> None:
     EventStore(spark, store).table.settle()
 
 
-def export_store(spark: SparkSession, store: str, target: str) -> None:
-    """Write the store as a folder of nested ECS JSON lines, for another search system."""
-    documents.exported(spread(read_store(spark, store), ["row_id"])).select("document").write.text(target)
+def export_store(spark: SparkSession, store: str, target: str, gzip: bool = False) -> None:
+    """Write the store as a folder of nested ECS JSON lines, for another search system.
+
+    Every line repeats all field names, so `gzip` shrinks the files to about a tenth.
+    """
+    rows = read_store(spark, store)
+    # With writes pending, counting the splits would run the whole merge an extra time.
+    if EventStore(spark, store).table.is_settled():
+        rows = spread(rows, ["row_id"])
+    options = {"compression": "gzip", "maxRecordsPerFile": DOCUMENTS_PER_GZIP_FILE} if gzip else {}
+    documents.exported(rows).select("document").write.options(**options).text(target)
 
 
 def read_export(spark: SparkSession, export: str, *leaves: str) -> DataFrame:

@@ -117,6 +117,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--default-cluster", help="the cluster of events that name none")
     if "log_format" in signature.parameters:
         command.add_argument("--log-format", choices=FORMATS, default=FORMATS[0])
+    if "gzip" in signature.parameters:
+        command.add_argument("--gzip", action="store_true", help="compress the files")
     if "now" in signature.parameters:
         command.add_argument("--now", type=datetime.fromisoformat, help="default: the time of the newest record")
     if signature.return_annotation is DataFrame:

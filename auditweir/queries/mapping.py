@@ -92,7 +92,7 @@ def apply_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def serialize_ecs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store to a folder of nested ECS JSON lines, and read each row's line back."""
     export = scratch_path(spark, "export")
-    batch.export_store(spark, Tables(spark, data_dir).path("event_store"), export)
+    batch.export_store(spark, Tables(spark, data_dir).path("event_store"), export, gzip=True)
     lines = batch.read_export(spark, export, "row_id", *STAMP_FIELDS)
     return lines.select("row_id", "document", documents.standard_leaf_count(lines).alias("leaf_count"))
 

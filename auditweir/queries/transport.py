@@ -134,7 +134,7 @@ def ingest_time_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Tables(spark, data_dir), scratch_path(spark, "ingested")
     batch.import_store(spark, tables.path("event_store"), f"{work}/store")
     _transform_and_load(tables, work, hops.Mapping(ingested=True))
-    batch.export_store(spark, f"{work}/store", f"{work}/export")
+    batch.export_store(spark, f"{work}/store", f"{work}/export", gzip=True)
     return batch.read_export(spark, f"{work}/export", "row_id", "timestamp_text", "user_name", "event_ingested").select(
         "row_id",
         documents.document_time().alias("event_time"),

@@ -85,6 +85,10 @@ class KeyedTable:
         """Whether anything, even an empty batch, has been written."""
         return self._manifest().version > 0
 
+    def is_settled(self) -> bool:
+        """Whether no rows are pending, so that reading is a plain scan."""
+        return not self._manifest().pending
+
     def streams(self) -> list[str]:
         """The streams that have written here, in the order in which they began."""
         return list(self._manifest().last_batches)
@@ -106,7 +110,10 @@ class KeyedTable:
         changes = wanted(changes)
         if self.order:
             outranked = self._clashes(changed.among(settled), changes).where("NOT overwrites")
-            changes = changes.join(outranked, "_key", "left_anti")
+            # The planner cannot tell how few these are, and would shuffle every pending row whole to drop them.
+            count, key_bytes = outranked.agg(F.count("*"), json_bytes("_key")).first()
+            if count:
+                changes = KeySet.sized(outranked, ["_key"], count, key_bytes).outside(changes)
         return _combine(changed.subset(changes).outside(settled), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:

@@ -78,7 +78,7 @@ def test_shipping_shuffles_only_the_lines_that_repeat(spark, data_dir):
 
 def test_the_export_is_read_back_rather_than_encoded_again(spark, data_dir):
     exported = mapping.serialize_ecs(spark, data_dir)
-    assert exported.inputFiles() and all(file.endswith(".txt") for file in exported.inputFiles())
+    assert exported.inputFiles() and all(file.endswith(".txt.gz") for file in exported.inputFiles())
 
 
 def test_the_topics_are_compared_without_shuffling_their_leaves(spark, data_dir):
