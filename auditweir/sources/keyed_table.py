@@ -110,10 +110,7 @@ class KeyedTable:
         changes = wanted(changes)
         if self.order:
             outranked = self._clashes(changed.among(settled), changes).where("NOT overwrites")
-            # The planner cannot tell how few these are, and would shuffle every pending row whole to drop them.
-            count, key_bytes = outranked.agg(F.count("*"), json_bytes("_key")).first()
-            if count:
-                changes = KeySet.sized(outranked, ["_key"], count, key_bytes).outside(changes)
+            changes = changes.join(outranked, "_key", "left_anti") if changed.small else _drop_few(changes, outranked)
         return _combine(changed.subset(changes).outside(settled), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -269,6 +266,12 @@ class KeyedTable:
         self._known = committed
 
 
+def _drop_few(changes: DataFrame, outranked: DataFrame) -> DataFrame:
+    """Measure the outranked keys first. That costs a job, but saves shuffling many changes whole to drop a few."""
+    count, key_bytes = outranked.agg(F.count("*"), json_bytes("_key")).first()
+    return KeySet.sized(outranked, ["_key"], count, key_bytes).outside(changes) if count else changes
+
+
 def _combine(kept: DataFrame, winners: DataFrame) -> DataFrame:
     kept = kept.drop("_key", "_file")
     return kept.unionByName(winners.where(~F.col(DELETED)).select(*kept.columns))

@@ -6,14 +6,15 @@ import gzip
 
 import pytest
 
-from auditweir import batch, schemas
+from auditweir import batch
 from auditweir.cli import main
 from auditweir.operators.documents import exported
+from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.queries import transport
-from auditweir.sources.keyed_table import BatchId
+from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore, read_store
 from tests.builders import at, exec_event, store, topic_rows, write_tables
-from tests.support import executed_plan, settings, tuples_of
+from tests.support import AT_SCALE, settings, tuples_of
 
 
 @pytest.fixture
@@ -38,6 +39,12 @@ def count_jobs(spark, group: str, work) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_bytes(plan) -> int:
+    own = plan.metrics().get("shuffleBytesWritten")
+    children = [plan.children().apply(index) for index in range(plan.children().size())]
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_bytes, children))
+
+
 def test_the_ingest_time_is_read_back_from_a_compressed_export(spark, tmp_path):
     records = [{**topic_rows([exec_event()])[0], "msg_time": at(5, 123_456)}]
     result = transport.ingest_time_to_store(spark, write_tables(tmp_path, {"raw_topic": records}))
@@ -65,15 +72,15 @@ def test_an_export_merges_pending_writes_once(spark, pending_store, tmp_path):
     assert count_jobs(spark, "export", export) == count_jobs(spark, "encode", encode)
 
 
-@pytest.mark.parametrize("late_keys", ["b", "ab"])
-def test_pending_documents_are_not_shuffled_to_drop_the_outranked_ones(spark, tmp_path, late_keys):
-    target = EventStore(spark, str(tmp_path / "store"))
-    target.upsert(store(spark, [{"row_id": "a"}], user_name="first"), BatchId("earlier", 0))
-    target.upsert(store(spark, [{"row_id": "a"}], user_name="second"), BatchId("later", 0))
-    target.table.settle()
-    target.upsert(store(spark, [{"row_id": key} for key in late_keys], user_name="late"), BatchId("earlier", 1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        merged = target.read().select(schemas.STORE_COLUMNS)
-        anti_joins = [line for line in executed_plan(merged).splitlines() if "LeftAnti" in line]
-        assert tuples_of(merged, "row_id", "user_name") == [("a", "second"), ("b", "late")]
-    assert anti_joins and all("BroadcastHashJoin" in line for line in anti_joins)
+@pytest.mark.parametrize("outranked", [0, 5, 60])
+def test_pending_documents_are_not_shuffled_to_drop_the_outranked_ones(spark, tmp_path, outranked):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.upsert(spark.range(100).selectExpr("id", "1 AS version", "'' AS text"))
+    # 2,048 characters that hardly compress, made up for the test.
+    text = "concat_ws('', transform(sequence(1, 32), n -> sha2(concat(id, '-', n), 256))) AS text"
+    table.upsert(spark.range(500).selectExpr("id", f"if(id < {outranked}, 0, 2) AS version", text))
+    with settings(spark, {**AT_SCALE, BROADCAST_LIMIT: "1024", "spark.sql.adaptive.enabled": "false"}):
+        merged = table.read()
+        found = sorted((key, version, len(body)) for key, version, body in tuples_of(merged))
+        assert found == [(key, 1, 0) if key < outranked else (key, 2, 2048) for key in range(500)]
+        assert 0 < shuffled_bytes(merged._jdf.queryExecution().executedPlan()) < 500 * 2048 / 3
