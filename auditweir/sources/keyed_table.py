@@ -108,9 +108,12 @@ class KeyedTable:
             return settled.drop("_key", "_file")
         changes, changed = self._pending(manifest)
         changes = wanted(changes)
-        if self.order:
+        if self.order and (changed.small or self._may_outrank(settled, changed.written)):
             outranked = self._clashes(changed.among(settled), changes).where("NOT overwrites")
-            changes = changes.join(outranked, "_key", "left_anti") if changed.small else _drop_few(changes, outranked)
+            if changed.small:
+                changes = changes.join(F.broadcast(outranked), "_key", "left_anti")
+            else:
+                changes = _drop_few(changes, outranked)
         return _combine(changed.subset(changes).outside(settled), changes)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -195,6 +198,11 @@ class KeyedTable:
             untouched += [file for file in files if file not in stale] if stale else [part]
         return touched, untouched
 
+    def _may_outrank(self, settled: DataFrame, pending: DataFrame) -> bool:
+        """Whether any settled row ranks above the lowest pending one. Unlike `_clashes`, this shuffles no keys."""
+        rank = F.struct(*self.order)
+        return settled.where(rank > pending.agg(F.min(rank)).scalar()).count() > 0
+
     def _clashes(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """The keys on both sides, whether the change `overwrites` the settled row, and that row's `file`."""
         day = F.coalesce(F.col(self.day).cast("string"), F.lit(_NO_DAY)) if self.day else F.lit(_NO_DAY)

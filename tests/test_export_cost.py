@@ -6,7 +6,7 @@ import gzip
 
 import pytest
 
-from auditweir import batch
+from auditweir import batch, schemas
 from auditweir.cli import main
 from auditweir.operators.documents import exported
 from auditweir.plans.joins import BROADCAST_LIMIT
@@ -14,7 +14,7 @@ from auditweir.queries import transport
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore, read_store
 from tests.builders import at, exec_event, store, topic_rows, write_tables
-from tests.support import AT_SCALE, settings, tuples_of
+from tests.support import AT_SCALE, executed_plan, settings, tuples_of
 
 
 @pytest.fixture
@@ -84,3 +84,30 @@ def test_pending_documents_are_not_shuffled_to_drop_the_outranked_ones(spark, tm
         found = sorted((key, version, len(body)) for key, version, body in tuples_of(merged))
         assert found == [(key, 1, 0) if key < outranked else (key, 2, 2048) for key in range(500)]
         assert 0 < shuffled_bytes(merged._jdf.queryExecution().executedPlan()) < 500 * 2048 / 3
+
+
+def test_ranks_are_compared_by_key_only_if_a_settled_row_can_win(spark, tmp_path):
+    jobs = {}
+    for lowest, winner in {"2": "new", "1": "new", "0": "old", "NULL": "old"}.items():
+        table = KeyedTable(spark, str(tmp_path / lowest), ["id"], ["version"])
+        table.upsert(spark.range(2).selectExpr("id", "1 AS version", "'old' AS text"))
+        table.upsert(spark.range(1, 200).selectExpr("id", f"if(id = 1, {lowest}, 2) AS version", "'new' AS text"))
+        with settings(spark, {**AT_SCALE, BROADCAST_LIMIT: "1024"}):
+            jobs[lowest] = count_jobs(spark, f"read-{lowest}", table.read)
+            found = dict(tuples_of(table.read(), "id", "text"))
+        assert found == {0: "old", 1: winner, **dict.fromkeys(range(2, 200), "new")}
+    assert jobs["2"] == jobs["1"] < min(jobs["0"], jobs["NULL"])
+
+
+@pytest.mark.parametrize("late_keys", ["b", "ab"])
+def test_a_small_batch_is_not_shuffled_to_drop_its_outranked_documents(spark, tmp_path, late_keys):
+    target = EventStore(spark, str(tmp_path / "store"))
+    target.upsert(store(spark, [{"row_id": "a"}], user_name="first"), BatchId("earlier", 0))
+    target.upsert(store(spark, [{"row_id": "a"}], user_name="second"), BatchId("later", 0))
+    target.table.settle()
+    target.upsert(store(spark, [{"row_id": key} for key in late_keys], user_name="late"), BatchId("earlier", 1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = target.read().select(schemas.STORE_COLUMNS)
+        anti_joins = [line for line in executed_plan(merged).splitlines() if "LeftAnti" in line]
+        assert tuples_of(merged, "row_id", "user_name") == [("a", "second"), ("b", "late")]
+    assert anti_joins and all("BroadcastHashJoin" in line for line in anti_joins)
