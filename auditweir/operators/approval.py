@@ -65,17 +65,23 @@ def stamp(
 
 def stamp_on_arrival(documents: DataFrame, changes: DataFrame, policy: Policy, execs: DataFrame) -> DataFrame:
     """`stamp` the documents of topic records by the allowlist as it stood at each record's `msg_time`."""
-    approved = judge_as_of(execs, changes, "msg_time", POSITION, policy).where("status = 'approved'")
+    approved = judge_as_of(execs, changes, "msg_time", POSITION, policy, granted_only=True).where("status = 'approved'")
     return _mark(documents, F.struct(*POSITION), approved.select(F.struct(*POSITION)), costly=True)
 
 
 def judge_as_of(
-    execs: DataFrame, changes: DataFrame, time: str, keep: Sequence[str], policy: Policy = Policy.GROUP
+    execs: DataFrame,
+    changes: DataFrame,
+    time: str,
+    keep: Sequence[str],
+    policy: Policy = Policy.GROUP,
+    granted_only: bool = False,
 ) -> DataFrame:
     """Judge execs by the allowlist changes timed at or before their `time`, among which the highest offset decides.
 
     Returns the `keep` columns, which must identify an exec, with `status` (approved, revoked or
-    never_granted) and the `grant_offset` of the newest grant that approved it.
+    never_granted) and the `grant_offset` of the newest grant that approved it. `granted_only` leaves out the
+    never_granted execs, and so saves the second pass over `execs` that lists them.
     """
     # Most of a caller's groups were never granted anything, and those need no place in a timeline.
     ever_granted = Lookup.of(changes.where("is_grant").select("msg_key").distinct())
@@ -87,12 +93,14 @@ def judge_as_of(
         last_change=(F.max, F.col("msg_offset")),
         last_grant=(F.max, F.when(F.col("is_grant"), F.col("msg_offset"))),
     )
+    if granted_only:
+        answered = answered.where("last_grant IS NOT NULL")
+    else:
+        answered = answered.unionByName(execs.select(*keep), allowMissingColumns=True)
     live_grant = F.max(F.when(F.col("last_grant") == F.col("last_change"), F.col("last_grant")))
     status = F.when(live_grant.isNotNull(), "approved").when(F.count("last_grant") > 0, "revoked")
-    return (
-        answered.unionByName(execs.select(*keep), allowMissingColumns=True)
-        .groupBy(*keep)
-        .agg(status.otherwise("never_granted").alias("status"), live_grant.alias("grant_offset"))
+    return answered.groupBy(*keep).agg(
+        status.otherwise("never_granted").alias("status"), live_grant.alias("grant_offset")
     )
 
 
@@ -106,9 +114,10 @@ def stamp_missing(stored: DataFrame, changes: DataFrame, policy: Policy = Policy
 
 def restamp(stored: DataFrame, changes: DataFrame, policy: Policy, time: Column) -> DataFrame:
     """All stored execs, each stamped anew by the allowlist as it stood at its `time`, or false without one."""
-    execs = materialize(stored.where(is_exec()))
-    judged = execs.join(judge_as_of(execs.withColumn("_at", time), changes, "_at", ["row_id"], policy), "row_id")
-    return judged.withColumn("approved_exec", F.col("status") == "approved").select(*stored.columns)
+    execs = materialize(stored.where(is_exec() & F.isnotnull("row_id")))
+    granted = judge_as_of(execs.withColumn("_at", time), changes, "_at", ["row_id"], policy, granted_only=True)
+    judged = execs.join(granted, "row_id", "left")
+    return judged.withColumn("approved_exec", F.col("status").eqNullSafe("approved")).select(*stored.columns)
 
 
 def hunt_unapproved_execs(

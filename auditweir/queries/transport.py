@@ -164,10 +164,11 @@ def switch_approval_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = [*policy.columns, "judged_at"]
     execs = materialize(_with_origin(timed, tables.event_store, [*shown, "subresource", "approved_exec"]))
     changes, live = allowlist.changes(tables.user_allowlist_topic), allowlist.live_keys(tables.user_allowlist_topic)
-    reasons = approval.judge_as_of(execs, changes, "judged_at", ["row_id"], policy)
-    now = approval.stamp(execs.withColumnRenamed("approved_exec", "stored"), live, policy).join(reasons, "row_id")
+    reasons = approval.judge_as_of(execs, changes, "judged_at", ["row_id"], policy, granted_only=True)
+    now = approval.stamp(execs.withColumnRenamed("approved_exec", "stored"), live, policy).where("row_id IS NOT NULL")
+    judged = now.join(reasons, "row_id", "left").fillna({"status": "never_granted"})
     stamps = "stored AS approved_exec", "approved_exec AS approved_now"
-    return now.selectExpr("row_id", "origin", *shown, "status", *stamps)
+    return judged.selectExpr("row_id", "origin", *shown, "status", *stamps)
 
 
 def monitor_running_hops(spark: SparkSession, data_dir: str) -> DataFrame:
