@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditweir.plans import bloom
@@ -32,11 +33,16 @@ class KeySet:
     keys: Sequence[str]
     small: bool
     blocks: int
+    stats: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, written: DataFrame, keys: Sequence[str]) -> KeySet:
-        """Measure the keys of rows that have been written down, and so are cheap and safe to read again."""
-        return cls.sized(written, keys, *written.agg(F.count("*"), json_bytes(*keys)).first())
+    def of(cls, written: DataFrame, keys: Sequence[str], **aggregates: Column) -> KeySet:
+        """Measure the keys of rows that have been written down, and so are cheap and safe to read again.
+
+        `stats` holds further aggregates from the same pass.
+        """
+        rows, key_bytes, *values = written.agg(F.count("*"), json_bytes(*keys), *aggregates.values()).first()
+        return replace(cls.sized(written, keys, rows, key_bytes), stats=dict(zip(aggregates, values, strict=True)))
 
     @classmethod
     def sized(cls, written: DataFrame, keys: Sequence[str], rows: int, key_bytes: int) -> KeySet:

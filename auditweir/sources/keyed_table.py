@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,12 +70,20 @@ class KeyedTable:
     """Of two rows with equal `keys` the one with the greater `order` wins, and after that the later upsert.
 
     Nulls in keys are equal. `day` names a date column to partition by; a key may move between days.
+    `tier` names an integer column that ranks ahead of `order` and that the rows of a write mostly share.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (), day: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        day: str | None = None,
+        tier: str | None = None,
     ):
-        self.spark, self.keys, self.order, self.day = spark, list(keys), list(order), day
+        self.spark, self.keys, self.day, self.tier = spark, list(keys), day, tier
+        self.order = [tier, *order] if tier else list(order)
         self._folder = Folder(spark, path)
         self._settle_after = int(spark.conf.get(SETTLE_AFTER, str(DEFAULT_SETTLE_AFTER)))
         self._settle_share = float(spark.conf.get(SETTLE_SHARE, str(DEFAULT_SETTLE_SHARE)))
@@ -108,8 +116,9 @@ class KeyedTable:
             return settled.drop("_key", "_file")
         changes, changed = self._pending(manifest)
         changes = wanted(changes)
-        if self.order and (changed.small or self._may_outrank(settled, changed.written)):
-            outranked = self._clashes(changed.among(settled), changes).where("NOT overwrites")
+        rivals = self._rivals(settled, changed.stats.get("lowest_tier"))
+        if rivals is not None and (changed.small or self._may_outrank(rivals, changed.written)):
+            outranked = self._clashes(changed.among(rivals), changes).where("NOT overwrites")
             if changed.small:
                 changes = changes.join(F.broadcast(outranked), "_key", "left_anti")
             else:
@@ -198,6 +207,16 @@ class KeyedTable:
             untouched += [file for file in files if file not in stale] if stale else [part]
         return touched, untouched
 
+    def _rivals(self, settled: DataFrame, lowest_tier: int | None) -> DataFrame | None:
+        """The settled rows whose rank must be compared with the pending ones, or None if there are none.
+
+        Rows below the lowest pending tier cannot win, and Parquet skips their files by its statistics.
+        """
+        if lowest_tier is None:
+            return settled if self.order else None
+        rivals = settled.where(F.col(self.tier) >= lowest_tier)
+        return rivals if rivals.limit(1).count() else None
+
     def _may_outrank(self, settled: DataFrame, pending: DataFrame) -> bool:
         """Whether any settled row ranks above the lowest pending one. Unlike `_clashes`, this shuffles no keys."""
         rank = F.struct(*self.order)
@@ -219,7 +238,8 @@ class KeyedTable:
     def _pending(self, manifest: _Manifest) -> tuple[DataFrame, KeySet]:
         """Each key's deciding change since the table was settled, and the set of those keys."""
         rows = self._changes(manifest, manifest.pending)
-        changed = KeySet.of(rows, self.keys)
+        bound = {"lowest_tier": _lowest(self.tier)} if self.tier else {}
+        changed = KeySet.of(rows, self.keys, **bound)
         if len(manifest.pending) > 1:
             rows = latest(rows, self.keys, [*self.order, "_version"])
         return rows.withColumn("_key", F.struct(*self.keys)), changed
@@ -274,6 +294,11 @@ class KeyedTable:
         self._known = committed
 
 
+def _lowest(column: str) -> Column:
+    """An aggregate: the least value, null ranking below all others."""
+    return F.when(F.bool_and(F.isnotnull(column)), F.min(column))
+
+
 def _drop_few(changes: DataFrame, outranked: DataFrame) -> DataFrame:
     """Measure the outranked keys first. That costs a job, but saves shuffling many changes whole to drop a few."""
     count, key_bytes = outranked.agg(F.count("*"), json_bytes("_key")).first()

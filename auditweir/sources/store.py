@@ -38,7 +38,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["row_id"], ["precedence", "load_no", *_SOURCE_ORDER], day="event_day")
+        self.table = KeyedTable(spark, path, ["row_id"], ["load_no", *_SOURCE_ORDER], "event_day", tier="precedence")
 
     def read(self) -> DataFrame:
         """The documents, their `event_day`, their `load_no` (0 if imported) and their record's `msg_time`."""

@@ -13,8 +13,8 @@ from auditweir.plans.joins import BROADCAST_LIMIT
 from auditweir.queries import transport
 from auditweir.sources.keyed_table import BatchId, KeyedTable
 from auditweir.sources.store import EventStore, read_store
-from tests.builders import at, exec_event, store, topic_rows, write_tables
-from tests.support import AT_SCALE, executed_plan, settings, tuples_of
+from tests.builders import at, exec_event, frame, store, topic_rows, write_tables
+from tests.support import AT_SCALE, executed_plan, rows_read, settings, tuples_of
 
 
 @pytest.fixture
@@ -111,3 +111,35 @@ def test_a_small_batch_is_not_shuffled_to_drop_its_outranked_documents(spark, tm
         anti_joins = [line for line in executed_plan(merged).splitlines() if "LeftAnti" in line]
         assert tuples_of(merged, "row_id", "user_name") == [("a", "second"), ("b", "late")]
     assert anti_joins and all("BroadcastHashJoin" in line for line in anti_joins)
+
+
+@pytest.mark.parametrize(("limit", "passes"), [("1000000", 1), ("256", 2), ("0", 1)])
+def test_documents_of_earlier_loads_are_not_read_to_compare_ranks(spark, tmp_path, limit, passes):
+    path, export = str(tmp_path / "store"), str(tmp_path / "export")
+    EventStore(spark, path).import_documents(store(spark, [{}] * 2000, user_name="old"))
+    EventStore(spark, path).upsert(store(spark, [{}] * 50, user_name="new"), BatchId("load", 0))
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        assert rows_read(spark, lambda: batch.export_store(spark, path, export)) // 2000 == passes
+    names = batch.read_export(spark, export, "user_name").groupBy("user_name").count()
+    assert tuples_of(names) == [("new", 50), ("old", 1950)]
+
+
+@pytest.mark.parametrize("limits", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("pending", "winners"),
+    [
+        ([], []),
+        ([("a", 2, 0), (None, 3, 0)], ["a", None]),
+        ([("a", 1, 0), ("b", 1, 1), (None, 2, None)], ["b", None]),
+        ([("a", None, 2), ("b", 2, 0), ("unranked", None, 0)], ["b"]),
+    ],
+    ids=["empty", "above", "tied", "null"],
+)
+def test_tied_and_null_tiers_are_decided_by_the_whole_order(spark, tmp_path, limits, pending, winners):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["minor"], tier="major")
+    settled = [("a", 1, 1), ("b", 1, 1), ("unranked", None, 1), (None, 1, 1)]
+    for values in (settled, pending):
+        rows = [{"id": key, "major": major, "minor": minor, "new": values is pending} for key, major, minor in values]
+        table.upsert(frame(spark, rows, "id string, major int, minor int, new boolean"))
+    with settings(spark, limits):
+        assert tuples_of(table.read(), "id", "new") == [(key, key in winners) for key, _, _ in settled]
