activity_rollup: shuffle each request id once

Symptom: The dashboard rollup shuffled about twice as many bytes as its table holds.
Evidence: The distinct count of requests copied every id once per depth, so 522,352 rows became 1,725,879 shuffled records and 77 of the 102 MB.
Fix: Group once by request id, sort that request's few cells where they are, and note the depth from which each one counts. Requests then add up as a plain count. Repeated ids collapse before the shuffle, and nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 194 -> 224 s, shuffle 1.14 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 273 -> 113 MB; at 6 GB of input CPU 577 -> 576 s, shuffle 7.38 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 172 -> 218 s, shuffle 1.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 273 -> 113 MB.

@@ -66,7 +66,7 @@ def rollup(store: DataFrame) -> DataFrame:
     """Exact totals for the fleet (depth 0), each day (1), each cluster in it (2) and each namespace (3).
 
     A plain rollup with two distinct counts would copy every row twelve times. Here callers are reduced to
-    their cells first, and only request ids are copied, once per depth.
+    their cells first, and request ids are shuffled once for all depths.
     """
     levels = ["event_day", "cluster_name", "namespace_name"]
     rows = store.withColumn("event_day", utc_day(F.col("event_time")))
@@ -77,11 +77,13 @@ def rollup(store: DataFrame) -> DataFrame:
     by_caller = cells.rollup(*levels).agg(
         depth, F.count_distinct("user_name").alias("users"), *[F.sum(name).alias(name) for name in counts]
     )
-    by_request = rows.rollup(*levels).agg(depth, F.count_distinct("event_id").alias("requests"))
+    requests = F.count_if(F.col("counts_from") <= depth).alias("requests")
+    by_request = _request_cells(rows, levels).rollup(*levels).agg(depth, requests)
     return (
         by_caller.unionByName(by_request, allowMissingColumns=True)
         .groupBy("depth", *levels)
         .agg(*[F.max(name).alias(name) for name in ("events", "requests", "users", "failures", "unapproved_execs")])
+        .fillna({"requests": 0})
     )
 
 
@@ -105,3 +107,18 @@ def busiest_callers(store: DataFrame, places: int = 10) -> DataFrame:
         .where("rank > 1")
         .selectExpr(*day, "user_name", "rank - 1 AS place", "requests", "failures", "request_share")
     )
+
+
+def _request_cells(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """One row per request and cell that it occurs in, and `counts_from`: the least depth at which that row counts.
+
+    When a request's cells are sorted, each opens a new group from the first level at which it differs from the
+    one before. A request has one row per stage, so its set of cells is tiny. An id that is on many rows collapses
+    before the shuffle, to no more cells than the rollup has.
+    """
+    requests = rows.where("event_id IS NOT NULL").groupBy("event_id")
+    cells = requests.agg(F.collect_set(F.struct(*levels)).alias("cells")).select("event_id", F.inline("cells"))
+    in_order = Window.partitionBy("event_id").orderBy(*levels)
+    differences = [~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("event_id", *levels)]
+    counts_from = F.coalesce(*[F.when(differs, depth) for depth, differs in enumerate(differences)])
+    return cells.select(*levels, counts_from.alias("counts_from"))
