@@ -72,10 +72,11 @@ class EventStore:
         """Store and return the documents that `change` picks and alters.
 
         They keep their rank, so a redelivery from later in their load, or a replay, still overwrites them.
+        Imported ones rank just after the import and still before every load, so readers need not compare them with it.
         """
         amended, found = measure(change(self.table.read()))
         if found["rows"]:
-            self.table.upsert(amended)
+            self.table.upsert(amended.withColumn("precedence", F.greatest("precedence", F.lit(1))))
         return amended.select(*schemas.STORE_COLUMNS)
 
 

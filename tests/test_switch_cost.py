@@ -9,6 +9,8 @@ from auditweir import schemas
 from auditweir.operators.allowlist import changes
 from auditweir.operators.approval import Policy, restamp
 from auditweir.queries import transport
+from auditweir.sources.keyed_table import BatchId
+from auditweir.sources.store import EventStore
 from auditweir.sources.topics import read_topic
 from auditweir.streaming.mapping import Mapper, Mapping
 from tests.builders import GRANT, add_file, at, changelog, changelog_rows, exec_event, store, topic_rows, write_tables
@@ -67,3 +69,25 @@ def test_a_switch_gives_a_status_to_every_exec_with_an_id(spark, tmp_path, limit
             ("revoked", "kept", "revoked", False, False),
             ("timeless", "kept", "never_granted", False, True),
         ]
+
+
+def test_an_import_is_read_once_under_its_restamped_execs(spark, tmp_path):
+    target, stamps = EventStore(spark, str(tmp_path)), []
+    target.import_documents(store(spark, [{"subresource": "exec"}] * 10 + [{}] * 1990))
+    target.amend(lambda stored: stored.where("subresource = 'exec'").withColumn("approved_exec", F.lit(True)))
+    assert rows_read(spark, lambda: stamps.extend(tuples_of(target.read(), "approved_exec"))) // 2000 == 1
+    assert stamps == [(None,)] * 1990 + [(True,)] * 10
+
+
+@pytest.mark.parametrize("settle", [False, True])
+def test_amended_documents_keep_their_place_among_the_loads(spark, tmp_path, settle):
+    target = EventStore(spark, str(tmp_path))
+    target.import_documents(store(spark, [{"row_id": key} for key in "abc"]))
+    target.upsert(store(spark, []), BatchId("earlier", 0))
+    target.upsert(store(spark, [{"row_id": "c"}]), BatchId("later", 0))
+    for name in ("once", "twice"):
+        target.amend(lambda stored, name=name: stored.withColumn("user_name", F.lit(name)))
+        if settle:
+            target.table.settle()
+    target.upsert(store(spark, [{"row_id": key} for key in "bc"], user_name="late"), BatchId("earlier", 1))
+    assert tuples_of(target.read(), "row_id", "user_name") == [("a", "twice"), ("b", "late"), ("c", "twice")]
