@@ -159,7 +159,8 @@ def switch_approval_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     batch.import_store(spark, tables.path("event_store"), f"{work}/store")
     sources = tables.path("raw_topic"), tables.path("user_allowlist_topic")
     hops.switch_policy(spark, *sources, f"{work}/store", f"{work}/progress", policy=policy)
-    stored = EventStore(spark, f"{work}/store").read().where(is_exec())
+    needed = ["row_id", *policy.columns, "subresource", "approved_exec", "event_start", "load_no", "msg_time"]
+    stored = EventStore(spark, f"{work}/store").read(*needed).where(is_exec())
     timed = stored.withColumn("judged_at", F.expr("if(load_no = 0, event_start, msg_time)"))
     shown = [*policy.columns, "judged_at"]
     execs = materialize(_with_origin(timed, tables.event_store, [*shown, "subresource", "approved_exec"]))

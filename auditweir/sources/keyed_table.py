@@ -105,11 +105,18 @@ class KeyedTable:
         """Whether the batch is in the table. Sinks that add to stored values check this before they do."""
         return batch.number <= self._manifest().last_batches.get(batch.stream, -1)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or `only` those with the keys of a materialised batch."""
+    def read(self, only: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The current rows: all of them, or `only` those with the keys of a materialised batch.
+
+        Given `columns`, only these are read beside the keys, the order and the day.
+        """
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        if columns:
+            needed = {*columns, *self.keys, *self.order, self.day}
+            schema = StructType([column for column in StructType.fromJson(manifest.schema) if column.name in needed])
+            manifest = replace(manifest, schema=schema.jsonValue())
         wanted = (lambda rows: rows) if only is None else KeySet.of(only, self.keys).among
         settled = wanted(self._settled(manifest, manifest.settled))
         if not manifest.pending:

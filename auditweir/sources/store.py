@@ -40,10 +40,13 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["row_id"], ["load_no", *_SOURCE_ORDER], "event_day", tier="precedence")
 
-    def read(self) -> DataFrame:
-        """The documents, their `event_day`, their `load_no` (0 if imported) and their record's `msg_time`."""
-        rows = self.table.read()
-        return rows.select(*_document_columns(rows), "event_day", "load_no", "msg_time")
+    def read(self, *columns: str) -> DataFrame:
+        """The documents, their `event_day`, their `load_no` (0 if imported) and their record's `msg_time`.
+
+        Naming `columns` keeps the others out of the shuffle that merges pending writes. A later `select` does not.
+        """
+        rows = self.table.read(columns=columns)
+        return rows.select(*(columns or [*_document_columns(rows), "event_day", "load_no", "msg_time"]))
 
     def import_documents(self, documents: DataFrame) -> None:
         """Start a new store from existing documents that are unique on `row_id`."""

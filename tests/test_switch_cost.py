@@ -14,7 +14,7 @@ from auditweir.sources.store import EventStore
 from auditweir.sources.topics import read_topic
 from auditweir.streaming.mapping import Mapper, Mapping
 from tests.builders import GRANT, add_file, at, changelog, changelog_rows, exec_event, store, topic_rows, write_tables
-from tests.support import AT_SCALE, rows_read, settings, tuples_of
+from tests.support import AT_SCALE, assert_same_rows, rows_read, settings, tuples_of
 
 # The users and the broken grant are made up for the test.
 HISTORY = [("shop:kim", GRANT), ("shop:lee", GRANT), ("shop:lee", None), ("shop:max", "{"), ("shop:noa", GRANT)]
@@ -91,3 +91,19 @@ def test_amended_documents_keep_their_place_among_the_loads(spark, tmp_path, set
             target.table.settle()
     target.upsert(store(spark, [{"row_id": key} for key in "bc"], user_name="late"), BatchId("earlier", 1))
     assert tuples_of(target.read(), "row_id", "user_name") == [("a", "twice"), ("b", "late"), ("c", "twice")]
+
+
+@pytest.mark.parametrize("limits", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
+def test_pending_writes_are_merged_on_the_named_columns_only(spark, tmp_path, limits):
+    target, columns = EventStore(spark, str(tmp_path)), ["user_name", "approved_exec"]
+    target.upsert(store(spark, [{"row_id": "a"}], user_name="first"), BatchId("earlier", 0))
+    target.upsert(store(spark, [{"row_id": "a"}], user_name="second"), BatchId("later", 0))
+    target.table.settle()
+    late = store(spark, [{"row_id": key} for key in "abc"], user_name="late", approved_exec=True)
+    target.upsert(late, BatchId("earlier", 1))
+    target.upsert(store(spark, [{"row_id": "c"}] * 2), BatchId("later", 1))
+    with settings(spark, limits):
+        narrow = target.read(*columns)
+        assert "request_uri" not in narrow._jdf.queryExecution().optimizedPlan().toString()
+        assert tuples_of(narrow) == [("late", True), ("second", None), (None, None)]
+        assert_same_rows(narrow, target.read().select(*columns))
